@@ -1,0 +1,60 @@
+"""The cheapest way to even out surpluses over a short list of two-way links.
+
+This is the inner step of ``rebalancing``, which keeps the list to a few links per location.
+"""
+
+from collections import Counter
+from collections.abc import Mapping, Sequence
+from heapq import heappop, heappush
+
+
+def cheapest_flow(
+    surpluses: Sequence[int], costs: Mapping[tuple[int, int], int]
+) -> tuple[Counter[tuple[int, int]], list[int]]:
+    """The units to send along each directed link, and a price per node that proves them optimal.
+
+    Nodes are positions in ``surpluses``, which add up to 0 in every connected part. Prices never
+    differ by more than a link's cost, and rise by exactly that along a link in use. The method is
+    that of successive shortest paths.
+    """
+    left, prices, flow = list(surpluses), [0] * len(surpluses), Counter()
+    neighbours = [[] for _ in surpluses]
+    for (one, other), cost in costs.items():
+        neighbours[one].append((other, cost))
+        neighbours[other].append((one, cost))
+
+    def path_to_nearest_shortage(source: int) -> list[tuple[int, int]]:
+        distances, came_from, queue = {}, {}, [(0, source, source)]
+        while True:
+            distance, node, previous = heappop(queue)
+            if node in distances:
+                continue
+            distances[node], came_from[node] = distance, previous
+            if left[node] < 0:
+                break
+            for other, cost in neighbours[node]:
+                if other not in distances:
+                    step = -cost if flow.get((other, node)) else cost
+                    heappush(queue, (distance + step + prices[node] - prices[other], other, node))
+        for reached, nearer in distances.items():
+            prices[reached] += nearer - distance
+        path = []
+        while node != source:
+            path.append((came_from[node], node))
+            node = came_from[node]
+        return path
+
+    for source in range(len(left)):
+        while left[source] > 0:
+            path = path_to_nearest_shortage(source)
+            sink = path[0][1]
+            against = [flow[end, start] for start, end in path if flow[end, start]]
+            units = min(left[source], -left[sink], *against)
+            for start, end in path:
+                if flow[end, start]:
+                    flow[end, start] -= units
+                else:
+                    flow[start, end] += units
+            left[source] -= units
+            left[sink] += units
+    return +flow, prices

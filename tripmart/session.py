@@ -1,0 +1,41 @@
+"""Starting a Spark session, and running independent actions on it side by side."""
+
+import re
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+MAX_CONCURRENT_ACTIONS = 8
+
+
+def build_session(name: str = "tripmart") -> SparkSession:
+    """A session for the command line. Master and resources are left to ``spark-submit``."""
+    return (
+        SparkSession.builder.appName(name)
+        .config("spark.sql.adaptive.enabled", "true")
+        .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .getOrCreate()
+    )
+
+
+def runs_in_one_process(spark: SparkSession) -> bool:
+    """Whether all tasks run in the session's own JVM, so that they see its memory and disk."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
+def concurrently(
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """Apply ``action`` to every item at once, so that their Spark jobs share the cluster.
+
+    Results come in the order of the items. The jobs keep the caller's job group and tags.
+    """
+    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        return [future.result() for future in started]

@@ -1,0 +1,46 @@
+"""Making month tables known to the catalog, so that reports and analysts can query them by name.
+
+Catalog tables are external: loading a month registers its folder and copies no data.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tripmart.functions.calendar import in_partitions
+from tripmart.periods import Month
+from tripmart.sources.month_tables import MonthTable
+
+
+def create_database(spark: SparkSession, name: str, path: str) -> None:
+    """Create a database if it is absent."""
+    statement = "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :path"
+    spark.sql(statement, {"name": name, "path": path})
+
+
+def _create_table(table: MonthTable, name: str) -> None:
+    table.spark.sql(
+        f"""CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({table.schema.toNullable().toDDL()})
+        USING parquet PARTITIONED BY (year, month) LOCATION :path""",
+        {"name": name, "path": table.path},
+    )
+
+
+def load_month(table: MonthTable, name: str, month: Month) -> None:
+    """Show a stored month in the catalog table ``name``, which is created if it is absent."""
+    _create_table(table, name)
+    table.spark.sql(
+        f"""ALTER TABLE IDENTIFIER(:name)
+        ADD IF NOT EXISTS PARTITION (year = {month.year}, month = {month.month})""",
+        {"name": name},
+    )
+    table.spark.catalog.refreshTable(name)
+
+
+def load_all_months(table: MonthTable, name: str) -> None:
+    """Show exactly the stored months in the catalog table ``name``."""
+    _create_table(table, name)
+    table.spark.sql("REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS", {"name": name})
+
+
+def read_month(spark: SparkSession, name: str, month: Month) -> DataFrame:
+    """One month of a catalog table; the other partitions aren't read."""
+    return spark.table(name).where(in_partitions([month]))

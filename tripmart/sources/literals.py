@@ -1,0 +1,20 @@
+"""Small tables and arrays that come from a job's parameters instead of from storage."""
+
+from collections.abc import Iterable, Sequence
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
+    """Rows as a table inside the plan: Spark knows its size and starts no Python worker for it."""
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def literal_array(numbers: Iterable[float]) -> Column:
+    """An array of doubles as one expression; ``lit`` would call the JVM for every element."""
+    return F.expr(f"array({', '.join(f'{float(number)!r}D' for number in numbers)})")

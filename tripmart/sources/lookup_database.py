@@ -1,0 +1,66 @@
+"""The relational database that holds the published zone lookup, attached as a second catalog.
+
+The connection comes from the session's configuration: ``spark.sql.catalog.lookup.url``, with
+``.user``, ``.password`` and any other JDBC option beside it. Its tables are then named
+``lookup.<schema>.<table>`` and can be joined with the trip tables in one query.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tripmart.session import runs_in_one_process
+from tripmart.sources.scratch import materialize, unique_name
+
+CATALOG = "lookup"
+LOOKUP_TABLE = "taxi_zone_lookup"
+CATALOG_SETTING = f"spark.sql.catalog.{CATALOG}"
+URL_SETTING = f"{CATALOG_SETTING}.url"
+MAX_CONNECTIONS = 4
+
+_JDBC_CATALOG = "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog"
+_EMBEDDED_URL = "jdbc:derby:memory:tripmart;create=true"
+
+
+def is_available(spark: SparkSession) -> bool:
+    """Whether a database is configured, or an embedded one can stand in for it."""
+    return spark.conf.get(URL_SETTING, None) is not None or runs_in_one_process(spark)
+
+
+def attach(spark: SparkSession) -> None:
+    """Attach the configured database as the catalog ``lookup``.
+
+    A single-process session that configures none gets an in-memory Derby database, which needs no
+    server but which executors in other processes couldn't see.
+    """
+    if not is_available(spark):
+        raise RuntimeError(f"set {URL_SETTING} to a database that all executors can reach")
+    if spark.conf.get(URL_SETTING, None) is None:
+        # Derby would otherwise leave a log file in the working folder.
+        no_log = "java.io.OutputStream.nullOutputStream"
+        spark.sparkContext.setSystemProperty("derby.stream.error.method", no_log)
+        spark.conf.set(URL_SETTING, _EMBEDDED_URL)
+    spark.conf.set(CATALOG_SETTING, _JDBC_CATALOG)
+
+
+def scratch_lookup_table(spark: SparkSession) -> str:
+    """The name for a lookup table in a new schema, so that no published lookup is touched."""
+    attach(spark)
+    namespace = f"{CATALOG}.{unique_name('tripmart')}"
+    spark.sql("CREATE NAMESPACE IDENTIFIER(:name)", {"name": namespace})
+    return f"{namespace}.{LOOKUP_TABLE}"
+
+
+def replace_table(rows: DataFrame, name: str) -> int:
+    """Make ``rows`` the whole content of a table, created if absent; returns their number.
+
+    The rows are computed before the old table is dropped, so unreadable input leaves it in place.
+    A task that is lost just after its commit is run again and inserts its rows twice; that is
+    detected and raised, and replacing the table again repairs it.
+    """
+    spark = rows.sparkSession
+    edition = materialize(rows, "edition")
+    spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": name})
+    edition.coalesce(MAX_CONNECTIONS).writeTo(name).create()
+    expected, published = edition.count(), spark.table(name).count()
+    if published != expected:
+        raise RuntimeError(f"{name} holds {published} rows instead of {expected}")
+    return published

@@ -1,0 +1,67 @@
+"""Merging changes into the months of a Parquet table exactly once.
+
+A merge reads the very partitions that it replaces, and Parquet folders have no transactions. The
+merged months are therefore written beside the table first, and published from there. A merge that
+broke off while publishing is finished by the next one, and a finished merge is never repeated.
+One writer per table is assumed.
+"""
+
+from collections.abc import Callable, Sequence
+from urllib.parse import quote
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tripmart.sources import storage
+from tripmart.sources.month_tables import MonthTable, months_of
+from tripmart.sources.scratch import cached
+
+# Takes the stored rows of the months that change, and the changes; gives the months' new rows.
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
+
+
+def adding(keys: Sequence[str]) -> Combine:
+    """Changes are increments: all columns but ``keys`` are added to the stored row, if any."""
+
+    def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in stored.columns if name not in keys]
+        return stored.unionByName(changes).groupBy(*keys).agg(*sums)
+
+    return combine
+
+
+def replacing(keys: Sequence[str]) -> Combine:
+    """Changes are new values: each displaces the stored row with its ``keys``, null or not."""
+
+    def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        same_key = [stored[key].eqNullSafe(changes[key]) for key in keys]
+        return stored.join(changes, same_key, "anti").unionByName(changes)
+
+    return combine
+
+
+def merge_once(table: MonthTable, name: str, changes: DataFrame, combine: Combine) -> None:
+    """Rewrite the months that occur in ``changes``, unless a merge of this name has finished."""
+    spark, marker = table.spark, quote(name, safe="")
+    _publish_pending(table)
+    with cached(changes):
+        # Comes before the check, since a stateful stream needs even a repeated batch consumed.
+        months = months_of(changes)
+        if not months or storage.exists(spark, _merge_path(table, "done", marker)):
+            return
+        merged = combine(table.read(months), changes)
+        merged.write.mode("overwrite").parquet(_merge_path(table, "rows"))
+    storage.write_text(spark, _merge_path(table, "pending", marker), name)
+    _publish_pending(table)
+
+
+def _publish_pending(table: MonthTable) -> None:
+    spark, pending = table.spark, _merge_path(table, "pending")
+    for marker in storage.list_names(spark, pending) if storage.exists(spark, pending) else []:
+        merged = spark.read.schema(table.schema).parquet(_merge_path(table, "rows"))
+        table.overwrite_months_in(merged)
+        storage.move(spark, f"{pending}/{marker}", _merge_path(table, "done", marker))
+
+
+def _merge_path(table: MonthTable, *names: str) -> str:
+    return "/".join([table.path, "_merges", *names])

@@ -1,0 +1,104 @@
+"""Parquet tables partitioned by year and month, in which single months can be replaced."""
+
+from collections.abc import Collection, Iterable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tripmart.functions.calendar import in_partitions
+from tripmart.periods import Month
+from tripmart.schemas import MONTH
+from tripmart.sources import storage
+from tripmart.sources.literals import literal_rows
+
+
+def write_partitions(rows: DataFrame, path: str, *columns: str, keep_others: bool) -> None:
+    """Write Parquet partitioned by ``columns``.
+
+    With ``keep_others``, only the partitions that receive rows are exchanged, and only once all
+    tasks have succeeded. Otherwise the rows replace everything that was there.
+    """
+    writer = rows.write.option("partitionOverwriteMode", "dynamic" if keep_others else "static")
+    writer.mode("overwrite").partitionBy(*columns).parquet(path)
+
+
+def months_of(rows: DataFrame) -> list[Month]:
+    """The months that the ``year`` and ``month`` columns name; the calendar bounds their number."""
+    return sorted(Month(*row) for row in rows.select(*MONTH).dropna().distinct().collect())
+
+
+def under_month(rows: DataFrame, month: Month) -> DataFrame:
+    """Label rows with the month under which they are to be stored."""
+    return rows.withColumns({"year": F.lit(month.year), "month": F.lit(month.month)})
+
+
+@dataclass(frozen=True)
+class MonthTable:
+    """A Parquet folder partitioned by the ``year`` and ``month`` columns of its schema.
+
+    With ``regroup``, rows are rebalanced by month before they are written: small months end up in
+    one file, and large ones are split between tasks. Turn it off for rows that come straight from
+    monthly files or are only a handful; they need no shuffle.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+    regroup: bool = True
+
+    def read(self, months: Collection[Month] | None = None) -> DataFrame:
+        """The whole table, or only some months, in which case no other month is even listed."""
+        folders = [self.path] if months is None else [self.folder(month) for month in months]
+        folders = [folder for folder in folders if storage.exists(self.spark, folder)]
+        if not folders:
+            return literal_rows(self.spark, [], self.schema)
+        rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
+        rows = rows.select(*self.schema.names)
+        return rows if months is None else rows.where(in_partitions(months))
+
+    def overwrite(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table."""
+        write_partitions(self._arranged(rows), self.path, *MONTH, keep_others=False)
+
+    def overwrite_months_in(self, rows: DataFrame) -> None:
+        """Exchange the months that occur in ``rows``, which must hold those months in full."""
+        write_partitions(self._arranged(rows), self.path, *MONTH, keep_others=True)
+
+    def replace(self, rows: DataFrame, months: Collection[Month]) -> None:
+        """Make ``months`` hold exactly their share of ``rows``, and touch no other month.
+
+        Stray rows of other months are left out, as each would displace a whole partition.
+        """
+        rows = rows.where(in_partitions(months))
+        stored = {month for month in months if storage.exists(self.spark, self.folder(month))}
+        if not stored:
+            self.overwrite_months_in(rows)
+            return
+        written = Observation()
+        months_written = F.collect_set(F.struct(*MONTH)).alias("months")
+        observed = self._arranged(rows).observe(written, months_written)
+        write_partitions(observed, self.path, *MONTH, keep_others=True)
+        self.empty(stored - {Month(*month) for month in written.get["months"]})
+
+    def empty(self, months: Iterable[Month]) -> None:
+        """Overwrite stored months with no rows, which a partitioned write can't express."""
+        for folder in (self.folder(month) for month in months):
+            if storage.exists(self.spark, folder):
+                no_rows = literal_rows(self.spark, [], self.schema).drop(*MONTH)
+                no_rows.write.mode("overwrite").parquet(folder)
+
+    def folder(self, month: Month) -> str:
+        return f"{self.path}/{month.partition}"
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        rows = rows.select(*self.schema.names)
+        return rows.hint("rebalance", *MONTH) if self.regroup else rows
+
+
+def store_by_month(rows: DataFrame, path: str, regroup: bool = True) -> MonthTable:
+    """Write rows as a new table partitioned by their ``year`` and ``month``."""
+    table = MonthTable(rows.sparkSession, path, rows.schema, regroup)
+    table.overwrite(rows)
+    return table

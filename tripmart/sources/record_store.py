@@ -1,0 +1,77 @@
+"""Where raw records end up: in the trip table or in the quarantine, never in both.
+
+The two are sibling folders that one write fills, so raw text is parsed once, nothing has to be
+cached, and both change with the same job commit.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from tripmart.functions.calendar import date_of, file_month
+from tripmart.periods import Month
+from tripmart.schemas import CORE, CORE_FIELDS, MONTH, MONTH_FIELDS, PICKUP, STRING, schema
+from tripmart.sources.month_tables import MonthTable, write_partitions
+from tripmart.sources.trip_csv import ACCEPTED, RECORD_STATUSES
+
+STORED_TRIPS = schema(schema(source_file=STRING), CORE_FIELDS, MONTH_FIELDS)
+QUARANTINE = schema(schema(source_file=STRING, raw_text=STRING, reason=STRING), MONTH_FIELDS)
+
+_PARTITIONS = ("table", *MONTH)
+
+
+def _sorted_out(records: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Records with the table they go to: trips by pickup month, the rest by their file's month."""
+    kept = F.col("kept")
+    day, of_file = date_of(PICKUP), file_month("source_file")
+    return records.withColumn("kept", F.col("status").isin(*keep)).select(
+        F.when(kept, "trips").otherwise("quarantine").alias("table"),
+        F.when(kept, F.year(day)).otherwise(of_file["year"]).alias("year"),
+        F.when(kept, F.month(day)).otherwise(of_file["month"]).alias("month"),
+        "source_file",
+        *[F.expr(f"IF(kept, {name}, NULL) AS {name}") for name in CORE],
+        F.expr("IF(kept, NULL, line_text) AS raw_text"),
+        F.expr("IF(kept, NULL, status) AS reason"),
+    )
+
+
+@dataclass(frozen=True)
+class RecordStore:
+    """A trip table and its quarantine under one ``path``. Takes what ``parse_records`` gives."""
+
+    spark: SparkSession
+    path: str
+
+    @property
+    def trips(self) -> MonthTable:
+        return MonthTable(self.spark, f"{self.path}/table=trips", STORED_TRIPS, regroup=False)
+
+    @property
+    def quarantine(self) -> MonthTable:
+        return MonthTable(self.spark, f"{self.path}/table=quarantine", QUARANTINE, regroup=False)
+
+    def overwrite(self, records: DataFrame) -> None:
+        """Replace both tables with the records of all files."""
+        rows = _sorted_out(records, [ACCEPTED])
+        write_partitions(rows, self.path, *_PARTITIONS, keep_others=False)
+
+    def replace_month(self, records: DataFrame, month: Month) -> dict[str, int]:
+        """Replace one month with the records of its file; returns their number per status."""
+        seen = Observation()
+        counters = [F.expr(f"count_if(status = '{name}') AS {name}") for name in RECORD_STATUSES]
+        records = records.where(F.col("source_file") == month.file_key).observe(seen, *counters)
+        rows = _sorted_out(records, [ACCEPTED])
+        write_partitions(rows, self.path, *_PARTITIONS, keep_others=True)
+        counts = {name: seen.get.get(name, 0) for name in RECORD_STATUSES}
+        if counts[ACCEPTED] == 0:
+            self.trips.empty([month])
+        if counts[ACCEPTED] == sum(counts.values()):
+            self.quarantine.empty([month])
+        return counts
+
+    def append_batch(self, records: DataFrame, batch_id: int, keep: Sequence[str]) -> None:
+        """Add a stream's batch, with the statuses in ``keep`` as trips. A repeat replaces it."""
+        rows = _sorted_out(records, keep).withColumn("batch", F.lit(batch_id))
+        write_partitions(rows, self.path, *_PARTITIONS, "batch", keep_others=True)

@@ -1,0 +1,70 @@
+"""Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import Any
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+from tripmart.session import runs_in_one_process
+from tripmart.sources import storage
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+_OWN_FOLDER = f"tripmart-{uuid4().hex}"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors reach. Only a single-process session may leave it unset."""
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if not runs_in_one_process(spark):
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tripmart-"))
+    return context.getCheckpointDir()
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """An unused path in shared storage. What is written there lasts until the process exits."""
+    own_folder = f"{shared_folder(spark)}/{_OWN_FOLDER}"
+    storage.make_session_folder(spark, own_folder)
+    return f"{own_folder}/{unique_name(purpose)}"
+
+
+def unique_name(purpose: str) -> str:
+    """A name for a folder, database or schema that no other run uses."""
+    return f"{purpose}_{uuid4().hex[:12]}"
+
+
+def materialize(rows: DataFrame, purpose: str = "rows") -> DataFrame:
+    """Compute ``rows`` once into shared storage and read them back.
+
+    The result has no lineage, survives the loss of any executor, and has a known size, from which
+    Spark chooses how to join it.
+    """
+    spark = rows.sparkSession
+    path = scratch_path(spark, purpose)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_observing(
+    rows: DataFrame, purpose: str, *aggregates: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """``materialize``, with the values of some named aggregates that are taken on the way."""
+    observation = Observation()
+    return materialize(rows.observe(observation, *aggregates), purpose), observation.get
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for a block. Lost parts are recomputed from their lineage."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()

@@ -1,0 +1,68 @@
+"""Small file operations on any file system that Spark can reach: local, HDFS or an object store."""
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    files, location = _locate(spark, path)
+    return files.exists(location)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    files, location = _locate(spark, path)
+    return files.isDirectory(location)
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder, without the hidden and bookkeeping files that Spark skips."""
+    files, location = _locate(spark, folder)
+    names = (status.getPath().getName() for status in files.listStatus(location))
+    return sorted(name for name in names if not name.startswith((".", "_")))
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    files, location = _locate(spark, path)
+    files.mkdirs(location)
+
+
+def make_session_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder that lasts until the JVM exits. A folder that is there already is left as is."""
+    files, location = _locate(spark, path)
+    if not files.exists(location):
+        files.mkdirs(location)
+        files.deleteOnExit(location)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file or folder to a path that doesn't exist yet."""
+    files, origin = _locate(spark, source)
+    _, destination = _locate(spark, target)
+    if files.exists(destination):
+        raise FileExistsError(target)
+    files.mkdirs(destination.getParent())
+    if not files.rename(origin, destination):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    files, location = _locate(spark, path)
+    stream = files.create(location)
+    try:
+        stream.write(text.encode("utf-8"))
+    finally:
+        stream.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    files, location = _locate(spark, path)
+    stream = files.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode("utf-8")
+    finally:
+        stream.close()

@@ -1,0 +1,59 @@
+"""Parquet tables that a stream can write twice without doubling rows."""
+
+from collections.abc import Collection
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tripmart.operators.enrich import with_calendar
+from tripmart.periods import Month
+from tripmart.schemas import INT, MONTH, MONTH_FIELDS, schema
+from tripmart.sources import storage
+from tripmart.sources.literals import literal_rows
+from tripmart.sources.month_tables import MonthTable, write_partitions
+
+
+@dataclass(frozen=True)
+class AppendTable:
+    """Rows with a pickup time, partitioned by its year and month and by the ``batch`` they came in.
+
+    A repeated batch replaces its own partitions.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        dated = with_calendar(rows.select(*self.schema.names), *MONTH).hint("rebalance", *MONTH)
+        numbered = dated.withColumn("batch", F.lit(batch_id))
+        write_partitions(numbered, self.path, *MONTH, "batch", keep_others=True)
+
+    def read(self) -> DataFrame:
+        return self.read_with_batch().select(*self.schema.names)
+
+    def read_with_batch(self, months: Collection[Month] | None = None) -> DataFrame:
+        partitioned = schema(self.schema, MONTH_FIELDS, batch=INT)
+        return MonthTable(self.spark, self.path, partitioned).read(months).drop(*MONTH)
+
+
+@dataclass(frozen=True)
+class SnapshotTable:
+    """A small table that is replaced as a whole, and stays readable while that is being prepared."""
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+
+    def replace(self, rows: DataFrame) -> None:
+        """The rows form a single partition, which Spark exchanges only when the write commits."""
+        edition = rows.select(*self.schema.names, F.lit("current").alias("edition"))
+        write_partitions(edition, self.path, "edition", keep_others=True)
+
+    def read(self) -> DataFrame:
+        folder = f"{self.path}/edition=current"
+        if not storage.exists(self.spark, folder):
+            return literal_rows(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(folder)
