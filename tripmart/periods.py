@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -71,10 +70,9 @@ class Month:
         return cls(day.year, day.month)
 
     @classmethod
-    def of_file(cls, key: str) -> Month | None:
-        """The month that a raw file's key names, or None if it is no monthly key."""
-        match = re.fullmatch(FILE_KEY_PATTERN, key)
-        return cls(int(match[1]), int(match[2])) if match else None
+    def parse(cls, text: str) -> Month:
+        """The month written as yyyy-MM."""
+        return cls.of(date.fromisoformat(f"{text}-01"))
 
     @property
     def file_key(self) -> str:

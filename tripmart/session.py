@@ -14,14 +14,13 @@ Result = TypeVar("Result")
 MAX_CONCURRENT_ACTIONS = 8
 
 
-def build_session(name: str = "tripmart") -> SparkSession:
-    """A session for the command line. Master and resources are left to ``spark-submit``."""
-    return (
-        SparkSession.builder.appName(name)
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .getOrCreate()
-    )
+def build_session(lasting_catalog: bool = False) -> SparkSession:
+    """A session for the command line. Master and resources are left to ``spark-submit``.
+
+    With ``lasting_catalog``, tables are registered in the Hive metastore and outlive the process.
+    """
+    builder = SparkSession.builder.appName("tripmart")
+    return (builder.enableHiveSupport() if lasting_catalog else builder).getOrCreate()
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:

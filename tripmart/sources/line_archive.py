@@ -66,7 +66,10 @@ def restore_zone_file(lines: DataFrame, path: str) -> None:
 
 
 def restore_month(spark: SparkSession, data_dir: str, month: Month) -> str:
-    """Restore a month's raw file and the zone file of a data folder; returns their root."""
+    """Restore a month's raw file and the zone file of a data folder; returns their root.
+
+    A month without archived lines is restored as an empty file.
+    """
     root = scratch_path(spark, "delivery")
     lines = read_trip_lines(spark, data_dir).where(F.col("source_file") == month.file_key)
     restores = (
@@ -74,4 +77,5 @@ def restore_month(spark: SparkSession, data_dir: str, month: Month) -> str:
         lambda: restore_zone_file(read_zone_lines(spark, data_dir), f"{root}/{ZONE_FILE_KEY}"),
     )
     concurrently(spark, lambda restore: restore(), restores)
+    storage.make_folder(spark, f"{root}/{month.file_key}")
     return root

@@ -20,9 +20,13 @@ _JDBC_CATALOG = "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCat
 _EMBEDDED_URL = "jdbc:derby:memory:tripmart;create=true"
 
 
+def is_configured(spark: SparkSession) -> bool:
+    return spark.conf.get(URL_SETTING, None) is not None
+
+
 def is_available(spark: SparkSession) -> bool:
     """Whether a database is configured, or an embedded one can stand in for it."""
-    return spark.conf.get(URL_SETTING, None) is not None or runs_in_one_process(spark)
+    return is_configured(spark) or runs_in_one_process(spark)
 
 
 def attach(spark: SparkSession) -> None:
@@ -33,7 +37,7 @@ def attach(spark: SparkSession) -> None:
     """
     if not is_available(spark):
         raise RuntimeError(f"set {URL_SETTING} to a database that all executors can reach")
-    if spark.conf.get(URL_SETTING, None) is None:
+    if not is_configured(spark):
         # Derby would otherwise leave a log file in the working folder.
         no_log = "java.io.OutputStream.nullOutputStream"
         spark.sparkContext.setSystemProperty("derby.stream.error.method", no_log)
