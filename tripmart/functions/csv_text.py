@@ -22,6 +22,8 @@ _INTEGER = r"-?[0-9]++"
 _DECIMAL = r"-?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
 _TIME = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
 _FORMS = {INT: _INTEGER, BIGINT: _INTEGER, DOUBLE: _DECIMAL, TIME: _TIME}
+# A decimal number of at most this length can't overflow a double.
+_FINITE_DIGITS = 308
 
 
 def is_blank(line: str) -> Column:
@@ -43,22 +45,23 @@ def split_fields(line: str) -> Column:
     )
 
 
-def field_text(fields: str, position: int | str) -> Column:
-    """The text of the field at a position, counted from 0; null if it is empty or absent.
-
-    ``position`` is a number or the name of a column that holds one.
-    """
+def field_text(fields: str, position: int) -> Column:
+    """The text of the field at a position, counted from 0; null if it is empty or absent."""
     return F.expr(f"""replace(nullif(get(`{fields}`, {position}), ''), '""', '"')""")
 
 
+def _form_test(text: str, kind: DataType) -> str:
+    return rf"`{text}` RLIKE r'\A{_FORMS[kind]}\z'"
+
+
 def has_form(text: str, kind: DataType) -> Column:
     """Whether a text is written as an integer, a decimal number or a time, as ``kind`` asks."""
-    return F.expr(rf"`{text}` RLIKE r'\A{_FORMS[kind]}\z'")
+    return F.expr(_form_test(text, kind))
 
 
 def typed_value(text: str, kind: DataType) -> Column:
     """A text as a value of ``kind``; null unless it has the right form and fits the type."""
-    value = f"try_cast(`{text}` AS {kind.simpleString()})"
+    value, fits = f"try_cast(`{text}` AS {kind.simpleString()})", _form_test(text, kind)
     if kind == DOUBLE:
-        value = f"nullif(nullif({value}, double('inf')), double('-inf'))"
-    return F.when(has_form(text, kind), F.expr(value))
+        fits += f" AND (octet_length(`{text}`) <= {_FINITE_DIGITS} OR abs({value}) < double('inf'))"
+    return F.expr(f"IF({fits}, {value}, NULL)")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.fleet.travel_times import in_rush_hour
-from tripmart.functions.calendar import date_of, duration_seconds, file_month
+from tripmart.functions.calendar import date_of, duration_seconds, file_month, in_own_file
 from tripmart.operators.joins import precomputed
 from tripmart.operators.quantiles import MEDIAN, exact_quantiles
 from tripmart.schemas import CORE, PICKUP, ROUTE
@@ -77,7 +77,8 @@ def _total_deviation() -> Column:
 def _clock_deviation() -> Column:
     day, of_file = date_of(PICKUP), file_month("source_file")
     months = (of_file["year"] - F.year(day)) * 12 + of_file["month"] - F.month(day)
-    return F.least(F.zeroifnull(F.abs(months)) / USUAL_DELAY_MONTHS, F.lit(IMPOSSIBLE))
+    delay = F.zeroifnull(F.when(~in_own_file(), F.abs(months)))
+    return F.least(delay / USUAL_DELAY_MONTHS, F.lit(IMPOSSIBLE))
 
 
 def score_trips(trips: DataFrame) -> DataFrame:

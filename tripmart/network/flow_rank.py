@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tripmart.operators.joins import precomputed
 from tripmart.operators.tally import tally
 from tripmart.schemas import ROUTE
-from tripmart.sources.scratch import materialize, materialize_observing
+from tripmart.sources.scratch import materialize_observing
 from tripmart.sources.tables import read_trips
 
 FOLLOW_CHANCE = 0.85
@@ -37,7 +38,7 @@ def long_run_shares(trips: DataFrame, follow_chance: float = FOLLOW_CHANCE) -> D
     jumps and dead ends need no sum over all locations. When a step changes no location's visits
     by more than r, each is within a relative r of that solution, and its share within 2 r.
     """
-    moves = materialize(_moves(trips), "moves")
+    moves = precomputed(_moves(trips), "moves")
     walk = moves.where("origin = destination").select(
         F.col("origin").alias("locationid"), F.lit(1 / (1 - follow_chance)).alias("visits")
     )

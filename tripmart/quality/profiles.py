@@ -1,6 +1,7 @@
 """Profiles of typed trips: their measures, their counts, their locations and their odd fares."""
 
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,11 +33,15 @@ FENCE_WIDTH = 3
 def profile_measures(trips: DataFrame) -> DataFrame:
     """Per file and measure: counts of null, zero, negative and different values, range and mean.
 
-    Everything is read off one histogram, so exact distinct counts cost no further pass.
+    Everything is read off each column's histogram, so exact distinct counts cost no further pass.
     """
-    measures = [F.expr(f"double({name}) AS {name}") for name in PROFILED_COLUMNS]
-    values = trips.unpivot("source_file", measures, "column_name", "value")
-    histogram = values.groupBy("source_file", "column_name", "value").count()
+    histograms = [
+        trips.groupBy("source_file", name)
+        .count()
+        .selectExpr("source_file", f"'{name}' AS column_name", f"double({name}) AS value", "count")
+        for name in PROFILED_COLUMNS
+    ]
+    histogram = reduce(DataFrame.union, histograms)
     exact_sum = F.sum(hundredths("value") * F.col("count"))
 
     def rows_where(condition: str) -> Column:

@@ -5,22 +5,37 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.amounts import from_hundredths, hundredths
 from tripmart.operators.enrich import with_calendar
-from tripmart.schemas import CORE, MONTH, RIDE
+from tripmart.operators.joins import broadcast_if_small
+from tripmart.schemas import CORE, INT, MONTH, RIDE, STRING, schema
+from tripmart.sources.literals import literal_rows
 from tripmart.sources.month_tables import MonthTable, store_by_month
 from tripmart.sources.scratch import scratch_path
 from tripmart.sources.tables import read_trips
 
+_NUMBERED_FILES = schema(number=INT, source_file=STRING)
+
 
 def distinct_records(trips: DataFrame) -> DataFrame:
     """One row per set of rows with equal core columns, with its ``first_file`` and ``copies``."""
-    return trips.groupBy(*CORE).agg(
-        F.min("source_file").alias("first_file"), F.count("*").alias("copies")
+    # The minimum of a text makes Spark sort all rows, so the monthly files are numbered instead.
+    keys = sorted(key for (key,) in trips.select("source_file").distinct().collect())
+    files = literal_rows(trips.sparkSession, enumerate(keys), _NUMBERED_FILES)
+    files = broadcast_if_small(files, sum(len(key.encode()) + 8 for key in keys))
+    records = (
+        trips.join(files, "source_file")
+        .groupBy(*CORE)
+        .agg(F.min("number").alias("number"), F.count("*").alias("copies"))
     )
+    return records.join(files, "number").selectExpr(*CORE, "source_file AS first_file", "copies")
+
 
+def store_distinct_records(trips: DataFrame, path: str, regroup: bool = False) -> MonthTable:
+    """Write the distinct records, partitioned by the year and month of their pickup.
 
-def store_distinct_records(trips: DataFrame, path: str) -> MonthTable:
-    """Write the distinct records, partitioned by the year and month of their pickup."""
-    return store_by_month(with_calendar(distinct_records(trips), *MONTH), path)
+    Every task writes a file for every month. For a history of many months, ``regroup`` gives
+    larger files at the price of a second shuffle.
+    """
+    return store_by_month(with_calendar(distinct_records(trips), *MONTH), path, regroup)
 
 
 def match_refunds(trips: DataFrame) -> DataFrame:

@@ -57,7 +57,7 @@ def merge_once(table: MonthTable, name: str, changes: DataFrame, combine: Combin
 
 def _publish_pending(table: MonthTable) -> None:
     spark, pending = table.spark, _merge_path(table, "pending")
-    for marker in storage.list_names(spark, pending) if storage.exists(spark, pending) else []:
+    for marker in storage.list_names(spark, pending):
         merged = spark.read.schema(table.schema).parquet(_merge_path(table, "rows"))
         table.overwrite_months_in(merged)
         storage.move(spark, f"{pending}/{marker}", _merge_path(table, "done", marker))

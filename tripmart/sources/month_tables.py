@@ -1,9 +1,10 @@
 """Parquet tables partitioned by year and month, in which single months can be replaced."""
 
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -71,23 +72,21 @@ class MonthTable:
 
         Stray rows of other months are left out, as each would displace a whole partition.
         """
-        rows = rows.where(in_partitions(months))
-        stored = {month for month in months if storage.exists(self.spark, self.folder(month))}
-        if not stored:
-            self.overwrite_months_in(rows)
-            return
-        written = Observation()
-        months_written = F.collect_set(F.struct(*MONTH)).alias("months")
-        observed = self._arranged(rows).observe(written, months_written)
-        write_partitions(observed, self.path, *MONTH, keep_others=True)
-        self.empty(stored - {Month(*month) for month in written.get["months"]})
-
-    def empty(self, months: Iterable[Month]) -> None:
-        """Overwrite stored months with no rows, which a partitioned write can't express."""
-        for folder in (self.folder(month) for month in months):
-            if storage.exists(self.spark, folder):
+        with self.replacing(months):
+            self.overwrite_months_in(rows.where(in_partitions(months)))
+
+    @contextmanager
+    def replacing(self, months: Collection[Month]) -> Iterator[None]:
+        """Around a write that replaces ``months``, overwrite with no rows those it has none for.
+
+        A partitioned write leaves such months as they were, which their old files give away.
+        """
+        old_files = {month: storage.any_path_in(self.spark, self.folder(month)) for month in months}
+        yield
+        for month, old_file in old_files.items():
+            if old_file and storage.exists(self.spark, old_file):
                 no_rows = literal_rows(self.spark, [], self.schema).drop(*MONTH)
-                no_rows.write.mode("overwrite").parquet(folder)
+                no_rows.write.mode("overwrite").parquet(self.folder(month))
 
     def folder(self, month: Month) -> str:
         return f"{self.path}/{month.partition}"

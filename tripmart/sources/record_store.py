@@ -7,13 +7,13 @@ cached, and both change with the same job commit.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.functions.calendar import date_of, file_month
 from tripmart.periods import Month
 from tripmart.schemas import CORE, CORE_FIELDS, MONTH, MONTH_FIELDS, PICKUP, STRING, schema
-from tripmart.sources.month_tables import MonthTable, write_partitions
+from tripmart.sources.month_tables import MonthTable, under_month, write_partitions
 from tripmart.sources.trip_csv import ACCEPTED, RECORD_STATUSES
 
 STORED_TRIPS = schema(schema(source_file=STRING), CORE_FIELDS, MONTH_FIELDS)
@@ -59,17 +59,13 @@ class RecordStore:
 
     def replace_month(self, records: DataFrame, month: Month) -> dict[str, int]:
         """Replace one month with the records of its file; returns their number per status."""
-        seen = Observation()
-        counters = [F.expr(f"count_if(status = '{name}') AS {name}") for name in RECORD_STATUSES]
-        records = records.where(F.col("source_file") == month.file_key).observe(seen, *counters)
-        rows = _sorted_out(records, [ACCEPTED])
-        write_partitions(rows, self.path, *_PARTITIONS, keep_others=True)
-        counts = {name: seen.get.get(name, 0) for name in RECORD_STATUSES}
-        if counts[ACCEPTED] == 0:
-            self.trips.empty([month])
-        if counts[ACCEPTED] == sum(counts.values()):
-            self.quarantine.empty([month])
-        return counts
+        of_file = records.where(F.col("source_file") == month.file_key)
+        rows = under_month(_sorted_out(of_file, [ACCEPTED]), month)
+        with self.trips.replacing([month]), self.quarantine.replacing([month]):
+            write_partitions(rows, self.path, *_PARTITIONS, keep_others=True)
+        accepted = self.trips.read([month]).select(F.lit(ACCEPTED))
+        statuses = self.quarantine.read([month]).select("reason").union(accepted)
+        return dict.fromkeys(RECORD_STATUSES, 0) | dict(statuses.groupBy("reason").count().collect())
 
     def append_batch(self, records: DataFrame, batch_id: int, keep: Sequence[str]) -> None:
         """Add a stream's batch, with the statuses in ``keep`` as trips. A repeat replaces it."""

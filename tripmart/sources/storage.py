@@ -1,5 +1,7 @@
 """Small file operations on any file system that Spark can reach: local, HDFS or an object store."""
 
+from collections.abc import Iterator
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -19,11 +21,22 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return files.isDirectory(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder, without the hidden and bookkeeping files that Spark skips."""
+def _visible_names(spark: SparkSession, folder: str) -> Iterator[str]:
     files, location = _locate(spark, folder)
-    names = (status.getPath().getName() for status in files.listStatus(location))
-    return sorted(name for name in names if not name.startswith((".", "_")))
+    for status in files.listStatus(location) if files.exists(location) else []:
+        name = status.getPath().getName()
+        if not name.startswith((".", "_")):
+            yield name
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder, if it exists, without the hidden files that Spark skips."""
+    return sorted(_visible_names(spark, folder))
+
+
+def any_path_in(spark: SparkSession, folder: str) -> str | None:
+    """The path of some visible entry of a folder, if it exists and has one."""
+    return next((f"{folder}/{name}" for name in _visible_names(spark, folder)), None)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

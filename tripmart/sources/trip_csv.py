@@ -5,14 +5,12 @@ which is joined to the file's lines, so that one plan parses any number of files
 """
 
 import csv
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.functions.calendar import in_own_file
-from tripmart.functions.csv_text import field_text, is_blank, split_fields, typed_value
+from tripmart.functions.csv_text import is_blank, split_fields, typed_value
 from tripmart.operators.joins import broadcast_if_small
 from tripmart.schemas import CORE, CORE_FIELDS, INT, PICKUP, STRING, schema
 from tripmart.sources.csv_files import CsvFiles, open_files
@@ -84,10 +82,10 @@ def classify_lines(files: CsvFiles) -> DataFrame:
 
     The core columns mean something only where the status is one of ``WELL_FORMED``.
     """
-    texts = {f"{name}_text": field_text("fields", f"{name}_at") for name in CORE}
+    texts = {f"{name}_text": F.expr(f"coalesce(get(fields, {name}_at), '')") for name in CORE}
     values = {core.name: typed_value(f"{core.name}_text", core.dataType) for core in CORE_FIELDS}
     typed = _split_lines(files).withColumns(texts).withColumns(values)
-    all_fit = reduce(and_, (F.expr(f"{name}_text IS NULL OR {name} IS NOT NULL") for name in CORE))
+    all_fit = F.expr(" AND ".join(f"({name} IS NOT NULL OR {name}_text = '')" for name in CORE))
     status = F.coalesce("status", F.when(all_fit, placement()), F.lit(MALFORMED)).alias("status")
     return typed.select("source_file", "line_text", _evaluated_once(status, *CORE))
 

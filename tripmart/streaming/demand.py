@@ -12,7 +12,6 @@ from tripmart.schemas import BIGINT, MONTH, MONTH_FIELDS, PICKUP, TIME, schema
 from tripmart.sources.month_merge import adding, merge_once
 from tripmart.sources.month_tables import MonthTable
 from tripmart.sources.scratch import scratch_path
-from tripmart.sources.tables import read_trips
 from tripmart.streaming.job import StreamJob
 from tripmart.streaming.replay import replay_trips
 
@@ -111,12 +110,13 @@ def read_spells(table: MonthTable) -> DataFrame:
 def stream_zone_demand_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pickups per location in the hour from every quarter hour on, after replaying all trips."""
     table = MonthTable(spark, scratch_path(spark, "demand_windows"), DEMAND_WINDOWS)
-    replay_trips(read_trips(spark, data_dir), lambda trips: demand_windows_job(trips, table))
+    columns = ("pulocationid", "passenger_count")
+    replay_trips(spark, data_dir, columns, lambda trips: demand_windows_job(trips, table))
     return table.read().drop(*MONTH)
 
 
 def stream_busy_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each location's spells of unbroken demand, after replaying all trips."""
     table = MonthTable(spark, scratch_path(spark, "spells"), SPELLS_BY_MONTH)
-    replay_trips(read_trips(spark, data_dir), lambda trips: busy_spells_job(trips, table))
+    replay_trips(spark, data_dir, ["pulocationid"], lambda trips: busy_spells_job(trips, table))
     return read_spells(table)

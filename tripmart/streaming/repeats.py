@@ -10,16 +10,16 @@ from pyspark.sql.types import StructType
 from tripmart.operators.copies import expand_copies
 from tripmart.operators.enrich import with_calendar
 from tripmart.operators.joins import precomputed
-from tripmart.schemas import BIGINT, CORE, CORE_FIELDS, DOUBLE, MONTH, RIDE, STRING, schema
+from tripmart.operators.tally import tally
+from tripmart.schemas import CORE, CORE_FIELDS, DOUBLE, MONTH, RIDE, STRING, schema
 from tripmart.sources.month_tables import months_of
 from tripmart.sources.scratch import scratch_path
-from tripmart.sources.tables import read_trips
 from tripmart.streaming.job import StreamJob
 from tripmart.streaming.replay import replay_trips
 from tripmart.streaming.sinks import AppendTable
 
 _RIDE_FIELDS = StructType([CORE_FIELDS[name] for name in RIDE])
-PAYMENTS = schema(_RIDE_FIELDS, total_amount=DOUBLE, source_file=STRING, copies=BIGINT)
+PAYMENTS = schema(_RIDE_FIELDS, total_amount=DOUBLE, source_file=STRING)
 REFUND_PAIRS = schema(_RIDE_FIELDS, amount=DOUBLE, charge_file=STRING, refund_file=STRING)
 
 
@@ -39,41 +39,37 @@ def dedup_job(trips: DataFrame, table: AppendTable) -> StreamJob:
 def refund_pairs_job(trips: DataFrame, payments: AppendTable, pairs: AppendTable) -> StreamJob:
     """Append a row to a table of ``REFUND_PAIRS`` once a charge and its refund have both arrived.
 
-    A table of ``PAYMENTS`` remembers both kinds, with equal rows counted instead of repeated. The
-    join therefore stays small when a ride comes many times over; only its result is multiplied.
+    A table of ``PAYMENTS`` remembers both kinds. Equal refunds are counted before the join, so it
+    gives about one row per charge even when a ride comes many times over; only the counted result
+    is multiplied out.
     """
-    payment = (*RIDE, "total_amount", "source_file")
-
-    def side(rows: DataFrame, name: str) -> DataFrame:
-        return rows.selectExpr(
-            *RIDE,
-            "abs(total_amount) AS amount",
-            f"source_file AS {name}_file",
-            f"copies AS {name}_copies",
-            f"batch AS {name}_batch",
-        )
 
     def append_pairs(rows: DataFrame, batch_id: int) -> None:
-        payments.append(rows.groupBy(*payment).agg(F.count("*").alias("copies")), batch_id)
+        payments.append(rows, batch_id)
         known = payments.read_with_batch(months_of(with_calendar(rows, *MONTH)))
-        refunds = precomputed(side(known.where("total_amount < 0"), "refund"), "refunds")
+        known = known.withColumn("amount", F.abs("total_amount"))
+        refunds = (
+            known.where("total_amount < 0")
+            .groupBy(*RIDE, "amount", "source_file", "batch")
+            .agg(F.count("*").alias("copies"))
+            .withColumnsRenamed({"source_file": "refund_file", "batch": "refund_batch"})
+        )
         completed = (
-            side(known.where("total_amount > 0"), "charge")
-            .join(refunds, [*RIDE, "amount"])
-            .where(F.greatest("charge_batch", "refund_batch") == batch_id)
-            .groupBy(*REFUND_PAIRS.names)
-            .agg(F.expr("sum(charge_copies * refund_copies) AS copies"))
+            known.where("total_amount > 0")
+            .withColumnRenamed("source_file", "charge_file")
+            .join(precomputed(refunds, "refunds"), [*RIDE, "amount"])
+            .where(F.greatest("batch", "refund_batch") == batch_id)
         )
-        pairs.append(expand_copies(completed), batch_id)
+        pairs.append(expand_copies(tally(completed, REFUND_PAIRS.names, "copies")), batch_id)
 
     paid = trips.dropna(subset=RIDE).where("total_amount <> 0")
-    return StreamJob(paid.select(*payment), append_pairs)
+    return StreamJob(paid.select(*PAYMENTS.names), append_pairs)
 
 
 def stream_trip_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ride record once, after all trips have been replayed as a stream."""
     table = AppendTable(spark, scratch_path(spark, "records"), CORE_FIELDS)
-    replay_trips(read_trips(spark, data_dir), lambda trips: dedup_job(trips, table))
+    replay_trips(spark, data_dir, CORE, lambda trips: dedup_job(trips, table))
     return table.read()
 
 
@@ -81,5 +77,6 @@ def stream_refund_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every refund beside its charge, after all trips have been replayed as a stream."""
     payments = AppendTable(spark, scratch_path(spark, "payments"), PAYMENTS)
     pairs = AppendTable(spark, scratch_path(spark, "refund_pairs"), REFUND_PAIRS)
-    replay_trips(read_trips(spark, data_dir), lambda new: refund_pairs_job(new, payments, pairs))
+    columns = PAYMENTS.names
+    replay_trips(spark, data_dir, columns, lambda trips: refund_pairs_job(trips, payments, pairs))
     return pairs.read()

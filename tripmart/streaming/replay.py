@@ -1,12 +1,14 @@
 """Replaying stored deliveries through a streaming job, to fill its tables with history."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmart.schemas import PICKUP
 from tripmart.sources import storage
 from tripmart.sources.scratch import scratch_path
+from tripmart.sources.tables import read_trips
 from tripmart.streaming.job import StreamJob, arriving_trips
 
 WAVES = 3
@@ -29,11 +31,19 @@ def replay_files(
 
 
 def replay_trips(
-    trips: DataFrame, build_job: Callable[[DataFrame], StreamJob], waves: int = WAVES
+    spark: SparkSession,
+    data_dir: str,
+    columns: Sequence[str],
+    build_job: Callable[[DataFrame], StreamJob],
 ) -> None:
-    """Feed a copy of ``trips`` to a job in the order in which their files were delivered."""
-    spark = trips.sparkSession
+    """Feed a data folder's trips to a job in the order in which their files were delivered.
+
+    The feed is a copy of just the pickup time and the ``columns`` that the job reads.
+    """
     source, inbox = scratch_path(spark, "deliveries"), scratch_path(spark, "inbox")
-    trips.withColumn("delivery", F.col("source_file")).write.partitionBy("delivery").parquet(source)
+    copied = read_trips(spark, data_dir).select(
+        *dict.fromkeys([PICKUP, *columns]), F.col("source_file").alias("delivery")
+    )
+    copied.write.partitionBy("delivery").parquet(source)
     storage.make_folder(spark, inbox)
-    replay_files(spark, source, inbox, build_job(arriving_trips(spark, inbox)), waves)
+    replay_files(spark, source, inbox, build_job(arriving_trips(spark, inbox)))

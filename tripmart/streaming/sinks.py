@@ -27,7 +27,7 @@ class AppendTable:
     schema: StructType
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        dated = with_calendar(rows.select(*self.schema.names), *MONTH).hint("rebalance", *MONTH)
+        dated = with_calendar(rows.select(*self.schema.names), *MONTH)
         numbered = dated.withColumn("batch", F.lit(batch_id))
         write_partitions(numbered, self.path, *MONTH, "batch", keep_others=True)
 

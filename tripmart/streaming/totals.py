@@ -14,6 +14,7 @@ from tripmart.schemas import (
     INT,
     MONTH,
     MONTH_FIELDS,
+    ROUTE,
     ROUTE_TOTALS,
     STRING,
     schema,
@@ -21,7 +22,7 @@ from tripmart.schemas import (
 from tripmart.sources.month_merge import merge_once, replacing
 from tripmart.sources.month_tables import MonthTable
 from tripmart.sources.scratch import scratch_path
-from tripmart.sources.tables import read_trips, read_zones
+from tripmart.sources.tables import read_zones
 from tripmart.streaming.job import StreamJob
 from tripmart.streaming.replay import replay_trips
 from tripmart.streaming.sinks import SnapshotTable
@@ -66,21 +67,22 @@ def leaderboard_job(trips: DataFrame, zones: DataFrame, table: SnapshotTable) ->
 def stream_route_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored route totals after all trips have been replayed as a stream."""
     table = MonthTable(spark, scratch_path(spark, "route_totals"), ROUTE_TOTALS)
-    replay_trips(read_trips(spark, data_dir), lambda trips: route_totals_job(trips, table))
+    columns = (*ROUTE, "vendorid", "trip_distance", "total_amount")
+    replay_trips(spark, data_dir, columns, lambda trips: route_totals_job(trips, table))
     return table.read()
 
 
 def stream_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily report after all trips have been replayed as a stream."""
     table = SnapshotTable(spark, scratch_path(spark, "daily_report"), DAILY_REPORT)
-    zones = read_zones(spark, data_dir)
-    replay_trips(read_trips(spark, data_dir), lambda trips: daily_report_job(trips, zones, table))
+    zones, columns = read_zones(spark, data_dir), ("dolocationid", "total_amount")
+    replay_trips(spark, data_dir, columns, lambda trips: daily_report_job(trips, zones, table))
     return table.read()
 
 
 def stream_top_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published leaderboard after all trips have been replayed as a stream."""
     table = SnapshotTable(spark, scratch_path(spark, "leaderboard"), LEADERBOARD)
-    zones = read_zones(spark, data_dir)
-    replay_trips(read_trips(spark, data_dir), lambda trips: leaderboard_job(trips, zones, table))
+    zones, columns = read_zones(spark, data_dir), ("pulocationid",)
+    replay_trips(spark, data_dir, columns, lambda trips: leaderboard_job(trips, zones, table))
     return table.read()
