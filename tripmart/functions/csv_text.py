@@ -5,6 +5,8 @@ what it calls malformed depends on the columns that a query selects. Raw files n
 per line whatever is asked later, so the format is spelled out here.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
@@ -18,9 +20,9 @@ _FIELD = rf'(?:"{_QUOTED}"|{_BARE})'
 _SOUND_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _FIELD_CONTENT = rf'"?+((?<="){_QUOTED}|{_BARE})"?,'
 
-_INTEGER = r"-?[0-9]++"
-_DECIMAL = r"-?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
-_TIME = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
+_INTEGER = r"-?\d++"
+_DECIMAL = r"-?(?:\d++\.?\d*+|\.\d++)"
+_TIME = r"(?!0000)\d\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d"
 _FORMS = {INT: _INTEGER, BIGINT: _INTEGER, DOUBLE: _DECIMAL, TIME: _TIME}
 # A decimal number of at most this length can't overflow a double.
 _FINITE_DIGITS = 308
@@ -50,18 +52,25 @@ def field_text(fields: str, position: int) -> Column:
     return F.expr(f"""replace(nullif(get(`{fields}`, {position}), ''), '""', '"')""")
 
 
-def _form_test(text: str, kind: DataType) -> str:
-    return rf"`{text}` RLIKE r'\A{_FORMS[kind]}\z'"
-
-
 def has_form(text: str, kind: DataType) -> Column:
     """Whether a text is written as an integer, a decimal number or a time, as ``kind`` asks."""
-    return F.expr(_form_test(text, kind))
+    return F.col(text).rlike(rf"\A{_FORMS[kind]}\z")
 
 
-def typed_value(text: str, kind: DataType) -> Column:
-    """A text as a value of ``kind``; null unless it has the right form and fits the type."""
-    value, fits = f"try_cast(`{text}` AS {kind.simpleString()})", _form_test(text, kind)
+def empty_or_in_form(kinds: Mapping[str, DataType]) -> Column:
+    """Whether each of the named texts is empty or ``has_form``; one match checks them all."""
+    forms = ",".join(f"(?:{_FORMS[kind]})?+" for kind in kinds.values())
+    return F.concat_ws(",", *kinds).rlike(rf"\A{forms}\z")
+
+
+def fitting_value(text: str, kind: DataType) -> Column:
+    """A text in the form of ``kind`` as a value; null if it is empty or doesn't fit the type."""
+    value, fits = f"try_cast(`{text}` AS {kind.simpleString()})", f"`{text}` <> ''"
     if kind == DOUBLE:
         fits += f" AND (octet_length(`{text}`) <= {_FINITE_DIGITS} OR abs({value}) < double('inf'))"
     return F.expr(f"IF({fits}, {value}, NULL)")
+
+
+def typed_value(text: str, kind: DataType) -> Column:
+    """A text as a value of ``kind``; null unless it has the right form and fits the type."""
+    return F.when(has_form(text, kind), fitting_value(text, kind))

@@ -48,7 +48,9 @@ def _best_model(profiles: DataFrame, clusters: int) -> KMeansModel:
     with cached(arranged.sortWithinPartitions("pulocationid")) as points:
 
         def fit(seed: int) -> KMeansModel:
-            return KMeans(k=clusters, seed=seed, tol=0.0, maxIter=MAX_ITERATIONS).fit(points)
+            # The block solver fails when there are fewer different points than clusters.
+            search = KMeans(k=clusters, seed=seed, tol=0.0, maxIter=MAX_ITERATIONS, solver="row")
+            return search.fit(points)
 
         models = concurrently(profiles.sparkSession, fit, range(RESTARTS))
         models.sort(key=lambda model: round(model.summary.trainingCost, 9))

@@ -46,7 +46,11 @@ def long_run_shares(trips: DataFrame, follow_chance: float = FOLLOW_CHANCE) -> D
         F.expr(f"1 + {follow_chance}D * sum(share * visits) AS visits"),
         F.expr("max(IF(origin = destination, visits, NULL)) AS before"),
     ]
-    progress = [F.expr("max(abs(visits - before)) AS change"), F.expr("sum(visits) AS total")]
+    progress = [
+        F.expr("max(abs(visits - before)) AS change"),
+        F.expr("avg(visits - before) AS drift"),
+        F.expr("sum(visits) AS total"),
+    ]
     while True:
         for _ in range(STEPS_PER_CHECK):
             inflows = walk.join(moves, F.expr("locationid = origin"))
@@ -54,6 +58,8 @@ def long_run_shares(trips: DataFrame, follow_chance: float = FOLLOW_CHANCE) -> D
         walk, seen = materialize_observing(walk, "visits", *progress)
         if (seen["change"] or 0) <= RELATIVE_ERROR / 2.5:
             return walk.select("locationid", (F.col("visits") / seen["total"]).alias("score"))
+        # The total settles far more slowly than the proportions, so it is put where it belongs.
+        walk = walk.withColumn("visits", 1 + (F.col("visits") - 1) / (1 - seen["drift"]))
 
 
 def zone_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.schemas import CORE, MONTH
 from tripmart.sources.csv_files import open_files
-from tripmart.sources.line_archive import restore_trip_files
+from tripmart.sources.line_archive import restored_trip_files
 from tripmart.sources.record_store import RecordStore
 from tripmart.sources.scratch import scratch_path
-from tripmart.sources.tables import read_trip_lines
 from tripmart.sources.trip_csv import parse_records
 
 
@@ -24,6 +23,6 @@ def ingest_raw_files(spark: SparkSession, raw_root: str, output_path: str) -> Re
 
 def raw_trip_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accepted records of all archived CSV files, as read back from the trip table."""
-    root = scratch_path(spark, "ingest")
-    restore_trip_files(read_trip_lines(spark, data_dir), root)
-    return ingest_raw_files(spark, root, f"{root}/records").trips.read().select(*CORE, *MONTH)
+    with restored_trip_files(spark, data_dir) as root:
+        store = ingest_raw_files(spark, root, scratch_path(spark, "records"))
+    return store.trips.read().select(*CORE, *MONTH)

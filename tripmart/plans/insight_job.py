@@ -1,6 +1,6 @@
 """The insight job: from raw trips and the zone file to the four tables behind the dashboard."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,22 +10,23 @@ from tripmart.functions.calendar import WEEKDAY, WEEKEND, within
 from tripmart.operators.tally import tally_in_one_pass
 from tripmart.periods import INSIGHT_MONTH, DateRange, Month
 from tripmart.reports import insights
-from tripmart.schemas import PICKUP
-from tripmart.session import concurrently
-from tripmart.sources.line_archive import ZONE_FILE_KEY, restore_month
-from tripmart.sources.scratch import materialize
+from tripmart.schemas import PICKUP, ROUTE
+from tripmart.session import concurrently, side_by_side
+from tripmart.sources.line_archive import ZONE_FILE_KEY, restored_month
+from tripmart.sources.scratch import materialize, scratch_path
 from tripmart.sources.trip_csv import read_trip_csv
 from tripmart.sources.zone_csv import read_zone_csv
 
 
-def insight_tables(trips: DataFrame, zones: DataFrame) -> dict[str, DataFrame]:
-    """The dashboard's four tables by name, from a single pass over the trips."""
-    by_time, by_pickup, by_dropoff = tally_in_one_pass(
-        trips,
-        [("trip_date", "hour"), ("trip_date", "pulocationid"), ("trip_date", "dolocationid")],
-        "trip_count",
-        "revenue_cents",
-    )
+def insight_tallies(trips: DataFrame) -> list[DataFrame]:
+    """Daily tallies by hour, by pickup and by dropoff location, from one pass over the trips."""
+    key_sets = [("trip_date", key) for key in ("hour", *ROUTE)]
+    return tally_in_one_pass(trips, key_sets, "trip_count", "revenue_cents")
+
+
+def insight_tables(tallies: Sequence[DataFrame], zones: DataFrame) -> dict[str, DataFrame]:
+    """The dashboard's four tables by name, from the ``insight_tallies``."""
+    by_time, by_pickup, by_dropoff = tallies
     return {
         "heatmap": insights.weekday_hour_matrix(by_time),
         "top_revenue": insights.highest_revenue_zones(by_pickup, zones),
@@ -38,8 +39,12 @@ def write_insights(
     spark: SparkSession, trip_path: str, zone_path: str, days: DateRange, output_path: str
 ) -> dict[str, DataFrame]:
     """Write the insights on the trips of ``days`` to ``<output_path>/<name>``; read them back."""
-    trips = read_trip_csv(spark, trip_path).where(within(PICKUP, days))
-    tables = insight_tables(trips, materialize(read_zone_csv(spark, zone_path), "zones"))
+    tallies, zones = side_by_side(
+        spark,
+        lambda: insight_tallies(read_trip_csv(spark, trip_path).where(within(PICKUP, days))),
+        lambda: materialize(read_zone_csv(spark, zone_path), "zones"),
+    )
+    tables = insight_tables(tallies, zones)
 
     def write(name: str) -> tuple[str, DataFrame]:
         path = f"{output_path}/{name}"
@@ -77,6 +82,7 @@ def insight_dashboard(
     spark: SparkSession, data_dir: str, month: Month = INSIGHT_MONTH
 ) -> DataFrame:
     """Run the insight job on a month's archived CSV file and the archived zone file."""
-    root = restore_month(spark, data_dir, month)
-    trip_path, zone_path = f"{root}/{month.file_key}", f"{root}/{ZONE_FILE_KEY}"
-    return chart_series(write_insights(spark, trip_path, zone_path, month.days, f"{root}/insights"))
+    output_path = scratch_path(spark, "insights")
+    with restored_month(spark, data_dir, month) as root:
+        trip_path, zone_path = f"{root}/{month.file_key}", f"{root}/{ZONE_FILE_KEY}"
+        return chart_series(write_insights(spark, trip_path, zone_path, month.days, output_path))

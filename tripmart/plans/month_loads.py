@@ -14,7 +14,7 @@ from tripmart.periods import REPORT_MONTH, Month
 from tripmart.schemas import MONTH, MONTH_FIELDS, ROUTE_TOTALS, TRIPS, schema
 from tripmart.sources import catalog
 from tripmart.sources.month_tables import MonthTable, months_of
-from tripmart.sources.scratch import cached, materialize, scratch_path, unique_name
+from tripmart.sources.scratch import cached, materialize, scratch_path
 from tripmart.sources.tables import read_run_requests, read_trips
 
 log = logging.getLogger(__name__)
@@ -73,8 +73,7 @@ def month_catalog_load(
     months: Sequence[Month] = (REPORT_MONTH.shifted(-1), REPORT_MONTH, REPORT_MONTH),
 ) -> DataFrame:
     """Load ``months`` one after another into a new catalog table, and read it by name."""
-    root, database = scratch_path(spark, "warehouse"), unique_name("tripmart")
-    catalog.create_database(spark, database, root)
+    database, root = catalog.scratch_database(spark)
     table = MonthTable(spark, f"{root}/route_totals", ROUTE_TOTALS)
     for month in months:
         load_route_totals(read_trips(spark, data_dir), month, table, f"{database}.route_totals")

@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmart.operators.route_totals import route_totals
 from tripmart.periods import REPORT_MONTH, Month
 from tripmart.plans import report_job
-from tripmart.plans.steps import DEFAULT_RETRY, RETRY_AT_ONCE, RetryPolicy
+from tripmart.plans.steps import DEFAULT_RETRY, RETRY_AT_ONCE, RetryPolicy, Step
 from tripmart.plans.warehouse import Warehouse
 from tripmart.sources import catalog, lookup_database
 from tripmart.sources.csv_files import open_files
-from tripmart.sources.line_archive import ZONE_FILE_KEY, restore_month
+from tripmart.sources.line_archive import ZONE_FILE_KEY, restored_month
 from tripmart.sources.trip_csv import parse_records
 from tripmart.sources.zone_csv import PLACEHOLDERS, read_zone_csv
 
@@ -35,16 +35,23 @@ class MonthlyRun:
     read_zones: Callable[[], DataFrame]
 
     def execute(self, run_id: str, retry: RetryPolicy = DEFAULT_RETRY) -> RunSummary:
-        """Run, in order, the steps that haven't finished under ``run_id`` yet."""
-        steps = {
-            "store_trips": self.store_trips,
-            "store_route_totals": self.store_route_totals,
-            "load_catalog": self.load_catalog,
-            "publish_lookup": self.publish_lookup,
-            "write_reports": self.write_reports,
-        }
-        step_log = self.warehouse.step_log(self.month, run_id)
-        return {name: step_log.run_once(name, step, retry) for name, step in steps.items()}
+        """Run the steps that haven't finished under ``run_id`` yet.
+
+        The lookup is published while the trips are loaded; the reports wait for both.
+        """
+        house = self.warehouse
+        catalog.create_database(house.spark, house.database, house.root)
+        step_log = house.step_log(self.month, run_id)
+
+        def run(*steps: Step) -> RunSummary:
+            return {step.__name__: step_log.run_once(step.__name__, step, retry) for step in steps}
+
+        loaded, published = side_by_side(
+            house.spark,
+            lambda: run(self.store_trips, self.store_route_totals, self.load_catalog),
+            lambda: run(self.publish_lookup),
+        )
+        return loaded | published | run(self.write_reports)
 
     def store_trips(self) -> dict[str, int]:
         """Store the month's trips; set aside and count the file's other records."""
@@ -55,7 +62,6 @@ class MonthlyRun:
         self.warehouse.route_totals.replace(route_totals(trips), [self.month])
 
     def load_catalog(self) -> None:
-        catalog.create_database(self.warehouse.spark, self.warehouse.database, self.warehouse.root)
         self.load_trips()
         self.load_route_totals()
 
@@ -103,7 +109,7 @@ def monthly_report_run(
     spark: SparkSession, data_dir: str, run_date: date = REPORT_MONTH.first_day
 ) -> DataFrame:
     """Run one month end to end on a data folder's archived files, and return its five reports."""
-    month = Month.of(run_date)
-    root, warehouse = restore_month(spark, data_dir, month), Warehouse.scratch(spark)
-    run_month(warehouse, run_date, root, f"{root}/{ZONE_FILE_KEY}", retry=RETRY_AT_ONCE)
+    month, warehouse = Month.of(run_date), Warehouse.scratch(spark)
+    with restored_month(spark, data_dir, month) as root:
+        run_month(warehouse, run_date, root, f"{root}/{ZONE_FILE_KEY}", retry=RETRY_AT_ONCE)
     return report_job.read_reports(spark, warehouse.report_root, month)

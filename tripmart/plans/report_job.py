@@ -8,12 +8,23 @@ from tripmart.operators.enrich import with_calendar
 from tripmart.operators.tally import tally
 from tripmart.periods import REPORT_MONTH, Month
 from tripmart.reports import monthly
-from tripmart.schemas import BIGINT, CORE, DATE, DOUBLE, INT, MONTH, MONTH_FIELDS, STRING, schema
+from tripmart.schemas import (
+    BIGINT,
+    CORE,
+    DATE,
+    DOUBLE,
+    INT,
+    MONTH,
+    MONTH_FIELDS,
+    PICKUP,
+    STRING,
+    schema,
+)
 from tripmart.session import concurrently
 from tripmart.sources import catalog
 from tripmart.sources.lookup_database import replace_table, scratch_lookup_table
 from tripmart.sources.month_tables import MonthTable, store_by_month, under_month
-from tripmart.sources.scratch import materialize, scratch_path, unique_name
+from tripmart.sources.scratch import materialize, scratch_path
 from tripmart.sources.tables import read_trips, read_zones
 
 # The reports by the names that their readers know; each has a label column and a value column.
@@ -24,6 +35,7 @@ REPORTS = {
     "average_fare_by_payment": schema(payment_type=INT, avg_fare=DOUBLE),
     "hourly_trip_distribution": schema(hour=INT, trip_count=BIGINT),
 }
+REPORTED_COLUMNS = (PICKUP, "pulocationid", "payment_type", "fare_amount", "total_amount")
 
 
 def report_table(spark: SparkSession, report_root: str, name: str) -> MonthTable:
@@ -68,26 +80,27 @@ def read_reports(spark: SparkSession, report_root: str, month: Month) -> DataFra
     return reduce(DataFrame.union, map(labelled, REPORTS))
 
 
-def _scratch_trip_table(spark: SparkSession, data_dir: str) -> str:
-    """Store a data folder's trips as a catalog table partitioned by pickup year and month."""
-    root, database = scratch_path(spark, "warehouse"), unique_name("tripmart")
-    trips = with_calendar(read_trips(spark, data_dir).select(*CORE), *MONTH)
-    catalog.create_database(spark, database, root)
-    catalog.load_all_months(
-        store_by_month(trips, f"{root}/trips", regroup=False), f"{database}.trips"
-    )
+def _scratch_trip_table(trips: DataFrame) -> str:
+    """Store trips as a new catalog table partitioned by pickup year and month; returns its name."""
+    database, root = catalog.scratch_database(trips.sparkSession)
+    table = store_by_month(with_calendar(trips, *MONTH), f"{root}/trips", regroup=False)
+    catalog.load_all_months(table, f"{database}.trips")
     return f"{database}.trips"
 
 
 def report_dashboard(spark: SparkSession, data_dir: str, month: Month = REPORT_MONTH) -> DataFrame:
     """Put a data folder's trips and lookup into their two catalogs, and run the report job."""
-    trip_table, lookup_table = _scratch_trip_table(spark, data_dir), scratch_lookup_table(spark)
-    replace_table(read_zones(spark, data_dir), lookup_table)
-    report_root = scratch_path(spark, "reports")
+    lookup_table, report_root = scratch_lookup_table(spark), scratch_path(spark, "reports")
+    trip_table, _ = side_by_side(
+        spark,
+        lambda: _scratch_trip_table(read_trips(spark, data_dir).select(*REPORTED_COLUMNS)),
+        lambda: replace_table(read_zones(spark, data_dir), lookup_table),
+    )
     write_reports(spark, month, trip_table, lookup_table, report_root)
     return read_reports(spark, report_root, month)
 
 
 def month_filter(spark: SparkSession, data_dir: str, month: Month = REPORT_MONTH) -> DataFrame:
     """The trips behind a month's reports, selected from the catalog table by partition."""
-    return catalog.read_month(spark, _scratch_trip_table(spark, data_dir), month)
+    trip_table = _scratch_trip_table(read_trips(spark, data_dir).select(*CORE))
+    return catalog.read_month(spark, trip_table, month)

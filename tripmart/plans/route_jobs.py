@@ -7,10 +7,10 @@ from tripmart.operators.route_totals import ROUTE_MEASURES, route_figures, route
 from tripmart.operators.tally import tally
 from tripmart.periods import REPORT_MONTH, Month
 from tripmart.schemas import ROUTE
-from tripmart.sources.line_archive import restore_trip_files
+from tripmart.sources.line_archive import restored_trip_files
 from tripmart.sources.month_tables import MonthTable, store_by_month
 from tripmart.sources.scratch import scratch_path
-from tripmart.sources.tables import read_trip_lines, read_trips
+from tripmart.sources.tables import read_trips
 from tripmart.sources.trip_csv import read_trip_csv
 
 
@@ -36,9 +36,8 @@ def quarters_and_years(monthly: DataFrame) -> DataFrame:
 
 def route_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The route totals of all archived CSV files, as read back from the written table."""
-    root = scratch_path(spark, "route_month")
-    restore_trip_files(read_trip_lines(spark, data_dir), root)
-    return build_route_totals(spark, f"{root}/raw", f"{root}/route_totals").read()
+    with restored_trip_files(spark, data_dir) as root:
+        return build_route_totals(spark, f"{root}/raw", scratch_path(spark, "route_totals")).read()
 
 
 def partition_roundtrip(

@@ -10,10 +10,10 @@ from pyspark.sql import SparkSession
 from tripmart.periods import Month
 from tripmart.plans.steps import StepLog
 from tripmart.schemas import ROUTE_TOTALS
-from tripmart.sources import lookup_database
+from tripmart.sources.catalog import scratch_database
+from tripmart.sources.lookup_database import scratch_lookup_table
 from tripmart.sources.month_tables import MonthTable
 from tripmart.sources.record_store import RecordStore
-from tripmart.sources.scratch import scratch_path, unique_name
 
 
 @dataclass(frozen=True)
@@ -27,13 +27,9 @@ class Warehouse:
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
-        """A new, empty warehouse. Without a lookup database, the lookup stays in the catalog."""
-        database = unique_name("tripmart")
-        if lookup_database.is_available(spark):
-            lookup_table = lookup_database.scratch_lookup_table(spark)
-        else:
-            lookup_table = f"{database}.{lookup_database.LOOKUP_TABLE}"
-        return cls(spark, scratch_path(spark, "warehouse"), database, lookup_table)
+        """A new, empty warehouse that lasts until the process exits."""
+        database, root = scratch_database(spark)
+        return cls(spark, root, database, scratch_lookup_table(spark))
 
     @property
     def records(self) -> RecordStore:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmart.functions.calendar import in_partitions
 from tripmart.periods import Month
 from tripmart.sources.month_tables import MonthTable
+from tripmart.sources.scratch import scratch_path, unique_name
 
 
 def create_database(spark: SparkSession, name: str, path: str) -> None:
@@ -16,6 +17,13 @@ def create_database(spark: SparkSession, name: str, path: str) -> None:
     spark.sql(statement, {"name": name, "path": path})
 
 
+def scratch_database(spark: SparkSession) -> tuple[str, str]:
+    """Create a database that no other run uses; returns its name and its folder."""
+    name, path = unique_name("tripmart"), scratch_path(spark, "warehouse")
+    create_database(spark, name, path)
+    return name, path
+
+
 def _create_table(table: MonthTable, name: str) -> None:
     table.spark.sql(
         f"""CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({table.schema.toNullable().toDDL()})

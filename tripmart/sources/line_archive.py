@@ -4,6 +4,8 @@ Audits read the archive where it is. Jobs that take file paths run on files rest
 """
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -11,20 +13,22 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.csv_text import is_blank
 from tripmart.periods import Month
-from tripmart.session import concurrently
+from tripmart.session import side_by_side
 from tripmart.sources import storage
 from tripmart.sources.csv_files import LINES, CsvFiles
-from tripmart.sources.scratch import scratch_path
+from tripmart.sources.scratch import scratch_folder
 from tripmart.sources.tables import read_trip_lines, read_zone_lines
 
 ZONE_FILE_KEY = "zones.csv"
 
 
 def _header_lines(lines: DataFrame) -> list[Row]:
-    """One row per file: its first line that isn't blank."""
-    first = F.min(F.struct("line_id", "line_text")).alias("first")
-    headers = lines.where(~is_blank("line_text")).groupBy("source_file").agg(first)
-    return headers.select("source_file", "first.*").collect()
+    """One row per file: its first line that isn't blank.
+
+    The ids are found first and the texts fetched by id, as aggregating texts would sort all lines.
+    """
+    first = lines.where(~is_blank("line_text")).groupBy("source_file").min("line_id")
+    return lines.where(F.col("line_id").isin([line_id for _, line_id in first.collect()])).collect()
 
 
 def archived_files(lines: DataFrame) -> CsvFiles:
@@ -65,17 +69,26 @@ def restore_zone_file(lines: DataFrame, path: str) -> None:
     lines.orderBy("line_id").select("line_text").write.text(path)
 
 
-def restore_month(spark: SparkSession, data_dir: str, month: Month) -> str:
-    """Restore a month's raw file and the zone file of a data folder; returns their root.
+@contextmanager
+def restored_trip_files(spark: SparkSession, data_dir: str) -> Iterator[str]:
+    """For a block, the root under which all of a data folder's raw trip files are restored."""
+    with scratch_folder(spark) as root:
+        restore_trip_files(read_trip_lines(spark, data_dir), root)
+        yield root
+
+
+@contextmanager
+def restored_month(spark: SparkSession, data_dir: str, month: Month) -> Iterator[str]:
+    """For a block, the root under which a month's raw file and the zone file are restored.
 
     A month without archived lines is restored as an empty file.
     """
-    root = scratch_path(spark, "delivery")
     lines = read_trip_lines(spark, data_dir).where(F.col("source_file") == month.file_key)
-    restores = (
-        lambda: restore_trip_files(lines, root),
-        lambda: restore_zone_file(read_zone_lines(spark, data_dir), f"{root}/{ZONE_FILE_KEY}"),
-    )
-    concurrently(spark, lambda restore: restore(), restores)
-    storage.make_folder(spark, f"{root}/{month.file_key}")
-    return root
+    with scratch_folder(spark) as root:
+        side_by_side(
+            spark,
+            lambda: restore_trip_files(lines, root),
+            lambda: restore_zone_file(read_zone_lines(spark, data_dir), f"{root}/{ZONE_FILE_KEY}"),
+        )
+        storage.make_folder(spark, f"{root}/{month.file_key}")
+        yield root

@@ -5,10 +5,16 @@ The connection comes from the session's configuration: ``spark.sql.catalog.looku
 ``lookup.<schema>.<table>`` and can be joined with the trip tables in one query.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tripmart.session import runs_in_one_process
-from tripmart.sources.scratch import materialize, unique_name
+from tripmart.sources.catalog import scratch_database
+from tripmart.sources.scratch import unique_name
+
+log = logging.getLogger(__name__)
 
 CATALOG = "lookup"
 LOOKUP_TABLE = "taxi_zone_lookup"
@@ -17,54 +23,68 @@ URL_SETTING = f"{CATALOG_SETTING}.url"
 MAX_CONNECTIONS = 4
 
 _JDBC_CATALOG = "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog"
-_EMBEDDED_URL = "jdbc:derby:memory:tripmart;create=true"
+# Derby keeps texts as large objects, which it can't compare, so Spark does all filtering.
+_EMBEDDED_OPTIONS = {
+    "url": "jdbc:derby:memory:tripmart;create=true",
+    "pushDownPredicate": "false",
+    "pushDownAggregate": "false",
+}
 
 
-def is_configured(spark: SparkSession) -> bool:
-    return spark.conf.get(URL_SETTING, None) is not None
+def attach(spark: SparkSession) -> bool:
+    """Attach the configured database as the catalog ``lookup``; returns whether there is one."""
+    configured = spark.conf.get(URL_SETTING, None) is not None
+    if configured:
+        spark.conf.set(CATALOG_SETTING, _JDBC_CATALOG)
+    return configured
 
 
-def is_available(spark: SparkSession) -> bool:
-    """Whether a database is configured, or an embedded one can stand in for it."""
-    return is_configured(spark) or runs_in_one_process(spark)
+def _configure_embedded_database(spark: SparkSession) -> None:
+    # Derby would otherwise leave a log file in the working folder.
+    no_log = "java.io.OutputStream.nullOutputStream"
+    spark.sparkContext.setSystemProperty("derby.stream.error.method", no_log)
+    for option, value in _EMBEDDED_OPTIONS.items():
+        spark.conf.set(f"{CATALOG_SETTING}.{option}", value)
 
 
-def attach(spark: SparkSession) -> None:
-    """Attach the configured database as the catalog ``lookup``.
+def scratch_lookup_table(spark: SparkSession) -> str:
+    """The name for a lookup table in a new schema, so that no published lookup is touched.
 
-    A single-process session that configures none gets an in-memory Derby database, which needs no
-    server but which executors in other processes couldn't see.
+    If no database is configured, a single-process session gets an in-memory Derby database. The
+    executors of a cluster couldn't see that one, so there the session's own catalog stands in.
     """
-    if not is_available(spark):
-        raise RuntimeError(f"set {URL_SETTING} to a database that all executors can reach")
-    if not is_configured(spark):
-        # Derby would otherwise leave a log file in the working folder.
-        no_log = "java.io.OutputStream.nullOutputStream"
-        spark.sparkContext.setSystemProperty("derby.stream.error.method", no_log)
-        spark.conf.set(URL_SETTING, _EMBEDDED_URL)
-    spark.conf.set(CATALOG_SETTING, _JDBC_CATALOG)
-
-
-def scratch_lookup_table(spark: SparkSession) -> str:
-    """The name for a lookup table in a new schema, so that no published lookup is touched."""
-    attach(spark)
-    namespace = f"{CATALOG}.{unique_name('tripmart')}"
-    spark.sql("CREATE NAMESPACE IDENTIFIER(:name)", {"name": namespace})
+    if not attach(spark) and runs_in_one_process(spark):
+        _configure_embedded_database(spark)
+    if attach(spark):
+        namespace = f"{CATALOG}.{unique_name('tripmart')}"
+        spark.sql("CREATE NAMESPACE IDENTIFIER(:name)", {"name": namespace})
+    else:
+        log.warning("%s is not set; the lookup stays in the session's catalog", URL_SETTING)
+        namespace, _ = scratch_database(spark)
     return f"{namespace}.{LOOKUP_TABLE}"
 
 
 def replace_table(rows: DataFrame, name: str) -> int:
     """Make ``rows`` the whole content of a table, created if absent; returns their number.
 
-    The rows are computed before the old table is dropped, so unreadable input leaves it in place.
-    A task that is lost just after its commit is run again and inserts its rows twice; that is
-    detected and raised, and replacing the table again repairs it.
+    The rows go to a draft table, which takes the old one's place only once it is complete. A task
+    that is lost just after its commit inserts its rows twice; such a draft is refused.
     """
-    spark = rows.sparkSession
-    edition = materialize(rows, "edition")
+    spark, draft, written = rows.sparkSession, unique_name(name), Observation()
+    counted = rows.coalesce(MAX_CONNECTIONS).observe(written, F.count("*").alias("rows"))
+    try:
+        counted.writeTo(draft).create()
+        expected, found = written.get["rows"], spark.table(draft).count()
+        if found != expected:
+            raise RuntimeError(f"the new edition of {name} has {found} rows, not {expected}")
+    except Exception:
+        _drop_table(spark, draft)
+        raise
+    _drop_table(spark, name)
+    names = {"draft": draft, "table": name.rpartition(".")[2]}
+    spark.sql("ALTER TABLE IDENTIFIER(:draft) RENAME TO IDENTIFIER(:table)", names)
+    return found
+
+
+def _drop_table(spark: SparkSession, name: str) -> None:
     spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": name})
-    edition.coalesce(MAX_CONNECTIONS).writeTo(name).create()
-    expected, published = edition.count(), spark.table(name).count()
-    if published != expected:
-        raise RuntimeError(f"{name} holds {published} rows instead of {expected}")
-    return published

@@ -31,10 +31,25 @@ def shared_folder(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path in shared storage. What is written there lasts until the process exits."""
     own_folder = f"{shared_folder(spark)}/{_OWN_FOLDER}"
-    storage.make_session_folder(spark, own_folder)
+    files, location = storage.locate(spark, own_folder)
+    if not files.exists(location):
+        files.mkdirs(location)
+        files.deleteOnExit(location)
     return f"{own_folder}/{unique_name(purpose)}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder in shared storage that is removed after a block, for large passing copies."""
+    path = scratch_path(spark, "passing")
+    files, location = storage.locate(spark, path)
+    files.mkdirs(location)
+    try:
+        yield path
+    finally:
+        files.delete(location, True)
+
+
 def unique_name(purpose: str) -> str:
     """A name for a folder, database or schema that no other run uses."""
     return f"{purpose}_{uuid4().hex[:12]}"

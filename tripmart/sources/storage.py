@@ -6,23 +6,24 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop ``FileSystem`` that holds a path, and the path as a Hadoop ``Path``."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    files, location = _locate(spark, path)
+    files, location = locate(spark, path)
     return files.exists(location)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
-    files, location = _locate(spark, path)
+    files, location = locate(spark, path)
     return files.isDirectory(location)
 
 
 def _visible_names(spark: SparkSession, folder: str) -> Iterator[str]:
-    files, location = _locate(spark, folder)
+    files, location = locate(spark, folder)
     for status in files.listStatus(location) if files.exists(location) else []:
         name = status.getPath().getName()
         if not name.startswith((".", "_")):
@@ -40,22 +41,14 @@ def any_path_in(spark: SparkSession, folder: str) -> str | None:
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
-    files, location = _locate(spark, path)
+    files, location = locate(spark, path)
     files.mkdirs(location)
 
 
-def make_session_folder(spark: SparkSession, path: str) -> None:
-    """Make a folder that lasts until the JVM exits. A folder that is there already is left as is."""
-    files, location = _locate(spark, path)
-    if not files.exists(location):
-        files.mkdirs(location)
-        files.deleteOnExit(location)
-
-
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Move a file or folder to a path that doesn't exist yet."""
-    files, origin = _locate(spark, source)
-    _, destination = _locate(spark, target)
+    files, origin = locate(spark, source)
+    _, destination = locate(spark, target)
     if files.exists(destination):
         raise FileExistsError(target)
     files.mkdirs(destination.getParent())
@@ -64,7 +57,7 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    files, location = _locate(spark, path)
+    files, location = locate(spark, path)
     stream = files.create(location)
     try:
         stream.write(text.encode("utf-8"))
@@ -73,7 +66,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
-    files, location = _locate(spark, path)
+    files, location = locate(spark, path)
     stream = files.open(location)
     try:
         return bytes(stream.readAllBytes()).decode("utf-8")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.functions.calendar import in_own_file
-from tripmart.functions.csv_text import is_blank, split_fields, typed_value
+from tripmart.functions.csv_text import empty_or_in_form, fitting_value, is_blank, split_fields
 from tripmart.operators.joins import broadcast_if_small
 from tripmart.schemas import CORE, CORE_FIELDS, INT, PICKUP, STRING, schema
 from tripmart.sources.csv_files import CsvFiles, open_files
@@ -83,10 +83,12 @@ def classify_lines(files: CsvFiles) -> DataFrame:
     The core columns mean something only where the status is one of ``WELL_FORMED``.
     """
     texts = {f"{name}_text": F.expr(f"coalesce(get(fields, {name}_at), '')") for name in CORE}
-    values = {core.name: typed_value(f"{core.name}_text", core.dataType) for core in CORE_FIELDS}
+    kinds = {f"{core.name}_text": core.dataType for core in CORE_FIELDS}
+    values = {core.name: fitting_value(f"{core.name}_text", core.dataType) for core in CORE_FIELDS}
     typed = _split_lines(files).withColumns(texts).withColumns(values)
     all_fit = F.expr(" AND ".join(f"({name} IS NOT NULL OR {name}_text = '')" for name in CORE))
-    status = F.coalesce("status", F.when(all_fit, placement()), F.lit(MALFORMED)).alias("status")
+    placed = F.when(all_fit & empty_or_in_form(kinds), placement()).otherwise(MALFORMED)
+    status = F.coalesce("status", placed).alias("status")
     return typed.select("source_file", "line_text", _evaluated_once(status, *CORE))
 
 

@@ -7,10 +7,9 @@ from tripmart.operators.tally import tally, total_revenue
 from tripmart.schemas import MONTH
 from tripmart.sources import storage
 from tripmart.sources.csv_files import LINES, CsvFiles, find_files, read_headers
-from tripmart.sources.line_archive import restore_trip_files
+from tripmart.sources.line_archive import restored_trip_files
 from tripmart.sources.record_store import RecordStore
-from tripmart.sources.scratch import scratch_path
-from tripmart.sources.tables import read_trip_lines
+from tripmart.sources.scratch import scratch_folder, scratch_path
 from tripmart.sources.trip_csv import ACCEPTED, OTHER_MONTH, parse_records
 from tripmart.streaming.job import StreamJob
 from tripmart.streaming.replay import replay_files
@@ -44,11 +43,11 @@ def raw_ingest_job(spark: SparkSession, raw_root: str, store: RecordStore) -> St
 
 def stream_raw_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored trips and revenue per file and month, after the archived files have landed in turn."""
-    restored, landing = scratch_path(spark, "restored"), scratch_path(spark, "landing")
     store = RecordStore(spark, scratch_path(spark, "records"))
-    restore_trip_files(read_trip_lines(spark, data_dir), restored)
-    storage.make_folder(spark, f"{landing}/raw")
-    replay_files(spark, f"{restored}/raw", f"{landing}/raw", raw_ingest_job(spark, landing, store))
+    with restored_trip_files(spark, data_dir) as restored, scratch_folder(spark) as landing:
+        storage.make_folder(spark, f"{landing}/raw")
+        job = raw_ingest_job(spark, landing, store)
+        replay_files(spark, f"{restored}/raw", f"{landing}/raw", job)
     keys = ("source_file", *MONTH)
     totals = tally(store.trips.read(), keys, "trip_count", "revenue_cents")
     return totals.select(*keys, "trip_count", total_revenue())

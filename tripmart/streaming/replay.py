@@ -40,10 +40,9 @@ def replay_trips(
 
     The feed is a copy of just the pickup time and the ``columns`` that the job reads.
     """
-    source, inbox = scratch_path(spark, "deliveries"), scratch_path(spark, "inbox")
     copied = read_trips(spark, data_dir).select(
         *dict.fromkeys([PICKUP, *columns]), F.col("source_file").alias("delivery")
     )
-    copied.write.partitionBy("delivery").parquet(source)
-    storage.make_folder(spark, inbox)
-    replay_files(spark, source, inbox, build_job(arriving_trips(spark, inbox)))
+    with scratch_folder(spark) as source, scratch_folder(spark) as inbox:
+        copied.write.mode("append").partitionBy("delivery").parquet(source)
+        replay_files(spark, source, inbox, build_job(arriving_trips(spark, inbox)))
