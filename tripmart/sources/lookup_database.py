@@ -7,12 +7,11 @@ The connection comes from the session's configuration: ``spark.sql.catalog.looku
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.session import runs_in_one_process
 from tripmart.sources.catalog import scratch_database
-from tripmart.sources.scratch import unique_name
+from tripmart.sources.scratch import cached, unique_name
 
 log = logging.getLogger(__name__)
 
@@ -67,24 +66,16 @@ def scratch_lookup_table(spark: SparkSession) -> str:
 def replace_table(rows: DataFrame, name: str) -> int:
     """Make ``rows`` the whole content of a table, created if absent; returns their number.
 
-    The rows go to a draft table, which takes the old one's place only once it is complete. A task
-    that is lost just after its commit inserts its rows twice; such a draft is refused.
+    The rows are computed before the old table is touched, so an unreadable source leaves it as it
+    was. A task that is lost just after its commit inserts its rows twice; that fails the call,
+    which is safe to repeat.
     """
-    spark, draft, written = rows.sparkSession, unique_name(name), Observation()
-    counted = rows.coalesce(MAX_CONNECTIONS).observe(written, F.count("*").alias("rows"))
-    try:
-        counted.writeTo(draft).create()
-        expected, found = written.get["rows"], spark.table(draft).count()
-        if found != expected:
-            raise RuntimeError(f"the new edition of {name} has {found} rows, not {expected}")
-    except Exception:
-        _drop_table(spark, draft)
-        raise
-    _drop_table(spark, name)
-    names = {"draft": draft, "table": name.rpartition(".")[2]}
-    spark.sql("ALTER TABLE IDENTIFIER(:draft) RENAME TO IDENTIFIER(:table)", names)
+    spark = rows.sparkSession
+    with cached(rows.coalesce(MAX_CONNECTIONS)) as edition:
+        expected = edition.count()
+        spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": name})
+        edition.writeTo(name).create()
+    found = spark.table(name).count()
+    if found != expected:
+        raise RuntimeError(f"the new edition of {name} has {found} rows, not {expected}")
     return found
-
-
-def _drop_table(spark: SparkSession, name: str) -> None:
-    spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": name})
