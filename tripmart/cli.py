@@ -19,8 +19,8 @@ from tripmart.plans.route_jobs import build_route_totals
 from tripmart.plans.steps import DEFAULT_RETRY, RetryPolicy
 from tripmart.plans.warehouse import Warehouse
 from tripmart.queries import ready_made_queries
-from tripmart.session import build_session
-from tripmart.sources import lookup_database
+from tripmart.runtime.session import build_session
+from tripmart.sinks import lookup_database
 
 
 def _catalog_session() -> SparkSession:

@@ -7,7 +7,7 @@ from tripmart.functions.amounts import from_hundredths
 from tripmart.functions.calendar import all_dates
 from tripmart.operators.tally import tally
 from tripmart.periods import REPORT_MONTH, DateRange, Month
-from tripmart.sources.scratch import scratch_path
+from tripmart.runtime.scratch import scratch_path
 from tripmart.sources.tables import read_trips
 
 ONE_IN = 10

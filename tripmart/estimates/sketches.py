@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tripmart.operators.enrich import with_calendar
 from tripmart.operators.tally import tally
+from tripmart.runtime.scratch import scratch_path
 from tripmart.schemas import MONTH, PICKUP, ROUTE
-from tripmart.sources.scratch import scratch_path
 from tripmart.sources.tables import read_trips
 
 FARE_PERCENTS = (50, 90, 99)

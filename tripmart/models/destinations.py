@@ -7,8 +7,8 @@ from tripmart.functions.calendar import hour_of
 from tripmart.models.quotes import learning_and_trial_trips
 from tripmart.operators.ranking import top, top_within
 from tripmart.periods import TRIAL_MONTH, Month
+from tripmart.runtime.scratch import materialize_observing
 from tripmart.schemas import PICKUP, ROUTE
-from tripmart.sources.scratch import materialize_observing
 
 SUGGESTIONS = 5
 QUARTER_HOURS = 6

@@ -6,13 +6,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripmart.functions.calendar import (
-    date_of,
-    day_type_hour,
-    from_wall_seconds,
-    week_hour,
-    within,
-)
+from tripmart.functions.calendar import date_of, day_type_hour, from_wall_seconds, week_hour, within
 from tripmart.periods import HOUR_SECONDS, TRIAL_MONTH, DateRange
 from tripmart.schemas import PICKUP
 from tripmart.sources.tables import read_trips

@@ -16,8 +16,8 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.sources.literals import literal_array
-from tripmart.sources.scratch import materialize_observing
+from tripmart.runtime.literals import literal_array
+from tripmart.runtime.scratch import materialize_observing
 
 TEXT_CODES = 128
 CELLS_PER_UNIT = 10

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.calendar import DAY_TYPE_HOURS, day_type_hour
 from tripmart.operators.tally import tally
+from tripmart.runtime.literals import literal_array, literal_rows
+from tripmart.runtime.scratch import cached, materialize
+from tripmart.runtime.session import concurrently
 from tripmart.schemas import BIGINT, DOUBLE, PICKUP, schema
-from tripmart.session import concurrently
-from tripmart.sources.literals import literal_array, literal_rows
-from tripmart.sources.scratch import cached, materialize
 from tripmart.sources.tables import read_trips
 
 CLUSTERS = 5

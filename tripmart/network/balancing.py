@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.calendar import within
 from tripmart.periods import REPORT_MONTH, Month
+from tripmart.runtime.scratch import materialize
 from tripmart.schemas import PICKUP, ROUTE
-from tripmart.sources.scratch import materialize
 from tripmart.sources.tables import read_trips
 
 SWEEPS = 20

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tripmart.operators.enrich import airports
 from tripmart.operators.tally import tally
 from tripmart.operators.trip_ends import trip_ends
+from tripmart.runtime.scratch import materialize, materialize_observing
 from tripmart.schemas import ROUTE
-from tripmart.sources.scratch import materialize, materialize_observing
 from tripmart.sources.tables import read_trips, read_zones
 
 HOPS_PER_PASS = 4

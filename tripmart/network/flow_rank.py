@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tripmart.operators.joins import precomputed
 from tripmart.operators.tally import tally
+from tripmart.runtime.scratch import materialize_observing
 from tripmart.schemas import ROUTE
-from tripmart.sources.scratch import materialize_observing
 from tripmart.sources.tables import read_trips
 
 FOLLOW_CHANCE = 0.85

@@ -14,9 +14,9 @@ from tripmart.network.cheapest_flow import cheapest_flow
 from tripmart.operators.quantiles import MEDIAN, exact_quantiles
 from tripmart.operators.ranking import top_within
 from tripmart.periods import REPORT_MONTH, Month
+from tripmart.runtime.literals import literal_rows
+from tripmart.runtime.scratch import materialize
 from tripmart.schemas import BIGINT, ROUTE, schema
-from tripmart.sources.literals import literal_rows
-from tripmart.sources.scratch import materialize
 from tripmart.sources.tables import read_trips
 
 # The plan's mileage is proven to be at most this many times the least possible.

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tripmart.fleet.travel_times import plausibly_timed
 from tripmart.operators.joins import precomputed
 from tripmart.operators.quantiles import MEDIAN, exact_quantiles
+from tripmart.runtime.scratch import materialize_observing
 from tripmart.schemas import ROUTE
-from tripmart.sources.scratch import materialize_observing
 from tripmart.sources.tables import read_trips
 
 MIN_TRIPS_PER_LEG = 3

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.sources.scratch import materialize_observing
+from tripmart.runtime.scratch import materialize_observing
 
 BROADCAST_LIMIT_SETTING = "spark.tripmart.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024

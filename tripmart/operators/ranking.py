@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripmart.runtime.literals import literal_rows
+from tripmart.runtime.scratch import materialize
 from tripmart.schemas import BIGINT, INT, schema
-from tripmart.sources.literals import literal_rows
-from tripmart.sources.scratch import materialize
 
 TOP_ZONES = 10
 

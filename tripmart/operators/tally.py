@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.amounts import from_hundredths, hundredths, mean_of_hundredths
 from tripmart.operators.enrich import ROLES, location_column, with_calendar, with_zone, zone_columns
-from tripmart.sources.scratch import materialize
+from tripmart.runtime.scratch import materialize
 
 _MEASURES: dict[str, Callable[[], Column]] = {
     "trip_count": lambda: F.count("*"),

@@ -8,7 +8,6 @@ from datetime import date, timedelta
 HOUR_SECONDS = 3600
 DAY_SECONDS = 24 * HOUR_SECONDS
 WEEK_SECONDS = 7 * DAY_SECONDS
-WEEK_HOURS = 7 * 24
 
 # The key under which a month's raw file is delivered, such as raw/2025-02.csv.
 FILE_KEY_PATTERN = r"raw/(?!0000)([0-9]{4})-(0[1-9]|1[0-2])\.csv"

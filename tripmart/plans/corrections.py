@@ -7,10 +7,10 @@ from tripmart.functions.calendar import file_key, file_month
 from tripmart.operators.deliveries import latest_deliveries
 from tripmart.operators.route_totals import ROUTE_MEASURES, ROUTE_MONTH, ROUTE_TALLY, route_figures
 from tripmart.operators.tally import tally
+from tripmart.runtime.scratch import materialize, scratch_path
 from tripmart.schemas import BIGINT, ROUTE_TOTALS, TIME, schema
-from tripmart.sources.month_merge import adding, merge_once
-from tripmart.sources.month_tables import MonthTable, months_of
-from tripmart.sources.scratch import materialize, scratch_path
+from tripmart.sinks.month_merge import adding, merge_once
+from tripmart.sinks.month_tables import MonthTable, months_of
 from tripmart.sources.tables import read_resends, read_trips
 
 # Route totals with the delivery they come from, which is null for a file's first.

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripmart.runtime.scratch import scratch_path
 from tripmart.schemas import CORE, MONTH
+from tripmart.sinks.record_store import RecordStore
 from tripmart.sources.csv_files import open_files
 from tripmart.sources.line_archive import restored_trip_files
-from tripmart.sources.record_store import RecordStore
-from tripmart.sources.scratch import scratch_path
 from tripmart.sources.trip_csv import parse_records
 
 

@@ -10,10 +10,10 @@ from tripmart.functions.calendar import WEEKDAY, WEEKEND, within
 from tripmart.operators.tally import tally_in_one_pass
 from tripmart.periods import INSIGHT_MONTH, DateRange, Month
 from tripmart.reports import insights
+from tripmart.runtime.scratch import materialize, scratch_path
+from tripmart.runtime.session import concurrently, side_by_side
 from tripmart.schemas import PICKUP, ROUTE
-from tripmart.session import concurrently, side_by_side
 from tripmart.sources.line_archive import ZONE_FILE_KEY, restored_month
-from tripmart.sources.scratch import materialize, scratch_path
 from tripmart.sources.trip_csv import read_trip_csv
 from tripmart.sources.zone_csv import read_zone_csv
 

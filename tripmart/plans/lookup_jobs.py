@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripmart.runtime.scratch import scratch_path
+from tripmart.sinks.lookup_database import replace_table, scratch_lookup_table
 from tripmart.sources.line_archive import restore_zone_file
-from tripmart.sources.lookup_database import replace_table, scratch_lookup_table
-from tripmart.sources.scratch import scratch_path
 from tripmart.sources.tables import read_zone_lines, read_zones
 from tripmart.sources.zone_csv import PLACEHOLDERS, read_zone_csv
 

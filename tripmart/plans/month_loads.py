@@ -11,10 +11,10 @@ from tripmart.operators.enrich import with_calendar
 from tripmart.operators.route_totals import ROUTE_MEASURES, ROUTE_MONTH, route_figures
 from tripmart.operators.tally import tally
 from tripmart.periods import REPORT_MONTH, Month
+from tripmart.runtime.scratch import cached, materialize, scratch_path
 from tripmart.schemas import MONTH, MONTH_FIELDS, ROUTE_TOTALS, TRIPS, schema
-from tripmart.sources import catalog
-from tripmart.sources.month_tables import MonthTable, months_of
-from tripmart.sources.scratch import cached, materialize, scratch_path
+from tripmart.sinks import catalog
+from tripmart.sinks.month_tables import MonthTable, months_of
 from tripmart.sources.tables import read_run_requests, read_trips
 
 log = logging.getLogger(__name__)

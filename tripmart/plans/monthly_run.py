@@ -11,8 +11,8 @@ from tripmart.periods import REPORT_MONTH, Month
 from tripmart.plans import report_job
 from tripmart.plans.steps import DEFAULT_RETRY, RETRY_AT_ONCE, RetryPolicy, Step
 from tripmart.plans.warehouse import Warehouse
-from tripmart.session import side_by_side
-from tripmart.sources import catalog, lookup_database
+from tripmart.runtime.session import side_by_side
+from tripmart.sinks import catalog, lookup_database
 from tripmart.sources.csv_files import open_files
 from tripmart.sources.line_archive import ZONE_FILE_KEY, restored_month
 from tripmart.sources.trip_csv import parse_records

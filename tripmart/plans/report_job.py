@@ -8,6 +8,8 @@ from tripmart.operators.enrich import with_calendar
 from tripmart.operators.tally import tally
 from tripmart.periods import REPORT_MONTH, Month
 from tripmart.reports import monthly
+from tripmart.runtime.scratch import materialize, scratch_path
+from tripmart.runtime.session import concurrently, side_by_side
 from tripmart.schemas import (
     BIGINT,
     CORE,
@@ -20,11 +22,9 @@ from tripmart.schemas import (
     STRING,
     schema,
 )
-from tripmart.session import concurrently, side_by_side
-from tripmart.sources import catalog
-from tripmart.sources.lookup_database import replace_table, scratch_lookup_table
-from tripmart.sources.month_tables import MonthTable, store_by_month, under_month
-from tripmart.sources.scratch import materialize, scratch_path
+from tripmart.sinks import catalog
+from tripmart.sinks.lookup_database import replace_table, scratch_lookup_table
+from tripmart.sinks.month_tables import MonthTable, store_by_month, under_month
 from tripmart.sources.tables import read_trips, read_zones
 
 # The reports by the names that their readers know; each has a label column and a value column.

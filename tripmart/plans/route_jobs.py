@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from tripmart.operators.route_totals import ROUTE_MEASURES, route_figures, route_tally, route_totals
 from tripmart.operators.tally import tally
 from tripmart.periods import REPORT_MONTH, Month
+from tripmart.runtime.scratch import scratch_path
 from tripmart.schemas import ROUTE
+from tripmart.sinks.month_tables import MonthTable, store_by_month
 from tripmart.sources.line_archive import restored_trip_files
-from tripmart.sources.month_tables import MonthTable, store_by_month
-from tripmart.sources.scratch import scratch_path
 from tripmart.sources.tables import read_trips
 from tripmart.sources.trip_csv import read_trip_csv
 

@@ -9,7 +9,7 @@ from datetime import timedelta
 
 from pyspark.sql import SparkSession
 
-from tripmart.sources import storage
+from tripmart.runtime import storage
 
 log = logging.getLogger(__name__)
 

@@ -10,10 +10,10 @@ from pyspark.sql import SparkSession
 from tripmart.periods import Month
 from tripmart.plans.steps import StepLog
 from tripmart.schemas import ROUTE_TOTALS
-from tripmart.sources.catalog import scratch_database
-from tripmart.sources.lookup_database import scratch_lookup_table
-from tripmart.sources.month_tables import MonthTable
-from tripmart.sources.record_store import RecordStore
+from tripmart.sinks.catalog import scratch_database
+from tripmart.sinks.lookup_database import scratch_lookup_table
+from tripmart.sinks.month_tables import MonthTable
+from tripmart.sinks.record_store import RecordStore
 
 
 @dataclass(frozen=True)

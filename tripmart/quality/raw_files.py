@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.functions.csv_text import has_form, typed_value
+from tripmart.runtime.literals import literal_rows
 from tripmart.schemas import BIGINT, DOUBLE, INT, STRING, TIME, schema
 from tripmart.sources.csv_files import CsvFiles
 from tripmart.sources.line_archive import archived_files
-from tripmart.sources.literals import literal_rows
 from tripmart.sources.tables import read_trip_lines
 from tripmart.sources.trip_csv import (
     BLANK,

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from tripmart.functions.amounts import from_hundredths, hundredths
 from tripmart.operators.enrich import with_calendar
 from tripmart.operators.joins import broadcast_if_small
+from tripmart.runtime.literals import literal_rows
+from tripmart.runtime.scratch import scratch_path
 from tripmart.schemas import CORE, INT, MONTH, RIDE, STRING, schema
-from tripmart.sources.literals import literal_rows
-from tripmart.sources.month_tables import MonthTable, store_by_month
-from tripmart.sources.scratch import scratch_path
+from tripmart.sinks.month_tables import MonthTable, store_by_month
 from tripmart.sources.tables import read_trips
 
 _NUMBERED_FILES = schema(number=INT, source_file=STRING)

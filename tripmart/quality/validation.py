@@ -8,9 +8,9 @@ from tripmart.operators.enrich import with_calendar
 from tripmart.operators.joins import broadcast_if_small
 from tripmart.operators.tally import tally, total_revenue
 from tripmart.periods import DAY_SECONDS
+from tripmart.runtime.scratch import scratch_path
 from tripmart.schemas import MONTH, PICKUP, ROUTE
-from tripmart.sources.month_tables import write_partitions
-from tripmart.sources.scratch import scratch_path
+from tripmart.sinks.month_tables import write_partitions
 from tripmart.sources.tables import read_trips, read_zones
 
 VALID = "valid"

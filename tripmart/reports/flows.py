@@ -8,9 +8,9 @@ from tripmart.operators.enrich import with_zone
 from tripmart.operators.ranking import top_within
 from tripmart.operators.tally import FARES, avg_fare, tally, tally_by_zone, total_revenue
 from tripmart.periods import REPORT_MONTH, Month
+from tripmart.runtime.scratch import scratch_path
 from tripmart.schemas import MONTH, PICKUP, ROUTE
-from tripmart.sources.month_tables import MonthTable, under_month
-from tripmart.sources.scratch import scratch_path
+from tripmart.sinks.month_tables import MonthTable, under_month
 from tripmart.sources.tables import read_trips, read_zones
 
 BOROUGH_PAIR = ("pu_borough", "do_borough")

@@ -8,8 +8,8 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from tripmart.session import runs_in_one_process
-from tripmart.sources import storage
+from tripmart.runtime import storage
+from tripmart.runtime.session import runs_in_one_process
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 

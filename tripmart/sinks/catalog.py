@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.functions.calendar import in_partitions
 from tripmart.periods import Month
-from tripmart.sources.month_tables import MonthTable
-from tripmart.sources.scratch import scratch_path, unique_name
+from tripmart.runtime.scratch import scratch_path, unique_name
+from tripmart.sinks.month_tables import MonthTable
 
 
 def create_database(spark: SparkSession, name: str, path: str) -> None:

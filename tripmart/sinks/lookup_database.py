@@ -9,9 +9,9 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmart.session import runs_in_one_process
-from tripmart.sources.catalog import scratch_database
-from tripmart.sources.scratch import cached, unique_name
+from tripmart.runtime.scratch import cached, unique_name
+from tripmart.runtime.session import runs_in_one_process
+from tripmart.sinks.catalog import scratch_database
 
 log = logging.getLogger(__name__)
 

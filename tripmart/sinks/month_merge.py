@@ -12,9 +12,9 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.sources import storage
-from tripmart.sources.month_tables import MonthTable, months_of
-from tripmart.sources.scratch import cached
+from tripmart.runtime import storage
+from tripmart.runtime.scratch import cached
+from tripmart.sinks.month_tables import MonthTable, months_of
 
 # Takes the stored rows of the months that change, and the changes; gives the months' new rows.
 Combine = Callable[[DataFrame, DataFrame], DataFrame]

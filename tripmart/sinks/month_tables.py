@@ -10,9 +10,9 @@ from pyspark.sql.types import StructType
 
 from tripmart.functions.calendar import in_partitions
 from tripmart.periods import Month
+from tripmart.runtime import storage
+from tripmart.runtime.literals import literal_rows
 from tripmart.schemas import MONTH
-from tripmart.sources import storage
-from tripmart.sources.literals import literal_rows
 
 
 def write_partitions(rows: DataFrame, path: str, *columns: str, keep_others: bool) -> None:

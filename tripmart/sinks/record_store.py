@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tripmart.functions.calendar import date_of, file_month
 from tripmart.periods import Month
 from tripmart.schemas import CORE, CORE_FIELDS, MONTH, MONTH_FIELDS, PICKUP, STRING, schema
-from tripmart.sources.month_tables import MonthTable, under_month, write_partitions
+from tripmart.sinks.month_tables import MonthTable, under_month, write_partitions
 from tripmart.sources.trip_csv import ACCEPTED, RECORD_STATUSES
 
 STORED_TRIPS = schema(schema(source_file=STRING), CORE_FIELDS, MONTH_FIELDS)

@@ -9,10 +9,10 @@ from pyspark.sql.types import StructType
 
 from tripmart.operators.enrich import with_calendar
 from tripmart.periods import Month
+from tripmart.runtime import storage
+from tripmart.runtime.literals import literal_rows
 from tripmart.schemas import INT, MONTH, MONTH_FIELDS, schema
-from tripmart.sources import storage
-from tripmart.sources.literals import literal_rows
-from tripmart.sources.month_tables import MonthTable, write_partitions
+from tripmart.sinks.month_tables import MonthTable, write_partitions
 
 
 @dataclass(frozen=True)

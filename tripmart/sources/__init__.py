@@ -1 +1 @@
-"""Reading and writing: input tables, raw CSV files, month partitions, catalogs and databases."""
+"""Reading inputs: typed tables, raw CSV files and the archive of their lines."""

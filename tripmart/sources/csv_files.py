@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.functions.csv_text import is_blank
+from tripmart.runtime import storage
+from tripmart.runtime.literals import literal_rows
+from tripmart.runtime.session import concurrently
 from tripmart.schemas import STRING, schema
-from tripmart.session import concurrently
-from tripmart.sources import storage
-from tripmart.sources.literals import literal_rows
 
 LINES = schema(source_file=STRING, line_text=STRING)
 

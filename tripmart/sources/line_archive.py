@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.csv_text import is_blank
 from tripmart.periods import Month
-from tripmart.session import side_by_side
-from tripmart.sources import storage
+from tripmart.runtime import storage
+from tripmart.runtime.scratch import scratch_folder
+from tripmart.runtime.session import side_by_side
 from tripmart.sources.csv_files import LINES, CsvFiles
-from tripmart.sources.scratch import scratch_folder
 from tripmart.sources.tables import read_trip_lines, read_zone_lines
 
 ZONE_FILE_KEY = "zones.csv"

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from tripmart.functions.calendar import in_own_file
 from tripmart.functions.csv_text import empty_or_in_form, fitting_value, is_blank, split_fields
 from tripmart.operators.joins import broadcast_if_small
+from tripmart.runtime.literals import literal_rows
 from tripmart.schemas import CORE, CORE_FIELDS, INT, PICKUP, STRING, schema
 from tripmart.sources.csv_files import CsvFiles, open_files
-from tripmart.sources.literals import literal_rows
 
 # What a line can be. The last four are records; the last three are well-formed.
 BLANK, HEADER, MALFORMED = "blank", "header", "malformed"

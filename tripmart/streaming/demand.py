@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from tripmart.functions.calendar import date_of, from_wall_seconds, slot_start, wall_seconds
 from tripmart.operators.tally import tally
 from tripmart.periods import HOUR_SECONDS
+from tripmart.runtime.scratch import scratch_path
 from tripmart.schemas import BIGINT, MONTH, MONTH_FIELDS, PICKUP, TIME, schema
-from tripmart.sources.month_merge import adding, merge_once
-from tripmart.sources.month_tables import MonthTable
-from tripmart.sources.scratch import scratch_path
+from tripmart.sinks.month_merge import adding, merge_once
+from tripmart.sinks.month_tables import MonthTable
 from tripmart.streaming.job import StreamJob
 from tripmart.streaming.replay import replay_trips
 

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.operators.tally import tally, total_revenue
+from tripmart.runtime import storage
+from tripmart.runtime.scratch import scratch_folder, scratch_path
 from tripmart.schemas import MONTH
-from tripmart.sources import storage
+from tripmart.sinks.record_store import RecordStore
 from tripmart.sources.csv_files import LINES, CsvFiles, find_files, read_headers
 from tripmart.sources.line_archive import restored_trip_files
-from tripmart.sources.record_store import RecordStore
-from tripmart.sources.scratch import scratch_folder, scratch_path
 from tripmart.sources.trip_csv import ACCEPTED, OTHER_MONTH, parse_records
 from tripmart.streaming.job import StreamJob
 from tripmart.streaming.replay import replay_files

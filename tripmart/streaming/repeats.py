@@ -11,12 +11,12 @@ from tripmart.operators.copies import expand_copies
 from tripmart.operators.enrich import with_calendar
 from tripmart.operators.joins import precomputed
 from tripmart.operators.tally import tally
+from tripmart.runtime.scratch import scratch_path
 from tripmart.schemas import CORE, CORE_FIELDS, DOUBLE, MONTH, RIDE, STRING, schema
-from tripmart.sources.month_tables import months_of
-from tripmart.sources.scratch import scratch_path
+from tripmart.sinks.month_tables import months_of
+from tripmart.sinks.stream_tables import AppendTable
 from tripmart.streaming.job import StreamJob
 from tripmart.streaming.replay import replay_trips
-from tripmart.streaming.sinks import AppendTable
 
 _RIDE_FIELDS = StructType([CORE_FIELDS[name] for name in RIDE])
 PAYMENTS = schema(_RIDE_FIELDS, total_amount=DOUBLE, source_file=STRING)

@@ -5,9 +5,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmart.runtime import storage
+from tripmart.runtime.scratch import scratch_folder, scratch_path
 from tripmart.schemas import PICKUP
-from tripmart.sources import storage
-from tripmart.sources.scratch import scratch_folder, scratch_path
 from tripmart.sources.tables import read_trips
 from tripmart.streaming.job import StreamJob, arriving_trips
 

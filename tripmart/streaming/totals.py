@@ -7,6 +7,7 @@ from tripmart.operators.joins import broadcast_if_small
 from tripmart.operators.ranking import TOP_ZONES, largest_first, top_within
 from tripmart.operators.route_totals import ROUTE_MONTH, route_totals
 from tripmart.operators.tally import tally, tally_by_zone, total_revenue
+from tripmart.runtime.scratch import scratch_path
 from tripmart.schemas import (
     BIGINT,
     DATE,
@@ -19,13 +20,12 @@ from tripmart.schemas import (
     STRING,
     schema,
 )
-from tripmart.sources.month_merge import merge_once, replacing
-from tripmart.sources.month_tables import MonthTable
-from tripmart.sources.scratch import scratch_path
+from tripmart.sinks.month_merge import merge_once, replacing
+from tripmart.sinks.month_tables import MonthTable
+from tripmart.sinks.stream_tables import SnapshotTable
 from tripmart.sources.tables import read_zones
 from tripmart.streaming.job import StreamJob
 from tripmart.streaming.replay import replay_trips
-from tripmart.streaming.sinks import SnapshotTable
 
 DAILY_REPORT = schema(trip_date=DATE, do_borough=STRING, trip_count=BIGINT, total_revenue=DOUBLE)
 LEADERBOARD = schema(MONTH_FIELDS, zone_rank=INT, pickup_zone=STRING, trip_count=BIGINT)
