@@ -98,7 +98,7 @@ def in_order(rows):
 
 
 def assert_same_rows(actual, expected, exact=()):
-    """Equal as bags of rows. Doubles may differ in their last bits, except at ``exact`` positions."""
+    """Equal as bags of rows. Doubles may differ in their last bits, except at ``exact`` places."""
     actual, expected = (r if isinstance(r, list) else rows_of(r) for r in (actual, expected))
     assert len(actual) == len(expected)
     for got, wanted in zip(in_order(actual), in_order(expected)):

@@ -22,10 +22,11 @@ MARCH = f"{PICKUP} >= '2025-03-01' AND {PICKUP} < '2025-04-01'"
 SHOWN = f"{PICKUP}, pulocationid, dolocationid, trip_distance"
 SECONDS = f"date_diff('second', {PICKUP}, {DROPOFF})"
 USABLE_DISTANCE = "trip_distance > 0 AND trip_distance <= 100"
+USABLE_FARE = "fare_amount > 0 AND fare_amount <= 500"
 
 # Per model of an amount: its further columns, the amount last; its usable trips; the allowed error.
 AMOUNT_MODELS = {
-    fare_estimate_model: ("rate_code, fare_amount", "fare_amount > 0 AND fare_amount <= 500", 1 / 3),
+    fare_estimate_model: ("rate_code, fare_amount", USABLE_FARE, 1 / 3),
     trip_duration_model: (SECONDS, f"{SECONDS} BETWEEN 60 AND 10800", 1 / 2),
 }
 
@@ -52,7 +53,8 @@ def test_amounts_are_predicted_far_better_than_by_the_median(spark, lifelike_dir
 @pytest.mark.parametrize("model", AMOUNT_MODELS)
 def test_every_usable_trip_gets_a_positive_amount(spark, awkward_dir, model):
     columns, usable, _ = AMOUNT_MODELS[model]
-    asked = select(awkward_dir, f"{SHOWN}, {columns}", f"{MARCH} AND {USABLE_DISTANCE} AND {usable}")
+    condition = f"{MARCH} AND {USABLE_DISTANCE} AND {usable}"
+    asked = select(awkward_dir, f"{SHOWN}, {columns}", condition)
     rows = rows_of(model(spark, awkward_dir))
     assert_same_rows([row[:-1] for row in rows], asked)
     assert all(isfinite(row[-1]) and row[-1] > 0 for row in rows)

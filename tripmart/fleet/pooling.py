@@ -24,7 +24,8 @@ def poolable_rides(trips: DataFrame, reach_seconds: int = POOLING_SECONDS) -> Da
     day = Window.partitionBy(*ROUTE, "midnight").orderBy("second")
 
     def rides_until(offset: int) -> Column:
-        return F.zeroifnull(F.sum("count").over(day.rangeBetween(Window.unboundedPreceding, offset)))
+        until = day.rangeBetween(Window.unboundedPreceding, offset)
+        return F.zeroifnull(F.sum("count").over(until))
 
     partners = rides_until(reach_seconds) - rides_until(-reach_seconds - 1) - 1
     return (

@@ -23,6 +23,7 @@ _FIELD_CONTENT = rf'"?+((?<="){_QUOTED}|{_BARE})"?,'
 _INTEGER = r"-?\d++"
 _DECIMAL = r"-?(?:\d++\.?\d*+|\.\d++)"
 _TIME = r"(?!0000)\d\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d"
+TIME_LENGTH = len("yyyy-MM-dd HH:mm:ss")
 _FORMS = {INT: _INTEGER, BIGINT: _INTEGER, DOUBLE: _DECIMAL, TIME: _TIME}
 # A decimal number of at most this length can't overflow a double.
 _FINITE_DIGITS = 308

@@ -53,7 +53,7 @@ def _with_steps_and_peers(trips: DataFrame) -> DataFrame:
 
 
 def _norms(measured: DataFrame, names: list[str]) -> DataFrame:
-    """The ``median`` and ``spread`` of every group of ``peers`` that is large enough to judge by."""
+    """The ``median`` and ``spread`` of every group of ``peers`` large enough to judge by."""
     pairs = ", ".join(f"{name}_peers, {name}_step" for name in names)
     steps = measured.selectExpr(f"stack({len(names)}, {pairs}) AS (peers, step)").dropna()
     quartiles = {"low": Fraction(1, 4), "median": MEDIAN, "high": Fraction(3, 4)}
@@ -82,7 +82,7 @@ def _clock_deviation() -> Column:
 
 
 def score_trips(trips: DataFrame) -> DataFrame:
-    """Every trip with its five deviations, their length as ``anomaly_score``, and the largest's name.
+    """Every trip with five deviations, their length as ``anomaly_score``, and the largest's name.
 
     Ordinary trips score below about 4. What can't be judged, for lack of values or peers, is 0.
     """
@@ -109,5 +109,5 @@ def score_trips(trips: DataFrame) -> DataFrame:
 
 
 def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every trip with a score of how unusual its route, time, distance, duration and amounts are."""
+    """Every trip, scored by how unusual its route, time, distance, duration and amounts are."""
     return score_trips(read_trips(spark, data_dir))

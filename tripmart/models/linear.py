@@ -55,7 +55,7 @@ class Features:
         return rows.withColumns({**codes, **self.numbers})
 
     def cells(self, labelled: DataFrame, *further_keys: str) -> tuple[DataFrame, dict[str, float]]:
-        """The cells of rows with a ``label``, and the ``rows``, ``low`` and ``high`` label in all."""
+        """The cells of labelled rows, with their ``rows`` and ``low`` and ``high`` label."""
         rounded = [F.floor(F.col(name) * CELLS_PER_UNIT) for name in self.numbers]
         means = [F.avg(name).alias(name) for name in (*self.numbers, "label")]
         cells, overall = materialize_observing(

@@ -73,8 +73,8 @@ def predict_cash(past: DataFrame, new: DataFrame, zones: DataFrame) -> DataFrame
     )
     zones = broadcast_if_small(zones)
     paid = with_zone(past.where(F.col("payment_type").isin(CARD, CASH)), zones, "pu")
-    in_cash = F.col("payment_type") == CASH
-    scored = predict_chance(features, paid, in_cash, with_zone(new, zones, "pu"), "cash_probability")
+    in_cash, located = F.col("payment_type") == CASH, with_zone(new, zones, "pu")
+    scored = predict_chance(features, paid, in_cash, located, "cash_probability")
     return scored.select(*new.columns, "cash_probability")
 
 

@@ -23,7 +23,8 @@ def _route_matrix(trips: DataFrame, month: Month) -> DataFrame:
         .groupBy(*ROUTE)
         .agg(F.count_if(~in_month).alias("base_trips"), F.count_if(in_month).alias("actual_trips"))
     )
-    targets = {f"{end}_target": F.sum("actual_trips").over(Window.partitionBy(end)) for end in ROUTE}
+    total = F.sum("actual_trips")
+    targets = {f"{end}_target": total.over(Window.partitionBy(end)) for end in ROUTE}
     return routes.withColumns(targets).where("base_trips > 0")
 
 

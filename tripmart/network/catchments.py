@@ -35,8 +35,8 @@ def catchments(locations: DataFrame) -> DataFrame:
     )
 
     def followed(rows: DataFrame) -> DataFrame:
-        onward = pointers.selectExpr("locationid AS via", "ahead AS beyond", "least AS least_beyond")
-        return rows.join(onward, F.expr("ahead = via"))
+        onward = pointers.select("locationid", "ahead", "least")
+        return rows.join(onward.toDF("via", "beyond", "least_beyond"), F.expr("ahead = via"))
 
     reach = 1
     while reach < seen["locations"]:

@@ -56,7 +56,7 @@ def _tempting_links(links: DataFrame, prices: DataFrame) -> list[Row]:
     """Per location, the links with the greatest ``ratio`` of price difference to length."""
     for end, price in zip(_DRIVE, ("price_here", "price_there"), strict=True):
         links = links.join(prices.toDF(end, price), end)
-    rated = links.withColumn("ratio", F.expr("abs(price_there - price_here) / greatest(length, 0.5)"))
+    rated = links.selectExpr("*", "abs(price_there - price_here) / greatest(length, 0.5) AS ratio")
     order = [F.desc("ratio"), "length", "to_locationid"]
     best = top_within(rated, ["from_locationid"], order, LINKS_PER_SEARCH, "choice")
     return best.select(*_DRIVE, "length", "ratio").collect()

@@ -22,7 +22,7 @@ def observed_legs(trips: DataFrame) -> DataFrame:
 
 
 def _extended(chains: DataFrame, legs: DataFrame) -> DataFrame:
-    """Try every leg after the chains that were ``improved`` last, keeping what is strictly quicker."""
+    """Try every leg after the chains that were ``improved`` last; keep what is strictly quicker."""
     tried = (
         chains.withColumn("via", F.expr("explode(IF(improved, array(NULL, target), array(NULL)))"))
         .join(legs, F.expr("via = pulocationid"), "left")

@@ -1,14 +1,21 @@
 """Preparing the small side of a join with single trips: broadcast only behind a size check."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.runtime.scratch import materialize_observing
 
 BROADCAST_LIMIT_SETTING = "spark.tripmart.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
+DEFAULT_BROADCAST_LIMIT = 16 * 1024 * 1024
 
 _UNCOMPRESSED_SIZE = "coalesce(sum(octet_length(to_json(struct(*)))), 0) AS size"
+_BYTES_PER_HASH = 32
+
+
+def _fits(spark: SparkSession, size: int) -> bool:
+    return size <= int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
 
 def broadcast_if_small(rows: DataFrame, size: int | None = None) -> DataFrame:
@@ -18,13 +25,26 @@ def broadcast_if_small(rows: DataFrame, size: int | None = None) -> DataFrame:
     they stay unmarked: the join then shuffles, and adaptive execution splits the partitions of
     busy keys.
     """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
     if size is None:
         size = rows.selectExpr(_UNCOMPRESSED_SIZE).first().size
-    return F.broadcast(rows) if size <= limit else rows
+    return F.broadcast(rows) if _fits(rows.sparkSession, size) else rows
 
 
 def precomputed(rows: DataFrame, purpose: str) -> DataFrame:
     """Like ``broadcast_if_small`` for costly rows: they are stored, and measured on the way."""
     stored, measured = materialize_observing(rows, purpose, F.expr(_UNCOMPRESSED_SIZE))
     return broadcast_if_small(stored, measured["size"])
+
+
+def narrowed_to(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], wanted_count: int
+) -> DataFrame:
+    """Spare a later shuffle the rows whose ``keys`` occur in none of the ``wanted`` rows.
+
+    No row that matches is ever dropped, null matching null. Others may stay: rows are compared by
+    a hash, and not at all if the wanted ones are too many to broadcast.
+    """
+    if not _fits(rows.sparkSession, wanted_count * _BYTES_PER_HASH):
+        return rows
+    hashes = wanted.select(F.xxhash64(*keys).alias("wanted_hash"))
+    return rows.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("wanted_hash"), "semi")

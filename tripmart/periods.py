@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -73,6 +74,17 @@ class Month:
         """The month written as yyyy-MM."""
         return cls.of(date.fromisoformat(f"{text}-01"))
 
+    @classmethod
+    def of_file(cls, key: str) -> Month | None:
+        """The month that a raw file's key names, if it names one."""
+        match = re.fullmatch(FILE_KEY_PATTERN, key)
+        return cls(int(match[1]), int(match[2])) if match else None
+
+    @property
+    def number(self) -> int:
+        """A count that rises by one from each month to the next."""
+        return self.year * 12 + self.month
+
     @property
     def file_key(self) -> str:
         return f"raw/{self}.csv"
@@ -91,7 +103,7 @@ class Month:
         return self.through(self)
 
     def shifted(self, months: int) -> Month:
-        year, month = divmod(self.year * 12 + self.month - 1 + months, 12)
+        year, month = divmod(self.number - 1 + months, 12)
         return Month(year, month + 1)
 
     def through(self, last: Month) -> DateRange:

@@ -1,4 +1,4 @@
-"""A recovery drill: show on real data, in a scratch warehouse, that a broken run can be finished."""
+"""A drill that shows on real data, in a scratch warehouse, that a broken run can be finished."""
 
 from contextlib import suppress
 

@@ -89,11 +89,12 @@ def _scratch_trip_table(trips: DataFrame) -> str:
 
 
 def report_dashboard(spark: SparkSession, data_dir: str, month: Month = REPORT_MONTH) -> DataFrame:
-    """Put a data folder's trips and lookup into their two catalogs, and run the report job."""
+    """Put a month's trips and the lookup into their two catalogs, and run the report job."""
+    trips = read_trips(spark, data_dir, month.days).select(*REPORTED_COLUMNS)
     lookup_table, report_root = scratch_lookup_table(spark), scratch_path(spark, "reports")
     trip_table, _ = side_by_side(
         spark,
-        lambda: _scratch_trip_table(read_trips(spark, data_dir).select(*REPORTED_COLUMNS)),
+        lambda: _scratch_trip_table(trips),
         lambda: replace_table(read_zones(spark, data_dir), lookup_table),
     )
     write_reports(spark, month, trip_table, lookup_table, report_root)

@@ -32,11 +32,15 @@ def changed_rides(trips: DataFrame, resends: DataFrame) -> DataFrame:
         F.sum(F.zeroifnull(hundredths("total_amount")) * F.expr("new - old")).alias("cents"),
         F.expr("any(old <> new) AS differs"),
     )
-    change = "CASE WHEN old_rows = 0 THEN 'insert' WHEN new_rows = 0 THEN 'delete' ELSE 'update' END"
+    change = (
+        F.when(F.col("old_rows") == 0, "insert")
+        .when(F.col("new_rows") == 0, "delete")
+        .otherwise("update")
+    )
     return rides.where("differs").select(
         "source_file",
         *RIDE,
-        F.expr(change).alias("change_type"),
+        change.alias("change_type"),
         "old_rows",
         "new_rows",
         from_hundredths("cents").alias("revenue_delta"),

@@ -1,7 +1,6 @@
 """Profiles of typed trips: their measures, their counts, their locations and their odd fares."""
 
 from fractions import Fraction
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,13 +34,13 @@ def profile_measures(trips: DataFrame) -> DataFrame:
 
     Everything is read off each column's histogram, so exact distinct counts cost no further pass.
     """
-    histograms = [
-        trips.groupBy("source_file", name)
+    values = F.posexplode(F.array(*PROFILED_COLUMNS)).alias("position", "value")
+    histogram = (
+        trips.select("source_file", values)
+        .groupBy("source_file", "position", "value")
         .count()
-        .selectExpr("source_file", f"'{name}' AS column_name", f"double({name}) AS value", "count")
-        for name in PROFILED_COLUMNS
-    ]
-    histogram = reduce(DataFrame.union, histograms)
+        .withColumn("column_name", F.lit(list(PROFILED_COLUMNS))[F.col("position")])
+    )
     exact_sum = F.sum(hundredths("value") * F.col("count"))
 
     def rows_where(condition: str) -> Column:

@@ -1,9 +1,9 @@
 """Checks of raw CSV files before they are loaded."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.functions.csv_text import has_form, typed_value
+from tripmart.functions.csv_text import TIME_LENGTH, fitting_value, has_form, typed_value
 from tripmart.runtime.literals import literal_rows
 from tripmart.schemas import BIGINT, DOUBLE, INT, STRING, TIME, schema
 from tripmart.sources.csv_files import CsvFiles
@@ -19,6 +19,8 @@ from tripmart.sources.trip_csv import (
 )
 
 _COLUMNS = schema(source_file=STRING, column_position=INT, column_name=STRING)
+# One bit per kind of value, so that a single number tells which kinds a column holds.
+_INTEGER, _DECIMAL, _TIME, _TEXT = 1, 2, 4, 8
 
 
 def account_for_lines(files: CsvFiles) -> DataFrame:
@@ -32,38 +34,42 @@ def account_for_lines(files: CsvFiles) -> DataFrame:
     return lines.agg(F.count("*").alias("line_count"), *counters)
 
 
+def _kind_of_text() -> Column:
+    """The bit for the narrowest type that ``text`` fits. Cheap tests guard the costly ones."""
+    text = F.col("text")
+    is_time = (F.octet_length(text) == TIME_LENGTH) & typed_value("text", TIME).isNotNull()
+    is_integer = ~text.contains(".") & fitting_value("text", BIGINT).isNotNull()
+    return (
+        F.when(text == "", 0)
+        .when(is_time, _TIME)
+        .when(~has_form("text", DOUBLE), _TEXT)
+        .when(is_integer, _INTEGER)
+        .otherwise(_DECIMAL)
+    )
+
+
 def infer_column_types(files: CsvFiles) -> DataFrame:
     """Per file and column, the narrowest type that all its values fit, and how many there are.
 
     One bad value is enough to turn a column into text, as it would for any reader that infers
     types. Records with unsound quoting or the wrong number of fields aren't looked at.
     """
-    kind = (
-        F.when(F.col("text") == "", "empty")
-        .when(typed_value("text", BIGINT).isNotNull(), "bigint")
-        .when(has_form("text", DOUBLE), "double")
-        .when(typed_value("text", TIME).isNotNull(), "timestamp")
-        .otherwise("string")
-    )
     column = ("source_file", "column_position")
-    kinds = (
+    columns = (
         record_fields(files)
         .select("source_file", F.posexplode("fields").alias("index", "text"))
-        .groupBy("source_file", F.expr("index + 1 AS column_position"), kind.alias("kind"))
-        .count()
-    )
-    columns = kinds.groupBy(*column).agg(
-        F.expr("sum(count) FILTER (WHERE kind = 'empty') AS nulls"),
-        F.expr("sum(count) FILTER (WHERE kind <> 'empty') AS filled"),
-        F.expr("every(kind IN ('empty', 'bigint')) AS integers"),
-        F.expr("every(kind IN ('empty', 'bigint', 'double')) AS numbers"),
-        F.expr("every(kind IN ('empty', 'timestamp')) AS times"),
+        .groupBy("source_file", F.expr("index + 1 AS column_position"))
+        .agg(
+            F.bit_or(_kind_of_text()).alias("kinds"),
+            F.count_if(F.col("text") == "").alias("nulls"),
+            F.count_if(F.col("text") != "").alias("filled"),
+        )
     )
+    kinds = F.col("kinds")
     inferred = (
-        F.when(F.isnull("filled"), "string")
-        .when(F.col("integers"), "bigint")
-        .when(F.col("numbers"), "double")
-        .when(F.col("times"), "timestamp")
+        F.when(kinds == _INTEGER, "bigint")
+        .when(kinds.isin(_DECIMAL, _INTEGER | _DECIMAL), "double")
+        .when(kinds == _TIME, "timestamp")
         .otherwise("string")
     )
     named = [

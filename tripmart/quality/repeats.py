@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.amounts import from_hundredths, hundredths
 from tripmart.operators.enrich import with_calendar
-from tripmart.operators.joins import broadcast_if_small
+from tripmart.operators.joins import broadcast_if_small, narrowed_to
 from tripmart.runtime.literals import literal_rows
 from tripmart.runtime.scratch import scratch_path
 from tripmart.schemas import CORE, INT, MONTH, RIDE, STRING, schema
@@ -43,8 +43,11 @@ def match_refunds(trips: DataFrame) -> DataFrame:
 
     Each charge can be cancelled once. Both sides are counted, so no pairs are ever formed.
     """
+    keys = (*RIDE, "amount")
     payments = trips.where("total_amount <> 0").withColumn("amount", F.abs("total_amount"))
-    rides = payments.groupBy(*RIDE, "amount").agg(
+    refunds = payments.where("total_amount < 0")
+    candidates = narrowed_to(payments, refunds, keys, refunds.count())
+    rides = candidates.groupBy(*keys).agg(
         F.expr("count_if(total_amount < 0) AS refunds"),
         F.expr("count_if(total_amount > 0) AS charges"),
     )

@@ -64,7 +64,9 @@ def airport_shares(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Per month and airport: trips from and to it, and its pickups' share of all revenue."""
     ends = trip_ends(with_calendar(trips.dropna(subset=PICKUP), *MONTH))
     cents = F.zeroifnull(F.sum(F.when(F.col("is_pickup"), hundredths("total_amount"))))
-    locations = ends.groupBy(*MONTH, "locationid").agg(*pickups_and_dropoffs(), cents.alias("cents"))
+    locations = ends.groupBy(*MONTH, "locationid").agg(
+        *pickups_and_dropoffs(), cents.alias("cents")
+    )
     share = F.try_divide("cents", F.sum("cents").over(Window.partitionBy(*MONTH)))
     figures = {"pickup_revenue": from_hundredths("cents"), "revenue_share": share}
     return (

@@ -1,6 +1,7 @@
 """Small file operations on any file system that Spark can reach: local, HDFS or an object store."""
 
-from collections.abc import Iterator
+import time
+from collections.abc import Iterator, Sequence
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -56,6 +57,13 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def date_in_order(spark: SparkSession, paths: Sequence[str]) -> None:
+    """Set the files' times a second apart, ending now, where the file system allows it."""
+    for second, path in enumerate(paths, start=int(time.time()) - len(paths)):
+        files, location = locate(spark, path)
+        files.setTimes(location, second * 1000, -1)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     files, location = locate(spark, path)
     stream = files.create(location)

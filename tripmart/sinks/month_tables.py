@@ -25,9 +25,14 @@ def write_partitions(rows: DataFrame, path: str, *columns: str, keep_others: boo
     writer.mode("overwrite").partitionBy(*columns).parquet(path)
 
 
+def rows_per_month(rows: DataFrame) -> dict[Month, int]:
+    """The number of rows by ``year`` and ``month``; the calendar bounds the size of the answer."""
+    counts = rows.dropna(subset=MONTH).groupBy(*MONTH).count()
+    return {Month(year, month): count for year, month, count in counts.collect()}
+
+
 def months_of(rows: DataFrame) -> list[Month]:
-    """The months that the ``year`` and ``month`` columns name; the calendar bounds their number."""
-    return sorted(Month(*row) for row in rows.select(*MONTH).dropna().distinct().collect())
+    return sorted(rows_per_month(rows))
 
 
 def under_month(rows: DataFrame, month: Month) -> DataFrame:

@@ -65,7 +65,8 @@ class RecordStore:
             write_partitions(rows, self.path, *_PARTITIONS, keep_others=True)
         accepted = self.trips.read([month]).select(F.lit(ACCEPTED))
         statuses = self.quarantine.read([month]).select("reason").union(accepted)
-        return dict.fromkeys(RECORD_STATUSES, 0) | dict(statuses.groupBy("reason").count().collect())
+        counts = statuses.groupBy("reason").count().collect()
+        return dict.fromkeys(RECORD_STATUSES, 0) | dict(counts)
 
     def append_batch(self, records: DataFrame, batch_id: int, keep: Sequence[str]) -> None:
         """Add a stream's batch, with the statuses in ``keep`` as trips. A repeat replaces it."""

@@ -41,7 +41,7 @@ class AppendTable:
 
 @dataclass(frozen=True)
 class SnapshotTable:
-    """A small table that is replaced as a whole, and stays readable while that is being prepared."""
+    """A small table that is replaced as a whole, and stays readable while that is prepared."""
 
     spark: SparkSession
     path: str

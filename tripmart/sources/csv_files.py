@@ -46,12 +46,16 @@ def find_files(spark: SparkSession, path: str) -> dict[str, str]:
     return {"/".join(file.split("/")[-2:]): file for file in paths}
 
 
+def parts_of(spark: SparkSession, path: str) -> list[str]:
+    """The objects that make up a file, in order."""
+    if not storage.is_folder(spark, path):
+        return [path]
+    return [f"{path}/{name}" for name in storage.list_names(spark, path)]
+
+
 def read_header(spark: SparkSession, path: str) -> str | None:
     """A file's first line that isn't blank. Reading stops there."""
-    parts = [path]
-    if storage.is_folder(spark, path):
-        parts = [f"{path}/{name}" for name in storage.list_names(spark, path)]
-    for part in parts:
+    for part in parts_of(spark, path):
         first = spark.read.text(part).where(~is_blank("value")).first()
         if first:
             return first.value

@@ -22,13 +22,21 @@ from tripmart.sources.tables import read_trip_lines, read_zone_lines
 ZONE_FILE_KEY = "zones.csv"
 
 
-def _header_lines(lines: DataFrame) -> list[Row]:
-    """One row per file: its first line that isn't blank.
+def _first_lines(lines: DataFrame) -> list[Row]:
+    """Each file's first line. Its id is found first, so the texts of others needn't be read."""
+    ids = [line_id for _, line_id in lines.groupBy("source_file").min("line_id").collect()]
+    first = lines.where(F.col("line_id").isin(ids))
+    return first.withColumn("blank", is_blank("line_text")).collect()
 
-    The ids are found first and the texts fetched by id, as aggregating texts would sort all lines.
-    """
-    first = lines.where(~is_blank("line_text")).groupBy("source_file").min("line_id")
-    return lines.where(F.col("line_id").isin([line_id for _, line_id in first.collect()])).collect()
+
+def _header_lines(lines: DataFrame) -> list[Row]:
+    """One row per file: its first line that isn't blank."""
+    first = _first_lines(lines)
+    opening_blank = [line.source_file for line in first if line.blank]
+    if opening_blank:
+        filled = F.col("source_file").isin(opening_blank) & ~is_blank("line_text")
+        first += _first_lines(lines.where(filled))
+    return [line for line in first if not line.blank]
 
 
 def archived_files(lines: DataFrame) -> CsvFiles:

@@ -8,8 +8,13 @@ from tripmart.functions.calendar import within
 from tripmart.periods import DateRange
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """A table's Parquet file, or its folder of files."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def _read(spark: SparkSession, data_dir: str, name: str, schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(schema).parquet(table_path(data_dir, name))
 
 
 def read_trips(spark: SparkSession, data_dir: str, days: DateRange | None = None) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tripmart.functions.calendar import in_own_file
 from tripmart.functions.csv_text import empty_or_in_form, fitting_value, is_blank, split_fields
 from tripmart.operators.joins import broadcast_if_small
+from tripmart.periods import Month
 from tripmart.runtime.literals import literal_rows
 from tripmart.schemas import CORE, CORE_FIELDS, INT, PICKUP, STRING, schema
 from tripmart.sources.csv_files import CsvFiles, open_files
@@ -22,9 +23,8 @@ NO_PICKUP, OTHER_MONTH, ACCEPTED = "no_pickup", "other_month", "accepted"
 WELL_FORMED = (NO_PICKUP, OTHER_MONTH, ACCEPTED)
 RECORD_STATUSES = (MALFORMED, *WELL_FORMED)
 
-_LAYOUT = schema(
-    source_file=STRING, header=STRING, width=INT, **{f"{name}_at": INT for name in CORE}
-)
+_POSITIONS = {f"{name}_at": INT for name in CORE}
+_LAYOUT = schema(source_file=STRING, file_month=STRING, header=STRING, width=INT, **_POSITIONS)
 _LAYOUT_BYTES = 8 * len(_LAYOUT)
 
 
@@ -34,12 +34,13 @@ def column_names(header: str) -> list[str]:
 
 
 def _layouts(files: CsvFiles) -> DataFrame:
-    """Per file: its header, its number of columns and where each core column first stands."""
+    """Per file: its month, its header, its width and where each core column first stands."""
     layouts, size = [], 0
     for key, header in files.headers.items():
         names = [name.lower() for name in column_names(header)]
         positions = [names.index(name) if name in names else None for name in CORE]
-        layouts.append((key, header, len(names), *positions))
+        month = Month.of_file(key)
+        layouts.append((key, month and str(month), header, len(names), *positions))
         size += len(f"{key}{header}".encode()) + _LAYOUT_BYTES
     return broadcast_if_small(literal_rows(files.lines.sparkSession, layouts, _LAYOUT), size)
 
@@ -54,7 +55,7 @@ def _evaluated_once(*columns: Column | str) -> Column:
 
 
 def _split_lines(files: CsvFiles) -> DataFrame:
-    """Lines with their layout, ``fields`` and, if they aren't a record of that shape, ``status``."""
+    """Lines with their layout, their ``fields`` and, unless they fit the layout, a ``status``."""
     lines = files.lines.join(_layouts(files), "source_file", "left")
     status = (
         F.when(is_blank("line_text"), BLANK)
@@ -70,11 +71,9 @@ def record_fields(files: CsvFiles) -> DataFrame:
     return lines.where(F.col("status").isNull()).drop("status")
 
 
-def placement() -> Column:
+def _placement(in_file_month: Column) -> Column:
     """The status of a well-formed record: whether it belongs to the file that it came in."""
-    return (
-        F.when(F.isnull(PICKUP), NO_PICKUP).when(in_own_file(), ACCEPTED).otherwise(OTHER_MONTH)
-    )
+    return F.when(F.isnull(PICKUP), NO_PICKUP).when(in_file_month, ACCEPTED).otherwise(OTHER_MONTH)
 
 
 def classify_lines(files: CsvFiles) -> DataFrame:
@@ -87,7 +86,8 @@ def classify_lines(files: CsvFiles) -> DataFrame:
     values = {core.name: fitting_value(f"{core.name}_text", core.dataType) for core in CORE_FIELDS}
     typed = _split_lines(files).withColumns(texts).withColumns(values)
     all_fit = F.expr(" AND ".join(f"({name} IS NOT NULL OR {name}_text = '')" for name in CORE))
-    placed = F.when(all_fit & empty_or_in_form(kinds), placement()).otherwise(MALFORMED)
+    placement = _placement(F.startswith(f"{PICKUP}_text", "file_month"))
+    placed = F.when(all_fit & empty_or_in_form(kinds), placement).otherwise(MALFORMED)
     status = F.coalesce("status", placed).alias("status")
     return typed.select("source_file", "line_text", _evaluated_once(status, *CORE))
 
@@ -100,7 +100,8 @@ def parse_records(files: CsvFiles) -> DataFrame:
 def trips_as_records(trips: DataFrame) -> DataFrame:
     """Trips that are typed already, in the shape that ``parse_records`` gives."""
     line = F.to_csv(F.struct(*CORE), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"})
-    return trips.select("source_file", line.alias("line_text"), placement().alias("status"), *CORE)
+    status = _placement(in_own_file()).alias("status")
+    return trips.select("source_file", line.alias("line_text"), status, *CORE)
 
 
 def read_trip_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tripmart.functions.calendar import date_of, from_wall_seconds, slot_start, wall_seconds
 from tripmart.operators.tally import tally
 from tripmart.periods import HOUR_SECONDS
-from tripmart.runtime.scratch import scratch_path
 from tripmart.schemas import BIGINT, MONTH, MONTH_FIELDS, PICKUP, TIME, schema
 from tripmart.sinks.month_merge import adding, merge_once
 from tripmart.sinks.month_tables import MonthTable
@@ -42,11 +41,12 @@ def _with_slot(trips: DataFrame, seconds: int) -> DataFrame:
     return located.withColumn("slot", slot_start(wall_seconds(PICKUP), seconds))
 
 
-def demand_windows_job(trips: DataFrame, table: MonthTable) -> StreamJob:
-    """Add each batch's pickups and riders to a table of ``DEMAND_WINDOWS``.
+def demand_windows_job(trips: DataFrame, path: str) -> StreamJob:
+    """Add each batch's pickups and riders to every location's sliding one-hour windows.
 
     A batch is tallied per quarter of an hour, and only those totals are copied to their windows.
     """
+    table = MonthTable(trips.sparkSession, f"{path}/demand_windows", DEMAND_WINDOWS)
     keys = (*MONTH, "pulocationid", "window_start", "window_end")
     starts = f"sequence(slot - {WINDOW_SECONDS - SLIDE_SECONDS}, slot, {SLIDE_SECONDS})"
 
@@ -63,7 +63,7 @@ def demand_windows_job(trips: DataFrame, table: MonthTable) -> StreamJob:
         merge_once(table, f"batch-{batch_id}", changes, adding(keys))
 
     pickups = _with_slot(trips, SLIDE_SECONDS).select("pulocationid", "slot", "passenger_count")
-    return StreamJob(pickups, add)
+    return StreamJob(path, pickups, add, lambda: table.read().drop(*MONTH))
 
 
 def join_spells(spells: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -79,12 +79,13 @@ def join_spells(spells: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def busy_spells_job(trips: DataFrame, table: MonthTable) -> StreamJob:
-    """Weave each batch's pickups into a table of ``SPELLS_BY_MONTH``.
+def busy_spells_job(trips: DataFrame, path: str) -> StreamJob:
+    """Weave each batch's pickups into every location's spells of unbroken demand.
 
     Pickups within one slot as long as the allowed gap always share a spell. Collapsing them first
     leaves a location at most 144 pieces a day to sort, however busy it is.
     """
+    table = MonthTable(trips.sparkSession, f"{path}/spells_by_month", SPELLS_BY_MONTH)
 
     def combine(stored: DataFrame, pieces: DataFrame) -> DataFrame:
         return join_spells(stored.unionByName(pieces), [*MONTH, "pulocationid"])
@@ -99,24 +100,14 @@ def busy_spells_job(trips: DataFrame, table: MonthTable) -> StreamJob:
         merge_once(table, f"batch-{batch_id}", changes, combine)
 
     pickups = _with_slot(trips, SPELL_GAP_SECONDS).select("pulocationid", "slot", PICKUP)
-    return StreamJob(pickups, weave)
-
-
-def read_spells(table: MonthTable) -> DataFrame:
-    """The stored spells, joined across month ends."""
-    return join_spells(table.read(), ["pulocationid"])
+    return StreamJob(path, pickups, weave, lambda: join_spells(table.read(), ["pulocationid"]))
 
 
 def stream_zone_demand_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pickups per location in the hour from every quarter hour on, after replaying all trips."""
-    table = MonthTable(spark, scratch_path(spark, "demand_windows"), DEMAND_WINDOWS)
-    columns = ("pulocationid", "passenger_count")
-    replay_trips(spark, data_dir, columns, lambda trips: demand_windows_job(trips, table))
-    return table.read().drop(*MONTH)
+    return replay_trips(spark, data_dir, ["pulocationid", "passenger_count"], demand_windows_job)
 
 
 def stream_busy_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each location's spells of unbroken demand, after replaying all trips."""
-    table = MonthTable(spark, scratch_path(spark, "spells"), SPELLS_BY_MONTH)
-    replay_trips(spark, data_dir, ["pulocationid"], lambda trips: busy_spells_job(trips, table))
-    return read_spells(table)
+    return replay_trips(spark, data_dir, ["pulocationid"], busy_spells_job)

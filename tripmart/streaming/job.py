@@ -1,54 +1,81 @@
-"""Reading arriving trips, and starting a streaming job."""
+"""Reading files as they arrive, and running a streaming job."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tripmart.schemas import PICKUP, TRIPS
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_POLL_SECONDS = 0.05
 
 
-def arriving_trips(spark: SparkSession, inbox: str) -> DataFrame:
-    """The trips with a pickup time in the Parquet files that land anywhere under ``inbox``."""
-    files = spark.readStream.schema(TRIPS).option("recursiveFileLookup", True)
-    return files.parquet(inbox).dropna(subset=PICKUP)
+def arriving_files(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    """A reader that takes every new file, oldest first.
+
+    By default Spark would skip files that are a week older than the newest one, as is an archived
+    file that was moved into the folder.
+    """
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
+def arriving_trips(
+    spark: SparkSession, inbox: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """The trips with a pickup time in the Parquet files that land in ``inbox``."""
+    return arriving_files(spark, files_per_batch).schema(TRIPS).parquet(inbox).dropna(subset=PICKUP)
 
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream and what to do with each of its batches.
+    """A stream, what to do with each of its batches, and how to ``read`` the result so far.
 
-    After a stop, Spark may repeat the last batch under the same id; ``write_batch`` gives the same
-    result however often it is called. A checkpoint and the tables written under it belong
-    together: a new checkpoint needs new tables.
+    The job's checkpoint and tables belong together, so all of them live under one ``path``. After
+    a stop, Spark may repeat the last batch under the same id; ``write_batch`` gives the same result
+    however often it is called.
     """
 
+    path: str
     rows: DataFrame
     write_batch: Callable[[DataFrame, int], None]
+    read: Callable[[], DataFrame]
     output_mode: str = "append"
 
-    def start(self, checkpoint: str, **trigger: str | bool) -> StreamingQuery:
+    def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the job, with a trigger such as ``processingTime="5 minutes"``."""
         spark = self.rows.sparkSession
-        writer = self.rows.writeStream.outputMode(self.output_mode).foreachBatch(self.write_batch)
-        writer = writer.trigger(**trigger) if trigger else writer
+        writer = (
+            self.rows.writeStream.outputMode(self.output_mode)
+            .option("checkpointLocation", f"{self.path}/checkpoint")
+            .foreachBatch(self.write_batch)
+            .trigger(**trigger)
+        )
         if self.output_mode == "append":
-            return writer.start(checkpointLocation=checkpoint)
+            return writer.start()
         # Every state partition commits files in every batch, and running totals are small: more
         # partitions than cores would only add to that. The stream copies the setting as it starts.
         usual = spark.conf.get(_SHUFFLE_PARTITIONS)
         spark.conf.set(_SHUFFLE_PARTITIONS, min(int(usual), spark.sparkContext.defaultParallelism))
         try:
-            return writer.start(checkpointLocation=checkpoint)
+            return writer.start()
         finally:
             spark.conf.set(_SHUFFLE_PARTITIONS, usual)
 
-    def catch_up(self, checkpoint: str) -> None:
+    def take_one_batch(self) -> None:
+        """Process the next batch of the files that are waiting, then stop."""
+        query = self.start(processingTime="1 day")
+        try:
+            while query.lastProgress is None and not query.awaitTermination(_POLL_SECONDS):
+                continue
+        finally:
+            query.stop()
+
+    def catch_up(self) -> None:
         """Process everything that has arrived since the last run, then stop."""
-        query = self.start(checkpoint, availableNow=True)
+        query = self.start(availableNow=True)
         try:
             query.awaitTermination()
         finally:

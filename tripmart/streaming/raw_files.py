@@ -1,34 +1,40 @@
 """Ingesting raw CSV files as they land, each exactly once."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.operators.tally import tally, total_revenue
 from tripmart.runtime import storage
-from tripmart.runtime.scratch import scratch_folder, scratch_path
+from tripmart.runtime.scratch import scratch_path
 from tripmart.schemas import MONTH
 from tripmart.sinks.record_store import RecordStore
-from tripmart.sources.csv_files import LINES, CsvFiles, find_files, read_headers
+from tripmart.sources.csv_files import LINES, CsvFiles, find_files, parts_of, read_headers
 from tripmart.sources.line_archive import restored_trip_files
 from tripmart.sources.trip_csv import ACCEPTED, OTHER_MONTH, parse_records
-from tripmart.streaming.job import StreamJob
-from tripmart.streaming.replay import replay_files
+from tripmart.streaming.job import StreamJob, arriving_files
+from tripmart.streaming.replay import replay
 
 
-def arriving_lines(spark: SparkSession, raw_root: str) -> DataFrame:
+def arriving_lines(spark: SparkSession, raw_root: str, files_per_batch: int | None) -> DataFrame:
     """The lines of the files that land in ``<raw_root>/raw``, each with its file's key."""
-    lines = spark.readStream.option("recursiveFileLookup", True).text(f"{raw_root}/raw")
-    name = "substring_index(substring_index(_metadata.file_path, '/raw/', -1), '/', 1)"
-    key = F.expr(f"'raw/' || url_decode(replace({name}, '+', '%2B'))")
-    return lines.select(key, "value").toDF(*LINES.names)
+    reader = arriving_files(spark, files_per_batch).option("recursiveFileLookup", True)
+    below_raw = F.substring_index("_metadata.file_path", "/raw/", -1)
+    name = F.url_decode(F.replace(F.substring_index(below_raw, "/", 1), F.lit("+"), F.lit("%2B")))
+    key = F.concat(F.lit("raw/"), name)
+    return reader.text(f"{raw_root}/raw").select(key, "value").toDF(*LINES.names)
 
 
-def raw_ingest_job(spark: SparkSession, raw_root: str, store: RecordStore) -> StreamJob:
-    """Append landing records to a store under their own pickup month, late or not.
+def raw_ingest_job(
+    spark: SparkSession, raw_root: str, path: str, files_per_batch: int | None = None
+) -> StreamJob:
+    """Append landing records to a record store under their own pickup month, late or not.
 
     Malformed records and those without a pickup time are quarantined. A file must land whole, by
     a rename, and never change afterwards.
     """
+    store = RecordStore(spark, f"{path}/records")
     headers: dict[str, str] = {}
 
     def ingest(lines: DataFrame, batch_id: int) -> None:
@@ -38,16 +44,18 @@ def raw_ingest_job(spark: SparkSession, raw_root: str, store: RecordStore) -> St
         records = parse_records(CsvFiles(lines, headers))
         store.append_batch(records, batch_id, keep=[ACCEPTED, OTHER_MONTH])
 
-    return StreamJob(arriving_lines(spark, raw_root), ingest)
+    lines = arriving_lines(spark, raw_root, files_per_batch)
+    return StreamJob(path, lines, ingest, store.trips.read)
 
 
 def stream_raw_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored trips and revenue per file and month, after the archived files have landed in turn."""
-    store = RecordStore(spark, scratch_path(spark, "records"))
-    with restored_trip_files(spark, data_dir) as restored, scratch_folder(spark) as landing:
-        storage.make_folder(spark, f"{landing}/raw")
-        job = raw_ingest_job(spark, landing, store)
-        replay_files(spark, f"{restored}/raw", f"{landing}/raw", job)
+    """Stored trips and revenue per file and month, after streaming the archived CSV files."""
+    path = scratch_path(spark, "stream")
+    with restored_trip_files(spark, data_dir) as root:
+        files = find_files(spark, f"{root}/raw").values()
+        parts = [part for file in files for part in parts_of(spark, file)]
+        storage.date_in_order(spark, parts)
+        stored = replay(partial(raw_ingest_job, spark, root, path), len(parts))
     keys = ("source_file", *MONTH)
-    totals = tally(store.trips.read(), keys, "trip_count", "revenue_cents")
+    totals = tally(stored, keys, "trip_count", "revenue_cents")
     return totals.select(*keys, "trip_count", total_revenue())

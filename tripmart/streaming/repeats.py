@@ -9,11 +9,10 @@ from pyspark.sql.types import StructType
 
 from tripmart.operators.copies import expand_copies
 from tripmart.operators.enrich import with_calendar
-from tripmart.operators.joins import precomputed
+from tripmart.operators.joins import narrowed_to, precomputed
 from tripmart.operators.tally import tally
-from tripmart.runtime.scratch import scratch_path
 from tripmart.schemas import CORE, CORE_FIELDS, DOUBLE, MONTH, RIDE, STRING, schema
-from tripmart.sinks.month_tables import months_of
+from tripmart.sinks.month_tables import months_of, rows_per_month
 from tripmart.sinks.stream_tables import AppendTable
 from tripmart.streaming.job import StreamJob
 from tripmart.streaming.replay import replay_trips
@@ -21,28 +20,46 @@ from tripmart.streaming.replay import replay_trips
 _RIDE_FIELDS = StructType([CORE_FIELDS[name] for name in RIDE])
 PAYMENTS = schema(_RIDE_FIELDS, total_amount=DOUBLE, source_file=STRING)
 REFUND_PAIRS = schema(_RIDE_FIELDS, amount=DOUBLE, charge_file=STRING, refund_file=STRING)
+# A month that has at most this share of a batch's rows is taken to have only late rows in it.
+LATE_SHARE = 0.1
 
 
-def dedup_job(trips: DataFrame, table: AppendTable) -> StreamJob:
-    """Append the records that no earlier batch has stored to a table of ``CORE_FIELDS``."""
+def _possible_originals(table: AppendTable, records: DataFrame) -> DataFrame:
+    """The stored records of which the arriving ``records`` could be copies, with their ``batch``.
+
+    A few late rows cost a scan of the months they belong to, but no shuffle of them.
+    """
+    dated = with_calendar(records, *MONTH)
+    counts = rows_per_month(dated)
+    late = {month for month, count in counts.items() if count <= LATE_SHARE * sum(counts.values())}
+    late_rows = dated.where(F.expr("year * 12 + month").isin([month.number for month in late]))
+    late_count = sum(counts[month] for month in late)
+    revisited = narrowed_to(table.read_with_batch(late), late_rows, CORE, late_count)
+    return table.read_with_batch(counts.keys() - late).union(revisited)
+
+
+def dedup_job(trips: DataFrame, path: str) -> StreamJob:
+    """Append the core columns of every record that no earlier batch has stored."""
+    table = AppendTable(trips.sparkSession, f"{path}/records", CORE_FIELDS)
 
     def append_new(records: DataFrame, batch_id: int) -> None:
-        months = months_of(with_calendar(records, *MONTH))
-        earlier = table.read_with_batch(months).where(F.col("batch") < batch_id)
+        earlier = _possible_originals(table, records).where(F.col("batch") < batch_id)
         sightings = earlier.unionByName(records.withColumn("batch", F.lit(batch_id)))
         first_seen = sightings.groupBy(*CORE).agg(F.min("batch").alias("batch"))
         table.append(first_seen.where(F.col("batch") == batch_id), batch_id)
 
-    return StreamJob(trips.select(*CORE), append_new)
+    return StreamJob(path, trips.select(*CORE), append_new, table.read)
 
 
-def refund_pairs_job(trips: DataFrame, payments: AppendTable, pairs: AppendTable) -> StreamJob:
-    """Append a row to a table of ``REFUND_PAIRS`` once a charge and its refund have both arrived.
+def refund_pairs_job(trips: DataFrame, path: str) -> StreamJob:
+    """Append a row for a charge and its refund as soon as both have arrived.
 
-    A table of ``PAYMENTS`` remembers both kinds. Equal refunds are counted before the join, so it
+    A table of payments remembers both kinds. Equal refunds are counted before the join, so it
     gives about one row per charge even when a ride comes many times over; only the counted result
     is multiplied out.
     """
+    payments = AppendTable(trips.sparkSession, f"{path}/payments", PAYMENTS)
+    pairs = AppendTable(trips.sparkSession, f"{path}/refund_pairs", REFUND_PAIRS)
 
     def append_pairs(rows: DataFrame, batch_id: int) -> None:
         payments.append(rows, batch_id)
@@ -63,20 +80,14 @@ def refund_pairs_job(trips: DataFrame, payments: AppendTable, pairs: AppendTable
         pairs.append(expand_copies(tally(completed, REFUND_PAIRS.names, "copies")), batch_id)
 
     paid = trips.dropna(subset=RIDE).where("total_amount <> 0")
-    return StreamJob(paid.select(*PAYMENTS.names), append_pairs)
+    return StreamJob(path, paid.select(*PAYMENTS.names), append_pairs, pairs.read)
 
 
 def stream_trip_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ride record once, after all trips have been replayed as a stream."""
-    table = AppendTable(spark, scratch_path(spark, "records"), CORE_FIELDS)
-    replay_trips(spark, data_dir, CORE, lambda trips: dedup_job(trips, table))
-    return table.read()
+    return replay_trips(spark, data_dir, CORE, dedup_job)
 
 
 def stream_refund_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every refund beside its charge, after all trips have been replayed as a stream."""
-    payments = AppendTable(spark, scratch_path(spark, "payments"), PAYMENTS)
-    pairs = AppendTable(spark, scratch_path(spark, "refund_pairs"), REFUND_PAIRS)
-    columns = PAYMENTS.names
-    replay_trips(spark, data_dir, columns, lambda trips: refund_pairs_job(trips, payments, pairs))
-    return pairs.read()
+    return replay_trips(spark, data_dir, PAYMENTS.names, refund_pairs_job)

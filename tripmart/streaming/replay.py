@@ -1,48 +1,66 @@
-"""Replaying stored deliveries through a streaming job, to fill its tables with history."""
+"""Replaying stored history through a streaming job, to fill its tables before it goes live."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tripmart.runtime import storage
 from tripmart.runtime.scratch import scratch_folder, scratch_path
 from tripmart.schemas import PICKUP
-from tripmart.sources.tables import read_trips
+from tripmart.sources.tables import read_trips, table_path
 from tripmart.streaming.job import StreamJob, arriving_trips
 
-WAVES = 3
+BATCHES = 3
+MAX_ROWS_PER_PIECE = 250_000
 
 
-def replay_files(
-    spark: SparkSession, source: str, inbox: str, job: StreamJob, waves: int = WAVES
-) -> None:
-    """Move the files in ``source`` to a job's ``inbox`` in name order, a few at a time.
+def replay(build_job: Callable[[int], StreamJob], file_count: int) -> DataFrame:
+    """Run a job, built for a number of files per batch, over waiting files; returns its result.
 
-    After each wave the job resumes from its checkpoint, catches up and stops again.
+    The job is stopped after its first batch, then built anew and resumed, so a job that couldn't
+    survive a restart fails here and not after weeks of live data.
     """
-    checkpoint, names = scratch_path(spark, "checkpoint"), storage.list_names(spark, source)
-    for wave in range(waves):
-        arriving = names[wave * len(names) // waves : (wave + 1) * len(names) // waves]
-        for name in arriving:
-            storage.move(spark, f"{source}/{name}", f"{inbox}/{name}")
-        if arriving:
-            job.catch_up(checkpoint)
+    files_per_batch = ceil(file_count / BATCHES)
+    if file_count:
+        build_job(files_per_batch).take_one_batch()
+    resumed = build_job(files_per_batch)
+    resumed.catch_up()
+    return resumed.read()
+
+
+@contextmanager
+def _trip_files(
+    spark: SparkSession, data_dir: str, columns: Sequence[str]
+) -> Iterator[tuple[str, int]]:
+    """A folder with a data folder's trips in enough files for several batches, and their number.
+
+    A large table has many files and is read where it is. Otherwise the pickup time and the
+    ``columns`` are copied into pieces.
+    """
+    trips = read_trips(spark, data_dir)
+    file_count = len(trips.inputFiles())
+    if file_count >= BATCHES:
+        yield table_path(data_dir, "trips"), file_count
+        return
+    piece_rows = min(ceil(trips.count() / BATCHES), MAX_ROWS_PER_PIECE)
+    with scratch_folder(spark) as folder:
+        needed = trips.select(*dict.fromkeys([PICKUP, *columns]))
+        needed.write.mode("append").option("maxRecordsPerFile", piece_rows).parquet(folder)
+        pieces = storage.list_names(spark, folder)
+        # In their stored order, the pieces of a batch share a few months instead of touching all.
+        storage.date_in_order(spark, [f"{folder}/{name}" for name in pieces])
+        yield folder, len(pieces)
 
 
 def replay_trips(
     spark: SparkSession,
     data_dir: str,
     columns: Sequence[str],
-    build_job: Callable[[DataFrame], StreamJob],
-) -> None:
-    """Feed a data folder's trips to a job in the order in which their files were delivered.
-
-    The feed is a copy of just the pickup time and the ``columns`` that the job reads.
-    """
-    copied = read_trips(spark, data_dir).select(
-        *dict.fromkeys([PICKUP, *columns]), F.col("source_file").alias("delivery")
-    )
-    with scratch_folder(spark) as source, scratch_folder(spark) as inbox:
-        copied.write.mode("append").partitionBy("delivery").parquet(source)
-        replay_files(spark, source, inbox, build_job(arriving_trips(spark, inbox)))
+    build_job: Callable[[DataFrame, str], StreamJob],
+) -> DataFrame:
+    """The result of a job, built from a trip stream and a path, on a data folder's trips."""
+    path = scratch_path(spark, "stream")
+    with _trip_files(spark, data_dir, columns) as (folder, file_count):
+        return replay(lambda size: build_job(arriving_trips(spark, folder, size), path), file_count)

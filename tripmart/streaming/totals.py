@@ -1,5 +1,7 @@
 """Running totals for reports, held in Spark's state store and published after every batch."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.operators.enrich import with_zone
@@ -7,7 +9,6 @@ from tripmart.operators.joins import broadcast_if_small
 from tripmart.operators.ranking import TOP_ZONES, largest_first, top_within
 from tripmart.operators.route_totals import ROUTE_MONTH, route_totals
 from tripmart.operators.tally import tally, tally_by_zone, total_revenue
-from tripmart.runtime.scratch import scratch_path
 from tripmart.schemas import (
     BIGINT,
     DATE,
@@ -31,29 +32,35 @@ DAILY_REPORT = schema(trip_date=DATE, do_borough=STRING, trip_count=BIGINT, tota
 LEADERBOARD = schema(MONTH_FIELDS, zone_rank=INT, pickup_zone=STRING, trip_count=BIGINT)
 
 
-def route_totals_job(trips: DataFrame, table: MonthTable) -> StreamJob:
-    """Upsert the route totals that a batch changes into a table of ``ROUTE_TOTALS``."""
+def route_totals_job(trips: DataFrame, path: str) -> StreamJob:
+    """Upsert the route totals that a batch changes into a table partitioned by year and month."""
+    table = MonthTable(trips.sparkSession, f"{path}/route_totals", ROUTE_TOTALS)
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
         merge_once(table, f"batch-{batch_id}", changed, replacing(ROUTE_MONTH))
 
-    return StreamJob(route_totals(trips), upsert, "update")
+    return StreamJob(path, route_totals(trips), upsert, table.read, "update")
 
 
-def daily_report_job(trips: DataFrame, zones: DataFrame, table: SnapshotTable) -> StreamJob:
-    """Keep a ``DAILY_REPORT`` of trips and revenue by destination borough current."""
+def daily_report_job(trips: DataFrame, path: str, zones: DataFrame) -> StreamJob:
+    """Keep a report of daily trips and revenue by destination borough current."""
+    table = SnapshotTable(trips.sparkSession, f"{path}/daily_report", DAILY_REPORT)
     located = with_zone(trips, broadcast_if_small(zones), "do")
     totals = tally(located, ["trip_date", "do_borough"], "trip_count", "revenue_cents")
-    return StreamJob(
-        totals.select("*", total_revenue()), lambda report, _: table.replace(report), "complete"
-    )
+
+    def publish(days: DataFrame, _: int) -> None:
+        table.replace(days.select("*", total_revenue()))
+
+    return StreamJob(path, totals, publish, table.read, "complete")
 
 
-def leaderboard_job(trips: DataFrame, zones: DataFrame, table: SnapshotTable) -> StreamJob:
-    """Keep a ``LEADERBOARD`` of each month's busiest pickup zones current.
+def leaderboard_job(trips: DataFrame, path: str, zones: DataFrame) -> StreamJob:
+    """Keep a leaderboard of each month's busiest pickup zones current.
 
     Every location is counted, so a zone that enters the list does so with all its trips.
     """
+    table = SnapshotTable(trips.sparkSession, f"{path}/leaderboard", LEADERBOARD)
+    counts = tally(trips, [*MONTH, "pulocationid"], "trip_count")
 
     def publish(locations: DataFrame, _: int) -> None:
         named = tally_by_zone(locations, zones, [*MONTH, "pu_zone"], "trip_count", listed_only=True)
@@ -61,28 +68,22 @@ def leaderboard_job(trips: DataFrame, zones: DataFrame, table: SnapshotTable) ->
         leaders = top_within(named, MONTH, order, TOP_ZONES, "zone_rank")
         table.replace(leaders.withColumnRenamed("pu_zone", "pickup_zone"))
 
-    return StreamJob(tally(trips, [*MONTH, "pulocationid"], "trip_count"), publish, "complete")
+    return StreamJob(path, counts, publish, table.read, "complete")
 
 
 def stream_route_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored route totals after all trips have been replayed as a stream."""
-    table = MonthTable(spark, scratch_path(spark, "route_totals"), ROUTE_TOTALS)
     columns = (*ROUTE, "vendorid", "trip_distance", "total_amount")
-    replay_trips(spark, data_dir, columns, lambda trips: route_totals_job(trips, table))
-    return table.read()
+    return replay_trips(spark, data_dir, columns, route_totals_job)
 
 
 def stream_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily report after all trips have been replayed as a stream."""
-    table = SnapshotTable(spark, scratch_path(spark, "daily_report"), DAILY_REPORT)
-    zones, columns = read_zones(spark, data_dir), ("dolocationid", "total_amount")
-    replay_trips(spark, data_dir, columns, lambda trips: daily_report_job(trips, zones, table))
-    return table.read()
+    job = partial(daily_report_job, zones=read_zones(spark, data_dir))
+    return replay_trips(spark, data_dir, ["dolocationid", "total_amount"], job)
 
 
 def stream_top_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published leaderboard after all trips have been replayed as a stream."""
-    table = SnapshotTable(spark, scratch_path(spark, "leaderboard"), LEADERBOARD)
-    zones, columns = read_zones(spark, data_dir), ("pulocationid",)
-    replay_trips(spark, data_dir, columns, lambda trips: leaderboard_job(trips, zones, table))
-    return table.read()
+    job = partial(leaderboard_job, zones=read_zones(spark, data_dir))
+    return replay_trips(spark, data_dir, ["pulocationid"], job)
