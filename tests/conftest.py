@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward import write_awkward_folder
+from tests.example import write_example
 from tests.support import write_folder
 
 
@@ -45,6 +46,11 @@ def empty_dir(tmp_path_factory):
     return write_folder(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def example(tmp_path):
+    return write_example(tmp_path / "landing zone")
+
+
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
 def data_dir(request):
     return request.getfixturevalue(request.param)

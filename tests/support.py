@@ -1,6 +1,8 @@
 """Building small inputs, and comparing results."""
 
+import io
 import math
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -76,6 +78,26 @@ def data_files(folder):
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet")}
 
 
+@contextmanager
+def setting(spark, key, value):
+    """A session setting for the length of a block."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
+def plan_of(rows, mode="simple"):
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain(mode)
+    return text.getvalue()
+
+
 def sql(data_dir, text):
     """The result of DuckDB SQL over a data folder's tables."""
     with duckdb.connect() as connection:

@@ -1,10 +1,11 @@
 """Every query that has a SQL statement beside it returns what the statement says."""
 
+import re
 from importlib.resources import files
 
 import pytest
 
-from tests.support import assert_same_rows, rows_of, sql
+from tests.support import assert_same_rows, plan_of, rows_of, sql
 from tripmart.queries import ready_made_queries
 from tripmart.statements import statement
 
@@ -14,6 +15,7 @@ QUERIES = {
 }
 STATED = [name for name in QUERIES if files("tripmart").joinpath(f"{name}.sql").is_file()]
 
+SLOW_OPERATORS = "CartesianProduct|NestedLoopJoin|EvalPython"
 # Sums of money must be right to the last bit, not just close.
 MONEY = {
     "total_revenue",
@@ -24,6 +26,8 @@ MONEY = {
     "report_revenue",
     "excess_amount",
     "fare_limit",
+    "reported_revenue",
+    "net_revenue",
 }
 ORDERED = [
     "reports/daily_trips",
@@ -42,7 +46,9 @@ ORDERED = [
 @pytest.mark.parametrize("name", STATED)
 def test_query_equals_its_statement(spark, request, name, folder):
     data_dir = request.getfixturevalue(folder)
-    actual, expected = QUERIES[name](spark, data_dir).toArrow(), sql(data_dir, statement(name))
+    result = QUERIES[name](spark, data_dir)
+    assert not re.search(SLOW_OPERATORS, plan_of(result))
+    actual, expected = result.toArrow(), sql(data_dir, statement(name))
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
     exact = [position for position, column in enumerate(actual.column_names) if column in MONEY]

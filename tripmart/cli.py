@@ -18,9 +18,26 @@ from tripmart.plans.report_job import write_reports
 from tripmart.plans.route_jobs import build_route_totals
 from tripmart.plans.steps import DEFAULT_RETRY, RetryPolicy
 from tripmart.plans.warehouse import Warehouse
-from tripmart.queries import ready_made_queries
+from tripmart.queries import for_month, ready_made_queries
+from tripmart.runtime.scratch import materialize
 from tripmart.runtime.session import build_session
 from tripmart.sinks import lookup_database
+from tripmart.sources.zone_csv import read_zone_csv
+from tripmart.streaming.demand import busy_spells_job, demand_windows_job
+from tripmart.streaming.job import StreamJob, arriving_trips
+from tripmart.streaming.raw_files import raw_ingest_job
+from tripmart.streaming.repeats import dedup_job, refund_pairs_job
+from tripmart.streaming.totals import daily_report_job, leaderboard_job, route_totals_job
+
+# The streaming jobs over Parquet files of trips, and those of them that also need the zones.
+TRIP_STREAMS = {
+    "route-totals": route_totals_job,
+    "demand-windows": demand_windows_job,
+    "busy-spells": busy_spells_job,
+    "dedup": dedup_job,
+    "refund-pairs": refund_pairs_job,
+}
+ZONE_STREAMS = {"daily-report": daily_report_job, "leaderboard": leaderboard_job}
 
 
 def _catalog_session() -> SparkSession:
@@ -65,9 +82,38 @@ def _publish_lookup(args: Namespace) -> None:
     publish_zone_file(_catalog_session(), args.zone_file, args.lookup_table)
 
 
+def _follow(job: StreamJob, every: str | None) -> None:
+    if every:
+        job.start(processingTime=every).awaitTermination()
+    else:
+        job.catch_up()
+
+
+def _stream(args: Namespace) -> None:
+    """Keep a table current with the Parquet files of trips that land in a folder."""
+    if args.job in ZONE_STREAMS and not args.zone_file:
+        raise SystemExit(f"{args.job} needs --zone-file")
+    spark = build_session()
+    trips = arriving_trips(spark, args.inbox, args.files_per_batch)
+    if args.job in ZONE_STREAMS:
+        zones = materialize(read_zone_csv(spark, args.zone_file), "zones")
+        _follow(ZONE_STREAMS[args.job](trips, args.output, zones), args.every)
+    else:
+        _follow(TRIP_STREAMS[args.job](trips, args.output), args.every)
+
+
+def _stream_ingest(args: Namespace) -> None:
+    """Append the raw files that have landed since the last run to a trip table and a quarantine."""
+    job = raw_ingest_job(build_session(), args.raw_root, args.output, args.files_per_batch)
+    _follow(job, args.every)
+
+
 def _query(args: Namespace) -> None:
     """Run a ready-made query on a data folder, and show its result or write it as Parquet."""
-    result = ready_made_queries()[args.name](build_session(), args.data_dir)
+    query = ready_made_queries()[args.name]
+    if args.month:
+        query = for_month(query, args.month)
+    result = query(build_session(), args.data_dir)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -111,8 +157,16 @@ def _parser() -> ArgumentParser:
 
     command("publish-lookup", _publish_lookup, "--zone-file", "--lookup-table")
 
+    stream = command("stream", _stream, "--inbox", "--output")
+    stream.add_argument("job", choices=[*TRIP_STREAMS, *ZONE_STREAMS])
+    stream.add_argument("--zone-file")
+    for streaming in (stream, command("stream-ingest", _stream_ingest, "--raw-root", "--output")):
+        streaming.add_argument("--every", help='such as "5 minutes"; default: catch up and stop')
+        streaming.add_argument("--files-per-batch", type=int, help="default: all that are waiting")
+
     query = command("query", _query, "--data-dir")
     query.add_argument("name", choices=list(ready_made_queries()), metavar="name")
+    query.add_argument("--month", type=Month.parse, metavar="YYYY-MM")
     query.add_argument("--output", help="a folder that doesn't exist yet")
 
     command("list", _list)

@@ -2,40 +2,26 @@
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.functions.amounts import from_hundredths, hundredths
-from tripmart.functions.calendar import date_of, duration_seconds, hour_of, on_weekend
+from tripmart.functions.calendar import in_rush_hour
+from tripmart.operators.plausible import plausibly_timed
 from tripmart.operators.quantiles import MEDIAN, exact_quantiles
 from tripmart.periods import HOUR_SECONDS
 from tripmart.schemas import PICKUP, ROUTE
 from tripmart.sources.tables import read_trips
 
-# Durations outside these bounds come from a wrong clock or a meter left running.
-SHORTEST_SECONDS, LONGEST_SECONDS = 60, 3 * HOUR_SECONDS
-RUSH_HOURS = (7, 8, 9, 16, 17, 18, 19)
-
-
-def plausibly_timed(trips: DataFrame) -> DataFrame:
-    """The trips with a believable duration, which is added as ``duration_seconds``."""
-    timed = trips.withColumn("duration_seconds", duration_seconds())
-    return timed.where(F.col("duration_seconds").between(SHORTEST_SECONDS, LONGEST_SECONDS))
-
-
-def in_rush_hour() -> Column:
-    return ~on_weekend(date_of(PICKUP)) & hour_of(PICKUP).isin(*RUSH_HOURS)
-
 
 def duration_percentiles(trips: DataFrame) -> DataFrame:
     """Per route, in and outside rush hours: exact median and 90th percentile times, and speed."""
     driven = plausibly_timed(trips.dropna(subset=ROUTE).where("trip_distance > 0"))
+    driven = driven.withColumn("rush_hour", in_rush_hour(PICKUP))
     keys = (*ROUTE, "rush_hour")
     quantiles = {"median_seconds": MEDIAN, "p90_seconds": Fraction(9, 10)}
     sums = {"distance": hundredths("trip_distance"), "seconds": F.col("duration_seconds")}
-    routes = exact_quantiles(
-        driven.withColumn("rush_hour", in_rush_hour()), keys, "duration_seconds", quantiles, sums
-    )
+    routes = exact_quantiles(driven, keys, "duration_seconds", quantiles, sums)
     speed = from_hundredths("distance") / (F.col("seconds") / HOUR_SECONDS)
     return routes.select(
         *keys, F.col("row_count").alias("trip_count"), *quantiles, speed.alias("avg_mph")

@@ -19,6 +19,7 @@ WEEKDAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturd
 # The labels of the two day types.
 WEEKDAY, WEEKEND = "Weekday", "Weekend"
 DAY_TYPE_HOURS = 2 * 24
+RUSH_HOURS = (7, 8, 9, 16, 17, 18, 19)
 
 
 def wall_seconds(time: Column | str) -> Column:
@@ -83,6 +84,10 @@ def day_type_hour(time: str) -> Column:
     return on_weekend(date_of(time)).cast("int") * 24 + hour_of(time)
 
 
+def in_rush_hour(time: str) -> Column:
+    return ~on_weekend(date_of(time)) & hour_of(time).isin(*RUSH_HOURS)
+
+
 def all_dates(days: DateRange) -> Column:
     """An array of every date in ``days``."""
     return F.expr(f"sequence(DATE '{days.first}', DATE '{days.last}')")
@@ -118,6 +123,12 @@ def file_month(key: str) -> dict[str, Column]:
     }
 
 
+def months_late(day: Column) -> Column:
+    """By how many months a row's ``source_file`` follows ``day``; null for other file names."""
+    of_file = file_month("source_file")
+    return (of_file["year"] - F.year(day)) * 12 + of_file["month"] - F.month(day)
+
+
 def in_own_file() -> Column:
     """Whether a trip came in the file of its pickup month; null without a pickup time."""
     return F.col("source_file") == file_key(date_of(PICKUP))

@@ -11,8 +11,13 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.fleet.travel_times import in_rush_hour
-from tripmart.functions.calendar import date_of, duration_seconds, file_month, in_own_file
+from tripmart.functions.calendar import (
+    date_of,
+    duration_seconds,
+    in_own_file,
+    in_rush_hour,
+    months_late,
+)
 from tripmart.operators.joins import precomputed
 from tripmart.operators.quantiles import MEDIAN, exact_quantiles
 from tripmart.schemas import CORE, PICKUP, ROUTE
@@ -37,7 +42,7 @@ def _measures() -> dict[str, tuple[Column, list[Column]]]:
     tariff = [F.year(date_of(PICKUP)), F.col("rate_code")]
     return {
         "distance": (distance, [F.col(end) for end in ROUTE]),
-        "duration": (duration_seconds(), [similar_distance, in_rush_hour()]),
+        "duration": (duration_seconds(), [similar_distance, in_rush_hour(PICKUP)]),
         # A refund is judged like the charge that it negates.
         "fare": (F.abs("fare_amount"), [similar_distance, *tariff]),
     }
@@ -75,9 +80,7 @@ def _total_deviation() -> Column:
 
 
 def _clock_deviation() -> Column:
-    day, of_file = date_of(PICKUP), file_month("source_file")
-    months = (of_file["year"] - F.year(day)) * 12 + of_file["month"] - F.month(day)
-    delay = F.zeroifnull(F.when(~in_own_file(), F.abs(months)))
+    delay = F.zeroifnull(F.when(~in_own_file(), F.abs(months_late(date_of(PICKUP)))))
     return F.least(delay / USUAL_DELAY_MONTHS, F.lit(IMPOSSIBLE))
 
 

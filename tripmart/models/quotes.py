@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.fleet.travel_times import plausibly_timed
 from tripmart.functions.calendar import DAY_TYPE_HOURS, date_of, day_type_hour, hour_of, on_weekend
 from tripmart.models.linear import Category, Features, predict_amount, predict_chance
 from tripmart.operators.enrich import with_zone
 from tripmart.operators.joins import broadcast_if_small
+from tripmart.operators.plausible import PLAUSIBLE_DISTANCE, PLAUSIBLE_FARE, plausibly_timed
 from tripmart.periods import TRIAL_MONTH, Month
 from tripmart.schemas import PICKUP, ROUTE
 from tripmart.sources.tables import read_trips, read_zones
@@ -18,8 +18,6 @@ DAYTIME_HOURS = (6, 19)
 FLAT_RATE, AGREED_PRICE = 2, 3
 CARD, CASH = 1, 2
 
-PLAUSIBLE_DISTANCE = "trip_distance > 0 AND trip_distance <= 100"
-PLAUSIBLE_FARE = "fare_amount > 0 AND fare_amount <= 500"
 # A typical ride, assumed where nothing better is known.
 TYPICAL_MILES, TYPICAL_FARE, TYPICAL_SECONDS = 2.5, 15.0, 900.0
 

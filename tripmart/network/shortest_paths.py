@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.fleet.travel_times import plausibly_timed
 from tripmart.operators.joins import precomputed
+from tripmart.operators.plausible import plausibly_timed
 from tripmart.operators.quantiles import MEDIAN, exact_quantiles
 from tripmart.runtime.scratch import materialize_observing
 from tripmart.schemas import ROUTE
@@ -51,10 +51,10 @@ def quickest_chains(legs: DataFrame) -> DataFrame:
     """
     legs = precomputed(legs, "legs")
     tasks = legs.sparkSession.sparkContext.defaultParallelism
-    chains = legs.groupBy(F.expr("pulocationid AS source")).agg(F.expr("true AS improved"))
+    sources = legs.selectExpr("pulocationid AS source").repartition(tasks, "source")
+    chains = sources.groupBy("source").agg(F.expr("true AS improved"))
     chains = chains.selectExpr("*", "source AS target", "0L AS seconds", "0 AS legs")
     while True:
-        chains = chains.repartition(tasks, "source")
         for _ in range(LEGS_PER_CHECK):
             chains = _extended(chains, legs)
         chains, seen = materialize_observing(chains, "chains", F.expr("any(improved) AS growing"))
@@ -65,6 +65,7 @@ def quickest_chains(legs: DataFrame) -> DataFrame:
                 "seconds AS travel_seconds",
                 "legs",
             )
+        chains = chains.repartition(tasks, "source")
 
 
 def travel_time_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,10 +2,10 @@
 
 import json
 import logging
-import time
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import timedelta
+from time import sleep
 
 from pyspark.sql import SparkSession
 
@@ -30,7 +30,7 @@ class RetryPolicy:
                 return step()
             except Exception as error:
                 log.warning("step %s failed, trying again in %s: %s", name, self.delay, error)
-                time.sleep(self.delay.total_seconds())
+                sleep(self.delay.total_seconds())
         return step()
 
 

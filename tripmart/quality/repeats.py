@@ -8,7 +8,7 @@ from tripmart.operators.enrich import with_calendar
 from tripmart.operators.joins import broadcast_if_small, narrowed_to
 from tripmart.runtime.literals import literal_rows
 from tripmart.runtime.scratch import scratch_path
-from tripmart.schemas import CORE, INT, MONTH, RIDE, STRING, schema
+from tripmart.schemas import CORE, INT, MONTH, PICKUP, RIDE, STRING, schema
 from tripmart.sinks.month_tables import MonthTable, store_by_month
 from tripmart.sources.tables import read_trips
 
@@ -59,6 +59,28 @@ def match_refunds(trips: DataFrame) -> DataFrame:
     )
 
 
+def earned_revenue(trips: DataFrame) -> DataFrame:
+    """Per pickup month, the steps from the revenue that reports show to what was really earned.
+
+    Reports add up every delivered row. Without the ``repeated_revenue`` of extra copies, each
+    record counts once, and its ``charges`` less its ``refunds`` leave the ``net_revenue``.
+    """
+    records = trips.dropna(subset=PICKUP).groupBy(*CORE).agg(F.count("*").alias("copies"))
+    priced = with_calendar(records, *MONTH).withColumn("cents", hundredths("total_amount"))
+    amounts = {
+        "reported_revenue": "cents * copies",
+        "repeated_revenue": "cents * (copies - 1)",
+        "charges": "greatest(cents, 0)",
+        "refunds": "greatest(-cents, 0)",
+        "net_revenue": "cents",
+    }
+    sums = [
+        from_hundredths(F.zeroifnull(F.sum(F.expr(cents)))).alias(name)
+        for name, cents in amounts.items()
+    ]
+    return priced.groupBy(*MONTH).agg(F.expr("sum(copies - 1) AS repeated_rows"), *sums)
+
+
 def trip_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """All trips without repeated deliveries, as read back from the written table."""
     table = store_distinct_records(read_trips(spark, data_dir), scratch_path(spark, "records"))
@@ -68,3 +90,8 @@ def trip_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def refund_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """All refunds beside their charges, exposing those paid twice or without a charge."""
     return match_refunds(read_trips(spark, data_dir))
+
+
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By how much repeated deliveries overstate each month's revenue, and what refunds cost."""
+    return earned_revenue(read_trips(spark, data_dir))

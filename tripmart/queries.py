@@ -2,11 +2,14 @@
 
 import inspect
 from collections.abc import Callable
+from functools import partial
 from importlib import import_module
 from pkgutil import iter_modules
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripmart.periods import Month
+
 Query = Callable[[SparkSession, str], DataFrame]
 
 QUERY_PACKAGES = (
@@ -23,9 +26,10 @@ QUERY_PACKAGES = (
 
 def _is_query(function: Callable) -> bool:
     signature = inspect.signature(function)
+    required = [name for name, spec in signature.parameters.items() if spec.default is spec.empty]
     return (
         not function.__name__.startswith("_")
-        and list(signature.parameters)[:2] == ["spark", "data_dir"]
+        and required == ["spark", "data_dir"]
         and signature.return_annotation is DataFrame
     )
 
@@ -39,3 +43,12 @@ def ready_made_queries() -> dict[str, Query]:
                 if function.__module__ == info.name and _is_query(function):
                     found[name] = function
     return found
+
+
+def for_month(query: Query, month: Month) -> Query:
+    """A query that reports on a period, set to ``month`` instead of its default."""
+    parameters = inspect.signature(query).parameters
+    for name, period in (("month", month), ("days", month.days), ("run_date", month.first_day)):
+        if name in parameters:
+            return partial(query, **{name: period})
+    raise ValueError(f"{query.__name__} doesn't report on one month")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.amounts import from_hundredths, hundredths
 from tripmart.functions.calendar import in_partitions, within
-from tripmart.operators.enrich import airports, with_calendar
+from tripmart.operators.enrich import airports, with_calendar, with_zone
 from tripmart.operators.ranking import with_running_total
 from tripmart.operators.tally import FARES, avg_fare, tally, tally_by_zone, total_revenue
 from tripmart.operators.trip_ends import pickups_and_dropoffs, trip_ends
@@ -60,6 +60,38 @@ def revenue_movers(trips: DataFrame, zones: DataFrame, month: Month) -> DataFram
     )
 
 
+def revenue_effects(trips: DataFrame, zones: DataFrame, month: Month) -> DataFrame:
+    """Each pickup borough's change in revenue since the month before, split by its cause.
+
+    The ``volume_effect`` comes from more or fewer trips at the old mean amount, the ``mix_effect``
+    from a shift towards dearer, cheaper or new routes, and the ``price_effect`` from other amounts
+    on the same routes. The three add up to the change, to the cent.
+    """
+    both_months = trips.where(within(PICKUP, month.shifted(-1).through(month)))
+    is_new, cents = within(PICKUP, month.days), hundredths("total_amount")
+    routes = (
+        both_months.dropna(subset="total_amount")
+        .groupBy(*ROUTE)
+        .agg(
+            F.count_if(~is_new).alias("old_trips"),
+            F.count_if(is_new).alias("new_trips"),
+            F.sum(F.when(is_new, 0).otherwise(cents)).alias("old"),
+            F.sum(F.when(is_new, cents).otherwise(0)).alias("new"),
+        )
+    )
+    at_old_mean = F.expr("coalesce(floor(try_divide(old, old_trips) * new_trips + 0.5D), new)")
+    routes = with_zone(routes.withColumn("at_old_prices", at_old_mean), zones, "pu")
+    measures = ("old_trips", "new_trips", "old", "new", "at_old_prices")
+    return tally(routes, ["pu_borough"], *measures).select(
+        "pu_borough",
+        from_hundredths("old").alias("previous_revenue"),
+        from_hundredths("new").alias("revenue"),
+        from_hundredths(at_old_mean - F.col("old")).alias("volume_effect"),
+        from_hundredths(F.col("at_old_prices") - at_old_mean).alias("mix_effect"),
+        from_hundredths(F.col("new") - F.col("at_old_prices")).alias("price_effect"),
+    )
+
+
 def airport_shares(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Per month and airport: trips from and to it, and its pickups' share of all revenue."""
     ends = trip_ends(with_calendar(trips.dropna(subset=PICKUP), *MONTH))
@@ -121,6 +153,13 @@ def zone_revenue_movers(
     return revenue_movers(read_trips(spark, data_dir), read_zones(spark, data_dir), month)
 
 
+def revenue_change_causes(
+    spark: SparkSession, data_dir: str, month: Month = REPORT_MONTH
+) -> DataFrame:
+    """Whether volume, route mix or prices moved each borough's revenue since the month before."""
+    return revenue_effects(read_trips(spark, data_dir), read_zones(spark, data_dir), month)
+
+
 def airport_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each airport's pickups, dropoffs and share of revenue in every month."""
     return airport_shares(read_trips(spark, data_dir), read_zones(spark, data_dir))

@@ -17,9 +17,10 @@ MAX_CONCURRENT_ACTIONS = 8
 def build_session(lasting_catalog: bool = False) -> SparkSession:
     """A session for the command line. Master and resources are left to ``spark-submit``.
 
-    With ``lasting_catalog``, tables are registered in the Hive metastore and outlive the process.
+    Jobs run unattended, so it serves no web page. With ``lasting_catalog``, tables are registered
+    in the Hive metastore and outlive the process.
     """
-    builder = SparkSession.builder.appName("tripmart")
+    builder = SparkSession.builder.appName("tripmart").config("spark.ui.enabled", "false")
     return (builder.enableHiveSupport() if lasting_catalog else builder).getOrCreate()
 
 
