@@ -149,6 +149,7 @@ def _trip_lines(draw):
         for key, columns in zip(FILES, layouts)
     }
     files |= {"raw/2025-04.csv": [",".join(CORE)], "raw/2025-05.csv": ["", None]}
+    files["old/2025-02 [côpy]: 100%+.CSV"] = files["raw/2025-02.csv"][:30]
     lines = [(key, text) for key, texts in files.items() for text in texts]
     return [(3 * number, key, text) for number, (key, text) in enumerate(lines)]
 

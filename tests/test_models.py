@@ -35,7 +35,16 @@ def select(data_dir, columns, condition):
     return rows_of(sql(data_dir, f"SELECT {columns} FROM trips WHERE {condition}"))
 
 
-@pytest.fixture(params=["small_dir", "sample_dir"])
+@pytest.fixture(scope="module")
+def heaped_dir(sample_dir, tmp_path_factory):
+    """Lifelike data in which a third of all rows are copies of one made-up trip."""
+    trips = sql(sample_dir, "FROM trips").to_pylist()
+    zones = sql(sample_dir, "FROM zone_lookup").to_pylist()
+    heap = [trip(payment_type=2, trip_distance=30.0)] * (len(trips) // 2)
+    return write_folder(tmp_path_factory.mktemp("heaped"), trips=trips + heap, zone_lookup=zones)
+
+
+@pytest.fixture(params=["small_dir", "sample_dir", "heaped_dir"])
 def lifelike_dir(request):
     return request.getfixturevalue(request.param)
 
@@ -60,7 +69,9 @@ def test_every_usable_trip_gets_a_positive_amount(spark, awkward_dir, model):
     assert all(isfinite(row[-1]) and row[-1] > 0 for row in rows)
 
 
-@pytest.mark.parametrize("folder, least", [("small_dir", 0.6), ("sample_dir", 0.65)])
+@pytest.mark.parametrize(
+    "folder, least", [("small_dir", 0.6), ("sample_dir", 0.65), ("heaped_dir", 0.65)]
+)
 def test_cash_trips_mostly_rank_above_card_trips(spark, request, folder, least):
     scored = cash_payment_model(spark, request.getfixturevalue(folder)).toArrow().to_pandas()
     paid = scored.dropna(subset="payment_type")

@@ -1,6 +1,7 @@
 """Reading raw CSV files. All lines are made up for the tests, many of them broken on purpose."""
 
 import gzip
+import re
 from itertools import product
 
 import pytest
@@ -10,8 +11,9 @@ from tests.example import FEBRUARY_LINE, HEADER, JANUARY_LINES
 from tests.support import assert_same_rows, at, frame, rows_of, setting, write_lines
 from tripmart.functions.csv_text import split_fields, typed_value
 from tripmart.schemas import BIGINT, DOUBLE, INT, STRING, TIME, TRIP_LINES, schema
-from tripmart.sources.line_archive import restore_trip_files
-from tripmart.sources.trip_csv import read_trip_csv
+from tripmart.sources.csv_files import open_files
+from tripmart.sources.line_archive import archived_key, restore_trip_files
+from tripmart.sources.trip_csv import parse_records, read_trip_csv
 from tripmart.sources.zone_csv import read_zone_csv
 
 TEXTS = schema(text=STRING)
@@ -60,6 +62,17 @@ def test_values_must_be_written_strictly_and_fit_their_type(spark, kind, accepte
     assert dict(rows_of(typed)) == accepted | dict.fromkeys(refused)
 
 
+@pytest.mark.parametrize(
+    "column, form", [("vendorid", r"-?\d+"), ("total_amount", r"-?(\d+\.?\d*|\.\d+)")]
+)
+def test_a_record_is_well_formed_just_if_its_number_is(spark, tmp_path, column, form):
+    texts = ["".join(text) for length in range(5) for text in product("-.17 +ed", repeat=length)]
+    path = write_lines(tmp_path / "a.csv", f"{column},note", *[f"{text},x" for text in texts])
+    readable = parse_records(open_files(spark, path)).where("status <> 'malformed'")
+    expected = [(f"{text},x",) for text in texts if not text or re.fullmatch(form, text)]
+    assert_same_rows(readable.select("line_text"), expected)
+
+
 def test_a_file_split_between_tasks_keeps_its_header(spark, tmp_path):
     path = write_lines(tmp_path / "raw/2019-01.csv", "", "  ", HEADER, *JANUARY_LINES * 50)
     with setting(spark, SPLIT_BYTES, 4096):
@@ -100,7 +113,9 @@ def test_the_last_zone_record_wins_across_splits(spark, tmp_path):
 
 
 def test_an_archived_key_cannot_lead_out_of_the_root(spark, tmp_path):
-    lines = frame(spark, [(n, "raw/../../escaped.csv", "text") for n in (1, 2)], TRIP_LINES)
-    with pytest.raises(ValueError, match="escaped"):
-        restore_trip_files(lines, f"{tmp_path}/root")
+    key = "raw/../../escaped.csv"
+    lines = frame(spark, [(1, key, HEADER), (2, key, FEBRUARY_LINE)], TRIP_LINES)
+    restore_trip_files(lines, f"{tmp_path}/root")
     assert [path.name for path in tmp_path.iterdir()] == ["root"]
+    restored = read_trip_csv(spark, f"{tmp_path}/root/raw")
+    assert rows_of(restored.select(archived_key("source_file"))) == [(key,)]

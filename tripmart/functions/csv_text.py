@@ -58,10 +58,16 @@ def has_form(text: str, kind: DataType) -> Column:
     return F.col(text).rlike(rf"\A{_FORMS[kind]}\z")
 
 
-def empty_or_in_form(kinds: Mapping[str, DataType]) -> Column:
-    """Whether each of the named texts is empty or ``has_form``; one match checks them all."""
-    forms = ",".join(f"(?:{_FORMS[kind]})?+" for kind in kinds.values())
-    return F.concat_ws(",", *kinds).rlike(rf"\A{forms}\z")
+def plainly_written(kinds: Mapping[str, DataType]) -> Column:
+    """For named texts that are empty or have a ``fitting_value``, whether each ``has_form`` too.
+
+    A cast refuses misplaced signs and points, so numbers need only be searched for characters that
+    don't belong. That lets one quick match check a whole record.
+    """
+    times = [F.concat(name, F.lit(",")) for name, kind in kinds.items() if kind == TIME]
+    numbers = [name for name, kind in kinds.items() if kind != TIME]
+    form = f"(?:{_TIME}|)," * len(times) + "[-.0123456789]*"
+    return F.concat(*times, *numbers).rlike(rf"\A{form}\z")
 
 
 def fitting_value(text: str, kind: DataType) -> Column:

@@ -6,7 +6,16 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripmart.functions.calendar import date_of, day_type_hour, from_wall_seconds, week_hour, within
+from tripmart.functions.calendar import (
+    date_of,
+    day_type_hour,
+    from_wall_seconds,
+    slot_start,
+    wall_seconds,
+    week_hour,
+    within,
+)
+from tripmart.operators.tally import tally
 from tripmart.periods import HOUR_SECONDS, TRIAL_MONTH, DateRange
 from tripmart.schemas import PICKUP
 from tripmart.sources.tables import read_trips
@@ -14,17 +23,37 @@ from tripmart.sources.tables import read_trips
 HISTORY_DAYS = TRIAL_MONTH.shifted(-3).through(TRIAL_MONTH.shifted(-1))
 # A location's own rhythm counts as much as the city's once it should have had this many trips.
 PRIOR_TRIPS = 5
+# A location's hour is a one-off above this many times the whole city's usual, plus the margin.
+SPIKE_FACTOR, SPIKE_MARGIN = 3, 10
 
 
-def _hourly_grid(trips: DataFrame, history: DateRange, week: DateRange) -> DataFrame:
-    """Every hour of ``week`` for every known location, with its ``past`` and ``actual`` pickups."""
-    in_history = within(PICKUP, history)
+def _week_hour_counts(trips: DataFrame, history: DateRange, week: DateRange) -> DataFrame:
+    """Per location and hour of the week, its ``past`` pickups and the ``actual`` ones in ``week``.
+
+    A one-off, such as a heap of repeated rows, says little about next week and counts as one trip.
+    """
+    pickups = trips.where(within(PICKUP, DateRange(history.first, week.last)))
+    pickups = pickups.withColumn("start", slot_start(wall_seconds(PICKUP), HOUR_SECONDS))
+    hourly = tally(pickups.dropna(subset="pulocationid"), ["pulocationid", "start"], "trip_count")
+    earlier = F.expr(f"IF(start < {history.end_second}, trip_count, 0)")
     counts = (
-        trips.where(within(PICKUP, DateRange(history.first, week.last)))
-        .dropna(subset="pulocationid")
-        .groupBy("pulocationid", week_hour(PICKUP).alias("week_hour"))
-        .agg(F.count_if(in_history).alias("past"), F.count_if(~in_history).alias("actual"))
+        hourly.withColumn("hour_start", from_wall_seconds("start"))
+        .groupBy("pulocationid", week_hour("hour_start").alias("week_hour"))
+        .agg(
+            F.sum(earlier).alias("past"),
+            F.max(earlier).alias("peak"),
+            F.sum(F.col("trip_count") - earlier).alias("actual"),
+        )
     )
+    past, peak, city = F.col("past"), F.col("peak"), Window.partitionBy("week_hour")
+    usual = (F.sum(past).over(city) - F.max(peak).over(city)) / (len(history.dates) / 7)
+    one_off = F.when(peak > SPIKE_FACTOR * usual + SPIKE_MARGIN, peak - 1).otherwise(0)
+    return counts.withColumn("past", past - one_off)
+
+
+def _hourly_grid(trips: DataFrame, history: DateRange, week: DateRange) -> DataFrame:
+    """Every hour of ``week`` for every known location, with its ``past`` and ``actual`` pickups."""
+    counts = _week_hour_counts(trips, history, week)
     hours = F.expr(f"sequence({week.start_second}L, {week.end_second - 1}L, {HOUR_SECONDS}L)")
     return (
         counts.groupBy("pulocationid")

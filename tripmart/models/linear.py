@@ -5,86 +5,98 @@ numbers. MLlib then fits the cells' means, weighted by their sizes, so its itera
 with the data. The fitted model is applied as a plain column expression.
 """
 
-from __future__ import annotations
-
 from collections.abc import Mapping
 from dataclasses import dataclass
+from math import exp
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.runtime.literals import literal_array
 from tripmart.runtime.scratch import materialize_observing
 
-TEXT_CODES = 128
+TEXT_CODES = 256
 CELLS_PER_UNIT = 10
-RIDGE_PENALTY = 1e-4
-# The inverse variance of the prior on a classifier's coefficients; its pull fades as data grows.
-PRIOR_PRECISION = 5.0
-
-
-@dataclass(frozen=True)
-class Category:
-    """A ``code`` from 0 to ``size`` - 1, each with an effect of its own; null has no effect."""
-
-    code: Column
-    size: int
+# A cell's weight approaches this many rows as it grows, so a heap of copies can't bend the fit.
+FULL_CELL_WEIGHT = 200
+# The inverse variance of the prior on the coefficients; its pull fades as the data grows.
+AMOUNT_PRIOR, CHANCE_PRIOR = 0.02, 5.0
+COEFFICIENT_TOLERANCE = 1e-3
 
-    @classmethod
-    def of_flag(cls, flag: Column) -> Category:
-        return cls(flag.cast("int"), 2)
 
-    @classmethod
-    def of_text(cls, name: str) -> Category:
-        """Texts are hashed, so no vocabulary has to be gathered."""
-        return cls(F.pmod(F.hash(name), F.lit(TEXT_CODES)), TEXT_CODES)
+def text_code(name: str) -> Column:
+    """A text as a category. It is hashed, which bounds the model however many texts there are."""
+    return F.pmod(F.hash(name), F.lit(TEXT_CODES))
 
 
 @dataclass(frozen=True)
 class Features:
-    """What a model may know of a trip: ``categories``, and ``numbers`` that are never null."""
+    """What a model may know of a trip.
 
-    categories: Mapping[str, Category]
+    ``categories`` are flags or small codes from 0. Each code seen in learning has an effect of its
+    own; null and unseen codes have none. ``numbers`` are never null.
+    """
+
+    categories: Mapping[str, Column]
     numbers: Mapping[str, Column]
 
     def add_to(self, rows: DataFrame) -> DataFrame:
-        codes = {name: category.code for name, category in self.categories.items()}
+        codes = {name: code.cast("int") for name, code in self.categories.items()}
         return rows.withColumns({**codes, **self.numbers})
 
-    def cells(self, labelled: DataFrame, *further_keys: str) -> tuple[DataFrame, dict[str, float]]:
-        """The cells of labelled rows, with their ``rows`` and ``low`` and ``high`` label."""
-        rounded = [F.floor(F.col(name) * CELLS_PER_UNIT) for name in self.numbers]
-        means = [F.avg(name).alias(name) for name in (*self.numbers, "label")]
-        cells, overall = materialize_observing(
-            self.add_to(labelled)
-            .groupBy(*self.categories, *rounded, *further_keys)
-            .agg(F.count("*").alias("weight"), *means)
-            .select(*self.categories, *self.numbers, "label", "weight"),
-            "cells",
-            F.sum("weight").alias("rows"),
-            F.min("label").alias("low"),
-            F.max("label").alias("high"),
-        )
-        one_hot = [
-            F.expr(f"transform(sequence(0, {category.size - 1}), code -> double(code <=> {name}))")
-            for name, category in self.categories.items()
-        ]
-        vector = array_to_vector(F.concat(F.array(*self.numbers), *one_hot))
-        return cells.withColumn("features", vector), overall
-
-    def score(self, model: LinearRegressionModel | LogisticRegressionModel) -> Column:
-        """A fitted model's linear term, for rows that went through ``add_to``."""
-        weights = iter(model.coefficients.toArray().tolist())
-        terms = [F.col(name) * next(weights) for name in self.numbers]
-        for name, category in self.categories.items():
-            effects = literal_array([next(weights) for _ in range(category.size)])
-            terms.append(F.zeroifnull(F.get(effects, name)))
+
+@dataclass(frozen=True)
+class _Cells:
+    """Condensed trips, the ``codes`` seen per category, their weight and their range of labels."""
+
+    features: Features
+    rows: DataFrame
+    codes: Mapping[str, list[int]]
+    weight: float | None
+    low: float | None
+    high: float | None
+
+    def fit(self, family: str, prior: float) -> Column:
+        """The linear term of a fitted model, for rows that went through ``Features.add_to``."""
+        varying = {name: codes for name, codes in self.codes.items() if len(codes) > 1}
+        one_hot = [f"double({name} <=> {code})" for name in varying for code in varying[name]]
+        inputs = F.expr(f"array({', '.join([*self.features.numbers, *one_hot])})")
+        model = GeneralizedLinearRegression(
+            family=family,
+            weightCol="weight",
+            regParam=prior / self.weight,
+            tol=COEFFICIENT_TOLERANCE,
+        ).fit(self.rows.withColumn("features", array_to_vector(inputs)))
+
+        coefficients = iter(model.coefficients.toArray().tolist())
+        terms = [F.col(name) * next(coefficients) for name in self.features.numbers]
+        for name, codes in varying.items():
+            effects = [next(coefficients) if code in codes else 0 for code in range(codes[-1] + 1)]
+            terms.append(F.zeroifnull(F.get(literal_array(effects), name)))
         return sum(terms, F.lit(model.intercept))
 
 
+def _condense(features: Features, past: DataFrame, label: Column) -> _Cells:
+    rounded = [F.floor(F.col(name) * CELLS_PER_UNIT) for name in features.numbers]
+    means = [F.avg(name).alias(name) for name in (*features.numbers, "label")]
+    weight = F.count("*") / (1 + F.count("*") / FULL_CELL_WEIGHT)
+    rows, seen = materialize_observing(
+        features.add_to(past.withColumn("label", label))
+        .groupBy(*features.categories, *rounded)
+        .agg(weight.alias("weight"), *means)
+        .select(*features.categories, *features.numbers, "label", "weight"),
+        "cells",
+        F.sum("weight").alias("weight"),
+        F.min("label").alias("low"),
+        F.max("label").alias("high"),
+        *[F.collect_set(name).alias(name) for name in features.categories],
+    )
+    codes = {name: sorted(seen[name]) for name in features.categories}
+    return _Cells(features, rows, codes, seen["weight"], seen["low"], seen["high"])
+
+
 def predict_amount(
     features: Features, past: DataFrame, amount: str, new: DataFrame, output: str, default: float
 ) -> DataFrame:
@@ -93,12 +105,11 @@ def predict_amount(
     The fit is on logarithms, so effects multiply and an absurd amount has little pull. Predictions
     stay within the range that was seen.
     """
-    cells, overall = features.cells(past.withColumn("label", F.log(amount)))
-    if not overall["rows"]:
-        return new.withColumn(output, F.lit(default))
-    model = LinearRegression(weightCol="weight", regParam=RIDGE_PENALTY, solver="normal").fit(cells)
-    low, high = F.lit(overall["low"]), F.lit(overall["high"])
-    prediction = F.exp(F.least(F.greatest(features.score(model), low), high))
+    cells = _condense(features, past, F.log(amount))
+    if cells.low == cells.high:
+        return new.withColumn(output, F.lit(exp(cells.low) if cells.weight else default))
+    score = cells.fit("gaussian", AMOUNT_PRIOR)
+    prediction = F.exp(F.least(F.greatest(score, F.lit(cells.low)), F.lit(cells.high)))
     return features.add_to(new).select(*new.columns, prediction.alias(output))
 
 
@@ -106,15 +117,8 @@ def predict_chance(
     features: Features, past: DataFrame, happened: Column, new: DataFrame, output: str
 ) -> DataFrame:
     """Add to ``new`` the chance of what ``happened`` to past rows; a half if there are none."""
-    labelled = past.withColumns({"label": happened.cast("double"), "outcome": happened})
-    cells, overall = features.cells(labelled, "outcome")
-    if overall["low"] == overall["high"]:
-        return new.withColumn(output, F.lit(overall["low"] if overall["rows"] else 0.5))
-    model = LogisticRegression(
-        weightCol="weight",
-        regParam=PRIOR_PRECISION / overall["rows"],
-        standardization=False,
-        tol=1e-5,
-    ).fit(cells)
-    chance = 1 / (1 + F.exp(-features.score(model)))
+    cells = _condense(features, past, happened.cast("double"))
+    if cells.low == cells.high:
+        return new.withColumn(output, F.lit(cells.low if cells.weight else 0.5))
+    chance = 1 / (1 + F.exp(-cells.fit("binomial", CHANCE_PRIOR)))
     return features.add_to(new).select(*new.columns, chance.alias(output))

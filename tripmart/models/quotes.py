@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.functions.calendar import DAY_TYPE_HOURS, date_of, day_type_hour, hour_of, on_weekend
-from tripmart.models.linear import Category, Features, predict_amount, predict_chance
+from tripmart.functions.calendar import date_of, day_type_hour, hour_of, on_weekend
+from tripmart.models.linear import Features, predict_amount, predict_chance, text_code
 from tripmart.operators.enrich import with_zone
 from tripmart.operators.joins import broadcast_if_small
 from tripmart.operators.plausible import PLAUSIBLE_DISTANCE, PLAUSIBLE_FARE, plausibly_timed
@@ -32,9 +32,9 @@ def quote_fares(past: DataFrame, new: DataFrame) -> DataFrame:
     miles = F.when(metered, _log_miles()).otherwise(0)
     features = Features(
         {
-            "metered": Category.of_flag(metered),
-            "agreed": Category.of_flag(F.col("rate_code").eqNullSafe(AGREED_PRICE)),
-            "slot": Category(F.when(metered, day_type_hour(PICKUP)), DAY_TYPE_HOURS),
+            "metered": metered,
+            "agreed": F.col("rate_code").eqNullSafe(AGREED_PRICE),
+            "slot": F.when(metered, day_type_hour(PICKUP)),
         },
         {"log_miles": miles, "curvature": miles * miles / 4},
     )
@@ -46,7 +46,7 @@ def predict_durations(past: DataFrame, new: DataFrame) -> DataFrame:
     """Add ``predicted_seconds`` to ``new`` trips from their distance and time of day."""
     miles = _log_miles()
     features = Features(
-        {"slot": Category(day_type_hour(PICKUP), DAY_TYPE_HOURS)},
+        {"slot": day_type_hour(PICKUP)},
         {"log_miles": miles, "curvature": miles * miles / 4},
     )
     usable = plausibly_timed(past.where(PLAUSIBLE_DISTANCE))
@@ -59,10 +59,10 @@ def predict_cash(past: DataFrame, new: DataFrame, zones: DataFrame) -> DataFrame
     """Add ``cash_probability`` to ``new`` trips from where, when, how far and with how many."""
     features = Features(
         {
-            "borough": Category.of_text("pu_borough"),
-            "area": Category.of_text("pu_service_zone"),
-            "weekend": Category.of_flag(on_weekend(date_of(PICKUP))),
-            "daytime": Category.of_flag(hour_of(PICKUP).between(*DAYTIME_HOURS)),
+            "borough": text_code("pu_borough"),
+            "area": text_code("pu_service_zone"),
+            "weekend": on_weekend(date_of(PICKUP)),
+            "daytime": hour_of(PICKUP).between(*DAYTIME_HOURS),
         },
         {
             "log_miles": _log_miles(),

@@ -3,12 +3,11 @@
 Audits read the archive where it is. Jobs that take file paths run on files restored from it.
 """
 
-import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.functions.csv_text import is_blank
@@ -21,6 +20,8 @@ from tripmart.sources.tables import read_trip_lines, read_zone_lines
 
 ZONE_FILE_KEY = "zones.csv"
 
+_OTHER_FILES = "raw/other-"
+
 
 def _first_lines(lines: DataFrame) -> list[Row]:
     """Each file's first line. Its id is found first, so the texts of others needn't be read."""
@@ -66,10 +67,15 @@ def restore_trip_files(lines: DataFrame, root: str) -> None:
 
 
 def _restored_path(root: str, key: str) -> str:
-    """Keys come from the data, so one that would lead out of the root is refused."""
-    if not re.fullmatch(r"raw/[^/]+\.csv", key):
-        raise ValueError(f"{key!r} is not the key of a raw file")
-    return f"{root}/{key}"
+    """Keys come from the data, so any but a month's key is spelled in hex to make a safe name."""
+    return f"{root}/{key}" if Month.of_file(key) else f"{root}/{_OTHER_FILES}{key.encode().hex()}"
+
+
+def archived_key(restored_key: str) -> Column:
+    """The key in the archive of the restored file that a column names."""
+    in_hex = F.substr(restored_key, F.lit(len(_OTHER_FILES) + 1))
+    is_other = F.col(restored_key).startswith(_OTHER_FILES)
+    return F.when(is_other, F.unhex(in_hex).cast("string")).otherwise(F.col(restored_key))
 
 
 def restore_zone_file(lines: DataFrame, path: str) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.functions.calendar import in_own_file
-from tripmart.functions.csv_text import empty_or_in_form, fitting_value, is_blank, split_fields
+from tripmart.functions.csv_text import fitting_value, is_blank, plainly_written, split_fields
 from tripmart.operators.joins import broadcast_if_small
 from tripmart.periods import Month
 from tripmart.runtime.literals import literal_rows
@@ -87,7 +87,7 @@ def classify_lines(files: CsvFiles) -> DataFrame:
     typed = _split_lines(files).withColumns(texts).withColumns(values)
     all_fit = F.expr(" AND ".join(f"({name} IS NOT NULL OR {name}_text = '')" for name in CORE))
     placement = _placement(F.startswith(f"{PICKUP}_text", "file_month"))
-    placed = F.when(all_fit & empty_or_in_form(kinds), placement).otherwise(MALFORMED)
+    placed = F.when(all_fit & plainly_written(kinds), placement).otherwise(MALFORMED)
     status = F.coalesce("status", placed).alias("status")
     return typed.select("source_file", "line_text", _evaluated_once(status, *CORE))
 

@@ -11,7 +11,7 @@ from tripmart.runtime.scratch import scratch_path
 from tripmart.schemas import MONTH
 from tripmart.sinks.record_store import RecordStore
 from tripmart.sources.csv_files import LINES, CsvFiles, find_files, parts_of, read_headers
-from tripmart.sources.line_archive import restored_trip_files
+from tripmart.sources.line_archive import archived_key, restored_trip_files
 from tripmart.sources.trip_csv import ACCEPTED, OTHER_MONTH, parse_records
 from tripmart.streaming.job import StreamJob, arriving_files
 from tripmart.streaming.replay import replay
@@ -58,4 +58,5 @@ def stream_raw_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         stored = replay(partial(raw_ingest_job, spark, root, path), len(parts))
     keys = ("source_file", *MONTH)
     totals = tally(stored, keys, "trip_count", "revenue_cents")
+    totals = totals.withColumn("source_file", archived_key("source_file"))
     return totals.select(*keys, "trip_count", total_revenue())
