@@ -2,6 +2,7 @@
 
 import json
 from datetime import date
+from os.path import relpath
 
 import pytest
 
@@ -33,7 +34,7 @@ def run(*command, **options):
 def test_monthly_run_and_report_job(spark, example, tmp_path, capsys):
     database = unique_name("rides")
     inputs = {"raw_root": example, "zone_file": example / "zones.csv", "run_date": "2019-01-15"}
-    run("run-month", warehouse=tmp_path / "house", database=database, **inputs)
+    run("run-month", warehouse=relpath(tmp_path / "house"), database=database, **inputs)
 
     summary = json.loads(capsys.readouterr().out)
     counts = {"accepted": 9, "other_month": 2, "no_pickup": 1, "malformed": 0}

@@ -1,0 +1,25 @@
+"""The packages form layers, and none imports a higher one."""
+
+import re
+from pathlib import Path
+
+import tripmart
+
+LAYERS = [
+    ["schemas", "periods", "statements"],
+    ["runtime"],
+    ["functions"],
+    ["operators"],
+    ["sources"],
+    ["sinks"],
+    ["reports", "quality", "fleet", "network", "estimates", "models"],
+    ["plans", "streaming"],
+]
+HEIGHT = {name: height for height, layer in enumerate(LAYERS) for name in layer}
+
+
+def test_a_package_imports_only_itself_and_lower_layers():
+    for module in Path(tripmart.__file__).parent.glob("*/*.py"):
+        package = module.parent.name
+        for imported in re.findall(r"^from tripmart\.(\w+)", module.read_text("utf-8"), re.M):
+            assert imported == package or HEIGHT[imported] < HEIGHT[package], module

@@ -60,7 +60,7 @@ def test_working_space_is_the_folder_that_the_session_names(spark, tmp_path):
         setting(spark, "spark.sql.legacy.setCommandRejectsSparkCoreConfs", False),
         setting(spark, scratch.SHARED_FOLDER_SETTING, str(tmp_path)),
     ):
-        (file,) = scratch.materialize(spark.range(0, 3, 1, 1)).inputFiles()
+        (file,) = scratch.materialize(spark.range(0, 3, 1, 1), "numbers").inputFiles()
         with scratch.scratch_folder(spark) as passing:
             storage.write_text(spark, f"{passing}/note.txt", "text")
     assert file.startswith(tmp_path.as_uri()) and passing.startswith(str(tmp_path))

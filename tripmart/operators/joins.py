@@ -30,10 +30,10 @@ def broadcast_if_small(rows: DataFrame, size: int | None = None) -> DataFrame:
     return F.broadcast(rows) if _fits(rows.sparkSession, size) else rows
 
 
-def precomputed(rows: DataFrame, purpose: str) -> DataFrame:
+def precomputed(rows: DataFrame, purpose: str, folder: str | None = None) -> DataFrame:
     """Like ``broadcast_if_small`` for costly rows: they are stored, and measured on the way."""
-    stored, measured = materialize_observing(rows, purpose, F.expr(_UNCOMPRESSED_SIZE))
-    return broadcast_if_small(stored, measured["size"])
+    stored, seen = materialize_observing(rows, purpose, F.expr(_UNCOMPRESSED_SIZE), folder=folder)
+    return broadcast_if_small(stored, seen["size"])
 
 
 def narrowed_to(

@@ -11,7 +11,7 @@ from tripmart.operators.enrich import with_calendar
 from tripmart.operators.route_totals import ROUTE_MEASURES, ROUTE_MONTH, route_figures
 from tripmart.operators.tally import tally
 from tripmart.periods import REPORT_MONTH, Month
-from tripmart.runtime.scratch import cached, materialize, scratch_path
+from tripmart.runtime.scratch import materialize, materialize_observing, scratch_path
 from tripmart.schemas import MONTH, MONTH_FIELDS, ROUTE_TOTALS, TRIPS, schema
 from tripmart.sinks import catalog
 from tripmart.sinks.month_tables import MonthTable, months_of
@@ -29,13 +29,16 @@ def load_route_totals(trips: DataFrame, month: Month, table: MonthTable, name: s
     another month or have no pickup time.
     """
     of_file = trips.where(F.col("source_file") == month.file_key)
-    with cached(tally(of_file, ROUTE_MONTH, "trip_count", *ROUTE_MEASURES)) as totals:
-        table.replace(totals.select(*ROUTE_MONTH, *route_figures()), [month])
-        outside = F.when(in_partitions([month]), 0).otherwise(F.col("trip_count"))
-        left_out = totals.agg(F.zeroifnull(F.sum(outside))).first()[0]
+    outside = F.when(in_partitions([month]), 0).otherwise(F.col("trip_count"))
+    totals, seen = materialize_observing(
+        tally(of_file, ROUTE_MONTH, "trip_count", *ROUTE_MEASURES),
+        "route_tally",
+        F.zeroifnull(F.sum(outside)).alias("left_out"),
+    )
+    table.replace(totals.select(*ROUTE_MONTH, *route_figures()), [month])
     catalog.load_month(table, name, month)
-    log.info("loaded %s into %s, leaving out %d rows", month, name, left_out)
-    return left_out
+    log.info("loaded %s into %s, leaving out %d rows", month, name, seen["left_out"])
+    return seen["left_out"]
 
 
 def backfill(requests: DataFrame, trips: DataFrame, table: MonthTable) -> DataFrame:

@@ -52,7 +52,8 @@ def write_reports(
     own, so every column of the month is read once.
     """
     trips = catalog.read_month(spark, trip_table, month)
-    hourly = materialize(tally(trips, ["trip_date", "hour"], "trip_count", "revenue_cents"))
+    hourly = tally(trips, ["trip_date", "hour"], "trip_count", "revenue_cents")
+    hourly = materialize(hourly, "hourly")
     results = {
         "total_trips_per_day": monthly.trips_per_day(hourly),
         "busiest_locations": monthly.busiest_zones(trips, spark.table(lookup_table)),

@@ -40,7 +40,7 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 @contextmanager
 def scratch_folder(spark: SparkSession) -> Iterator[str]:
-    """A new folder in shared storage that is removed after a block, for large passing copies."""
+    """A new folder in shared storage that is removed after a block."""
     path = scratch_path(spark, "passing")
     files, location = storage.locate(spark, path)
     files.mkdirs(location)
@@ -55,24 +55,25 @@ def unique_name(purpose: str) -> str:
     return f"{purpose}_{uuid4().hex[:12]}"
 
 
-def materialize(rows: DataFrame, purpose: str = "rows") -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, folder: str | None = None) -> DataFrame:
     """Compute ``rows`` once into shared storage and read them back.
 
     The result has no lineage, survives the loss of any executor, and has a known size, from which
-    Spark chooses how to join it.
+    Spark chooses how to join it. It lasts until the process exits; a job that runs for weeks passes
+    a ``scratch_folder`` instead.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark, purpose)
+    path = f"{folder}/{unique_name(purpose)}" if folder else scratch_path(spark, purpose)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
 def materialize_observing(
-    rows: DataFrame, purpose: str, *aggregates: Column
+    rows: DataFrame, purpose: str, *aggregates: Column, folder: str | None = None
 ) -> tuple[DataFrame, dict[str, Any]]:
     """``materialize``, with the values of some named aggregates that are taken on the way."""
     observation = Observation()
-    return materialize(rows.observe(observation, *aggregates), purpose), observation.get
+    return materialize(rows.observe(observation, *aggregates), purpose, folder), observation.get
 
 
 @contextmanager

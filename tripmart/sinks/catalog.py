@@ -1,12 +1,14 @@
 """Making month tables known to the catalog, so that reports and analysts can query them by name.
 
-Catalog tables are external: loading a month registers its folder and copies no data.
+Catalog tables are external: loading a month registers its folder and copies no data. Folders are
+registered in full, since the catalog would look for a relative one in its own warehouse.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.functions.calendar import in_partitions
 from tripmart.periods import Month
+from tripmart.runtime import storage
 from tripmart.runtime.scratch import scratch_path, unique_name
 from tripmart.sinks.month_tables import MonthTable
 
@@ -14,7 +16,7 @@ from tripmart.sinks.month_tables import MonthTable
 def create_database(spark: SparkSession, name: str, path: str) -> None:
     """Create a database if it is absent."""
     statement = "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :path"
-    spark.sql(statement, {"name": name, "path": path})
+    spark.sql(statement, {"name": name, "path": storage.qualified(spark, path)})
 
 
 def scratch_database(spark: SparkSession) -> tuple[str, str]:
@@ -28,7 +30,7 @@ def _create_table(table: MonthTable, name: str) -> None:
     table.spark.sql(
         f"""CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({table.schema.toNullable().toDDL()})
         USING parquet PARTITIONED BY (year, month) LOCATION :path""",
-        {"name": name, "path": table.path},
+        {"name": name, "path": storage.qualified(table.spark, table.path)},
     )
 
 

@@ -12,9 +12,11 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.periods import Month
 from tripmart.runtime import storage
-from tripmart.runtime.scratch import cached
-from tripmart.sinks.month_tables import MonthTable, months_of
+from tripmart.runtime.scratch import materialize_observing, scratch_folder
+from tripmart.schemas import MONTH
+from tripmart.sinks.month_tables import MonthTable
 
 # Takes the stored rows of the months that change, and the changes; gives the months' new rows.
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
@@ -44,9 +46,11 @@ def merge_once(table: MonthTable, name: str, changes: DataFrame, combine: Combin
     """Rewrite the months that occur in ``changes``, unless a merge of this name has finished."""
     spark, marker = table.spark, quote(name, safe="")
     _publish_pending(table)
-    with cached(changes):
+    touched = F.collect_set(F.struct(*MONTH)).alias("months")
+    with scratch_folder(spark) as folder:
         # Comes before the check, since a stateful stream needs even a repeated batch consumed.
-        months = months_of(changes)
+        changes, seen = materialize_observing(changes, "changes", touched, folder=folder)
+        months = [Month(*month) for month in seen["months"]]
         if not months or storage.exists(spark, _merge_path(table, "done", marker)):
             return
         merged = combine(table.read(months), changes)

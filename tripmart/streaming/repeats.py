@@ -11,6 +11,7 @@ from tripmart.operators.copies import expand_copies
 from tripmart.operators.enrich import with_calendar
 from tripmart.operators.joins import narrowed_to, precomputed
 from tripmart.operators.tally import tally
+from tripmart.runtime.scratch import scratch_folder
 from tripmart.schemas import CORE, CORE_FIELDS, DOUBLE, MONTH, RIDE, STRING, schema
 from tripmart.sinks.month_tables import months_of, rows_per_month
 from tripmart.sinks.stream_tables import AppendTable
@@ -51,33 +52,42 @@ def dedup_job(trips: DataFrame, path: str) -> StreamJob:
     return StreamJob(path, trips.select(*CORE), append_new, table.read)
 
 
+def _pairs_completed_by(payments: DataFrame, batch_id: int, folder: str) -> DataFrame:
+    """The pairs of a charge and its refund of which the later one came in this batch.
+
+    Equal refunds are counted before the join, so it gives about one row per charge even when a
+    ride comes many times over; only the counted result is multiplied out.
+    """
+    payments = payments.withColumn("amount", F.abs("total_amount"))
+    refunds = (
+        payments.where("total_amount < 0")
+        .groupBy(*RIDE, "amount", "source_file", "batch")
+        .agg(F.count("*").alias("copies"))
+        .withColumnsRenamed({"source_file": "refund_file", "batch": "refund_batch"})
+    )
+    completed = (
+        payments.where("total_amount > 0")
+        .withColumnRenamed("source_file", "charge_file")
+        .join(precomputed(refunds, "refunds", folder), [*RIDE, "amount"])
+        .where(F.greatest("batch", "refund_batch") == batch_id)
+    )
+    return expand_copies(tally(completed, REFUND_PAIRS.names, "copies"))
+
+
 def refund_pairs_job(trips: DataFrame, path: str) -> StreamJob:
     """Append a row for a charge and its refund as soon as both have arrived.
 
-    A table of payments remembers both kinds. Equal refunds are counted before the join, so it
-    gives about one row per charge even when a ride comes many times over; only the counted result
-    is multiplied out.
+    Either may come first, so a table of payments remembers both kinds.
     """
-    payments = AppendTable(trips.sparkSession, f"{path}/payments", PAYMENTS)
-    pairs = AppendTable(trips.sparkSession, f"{path}/refund_pairs", REFUND_PAIRS)
+    spark = trips.sparkSession
+    payments = AppendTable(spark, f"{path}/payments", PAYMENTS)
+    pairs = AppendTable(spark, f"{path}/refund_pairs", REFUND_PAIRS)
 
     def append_pairs(rows: DataFrame, batch_id: int) -> None:
         payments.append(rows, batch_id)
         known = payments.read_with_batch(months_of(with_calendar(rows, *MONTH)))
-        known = known.withColumn("amount", F.abs("total_amount"))
-        refunds = (
-            known.where("total_amount < 0")
-            .groupBy(*RIDE, "amount", "source_file", "batch")
-            .agg(F.count("*").alias("copies"))
-            .withColumnsRenamed({"source_file": "refund_file", "batch": "refund_batch"})
-        )
-        completed = (
-            known.where("total_amount > 0")
-            .withColumnRenamed("source_file", "charge_file")
-            .join(precomputed(refunds, "refunds"), [*RIDE, "amount"])
-            .where(F.greatest("batch", "refund_batch") == batch_id)
-        )
-        pairs.append(expand_copies(tally(completed, REFUND_PAIRS.names, "copies")), batch_id)
+        with scratch_folder(spark) as folder:
+            pairs.append(_pairs_completed_by(known, batch_id, folder), batch_id)
 
     paid = trips.dropna(subset=RIDE).where("total_amount <> 0")
     return StreamJob(path, paid.select(*PAYMENTS.names), append_pairs, pairs.read)
