@@ -6,7 +6,7 @@ from os.path import relpath
 
 import pytest
 
-from tests.support import assert_same_rows, frame, rows_of, trip, write_folder
+from tests.support import assert_same_rows, at, frame, rows_of, trip, write_folder
 from tripmart.cli import main
 from tripmart.periods import Month
 from tripmart.plans.report_job import read_reports
@@ -157,6 +157,33 @@ def test_stream_command_joins_the_zone_file(spark, example, tmp_path):
     assert_same_rows(leaders, [(2025, 2, 1, "Docks", 2), (2025, 2, 2, "Market", 1)])
 
 
+def test_files_are_merged_as_they_join_the_data_folder(spark, tmp_path):
+    january = [trip("2025-01-10 08:00:00")]
+    february = [trip(), trip("2025-01-20 08:00:00", source_file="raw/2025-02.csv")]
+    for number, trips in enumerate([january, january + february]):
+        data_dir = write_folder(tmp_path / f"data{number}", trips=trips)
+        run("merge-files", data_dir=data_dir, output=tmp_path / "routes")
+    routes = spark.read.parquet(f"{tmp_path}/routes")
+    assert_same_rows(routes.select("month", "own_rows", "late_rows"), [(1, 1, 1), (2, 1, 0)])
+
+
+def test_backfill_and_resend_commands(spark, tmp_path, capsys):
+    data_dir = write_folder(
+        tmp_path,
+        trips=[trip("2025-01-10 08:00:00"), trip(), trip()],
+        trip_resends=[trip(delivered_at=at("2025-03-05"), total_amount=7.5)],
+        run_requests=[(1, date(2025, 2, 9)), (2, date(2025, 6, 1))],
+    )
+    run("backfill", data_dir=data_dir, output=tmp_path / "loaded")
+    outcomes = [json.loads(line) for line in capsys.readouterr().out.splitlines()]
+    assert [outcome["status"] for outcome in outcomes] == ["loaded", "missing"]
+    assert spark.read.parquet(f"{tmp_path}/loaded").count() == 2
+
+    run("rerun-resent", data_dir=data_dir, output=tmp_path / "routes")
+    routes = spark.read.parquet(f"{tmp_path}/routes")
+    assert_same_rows(routes.select("month", "total_revenue"), [(1, 12.0), (2, 7.5)])
+
+
 def test_query_command_reports_on_the_chosen_month(spark, tmp_path):
     data_dir = write_folder(tmp_path, trips=[trip("2024-02-29 23:59:59"), trip()])
     run("query", "daily_trips", data_dir=data_dir, month="2024-02", output=tmp_path / "result")

@@ -211,6 +211,7 @@ def test_planted_faults_get_the_highest_scores_and_the_right_reason(spark):
         "fare": ride(3, fare=400.0),
         "total": ride(4, total_amount=60.0),
         "clock": ride(5, pickup="2061-02-03 08:00:00", source_file="raw/2025-02.csv"),
+        "speed": ride(6, miles=900.0, do=77),
     }
     scored = score_trips(frame(spark, [*ordinary, *planted.values()]))
     flagged = scored.where("anomaly_score > 4").select("vendorid", "main_reason")

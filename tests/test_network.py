@@ -108,7 +108,7 @@ def test_communities_find_cliques_that_cut_across_boroughs(spark):
 
 
 def least_mileage(miles, cars):
-    """Improve a plan by sending cars round loops that save miles, until there is no such loop."""
+    """Improve a plan by sending cars along loops that save miles, until there is no such loop."""
     cars, nodes = Counter(cars), {start for start, _ in miles}
     while True:
         costs = {link: -length if cars[link[::-1]] else length for link, length in miles.items()}

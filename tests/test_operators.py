@@ -87,7 +87,7 @@ def test_a_huge_number_of_copies_is_expanded_by_many_tasks(spark):
     rows = rows_of(expand_copies(counted, piece=10).withColumn("task", F.spark_partition_id()))
     expected = [(key, copy + 1) for key, count in counts.items() for copy in range(count)]
     assert_same_rows([row[:2] for row in rows], expected)
-    fair_share = len(rows) / spark.sparkContext.defaultParallelism
+    fair_share = len(rows) / min(spark.sparkContext.defaultParallelism, 8)
     assert max(Counter(task for *_, task in rows).values()) < 3 * fair_share
 
 

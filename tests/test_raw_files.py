@@ -11,7 +11,7 @@ from tests.example import FEBRUARY_LINE, HEADER, JANUARY_LINES
 from tests.support import assert_same_rows, at, frame, rows_of, setting, write_lines
 from tripmart.functions.csv_text import split_fields, typed_value
 from tripmart.schemas import BIGINT, DOUBLE, INT, STRING, TIME, TRIP_LINES, schema
-from tripmart.sources.csv_files import open_files
+from tripmart.sources.csv_files import find_files, open_files
 from tripmart.sources.line_archive import archived_key, restore_trip_files
 from tripmart.sources.trip_csv import parse_records, read_trip_csv
 from tripmart.sources.zone_csv import read_zone_csv
@@ -104,6 +104,16 @@ def test_each_file_of_a_folder_is_read_by_its_own_header(spark, tmp_path):
     )
 
 
+def test_a_pattern_selects_files_as_long_as_their_keys_differ(spark, tmp_path):
+    for name in ("a/raw/2019-01.csv", "a/raw/2020-01.csv", "b/raw/2020-01.csv"):
+        write_lines(tmp_path / name, HEADER)
+    assert list(find_files(spark, f"{tmp_path}/*/raw/2019-*.csv")) == ["raw/2019-01.csv"]
+    with pytest.raises(ValueError, match="same key"):
+        find_files(spark, f"{tmp_path}/*/raw")
+    with pytest.raises(FileNotFoundError):
+        find_files(spark, f"{tmp_path}/a/raw/2021-*.csv")
+
+
 def test_the_last_zone_record_wins_across_splits(spark, tmp_path):
     records = [f"{number % 3},North,Edition {number},Core" for number in range(300)]
     path = write_lines(tmp_path / "zones.csv", "a,b,c,d", *records)

@@ -1,11 +1,21 @@
 """Writes touch only their own months, and can be repeated or broken off."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.support import assert_same_rows, at, data_files, frame, plan_of, rows_of, trip
+from tests.support import (
+    assert_same_rows,
+    at,
+    data_files,
+    frame,
+    plan_of,
+    rows_of,
+    trip,
+    write_lines,
+)
 from tripmart.periods import Month
 from tripmart.plans import corrections, month_loads
 from tripmart.runtime.scratch import unique_name
@@ -52,10 +62,19 @@ def test_a_month_can_be_replaced_with_nothing(spark, table):
     assert rows_of(table.read()) == STORED[:1]
 
 
-def test_a_failed_write_leaves_the_month_as_it_was(spark, table):
+def test_overwriting_empties_old_months_but_spares_other_files(spark, table):
+    note = Path(write_lines(Path(table.path) / "_notes/keep.txt", "not part of the table"))
+    table.overwrite(frame(spark, [(None, None, "undated", 4)], COUNTS))
+    table.overwrite(frame(spark, STORED[:1], COUNTS))
+    assert rows_of(table.read()) == STORED[:1] and note.exists()
+
+
+def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
     failing = spark.range(4).selectExpr("2025 year", "2 month", "'b' name", "1 DIV id AS count")
     with pytest.raises(PySparkException):
         table.replace(failing, [FEBRUARY])
+    with pytest.raises(PySparkException):
+        table.overwrite(failing)
     assert_same_rows(table.read(), STORED)
 
 
@@ -86,14 +105,17 @@ def test_late_rows_rewrite_only_their_months_and_only_once(spark, tmp_path):
     on_time = [trip("2025-01-10 08:00:00"), trip("2025-02-10 08:00:00")]
     late = trip("2025-02-11 08:00:00", source_file="raw/2025-03.csv")
     arrived = corrections.arrivals(frame(spark, [*on_time, late]))
-    table = corrections.store_rows_on_time(arrived, str(tmp_path))
+    table = corrections.store_rows_on_time(arrived, f"{tmp_path}/routes")
     january = data_files(table.folder(JANUARY))
-    corrections.merge_late_rows(table, arrived)
+    corrections.merge_files(table, arrived.where("late_rows > 0"))
     merged = data_files(tmp_path)
-    corrections.merge_late_rows(table, arrived)
+    corrections.merge_files(table, arrived.where("late_rows > 0"))
 
     assert data_files(table.folder(JANUARY)) == january and data_files(tmp_path) == merged
     assert_same_rows(table.read().select("month", "own_rows", "late_rows"), [(1, 1, 0), (2, 1, 1)])
+    # Starting over in the same folder would lose the late rows, which count as merged.
+    with pytest.raises(PySparkException, match="already exists"):
+        corrections.store_rows_on_time(arrived, table.path)
 
 
 def test_a_resend_replaces_its_whole_month_and_no_other(spark, tmp_path):

@@ -10,9 +10,11 @@ from datetime import date, timedelta
 from pyspark.sql import SparkSession
 
 from tripmart.periods import DateRange, Month
+from tripmart.plans import corrections
 from tripmart.plans.ingest import ingest_raw_files
 from tripmart.plans.insight_job import write_insights
 from tripmart.plans.lookup_jobs import publish_zone_file
+from tripmart.plans.month_loads import BACKFILLED_TRIPS, backfill
 from tripmart.plans.monthly_run import run_month
 from tripmart.plans.report_job import write_reports
 from tripmart.plans.route_jobs import build_route_totals
@@ -22,6 +24,8 @@ from tripmart.queries import for_month, ready_made_queries
 from tripmart.runtime.scratch import materialize
 from tripmart.runtime.session import build_session
 from tripmart.sinks import lookup_database
+from tripmart.sinks.month_tables import MonthTable
+from tripmart.sources.tables import read_resends, read_run_requests, read_trips
 from tripmart.sources.zone_csv import read_zone_csv
 from tripmart.streaming.demand import busy_spells_job, demand_windows_job
 from tripmart.streaming.job import StreamJob, arriving_trips
@@ -82,9 +86,34 @@ def _publish_lookup(args: Namespace) -> None:
     publish_zone_file(_catalog_session(), args.zone_file, args.lookup_table)
 
 
+def _backfill(args: Namespace) -> None:
+    """Load the months that a data folder's run requests ask for, and report on each request."""
+    spark = build_session()
+    table = MonthTable(spark, args.output, BACKFILLED_TRIPS, regroup=False)
+    requests, trips = read_run_requests(spark, args.data_dir), read_trips(spark, args.data_dir)
+    for outcome in backfill(requests, trips, table).orderBy("run_id").toLocalIterator():
+        print(json.dumps(outcome.asDict()))
+
+
+def _rerun_resent(args: Namespace) -> None:
+    """Bring route totals, built first if absent, in line with each file's latest delivery."""
+    spark = build_session()
+    table = MonthTable(spark, args.output, corrections.DELIVERED_TOTALS)
+    if table.read().isEmpty():
+        corrections.store_first_deliveries(read_trips(spark, args.data_dir), args.output)
+    corrections.rerun_resent_months(table, read_resends(spark, args.data_dir))
+
+
+def _merge_files(args: Namespace) -> None:
+    """Add the files that a route tally hasn't seen yet, late rows going to their own months."""
+    spark = build_session()
+    arrived = materialize(corrections.arrivals(read_trips(spark, args.data_dir)), "arrivals")
+    corrections.merge_files(MonthTable(spark, args.output, corrections.MERGED_TALLY), arrived)
+
+
 def _follow(job: StreamJob, every: str | None) -> None:
     if every:
-        job.start(processingTime=every).awaitTermination()
+        job.start(every).awaitTermination()
     else:
         job.catch_up()
 
@@ -157,6 +186,10 @@ def _parser() -> ArgumentParser:
 
     command("publish-lookup", _publish_lookup, "--zone-file", "--lookup-table")
 
+    command("backfill", _backfill, "--data-dir", "--output")
+    command("rerun-resent", _rerun_resent, "--data-dir", "--output")
+    command("merge-files", _merge_files, "--data-dir", "--output")
+
     stream = command("stream", _stream, "--inbox", "--output")
     stream.add_argument("job", choices=[*TRIP_STREAMS, *ZONE_STREAMS])
     stream.add_argument("--zone-file")

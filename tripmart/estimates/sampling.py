@@ -24,8 +24,8 @@ def repeatable_sample(rows: DataFrame, one_in: int = ONE_IN, seed: int = 0) -> D
 
 
 def store_sample(trips: DataFrame, path: str, one_in: int = ONE_IN, seed: int = 0) -> DataFrame:
-    """Write the sampled rows, unchanged, and read them back."""
-    repeatable_sample(trips, one_in, seed).write.mode("overwrite").parquet(path)
+    """Write the sampled rows, unchanged, as a new table, and read them back."""
+    repeatable_sample(trips, one_in, seed).write.parquet(path)
     return trips.sparkSession.read.schema(trips.schema).parquet(path)
 
 

@@ -35,13 +35,13 @@ def fare_quantiles(trips: DataFrame) -> DataFrame:
 
 
 def store_daily_route_sketches(trips: DataFrame, path: str) -> DataFrame:
-    """Store each day's trip count and a HyperLogLog sketch of its routes, and read them back."""
+    """Write a new table of each day's trip count and HyperLogLog sketch of routes; read it back."""
     located = with_calendar(trips.dropna(subset=[PICKUP, *ROUTE]), "trip_date")
     days = located.groupBy("trip_date").agg(
         F.count("*").alias("trip_count"),
         F.hll_sketch_agg(F.xxhash64(*ROUTE), ROUTE_SKETCH_BITS).alias("sketch"),
     )
-    days.write.mode("overwrite").parquet(path)
+    days.write.parquet(path)
     return trips.sparkSession.read.schema(days.schema).parquet(path)
 
 

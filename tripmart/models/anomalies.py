@@ -3,7 +3,8 @@
 A trip's distance is compared with that of its route, its duration with that of similar distances
 at that time of day, and its fare with that of similar distances under that year's tariff. Each
 comparison is a deviation from the peers' median in units of their spread, both of which outliers
-can't move. Totals that don't add up and clocks far from the file's month count alongside.
+can't move. Impossible speeds, totals that don't add up and clocks far from the file's month need no
+peers, and count alongside.
 """
 
 from fractions import Fraction
@@ -20,6 +21,7 @@ from tripmart.functions.calendar import (
 )
 from tripmart.operators.joins import precomputed
 from tripmart.operators.quantiles import MEDIAN, exact_quantiles
+from tripmart.periods import HOUR_SECONDS
 from tripmart.schemas import CORE, PICKUP, ROUTE
 from tripmart.sources.tables import read_trips
 
@@ -29,8 +31,9 @@ MIN_PEERS = 10
 MIN_SPREAD_STEPS = 5
 # The interquartile range of a normal distribution, in standard deviations.
 NORMAL_IQR = 1.349
-# The deviation given to a distance, duration or fare that isn't above 0.
+# The deviation given to a distance, duration or fare that isn't above 0, or to too high a speed.
 IMPOSSIBLE = 10.0
+TOP_MPH = 100
 # A total may be off by this share, and a row be this many months late, for a deviation of 1.
 TOTAL_TOLERANCE, USUAL_DELAY_MONTHS = 0.05, 2
 
@@ -73,6 +76,11 @@ def _norms(measured: DataFrame, names: list[str]) -> DataFrame:
     )
 
 
+def _speed_deviation() -> Column:
+    hours = duration_seconds() / HOUR_SECONDS
+    return F.when((hours > 0) & (F.col("trip_distance") > TOP_MPH * hours), IMPOSSIBLE)
+
+
 def _total_deviation() -> Column:
     parts = "fare_amount + extra + tip_amount + tolls_amount"
     mismatch = F.expr(f"abs(total_amount - ({parts})) / greatest(abs({parts}), 1)")
@@ -85,7 +93,7 @@ def _clock_deviation() -> Column:
 
 
 def score_trips(trips: DataFrame) -> DataFrame:
-    """Every trip with five deviations, their length as ``anomaly_score``, and the largest's name.
+    """Every trip with six deviations, their length as ``anomaly_score``, and the largest's name.
 
     Ordinary trips score below about 4. What can't be judged, for lack of values or peers, is 0.
     """
@@ -99,7 +107,7 @@ def score_trips(trips: DataFrame) -> DataFrame:
         deviations[name] = F.expr(
             f"IF({name}_value <= 0, {IMPOSSIBLE}, abs({name}_step - {name}_median) / {name}_spread)"
         )
-    deviations |= {"total": _total_deviation(), "clock": _clock_deviation()}
+    deviations.update(speed=_speed_deviation(), total=_total_deviation(), clock=_clock_deviation())
     columns = {f"{name}_deviation": F.zeroifnull(value) for name, value in deviations.items()}
     reasons = " ".join(f"WHEN {name}_deviation THEN '{name}'" for name in deviations)
     return scored.withColumns(columns).selectExpr(

@@ -49,7 +49,7 @@ def _best_model(profiles: DataFrame, clusters: int) -> KMeansModel:
 
         def fit(seed: int) -> KMeansModel:
             # The block solver fails when there are fewer different points than clusters.
-            search = KMeans(k=clusters, seed=seed, tol=0.0, maxIter=MAX_ITERATIONS, solver="row")
+            search = KMeans(k=clusters, seed=seed, tol=1e-9, maxIter=MAX_ITERATIONS, solver="row")
             return search.fit(points)
 
         models = concurrently(profiles.sparkSession, fit, range(RESTARTS))

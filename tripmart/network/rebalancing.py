@@ -73,7 +73,7 @@ def empty_drives(trips: DataFrame) -> DataFrame:
     locations = _locations(links)
     ids = [location.id for location in locations]
     node = {location: position for position, location in enumerate(ids)}
-    # A depot, farther from everywhere than any real way round, makes every shortlist solvable.
+    # A depot, farther from everywhere than any real detour, makes every shortlist solvable.
     depot, detour = len(ids), 1 + sum(location.longest for location in locations)
     surpluses = [location.surplus for location in locations] + [0]
     shortlist = {(position, depot): detour for position in range(depot)}

@@ -9,6 +9,7 @@ from tripmart.runtime.literals import literal_rows
 from tripmart.runtime.scratch import materialize
 from tripmart.schemas import BIGINT, INT, schema
 
+# The length of the top lists in the report and on the dashboard.
 TOP_ZONES = 10
 
 _OFFSETS = schema(range=INT, rows_before=BIGINT, total_before=BIGINT)

@@ -60,17 +60,16 @@ def arrivals(trips: DataFrame) -> DataFrame:
 
 
 def store_rows_on_time(arrived: DataFrame, path: str) -> MonthTable:
-    """Build the route table that late rows are merged into, from the result of ``arrivals``."""
+    """Start the route table that late rows are merged into, from the result of ``arrivals``."""
     table = MonthTable(arrived.sparkSession, path, MERGED_TALLY)
-    table.overwrite(arrived.where("own_rows > 0"))
+    table.create(arrived.where("own_rows > 0"))
     return table
 
 
-def merge_late_rows(table: MonthTable, arrived: DataFrame) -> None:
-    """Add each file's late rows to the months they belong to; a merged file isn't added again."""
-    late = arrived.where("late_rows > 0")
-    for (file,) in sorted(late.select("source_file").distinct().collect()):
-        changes = late.where(F.col("source_file") == file).drop("source_file")
+def merge_files(table: MonthTable, arrived: DataFrame) -> None:
+    """Add each file's ``arrivals`` to the months they belong to; no file is ever added twice."""
+    for (file,) in sorted(arrived.select("source_file").distinct().collect()):
+        changes = arrived.where(F.col("source_file") == file).drop("source_file")
         merge_once(table, file, changes, adding(ROUTE_MONTH))
 
 
@@ -85,7 +84,7 @@ def late_trip_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The route table after all late rows are merged, with what the merges did to each route."""
     arrived = materialize(arrivals(read_trips(spark, data_dir)), "arrivals")
     table = store_rows_on_time(arrived, scratch_path(spark, "route_tally"))
-    merge_late_rows(table, arrived)
+    merge_files(table, arrived.where("late_rows > 0"))
     action = (
         F.when(F.col("late_rows") == 0, "unchanged")
         .when(F.col("own_rows") == 0, "inserted")

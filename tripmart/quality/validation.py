@@ -10,7 +10,7 @@ from tripmart.operators.tally import tally, total_revenue
 from tripmart.periods import DAY_SECONDS
 from tripmart.runtime.scratch import scratch_path
 from tripmart.schemas import MONTH, PICKUP, ROUTE
-from tripmart.sinks.month_tables import write_partitions
+from tripmart.sinks.partitions import write_all_partitions
 from tripmart.sources.tables import read_trips, read_zones
 
 VALID = "valid"
@@ -49,7 +49,7 @@ def split_by_verdict(trips: DataFrame, zones: DataFrame, output_path: str) -> Da
         for name, of_file in file_month("source_file").items()
     }
     rows = judged.withColumns({"table": F.when(valid, VALID).otherwise("quarantine"), **partitions})
-    write_partitions(rows, output_path, "table", *MONTH, keep_others=False)
+    write_all_partitions(rows, output_path, ["table", *MONTH])
     written = trips.sparkSession.read.schema(rows.schema).parquet(output_path)
     totals = tally(written, ["source_file", "verdict"], "trip_count", "revenue_cents")
     return totals.select(

@@ -42,6 +42,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(_visible_names(spark, folder))
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The sorted paths that a pattern such as ``raw/2025-*.csv`` stands for."""
+    files, location = locate(spark, pattern)
+    return sorted(status.getPath().toString() for status in files.globStatus(location) or [])
+
+
 def any_path_in(spark: SparkSession, folder: str) -> str | None:
     """The path of some visible entry of a folder, if it exists and has one."""
     return next((f"{folder}/{name}" for name in _visible_names(spark, folder)), None)

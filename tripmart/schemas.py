@@ -15,6 +15,7 @@ from pyspark.sql.types import (
 INT, BIGINT, DOUBLE = IntegerType(), LongType(), DoubleType()
 STRING, DATE, TIME = StringType(), DateType(), TimestampNTZType()
 
+# The names under which the meters deliver a ride's two times.
 PICKUP = "tpep_pickup_datetime"
 DROPOFF = "tpep_dropoff_datetime"
 

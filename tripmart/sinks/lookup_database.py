@@ -15,6 +15,7 @@ from tripmart.sinks.catalog import scratch_database
 
 log = logging.getLogger(__name__)
 
+# The names of the catalog, and of the table in it that reports join.
 CATALOG = "lookup"
 LOOKUP_TABLE = "taxi_zone_lookup"
 CATALOG_SETTING = f"spark.sql.catalog.{CATALOG}"

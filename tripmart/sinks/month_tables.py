@@ -1,7 +1,6 @@
 """Parquet tables partitioned by year and month, in which single months can be replaced."""
 
-from collections.abc import Collection, Iterator
-from contextlib import contextmanager
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,16 +12,7 @@ from tripmart.periods import Month
 from tripmart.runtime import storage
 from tripmart.runtime.literals import literal_rows
 from tripmart.schemas import MONTH
-
-
-def write_partitions(rows: DataFrame, path: str, *columns: str, keep_others: bool) -> None:
-    """Write Parquet partitioned by ``columns``.
-
-    With ``keep_others``, only the partitions that receive rows are exchanged, and only once all
-    tasks have succeeded. Otherwise the rows replace everything that was there.
-    """
-    writer = rows.write.option("partitionOverwriteMode", "dynamic" if keep_others else "static")
-    writer.mode("overwrite").partitionBy(*columns).parquet(path)
+from tripmart.sinks.partitions import write_all_partitions, write_partitions
 
 
 def rows_per_month(rows: DataFrame) -> dict[Month, int]:
@@ -64,34 +54,25 @@ class MonthTable:
         rows = rows.select(*self.schema.names)
         return rows if months is None else rows.where(in_partitions(months))
 
+    def create(self, rows: DataFrame) -> None:
+        """Write the table for the first time; its folder must not exist yet."""
+        self._arranged(rows).write.partitionBy(*MONTH).parquet(self.path)
+
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        write_partitions(self._arranged(rows), self.path, *MONTH, keep_others=False)
+        write_all_partitions(self._arranged(rows), self.path, MONTH)
 
     def overwrite_months_in(self, rows: DataFrame) -> None:
         """Exchange the months that occur in ``rows``, which must hold those months in full."""
-        write_partitions(self._arranged(rows), self.path, *MONTH, keep_others=True)
+        write_partitions(self._arranged(rows), self.path, MONTH)
 
     def replace(self, rows: DataFrame, months: Collection[Month]) -> None:
         """Make ``months`` hold exactly their share of ``rows``, and touch no other month.
 
         Stray rows of other months are left out, as each would displace a whole partition.
         """
-        with self.replacing(months):
-            self.overwrite_months_in(rows.where(in_partitions(months)))
-
-    @contextmanager
-    def replacing(self, months: Collection[Month]) -> Iterator[None]:
-        """Around a write that replaces ``months``, overwrite with no rows those it has none for.
-
-        A partitioned write leaves such months as they were, which their old files give away.
-        """
-        old_files = {month: storage.any_path_in(self.spark, self.folder(month)) for month in months}
-        yield
-        for month, old_file in old_files.items():
-            if old_file and storage.exists(self.spark, old_file):
-                no_rows = literal_rows(self.spark, [], self.schema).drop(*MONTH)
-                no_rows.write.mode("overwrite").parquet(self.folder(month))
+        own_rows = self._arranged(rows.where(in_partitions(months)))
+        write_partitions(own_rows, self.path, MONTH, [self.folder(month) for month in months])
 
     def folder(self, month: Month) -> str:
         return f"{self.path}/{month.partition}"
@@ -102,7 +83,7 @@ class MonthTable:
 
 
 def store_by_month(rows: DataFrame, path: str, regroup: bool = True) -> MonthTable:
-    """Write rows as a new table partitioned by their ``year`` and ``month``."""
+    """Write rows as a table partitioned by their ``year`` and ``month``, replacing earlier ones."""
     table = MonthTable(rows.sparkSession, path, rows.schema, regroup)
     table.overwrite(rows)
     return table

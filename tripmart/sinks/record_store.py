@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from tripmart.functions.calendar import date_of, file_month
 from tripmart.periods import Month
 from tripmart.schemas import CORE, CORE_FIELDS, MONTH, MONTH_FIELDS, PICKUP, STRING, schema
-from tripmart.sinks.month_tables import MonthTable, under_month, write_partitions
+from tripmart.sinks.month_tables import MonthTable, under_month
+from tripmart.sinks.partitions import write_all_partitions, write_partitions
 from tripmart.sources.trip_csv import ACCEPTED, RECORD_STATUSES
 
 STORED_TRIPS = schema(schema(source_file=STRING), CORE_FIELDS, MONTH_FIELDS)
@@ -54,15 +55,14 @@ class RecordStore:
 
     def overwrite(self, records: DataFrame) -> None:
         """Replace both tables with the records of all files."""
-        rows = _sorted_out(records, [ACCEPTED])
-        write_partitions(rows, self.path, *_PARTITIONS, keep_others=False)
+        write_all_partitions(_sorted_out(records, [ACCEPTED]), self.path, _PARTITIONS)
 
     def replace_month(self, records: DataFrame, month: Month) -> dict[str, int]:
         """Replace one month with the records of its file; returns their number per status."""
         of_file = records.where(F.col("source_file") == month.file_key)
         rows = under_month(_sorted_out(of_file, [ACCEPTED]), month)
-        with self.trips.replacing([month]), self.quarantine.replacing([month]):
-            write_partitions(rows, self.path, *_PARTITIONS, keep_others=True)
+        folders = [self.trips.folder(month), self.quarantine.folder(month)]
+        write_partitions(rows, self.path, _PARTITIONS, emptying=folders)
         accepted = self.trips.read([month]).select(F.lit(ACCEPTED))
         statuses = self.quarantine.read([month]).select("reason").union(accepted)
         counts = statuses.groupBy("reason").count().collect()
@@ -71,4 +71,4 @@ class RecordStore:
     def append_batch(self, records: DataFrame, batch_id: int, keep: Sequence[str]) -> None:
         """Add a stream's batch, with the statuses in ``keep`` as trips. A repeat replaces it."""
         rows = _sorted_out(records, keep).withColumn("batch", F.lit(batch_id))
-        write_partitions(rows, self.path, *_PARTITIONS, "batch", keep_others=True)
+        write_partitions(rows, self.path, [*_PARTITIONS, "batch"])

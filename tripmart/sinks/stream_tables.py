@@ -12,7 +12,8 @@ from tripmart.periods import Month
 from tripmart.runtime import storage
 from tripmart.runtime.literals import literal_rows
 from tripmart.schemas import INT, MONTH, MONTH_FIELDS, schema
-from tripmart.sinks.month_tables import MonthTable, write_partitions
+from tripmart.sinks.month_tables import MonthTable
+from tripmart.sinks.partitions import write_partitions
 
 
 @dataclass(frozen=True)
@@ -29,7 +30,7 @@ class AppendTable:
     def append(self, rows: DataFrame, batch_id: int) -> None:
         dated = with_calendar(rows.select(*self.schema.names), *MONTH)
         numbered = dated.withColumn("batch", F.lit(batch_id))
-        write_partitions(numbered, self.path, *MONTH, "batch", keep_others=True)
+        write_partitions(numbered, self.path, [*MONTH, "batch"])
 
     def read(self) -> DataFrame:
         return self.read_with_batch().select(*self.schema.names)
@@ -50,7 +51,7 @@ class SnapshotTable:
     def replace(self, rows: DataFrame) -> None:
         """The rows form a single partition, which Spark exchanges only when the write commits."""
         edition = rows.select(*self.schema.names, F.lit("current").alias("edition"))
-        write_partitions(edition, self.path, "edition", keep_others=True)
+        write_partitions(edition, self.path, ["edition"])
 
     def read(self) -> DataFrame:
         folder = f"{self.path}/edition=current"

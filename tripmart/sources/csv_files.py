@@ -32,22 +32,23 @@ class CsvFiles:
 
 
 def find_files(spark: SparkSession, path: str) -> dict[str, str]:
-    """The paths of one CSV file, or of all files in a folder, by key.
+    """The paths of one CSV file, of all in a folder, or of all that match a pattern, by key.
 
     A file's key is its folder's name and its own, as in ``raw/2025-02.csv``.
     """
-    path = path.rstrip("/")
-    if not storage.exists(spark, path):
+    matches, paths = storage.matching(spark, path), []
+    if not matches:
         raise FileNotFoundError(path)
-    if path.endswith(".csv") or not storage.is_folder(spark, path):
-        paths = [path]
-    else:
-        paths = [f"{path}/{name}" for name in storage.list_names(spark, path)]
-    return {"/".join(file.split("/")[-2:]): file for file in paths}
+    for match in matches:
+        paths += [match] if match.endswith(".csv") else parts_of(spark, match)
+    by_key = {"/".join(file.split("/")[-2:]): file for file in paths}
+    if len(by_key) < len(paths):
+        raise ValueError(f"several files at {path} have the same key")
+    return by_key
 
 
 def parts_of(spark: SparkSession, path: str) -> list[str]:
-    """The objects that make up a file, in order."""
+    """The entries of a folder in order, or just the path if it is a single object."""
     if not storage.is_folder(spark, path):
         return [path]
     return [f"{path}/{name}" for name in storage.list_names(spark, path)]

@@ -44,8 +44,7 @@ class StreamJob:
     read: Callable[[], DataFrame]
     output_mode: str = "append"
 
-    def start(self, **trigger: str | bool) -> StreamingQuery:
-        """Start or resume the job, with a trigger such as ``processingTime="5 minutes"``."""
+    def _start(self, **trigger: str | bool) -> StreamingQuery:
         spark = self.rows.sparkSession
         writer = (
             self.rows.writeStream.outputMode(self.output_mode)
@@ -64,9 +63,13 @@ class StreamJob:
         finally:
             spark.conf.set(_SHUFFLE_PARTITIONS, usual)
 
+    def start(self, every: str) -> StreamingQuery:
+        """Start or resume the job, looking for new files at an interval such as ``5 minutes``."""
+        return self._start(processingTime=every)
+
     def take_one_batch(self) -> None:
         """Process the next batch of the files that are waiting, then stop."""
-        query = self.start(processingTime="1 day")
+        query = self.start(every="1 day")
         try:
             while query.lastProgress is None and not query.awaitTermination(_POLL_SECONDS):
                 continue
@@ -75,7 +78,7 @@ class StreamJob:
 
     def catch_up(self) -> None:
         """Process everything that has arrived since the last run, then stop."""
-        query = self.start(availableNow=True)
+        query = self._start(availableNow=True)
         try:
             query.awaitTermination()
         finally:

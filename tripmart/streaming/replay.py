@@ -13,6 +13,7 @@ from tripmart.sources.tables import read_trips, table_path
 from tripmart.streaming.job import StreamJob, arriving_trips
 
 BATCHES = 3
+MIN_FILES = 2 * BATCHES
 MAX_ROWS_PER_PIECE = 250_000
 
 
@@ -23,8 +24,7 @@ def replay(build_job: Callable[[int], StreamJob], file_count: int) -> DataFrame:
     survive a restart fails here and not after weeks of live data.
     """
     files_per_batch = ceil(file_count / BATCHES)
-    if file_count:
-        build_job(files_per_batch).take_one_batch()
+    build_job(files_per_batch).take_one_batch()
     resumed = build_job(files_per_batch)
     resumed.catch_up()
     return resumed.read()
@@ -41,10 +41,10 @@ def _trip_files(
     """
     trips = read_trips(spark, data_dir)
     file_count = len(trips.inputFiles())
-    if file_count >= BATCHES:
+    if file_count >= MIN_FILES:
         yield table_path(data_dir, "trips"), file_count
         return
-    piece_rows = min(ceil(trips.count() / BATCHES), MAX_ROWS_PER_PIECE)
+    piece_rows = min(ceil(trips.count() / MIN_FILES), MAX_ROWS_PER_PIECE)
     with scratch_folder(spark) as folder:
         needed = trips.select(*dict.fromkeys([PICKUP, *columns]))
         needed.write.mode("append").option("maxRecordsPerFile", piece_rows).parquet(folder)
