@@ -4,10 +4,13 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from tests.support import assert_same_rows, frame, rows_of, sql, trip
 from tripmart.network.balancing import route_matrix_balancing
 from tripmart.network.catchments import catchments, main_destinations
+from tripmart.network.cheapest_flow import cheapest_flow
 from tripmart.network.communities import communities, zone_communities
 from tripmart.network.flow_rank import long_run_shares, zone_flow_rank
 from tripmart.network.rebalancing import empty_drives, fleet_rebalancing_plan
@@ -156,6 +159,26 @@ def test_rebalancing_evens_out_every_location_at_nearly_least_mileage(spark, req
     assert sum(cars[link] * miles[link] for link in cars) <= 1.05 * least_mileage(miles, cars)
 
 
+NODES = st.integers(0, 6)
+LINKS = st.tuples(NODES, NODES).filter(lambda link: link[0] < link[1])
+
+
+@given(st.dictionaries(LINKS, st.tuples(st.integers(0, 9), st.integers(-20, 20))))
+def test_a_flow_evens_out_all_nodes_and_its_prices_prove_it_cheapest(costs_and_rides):
+    surpluses, costs = [0] * 7, {}
+    for (one, other), (cost, rides) in costs_and_rides.items():
+        costs[one, other] = cost
+        surpluses[one] += rides
+        surpluses[other] -= rides
+    flow, prices = cheapest_flow(surpluses, costs)
+    for (start, end), units in flow.items():
+        surpluses[start] -= units
+        surpluses[end] += units
+        assert prices[end] - prices[start] == costs[min(start, end), max(start, end)]
+    assert not any(surpluses)
+    assert all(abs(prices[one] - prices[other]) <= cost for (one, other), cost in costs.items())
+
+
 def test_rebalancing_drives_through_other_locations_where_that_is_shorter(spark):
     rides = [(1, 3, 9.0)] * 4 + [(1, 2, 1.0), (2, 1, 1.0), (2, 3, 1.0), (3, 2, 1.0), (7, 8, 2.0)]
     trips = frame(spark, [trip(pu=pu, do=do, trip_distance=miles) for pu, do, miles in rides])

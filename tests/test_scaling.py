@@ -8,6 +8,7 @@ from tests.support import assert_same_rows, plan_of, setting, sql
 from tripmart.operators.joins import BROADCAST_LIMIT_SETTING
 from tripmart.queries import ready_made_queries
 from tripmart.runtime import scratch, storage
+from tripmart.sinks.lookup_database import URL_SETTING
 from tripmart.statements import statement
 
 QUERIES = ready_made_queries()
@@ -55,6 +56,18 @@ def test_results_are_the_same_when_nothing_is_small_enough_to_broadcast(spark, a
         assert_same_rows(result, sql(awkward_dir, statement(name)))
 
 
+@pytest.mark.parametrize("name", ["lookup_publish", "report_dashboard"])
+def test_a_cluster_without_a_database_keeps_the_lookup_in_its_own_catalog(
+    spark, awkward_dir, monkeypatch, name
+):
+    scratch.shared_folder(spark)
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    session = spark.newSession()
+    result = QUERIES[name](session, awkward_dir)
+    assert_same_rows(result, sql(awkward_dir, statement(f"plans/{name}")))
+    assert session.conf.get(URL_SETTING, None) is None
+
+
 def test_working_space_is_the_folder_that_the_session_names(spark, tmp_path):
     with (
         setting(spark, "spark.sql.legacy.setCommandRejectsSparkCoreConfs", False),

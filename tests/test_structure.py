@@ -1,9 +1,10 @@
-"""The packages form layers, and none imports a higher one."""
+"""The library stays as its documents describe it: in layers, and with every query listed."""
 
 import re
 from pathlib import Path
 
 import tripmart
+from tripmart.queries import ready_made_queries
 
 LAYERS = [
     ["schemas", "periods", "statements"],
@@ -23,3 +24,8 @@ def test_a_package_imports_only_itself_and_lower_layers():
         package = module.parent.name
         for imported in re.findall(r"^from tripmart\.(\w+)", module.read_text("utf-8"), re.M):
             assert imported == package or HEIGHT[imported] < HEIGHT[package], module
+
+
+def test_the_list_of_queries_is_complete():
+    text = (Path(__file__).parents[1] / "docs/queries.md").read_text("utf-8")
+    assert sorted(re.findall(r"^\| \[(\w+)\]", text, re.M)) == sorted(ready_made_queries())

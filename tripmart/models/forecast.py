@@ -102,5 +102,5 @@ def forecast_next_week(trips: DataFrame, history: DateRange) -> DataFrame:
 def zone_demand_forecast(
     spark: SparkSession, data_dir: str, history: DateRange = HISTORY_DAYS
 ) -> DataFrame:
-    """The forecast and actual hourly pickups of every location in the week after ``history``."""
+    """The forecast and actual hourly pickups of every location in the week after the history."""
     return forecast_next_week(read_trips(spark, data_dir), history)

@@ -3,10 +3,10 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.functions.calendar import file_key, file_month, in_own_file, in_partitions
+from tripmart.functions.calendar import file_key, file_month, in_partitions
 from tripmart.operators.enrich import with_calendar
 from tripmart.operators.route_totals import ROUTE_MEASURES, ROUTE_MONTH, route_figures
 from tripmart.operators.tally import tally
@@ -41,6 +41,15 @@ def load_route_totals(trips: DataFrame, month: Month, table: MonthTable, name: s
     return seen["left_out"]
 
 
+def _in_own_file_of(months: Sequence[Month]) -> Column:
+    """Whether a row's ``source_file``, ``year`` and ``month`` all name one of ``months``."""
+    tests = [
+        f"source_file = '{month.file_key}' AND year = {month.year} AND month = {month.month}"
+        for month in months
+    ]
+    return F.expr(" OR ".join(tests) or "false")
+
+
 def backfill(requests: DataFrame, trips: DataFrame, table: MonthTable) -> DataFrame:
     """Load the month of every requested ``run_date`` once, and report on each request.
 
@@ -52,16 +61,13 @@ def backfill(requests: DataFrame, trips: DataFrame, table: MonthTable) -> DataFr
         F.month("run_date").alias("month"),
         file_key("run_date").alias("source_file"),
     )
-    wanted = trips.where(F.col("source_file").isin([m.file_key for m in months_of(requests)]))
-    belongs = F.coalesce(in_own_file(), F.lit(False))
-    files = materialize(
-        wanted.groupBy("source_file").agg(
-            F.count_if(belongs).alias("trips_loaded"), F.count_if(~belongs).alias("rows_left_out")
-        ),
-        "files",
-    )
-    found = months_of(files.withColumns(file_month("source_file")))
-    table.replace(with_calendar(wanted.where(belongs), *MONTH), found)
+    months = months_of(requests)
+    wanted = trips.where(F.col("source_file").isin([month.file_key for month in months]))
+    wanted, belongs = with_calendar(wanted, *MONTH), _in_own_file_of(months)
+    loaded = F.count_if(belongs)
+    counts = [loaded.alias("trips_loaded"), (F.count("*") - loaded).alias("rows_left_out")]
+    files = materialize(wanted.groupBy("source_file").agg(*counts), "files")
+    table.replace(wanted.where(belongs), months_of(files.withColumns(file_month("source_file"))))
     return requests.join(files, "source_file", "left").select(
         *requests.columns,
         F.when(F.isnull("trips_loaded"), "missing").otherwise("loaded").alias("status"),
@@ -75,7 +81,7 @@ def month_catalog_load(
     data_dir: str,
     months: Sequence[Month] = (REPORT_MONTH.shifted(-1), REPORT_MONTH, REPORT_MONTH),
 ) -> DataFrame:
-    """Load ``months`` one after another into a new catalog table, and read it by name."""
+    """Load route totals month by month into a new catalog table, and read it by name."""
     database, root = catalog.scratch_database(spark)
     table = MonthTable(spark, f"{root}/route_totals", ROUTE_TOTALS)
     for month in months:

@@ -52,7 +52,7 @@ def stocktake(warehouse: Warehouse) -> DataFrame:
 def monthly_run_restart(
     spark: SparkSession, data_dir: str, month: Month = REPORT_MONTH
 ) -> DataFrame:
-    """Run the month before ``month``, break ``month`` off in its catalog load, and restart it."""
+    """Run one month, break the next off in its catalog load, restart it, and take stock of both."""
     warehouse = Warehouse.scratch(spark)
     records, zones = trips_as_records(read_trips(spark, data_dir)), read_zones(spark, data_dir)
 

@@ -162,6 +162,6 @@ def weekend_night_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def demand_surges(spark: SparkSession, data_dir: str, days: DateRange = SURGE_DAYS) -> DataFrame:
-    """The hundred surges that most exceeded their baseline."""
+    """The hundred location hours whose pickups most exceeded those of the weeks before."""
     found = surges(read_trips(spark, data_dir), days)
     return found.orderBy(F.desc("excess"), "hour_start", "pulocationid").limit(TOP_SURGES)

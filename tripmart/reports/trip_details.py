@@ -21,12 +21,12 @@ CALENDAR_FIELDS = (
 def date_range_filter(
     spark: SparkSession, data_dir: str, days: DateRange = INSIGHT_DAYS
 ) -> DataFrame:
-    """The core columns of the trips picked up on ``days``, whichever file they came in."""
+    """The core columns of the trips picked up in a date range, whichever file they came in."""
     return read_trips(spark, data_dir, days).select(*CORE)
 
 
 def enriched_trips(spark: SparkSession, data_dir: str, days: DateRange = INSIGHT_DAYS) -> DataFrame:
-    """The trips picked up on ``days`` with pickup zone, dropoff zone and calendar fields."""
+    """The trips of a date range with pickup zone, dropoff zone and calendar fields."""
     return enrich(date_range_filter(spark, data_dir, days), read_zones(spark, data_dir))
 
 
@@ -36,6 +36,6 @@ def calendar_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def day_type_flag(spark: SparkSession, data_dir: str, days: DateRange = INSIGHT_DAYS) -> DataFrame:
-    """The pickups of ``days``, each marked as a weekday or weekend pickup."""
+    """The pickups of a date range, each marked as a weekday or weekend pickup."""
     pickups = read_trips(spark, data_dir, days).select(PICKUP, "pulocationid")
     return with_calendar(pickups, "day_of_week", "is_weekend")

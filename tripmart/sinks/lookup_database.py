@@ -67,15 +67,17 @@ def scratch_lookup_table(spark: SparkSession) -> str:
 def replace_table(rows: DataFrame, name: str) -> int:
     """Make ``rows`` the whole content of a table, created if absent; returns their number.
 
-    The rows are computed before the old table is touched, so an unreadable source leaves it as it
-    was. A task that is lost just after its commit inserts its rows twice; that fails the call,
-    which is safe to repeat.
+    An existing table keeps its grants and indexes. The rows are computed before it is touched, so
+    an unreadable source leaves it as it was. A task that is lost just after its commit inserts its
+    rows twice; that fails the call, which is safe to repeat.
     """
     spark = rows.sparkSession
     with cached(rows.coalesce(MAX_CONNECTIONS)) as edition:
         expected = edition.count()
-        spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": name})
-        edition.writeTo(name).create()
+        if spark.catalog.tableExists(name):
+            edition.select(*spark.table(name).columns).write.insertInto(name, overwrite=True)
+        else:
+            edition.writeTo(name).create()
     found = spark.table(name).count()
     if found != expected:
         raise RuntimeError(f"the new edition of {name} has {found} rows, not {expected}")
