@@ -21,7 +21,8 @@ def write_partitions(
     """
     spark = rows.sparkSession
     old_files = {folder: storage.any_path_in(spark, folder) for folder in emptying}
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # In capitals, since Spark would otherwise capitalise the mode by the rules of the JVM's locale.
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "DYNAMIC")
     writer.partitionBy(*columns).parquet(path)
     for folder, old_file in old_files.items():
         if old_file and storage.exists(spark, old_file):
