@@ -149,7 +149,7 @@ def _trip_lines(draw):
         for key, columns in zip(FILES, layouts)
     }
     files |= {"raw/2025-04.csv": [",".join(CORE)], "raw/2025-05.csv": ["", None]}
-    files["old/2025-02 [côpy]: 100%+.CSV"] = files["raw/2025-02.csv"][:30]
+    files |= dict.fromkeys(["old/2025-02 [côpy]: 100%+.CSV", ""], files["raw/2025-02.csv"][:30])
     lines = [(key, text) for key, texts in files.items() for text in texts]
     return [(3 * number, key, text) for number, (key, text) in enumerate(lines)]
 
@@ -185,8 +185,9 @@ RUN_DATES = [date(2025, 2, 1), date(2025, 2, 28), date(2024, 11, 30), date(2019,
 def write_awkward_folder(folder, seed=7):
     draw = random.Random(seed)
     trips = _trips(draw, 900)
+    misfiled = [trip(source_file=key) for key in ("", "raw/2025-2.csv", "x" * 400)]
     tables = {
-        "trips": trips + [trip("2025-02-04 08:00:00")] * 400,
+        "trips": trips + [trip("2025-02-04 08:00:00")] * 400 + misfiled,
         "trip_resends": _resends(draw, trips),
         "trip_csv_lines": _trip_lines(draw),
         "zone_lookup": list(ZONES),

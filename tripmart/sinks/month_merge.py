@@ -7,7 +7,7 @@ One writer per table is assumed.
 """
 
 from collections.abc import Callable, Sequence
-from urllib.parse import quote
+from hashlib import sha256
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,7 +44,7 @@ def replacing(keys: Sequence[str]) -> Combine:
 
 def merge_once(table: MonthTable, name: str, changes: DataFrame, combine: Combine) -> None:
     """Rewrite the months that occur in ``changes``, unless a merge of this name has finished."""
-    spark, marker = table.spark, quote(name, safe="")
+    spark, marker = table.spark, sha256(name.encode()).hexdigest()
     _publish_pending(table)
     touched = F.collect_set(F.struct(*MONTH)).alias("months")
     with scratch_folder(spark) as folder:

@@ -56,10 +56,12 @@ def restore_trip_files(lines: DataFrame, root: str) -> None:
     headers = _header_lines(lines)
     body = lines.where(~F.col("line_id").isin([header.line_id for header in headers]))
     parts = f"{root}/_parts"
-    body.select(*LINES.names).write.partitionBy("source_file").text(parts)
+    # The prefix keeps Spark from taking an empty key for a missing one.
+    keyed = body.selectExpr("'key-' || source_file AS file", "line_text")
+    keyed.write.partitionBy("file").text(parts)
     storage.make_folder(spark, f"{root}/raw")
     for folder in storage.list_names(spark, parts):
-        key = unquote(folder.removeprefix("source_file="))
+        key = unquote(folder.removeprefix("file=key-"))
         storage.move(spark, f"{parts}/{folder}", _restored_path(root, key))
     for header in headers:
         first_part = f"{_restored_path(root, header.source_file)}/head.txt"
