@@ -10,9 +10,9 @@ from hypothesis import strategies as st
 from tests.support import assert_same_rows, frame, rows_of, sql, trip
 from tripmart.network.balancing import route_matrix_balancing
 from tripmart.network.catchments import catchments, main_destinations
-from tripmart.network.cheapest_flow import cheapest_flow
 from tripmart.network.communities import communities, zone_communities
 from tripmart.network.flow_rank import long_run_shares, zone_flow_rank
+from tripmart.network.flow_tree import FlowTree
 from tripmart.network.rebalancing import empty_drives, fleet_rebalancing_plan
 from tripmart.network.shortest_paths import observed_legs, quickest_chains
 from tripmart.schemas import ZONES
@@ -170,8 +170,11 @@ def test_a_flow_evens_out_all_nodes_and_its_prices_prove_it_cheapest(costs_and_r
         costs[one, other] = cost
         surpluses[one] += rides
         surpluses[other] -= rides
-    flow, prices = cheapest_flow(surpluses, costs)
-    for (start, end), units in flow.items():
+    plan = FlowTree(dict(enumerate(surpluses)), detour=100)
+    plan.improve(costs)
+    prices = plan.prices
+    for start, end, units in plan.drives():
+        assert units > 0
         surpluses[start] -= units
         surpluses[end] += units
         assert prices[end] - prices[start] == costs[min(start, end), max(start, end)]

@@ -1,0 +1,93 @@
+"""The state of ``rebalancing`` between two searches: a plan with one link per location."""
+
+from collections import defaultdict
+from collections.abc import Mapping
+from dataclasses import dataclass
+
+_DEPOT = None
+
+
+@dataclass
+class _Branch:
+    """A location's link to its ``parent``, and the ``cars`` that drive ``upward`` or down it."""
+
+    parent: int | None
+    upward: bool
+    cars: int
+
+
+class FlowTree:
+    """A plan that evens out surpluses over a spanning tree, as in the network simplex method.
+
+    ``prices`` rise by a link's length along every branch, so a link that is shorter than the price
+    difference of its ends is a shortcut. At first all cars go by a depot that lies a ``detour``
+    away from everywhere; that must be more than any real way, so that shortcuts drive it out.
+    """
+
+    def __init__(self, surpluses: Mapping[int, int], detour: int) -> None:
+        self.prices = {node: -detour if cars >= 0 else detour for node, cars in surpluses.items()}
+        self._branches = {
+            node: _Branch(_DEPOT, cars >= 0, abs(cars)) for node, cars in surpluses.items()
+        }
+        self._children = defaultdict(set, {_DEPOT: set(surpluses)})
+
+    def drives(self) -> list[tuple[int, int, int]]:
+        """From where to where how many cars go."""
+        return [
+            (node, way.parent, way.cars) if way.upward else (way.parent, node, way.cars)
+            for node, way in self._branches.items()
+            if way.cars
+        ]
+
+    def improve(self, lengths: Mapping[tuple[int, int], int]) -> None:
+        """Take shortcuts among some two-way links until there is none left."""
+        improved = True
+        while improved:
+            improved = False
+            for (one, other), length in lengths.items():
+                saving = abs(self.prices[one] - self.prices[other]) - length
+                if saving > 0:
+                    self._take_shortcut(*sorted((one, other), key=self.prices.get), saving)
+                    improved = True
+
+    def _path_to_depot(self, node: int) -> list[int]:
+        path = []
+        while node is not _DEPOT:
+            path.append(node)
+            node = self._branches[node].parent
+        return path
+
+    def _take_shortcut(self, start: int, end: int, saving: int) -> None:
+        """Send cars from start to end and back by the tree, until a branch falls idle and goes."""
+        above_start, above_end = self._path_to_depot(start), self._path_to_depot(end)
+        while above_start and above_end and above_start[-1] == above_end[-1]:
+            del above_start[-1], above_end[-1]
+        loop = dict.fromkeys(reversed(above_start), False) | dict.fromkeys(above_end, True)
+        against = [node for node, upward in loop.items() if self._branches[node].upward != upward]
+        # Of several idle branches the last in the loop goes; that rule prevents endless swapping.
+        idle = min(reversed(against), key=lambda node: self._branches[node].cars)
+        cars = self._branches[idle].cars
+        for node, upward in loop.items():
+            self._branches[node].cars += cars if self._branches[node].upward == upward else -cars
+        if idle in above_end:
+            self._hang(end, _Branch(start, False, cars), idle)
+            self._shift_prices(end, -saving)
+        else:
+            self._hang(start, _Branch(end, True, cars), idle)
+            self._shift_prices(start, saving)
+
+    def _hang(self, node: int, branch: _Branch, idle: int) -> None:
+        """Hang a node from a new branch, reversing those above it up to the ``idle`` node's."""
+        while True:
+            old, self._branches[node] = self._branches[node], branch
+            self._children[old.parent].remove(node)
+            self._children[branch.parent].add(node)
+            if node == idle:
+                return
+            node, branch = old.parent, _Branch(node, not old.upward, old.cars)
+
+    def _shift_prices(self, top: int, change: int) -> None:
+        below = [top]
+        for node in below:
+            self.prices[node] += change
+            below.extend(self._children[node])

@@ -1,16 +1,16 @@
 """Planning the empty drives that bring cars back to where riders will need them.
 
-An optimal plan uses fewer links than there are locations, so it is found by column generation: a
-plan over a shortlist of links gives each location a price, Spark searches all links for those that
-undercut the prices, and these join the shortlist. Trips and links stay on the cluster; only the
-prices and the shortlist, a few rows per location, leave it.
+The method is the network simplex, whose costly step, the search of all links for shortcuts, runs on
+Spark. The plan so far gives each location a price; a join finds the links that undercut the prices
+most, and the plan takes them up. Trips and links stay on the cluster. Only the plan and the links
+found, a few rows per location, leave it.
 """
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.functions.amounts import from_hundredths, hundredths
-from tripmart.network.cheapest_flow import cheapest_flow
+from tripmart.network.flow_tree import FlowTree
 from tripmart.operators.quantiles import MEDIAN, exact_quantiles
 from tripmart.operators.ranking import top_within
 from tripmart.periods import REPORT_MONTH, Month
@@ -71,22 +71,16 @@ def empty_drives(trips: DataFrame) -> DataFrame:
     spark = trips.sparkSession
     links = materialize(_links(trips), "links")
     locations = _locations(links)
-    ids = [location.id for location in locations]
-    node = {location: position for position, location in enumerate(ids)}
-    # A depot, farther from everywhere than any real detour, makes every shortlist solvable.
-    depot, detour = len(ids), 1 + sum(location.longest for location in locations)
-    surpluses = [location.surplus for location in locations] + [0]
-    shortlist = {(position, depot): detour for position in range(depot)}
+    detour = 1 + sum(location.longest for location in locations)
+    plan = FlowTree({location.id: location.surplus for location in locations}, detour)
+    shortlist = {}
     while True:
-        flow, prices = cheapest_flow(surpluses, shortlist)
-        priced = literal_rows(spark, zip(ids, prices[:depot], strict=True), _PRICES)
-        tempting = _tempting_links(links, priced)
+        tempting = _tempting_links(links, literal_rows(spark, plan.prices.items(), _PRICES))
         if all(link.ratio <= ALLOWED_RATIO for link in tempting):
             break
-        for start, end, length, _ in sorted(tempting):
-            shortlist[node[min(start, end)], node[max(start, end)]] = length
-    drives = [(ids[start], ids[end], cars) for (start, end), cars in flow.items()]
-    return links.join(literal_rows(spark, drives, _DRIVES), list(_DRIVE), "left").select(
+        shortlist |= {(start, end): length for start, end, length, _ in sorted(tempting)}
+        plan.improve(shortlist)
+    return links.join(literal_rows(spark, plan.drives(), _DRIVES), list(_DRIVE), "left").select(
         *_DRIVE, from_hundredths("length").alias("miles"), F.zeroifnull("cars").alias("cars")
     )
 
