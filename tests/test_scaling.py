@@ -9,6 +9,7 @@ from tripmart.operators.joins import BROADCAST_LIMIT_SETTING
 from tripmart.queries import ready_made_queries
 from tripmart.runtime import scratch, storage
 from tripmart.sinks.lookup_database import URL_SETTING
+from tripmart.sources.trip_csv import read_trip_csv
 from tripmart.statements import statement
 
 QUERIES = ready_made_queries()
@@ -28,6 +29,13 @@ def test_trips_are_scanned_once_and_totalled_before_they_meet_the_lookup(spark,
     assert above_scan.rindex("Join") < above_scan.rindex("partial_")
 
 
+@pytest.mark.parametrize("path", ["raw", "raw/2019-01.csv"])
+def test_raw_lines_are_split_once_where_they_lie(spark, example, path):
+    plan = plan_of(read_trip_csv(spark, f"{example}/{path}").where("total_amount > 0"))
+    assert plan.count("split(") == 1
+    assert not re.search("NestedLoopJoin|Exchange hashpartitioning", plan)
+
+
 def test_enriching_trips_shuffles_nothing(spark, small_dir):
     assert "Exchange hashpartitioning" not in plan_of(QUERIES["enriched_trips"](spark, small_dir))
 

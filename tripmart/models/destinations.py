@@ -7,7 +7,7 @@ from tripmart.functions.calendar import hour_of
 from tripmart.models.quotes import learning_and_trial_trips
 from tripmart.operators.ranking import top, top_within
 from tripmart.periods import TRIAL_MONTH, Month
-from tripmart.runtime.scratch import materialize_observing
+from tripmart.runtime.scratch import materialize, materialize_observing
 from tripmart.schemas import PICKUP, ROUTE
 
 SUGGESTIONS = 5
@@ -42,7 +42,7 @@ def suggest_destinations(past: DataFrame, new: DataFrame, count: int = SUGGESTIO
     city = routes.groupBy("dolocationid").agg((F.sum("trips") / seen["trips"]).alias("city_share"))
     favourites = top(city, "city_share", "dolocationid", count).agg(F.collect_list("dolocationid"))
 
-    asked = _with_day_quarter(new).select(*_SITUATION).distinct()
+    asked = materialize(_with_day_quarter(new).select(*_SITUATION).distinct(), "situations")
     candidates = (
         asked.withColumn("dolocationid", F.explode(favourites.scalar()))
         .unionByName(asked.join(routes, "pulocationid"), allowMissingColumns=True)

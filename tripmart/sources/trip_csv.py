@@ -33,16 +33,23 @@ def column_names(header: str) -> list[str]:
     return next(csv.reader([header]))
 
 
-def _layouts(files: CsvFiles) -> DataFrame:
-    """Per file: its month, its header, its width and where each core column first stands."""
-    layouts, size = [], 0
-    for key, header in files.headers.items():
-        names = [name.lower() for name in column_names(header)]
-        positions = [names.index(name) if name in names else None for name in CORE]
-        month = Month.of_file(key)
-        layouts.append((key, month and str(month), header, len(names), *positions))
-        size += len(f"{key}{header}".encode()) + _LAYOUT_BYTES
-    return broadcast_if_small(literal_rows(files.lines.sparkSession, layouts, _LAYOUT), size)
+def _layout(key: str, header: str) -> tuple:
+    """A file's month, its header, its width and where each core column first stands."""
+    month, names = Month.of_file(key), [name.lower() for name in column_names(header)]
+    positions = [names.index(name) if name in names else None for name in CORE]
+    return (key, month and str(month), header, len(names), *positions)
+
+
+def _lines_with_layout(files: CsvFiles) -> DataFrame:
+    """The layouts of several files are joined to their lines; that of a single one is constant."""
+    layouts = [_layout(key, header) for key, header in files.headers.items()]
+    if len(layouts) == 1:
+        values = zip(_LAYOUT.fields[1:], layouts[0][1:], strict=True)
+        constants = {field.name: F.lit(value).cast(field.dataType) for field, value in values}
+        return files.lines.withColumns(constants)
+    size = sum(len(str(layout).encode()) + _LAYOUT_BYTES for layout in layouts)
+    table = literal_rows(files.lines.sparkSession, layouts, _LAYOUT)
+    return files.lines.join(broadcast_if_small(table, size), "source_file", "left")
 
 
 def _evaluated_once(*columns: Column | str) -> Column:
@@ -56,7 +63,7 @@ def _evaluated_once(*columns: Column | str) -> Column:
 
 def _split_lines(files: CsvFiles) -> DataFrame:
     """Lines with their layout, their ``fields`` and, unless they fit the layout, a ``status``."""
-    lines = files.lines.join(_layouts(files), "source_file", "left")
+    lines = _lines_with_layout(files)
     status = (
         F.when(is_blank("line_text"), BLANK)
         .when(F.expr("line_text = header"), HEADER)
