@@ -1,12 +1,17 @@
 import os
 
 import pytest
+from hypothesis import settings
 from pyspark.sql import SparkSession
 
 from tests.awkward import write_awkward_folder
 from tests.example import write_example
 from tests.support import write_folder
 
+# The same examples in every run, and no time limit for a busy machine to trip over.
+settings.register_profile("repeatable", derandomize=True, deadline=None, max_examples=300)
+settings.load_profile("repeatable")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
