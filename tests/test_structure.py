@@ -15,6 +15,7 @@ LAYERS = [
     ["sinks"],
     ["reports", "quality", "fleet", "network", "estimates", "models"],
     ["plans", "streaming"],
+    ["llm"],
 ]
 HEIGHT = {name: height for height, layer in enumerate(LAYERS) for name in layer}
 

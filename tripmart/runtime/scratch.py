@@ -55,6 +55,15 @@ def unique_name(purpose: str) -> str:
     return f"{purpose}_{uuid4().hex[:12]}"
 
 
+def _new_path(spark: SparkSession, purpose: str, folder: str | None) -> str:
+    return f"{folder}/{unique_name(purpose)}" if folder else scratch_path(spark, purpose)
+
+
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame, purpose: str, folder: str | None = None) -> DataFrame:
     """Compute ``rows`` once into shared storage and read them back.
 
@@ -62,10 +71,7 @@ def materialize(rows: DataFrame, purpose: str, folder: str | None = None) -> Dat
     Spark chooses how to join it. It lasts until the process exits; a job that runs for weeks passes
     a ``scratch_folder`` instead.
     """
-    spark = rows.sparkSession
-    path = f"{folder}/{unique_name(purpose)}" if folder else scratch_path(spark, purpose)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, _new_path(rows.sparkSession, purpose, folder))
 
 
 def materialize_observing(
@@ -76,6 +82,32 @@ def materialize_observing(
     return materialize(rows.observe(observation, *aggregates), purpose, folder), observation.get
 
 
+class IteratedTable:
+    """A table that an iteration stores anew in every round; each version frees the one before."""
+
+    def __init__(self, purpose: str, folder: str | None = None) -> None:
+        self._purpose, self._folder = purpose, folder
+        self._latest: str | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """``materialize`` the next version. The version before can't be read afterwards."""
+        spark = rows.sparkSession
+        path = _new_path(spark, self._purpose, self._folder)
+        stored = _write_and_read(rows, path)
+        if self._latest:
+            files, superseded = storage.locate(spark, self._latest)
+            files.delete(superseded, True)
+        self._latest = path
+        return stored
+
+    def store_observing(
+        self, rows: DataFrame, *aggregates: Column
+    ) -> tuple[DataFrame, dict[str, Any]]:
+        """``store``, with the values of some named aggregates that are taken on the way."""
+        observation = Observation()
+        return self.store(rows.observe(observation, *aggregates)), observation.get
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for a block. Lost parts are recomputed from their lineage."""
