@@ -5,6 +5,7 @@ from collections.abc import Callable
 from functools import partial
 from importlib import import_module
 from pkgutil import iter_modules
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,14 +35,21 @@ def _is_query(function: Callable) -> bool:
     )
 
 
+def queries_in(module: ModuleType) -> dict[str, Query]:
+    """The queries that a module defines, by name."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and _is_query(function)
+    }
+
+
 def ready_made_queries() -> dict[str, Query]:
     """Every ready-made query by name."""
     found = {}
     for package in (import_module(f"tripmart.{name}") for name in QUERY_PACKAGES):
         for info in iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(import_module(info.name), inspect.isfunction):
-                if function.__module__ == info.name and _is_query(function):
-                    found[name] = function
+            found |= queries_in(import_module(info.name))
     return found
 
 
