@@ -31,14 +31,14 @@ def copy_nodes(members: DataFrame, folder: str) -> DataFrame:
 
 
 def tile_sides(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The rows of a tile's two blocks, told by ``block``. A lone block is on both sides."""
-    blocks = tile["block"].to_numpy()
-    return np.flatnonzero(blocks == blocks.min()), np.flatnonzero(blocks == blocks.max())
+    """The rows whose ``block`` is the tile's ``low`` one, and those of its ``high`` one."""
+    block, low, high = (tile[name].to_numpy() for name in ("block", "low", "high"))
+    return np.flatnonzero(block == low), np.flatnonzero(block == high)
 
 
 def tile_pairs(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Which cells of a tile stand for a pair: all, or half of them within a lone block."""
-    if left[0] == right[0]:
+    """Which cells of a tile stand for a pair: all, or half of them within one block."""
+    if np.array_equal(left, right):
         return left[:, None] < right
     return np.ones((len(left), len(right)), bool)
 
