@@ -20,7 +20,8 @@ from tripmart.llm.html_blocks import HEADINGS, Element, Line, LineCollector
 
 # The standard deviation of the smoothing, in lines.
 SMOOTHING = 1.0
-# A line with this share of its text in links is navigation, unless it is a paragraph or heading.
+# A line with this share of its text in links is navigation, unless it is a paragraph, a heading,
+# or alone amid content.
 LINK_SHARE = 0.7
 # Text counts this many times over if its element is marked as the article or follows the title.
 MARKED_WEIGHT = 8
@@ -138,7 +139,8 @@ def main_text(html: str) -> str:
     if not is_content.any():
         return ""
     first, end = _region(page, is_content * prose, usable)
-    navigation = ~is_content & (link_chars >= LINK_SHARE * chars)
+    linked = np.pad(link_chars >= LINK_SHARE * chars, 1)
+    navigation = linked[1:-1] & (linked[:-2] | linked[2:] | ~is_content)
     return "\n".join(
         line.text
         for at, line in enumerate(page.lines[first:end], start=first)
