@@ -168,7 +168,8 @@ def fit_tagger(
         _allowed_transitions(len(kinds)),
         seed,
     )
-    return Tagger(kinds, 2 * longest, classes, vocabulary, *map(np.float32, field))
+    weights, transitions = (values.astype(np.float32) for values in field)
+    return Tagger(kinds, 2 * longest, classes, vocabulary, weights, transitions)
 
 
 def _all_pattern_spans(texts: pa.Array) -> list[list[Span]]:
