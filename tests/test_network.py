@@ -1,18 +1,17 @@
 """The network algorithms against direct, single-machine solutions of the same problems."""
 
+import random
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
-from hypothesis import given
-from hypothesis import strategies as st
 
 from tests.support import assert_same_rows, frame, rows_of, sql, trip
 from tripmart.network.balancing import route_matrix_balancing
 from tripmart.network.catchments import catchments, main_destinations
 from tripmart.network.communities import communities, zone_communities
 from tripmart.network.flow_rank import long_run_shares, zone_flow_rank
-from tripmart.network.flow_tree import FlowTree
 from tripmart.network.rebalancing import empty_drives, fleet_rebalancing_plan
 from tripmart.network.shortest_paths import observed_legs, quickest_chains
 from tripmart.schemas import ZONES
@@ -159,27 +158,24 @@ def test_rebalancing_evens_out_every_location_at_nearly_least_mileage(spark, req
     assert sum(cars[link] * miles[link] for link in cars) <= 1.05 * least_mileage(miles, cars)
 
 
-NODES = st.integers(0, 6)
-LINKS = st.tuples(NODES, NODES).filter(lambda link: link[0] < link[1])
-
-
-@given(st.dictionaries(LINKS, st.tuples(st.integers(0, 9), st.integers(-20, 20))))
-def test_a_flow_evens_out_all_nodes_and_its_prices_prove_it_cheapest(costs_and_rides):
-    surpluses, costs = [0] * 7, {}
-    for (one, other), (cost, rides) in costs_and_rides.items():
-        costs[one, other] = cost
-        surpluses[one] += rides
-        surpluses[other] -= rides
-    plan = FlowTree(dict(enumerate(surpluses)), detour=100)
-    plan.improve(costs)
-    prices = plan.prices
-    for start, end, units in plan.drives():
-        assert units > 0
-        surpluses[start] -= units
-        surpluses[end] += units
-        assert prices[end] - prices[start] == costs[min(start, end), max(start, end)]
-    assert not any(surpluses)
-    assert all(abs(prices[one] - prices[other]) <= cost for (one, other), cost in costs.items())
+def test_rebalancing_of_many_separate_towns_can_be_made_exactly_the_shortest(spark):
+    rng, rides, miles = random.Random(0), [], {}
+    for town in range(0, 600, 10):
+        for one, other in rng.sample(list(combinations(range(town, town + 7), 2)), 9):
+            miles[one, other] = miles[other, one] = rng.randint(0, 9)
+            route, distance = rng.sample([one, other], 2), miles[one, other] / 100 + 0.001
+            rides += [trip(None, *route, trip_distance=distance)] * rng.randint(1, 20)
+    plan = rows_of(empty_drives(frame(spark, rides), allowed_ratio=1))
+    surplus = Counter(ride["dolocationid"] for ride in rides)
+    surplus.subtract(ride["pulocationid"] for ride in rides)
+    for start, end, _, count in plan:
+        assert count >= 0
+        surplus.update({start: -count, end: count})
+    assert not any(surplus.values())
+    for town in range(60):
+        cars = {(start, end): count for start, end, _, count in plan if start // 10 == town}
+        lengths = {link: miles[link] for link in cars}
+        assert sum(cars[link] * lengths[link] for link in cars) == least_mileage(lengths, cars)
 
 
 def test_rebalancing_drives_through_other_locations_where_that_is_shorter(spark):

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.calendar import within
 from tripmart.periods import REPORT_MONTH, Month
-from tripmart.runtime.scratch import materialize
+from tripmart.runtime.scratch import IteratedTable
 from tripmart.schemas import PICKUP, ROUTE
 from tripmart.sources.tables import read_trips
 
@@ -43,9 +43,10 @@ def expected_route_trips(trips: DataFrame, month: Month, sweeps: int = SWEEPS) -
         )
         for end in ROUTE
     ]
+    stored = IteratedTable("route_matrix")
     for sweep in range(sweeps):
         if sweep % SWEEPS_PER_CHECKPOINT == 0:
-            routes = materialize(routes, "route_matrix")
+            routes = stored.store(routes)
         for scaled in scalings:
             routes = routes.withColumn("expected_trips", scaled)
     return routes.select(*ROUTE, "base_trips", "actual_trips", "expected_trips")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tripmart.operators.enrich import airports
 from tripmart.operators.tally import tally
 from tripmart.operators.trip_ends import trip_ends
-from tripmart.runtime.scratch import materialize, materialize_observing
+from tripmart.runtime.scratch import IteratedTable
 from tripmart.schemas import ROUTE
 from tripmart.sources.tables import read_trips, read_zones
 
@@ -30,8 +30,9 @@ def catchments(locations: DataFrame) -> DataFrame:
     pass multiplies the pointers' reach, so chains of any length take only a few passes.
     """
     start = locations.withColumn("ahead", F.coalesce("main_destination", "locationid"))
-    pointers, seen = materialize_observing(
-        start.withColumn("least", F.col("ahead")), "pointers", F.count("*").alias("locations")
+    stored = IteratedTable("pointers")
+    pointers, seen = stored.store_observing(
+        start.withColumn("least", F.col("ahead")), F.count("*").alias("locations")
     )
 
     def followed(rows: DataFrame) -> DataFrame:
@@ -45,7 +46,7 @@ def catchments(locations: DataFrame) -> DataFrame:
             further = followed(further).selectExpr(
                 *locations.columns, "beyond AS ahead", "least(least, least_beyond) AS least"
             )
-        pointers, reach = materialize(further, "pointers"), reach * HOPS_PER_PASS
+        pointers, reach = stored.store(further), reach * HOPS_PER_PASS
 
     members = followed(pointers).selectExpr(*locations.columns, "least_beyond AS loop")
     areas = members.groupBy("loop").agg(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tripmart.operators.tally import tally
 from tripmart.operators.trip_ends import trip_ends
-from tripmart.runtime.scratch import materialize, materialize_observing
+from tripmart.runtime.scratch import IteratedTable, materialize, materialize_observing
 from tripmart.schemas import ROUTE
 from tripmart.sources.tables import read_trips, read_zones
 
@@ -33,7 +33,7 @@ def _links(trips: DataFrame) -> DataFrame:
     return tally(ends, ["locationid", "neighbour"], "trip_count")
 
 
-def _assess(members: DataFrame, links: DataFrame, all_ends: int) -> _Grouping:
+def _assess(members: DataFrame, links: DataFrame, all_ends: int, table: IteratedTable) -> _Grouping:
     """Measure a grouping's modularity and each location's best move.
 
     A location's ``pull`` towards a community is the modularity that it adds by being a member. Its
@@ -57,9 +57,8 @@ def _assess(members: DataFrame, links: DataFrame, all_ends: int) -> _Grouping:
         F.expr("max(IF(target = community, pull, NULL)) AS own_pull"),
         F.expr("max(pull) - max(IF(target = community, pull, NULL)) AS gain"),
     )
-    assessed, seen = materialize_observing(
+    assessed, seen = table.store_observing(
         moves,
-        "communities",
         F.expr(f"zeroifnull(sum(own_pull / 2 - pow(trip_ends / {all_ends}, 2))) AS modularity"),
         F.expr("zeroifnull(max(gain)) AS top_gain"),
         F.expr("max(struct(gain, locationid)).locationid AS top_mover"),
@@ -82,7 +81,8 @@ def communities(trips: DataFrame, zones: DataFrame) -> DataFrame:
         .join(zones, "locationid", "left")
         .selectExpr("locationid", "trip_ends", "xxhash64(borough) AS community")
     )
-    grouping, one_in = _assess(materialize(by_borough, "boroughs"), links, all_ends), 1
+    accepted, on_trial = IteratedTable("communities"), IteratedTable("communities")
+    grouping, one_in = _assess(materialize(by_borough, "boroughs"), links, all_ends, accepted), 1
     for step in count():
         if grouping.top_gain <= MIN_GAIN:
             break
@@ -91,9 +91,9 @@ def communities(trips: DataFrame, zones: DataFrame) -> DataFrame:
         moved = grouping.members.selectExpr(
             "locationid", "trip_ends", f"IF({moves}, best, community) AS community"
         )
-        tried = _assess(moved, links, all_ends)
+        tried = _assess(moved, links, all_ends, on_trial)
         if tried.modularity > grouping.modularity + MIN_GAIN / 2:
-            grouping = tried
+            grouping, accepted, on_trial = tried, on_trial, accepted
         else:
             one_in *= 2
     names = grouping.members.groupBy("community").agg(F.expr("min(locationid) AS community_id"))

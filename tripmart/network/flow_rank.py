@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tripmart.operators.joins import precomputed
 from tripmart.operators.tally import tally
-from tripmart.runtime.scratch import materialize_observing
+from tripmart.runtime.scratch import IteratedTable
 from tripmart.schemas import ROUTE
 from tripmart.sources.tables import read_trips
 
@@ -51,11 +51,12 @@ def long_run_shares(trips: DataFrame, follow_chance: float = FOLLOW_CHANCE) -> D
         F.expr("avg(visits - before) AS drift"),
         F.expr("sum(visits) AS total"),
     ]
+    stored = IteratedTable("visits")
     while True:
         for _ in range(STEPS_PER_CHECK):
             inflows = walk.join(moves, F.expr("locationid = origin"))
             walk = inflows.groupBy(F.expr("destination AS locationid")).agg(*step)
-        walk, seen = materialize_observing(walk, "visits", *progress)
+        walk, seen = stored.store_observing(walk, *progress)
         if (seen["change"] or 0) <= RELATIVE_ERROR / 2.5:
             return walk.select("locationid", (F.col("visits") / seen["total"]).alias("score"))
         # The total settles far more slowly than the proportions, so it is put where it belongs.

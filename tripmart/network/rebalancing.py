@@ -1,32 +1,25 @@
 """Planning the empty drives that bring cars back to where riders will need them.
 
-The method is the network simplex, whose costly step, the search of all links for shortcuts, runs on
-Spark. The plan so far gives each location a price; a join finds the links that undercut the prices
-most, and the plan takes them up. Trips and links stay on the cluster. Only the plan and the links
-found, a few rows per location, leave it.
+Shortest chains of links are found from every location with spare cars. An auction then decides
+which of them supplies which location that lacks cars, and the cars are traced along their chains.
 """
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.functions.amounts import from_hundredths, hundredths
-from tripmart.network.flow_tree import FlowTree
+from tripmart.network.auction import place_cars
+from tripmart.network.shortest_paths import cheapest_chains
 from tripmart.operators.quantiles import MEDIAN, exact_quantiles
-from tripmart.operators.ranking import top_within
 from tripmart.periods import REPORT_MONTH, Month
-from tripmart.runtime.literals import literal_rows
-from tripmart.runtime.scratch import materialize
-from tripmart.schemas import BIGINT, ROUTE, schema
+from tripmart.runtime.scratch import IteratedTable, materialize, scratch_folder
+from tripmart.schemas import ROUTE
 from tripmart.sources.tables import read_trips
 
 # The plan's mileage is proven to be at most this many times the least possible.
-ALLOWED_RATIO = 1.02
-LINKS_PER_SEARCH = 6
-MAX_LOCATIONS = 20_000
+ALLOWED_RATIO = 1.04
 
-_DRIVE = ("from_locationid", "to_locationid")
-_PRICES = schema(locationid=BIGINT, price=BIGINT)
-_DRIVES = schema(from_locationid=BIGINT, to_locationid=BIGINT, cars=BIGINT)
+_LINK = ["origin", "destination"]
 
 
 def _links(trips: DataFrame) -> DataFrame:
@@ -36,53 +29,52 @@ def _links(trips: DataFrame) -> DataFrame:
     )
     to_low = {"to_low": F.expr("IF(dolocationid = low, 1, -1)")}
     return exact_quantiles(rides, ["low", "high"], "miles", {"length": MEDIAN}, to_low).selectExpr(
-        f"stack(2, low, high, to_low, high, low, -to_low) AS ({', '.join(_DRIVE)}, brought)",
+        "stack(2, low, high, to_low, high, low, -to_low) AS (origin, destination, brought)",
         "length",
     )
 
 
-def _locations(links: DataFrame) -> list[Row]:
-    """Each location's ``surplus`` of cars and ``longest`` link."""
-    locations = links.groupBy(F.expr("from_locationid AS id")).agg(
-        F.expr("sum(brought) AS surplus"), F.expr("max(length) AS longest")
-    )
-    rows = locations.take(MAX_LOCATIONS + 1)
-    if len(rows) > MAX_LOCATIONS:
-        raise ValueError(f"more than {MAX_LOCATIONS} locations; plan each city on its own")
-    return sorted(rows)
-
-
-def _tempting_links(links: DataFrame, prices: DataFrame) -> list[Row]:
-    """Per location, the links with the greatest ``ratio`` of price difference to length."""
-    for end, price in zip(_DRIVE, ("price_here", "price_there"), strict=True):
-        links = links.join(prices.toDF(end, price), end)
-    rated = links.selectExpr("*", "abs(price_there - price_here) / greatest(length, 0.5) AS ratio")
-    order = [F.desc("ratio"), "length", "to_locationid"]
-    best = top_within(rated, ["from_locationid"], order, LINKS_PER_SEARCH, "choice")
-    return best.select(*_DRIVE, "length", "ratio").collect()
-
-
-def empty_drives(trips: DataFrame) -> DataFrame:
+def _cars_on_links(placed: DataFrame, chains: DataFrame, folder: str) -> DataFrame:
+    """Follow the ``placed`` cars from their targets back to their sources, a link at a time."""
+    stored = IteratedTable("drives", folder)
+    last_links = chains.selectExpr("source", "previous AS origin", "target AS destination")
+    drives = placed.where("cars > 0").selectExpr("source", "target AS destination", "cars")
+    drives = drives.join(last_links, ["source", "destination"]).withColumn("latest", F.lit(True))
+    while True:
+        unfinished = F.expr("latest AND origin <> source")
+        drives, seen = stored.store_observing(drives, F.bool_or(unfinished).alias("unfinished"))
+        if not seen["unfinished"]:
+            return drives.groupBy(_LINK).agg(F.sum("cars").alias("cars"))
+        earlier = drives.where(unfinished).selectExpr("source", "origin AS destination", "cars")
+        earlier = earlier.join(last_links, ["source", "destination"])
+        drives = drives.withColumn("latest", F.lit(False)).unionByName(
+            earlier.withColumn("latest", F.lit(True))
+        )
+
+
+def empty_drives(trips: DataFrame, allowed_ratio: float = ALLOWED_RATIO) -> DataFrame:
     """The ``cars`` to send each way along every link so that all locations end up even.
 
-    The search stops when no price difference exceeds a link's length by more than the allowed
-    ratio. By linear programming duality, no plan is then shorter by more than that ratio.
+    The search stops only when linear programming duality proves that no plan is shorter by more
+    than ``allowed_ratio``; at 1 the plan is a shortest one.
     """
-    spark = trips.sparkSession
-    links = materialize(_links(trips), "links")
-    locations = _locations(links)
-    detour = 1 + sum(location.longest for location in locations)
-    plan = FlowTree({location.id: location.surplus for location in locations}, detour)
-    shortlist = {}
-    while True:
-        tempting = _tempting_links(links, literal_rows(spark, plan.prices.items(), _PRICES))
-        if all(link.ratio <= ALLOWED_RATIO for link in tempting):
-            break
-        shortlist |= {(start, end): length for start, end, length, _ in sorted(tempting)}
-        plan.improve(shortlist)
-    return links.join(literal_rows(spark, plan.drives(), _DRIVES), list(_DRIVE), "left").select(
-        *_DRIVE, from_hundredths("length").alias("miles"), F.zeroifnull("cars").alias("cars")
-    )
+    if allowed_ratio < 1:
+        raise ValueError("no plan is shorter than the shortest")
+    with scratch_folder(trips.sparkSession) as folder:
+        links = materialize(_links(trips), "links", folder)
+        balances = links.groupBy("origin").agg(F.sum("brought").alias("surplus"))
+        sources = balances.where("surplus > 0").toDF("source", "surplus")
+        targets = balances.where("surplus < 0").selectExpr("origin target", "-surplus shortage")
+        chains = cheapest_chains(links.drop("brought"), sources.select("source"), folder)
+        pairs = chains.join(sources, "source").join(targets, "target")
+        drives = _cars_on_links(place_cars(pairs, allowed_ratio, folder), chains, folder)
+        plan = links.join(drives, _LINK, "left").select(
+            F.col("origin").alias("from_locationid"),
+            F.col("destination").alias("to_locationid"),
+            from_hundredths("length").alias("miles"),
+            F.zeroifnull("cars").alias("cars"),
+        )
+        return materialize(plan, "empty_drives")
 
 
 def fleet_rebalancing_plan(

@@ -3,15 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.operators.joins import precomputed
+from tripmart.operators.joins import broadcast_if_small
 from tripmart.operators.plausible import plausibly_timed
 from tripmart.operators.quantiles import MEDIAN, exact_quantiles
-from tripmart.runtime.scratch import materialize_observing
+from tripmart.runtime.scratch import IteratedTable, materialize
 from tripmart.schemas import ROUTE
 from tripmart.sources.tables import read_trips
 
 MIN_TRIPS_PER_LEG = 3
-LEGS_PER_CHECK = 4
 
 
 def observed_legs(trips: DataFrame) -> DataFrame:
@@ -21,51 +20,62 @@ def observed_legs(trips: DataFrame) -> DataFrame:
     return routes.where(F.col("row_count") >= MIN_TRIPS_PER_LEG).drop("row_count")
 
 
-def _extended(chains: DataFrame, legs: DataFrame) -> DataFrame:
-    """Try every leg after the chains that were ``improved`` last; keep what is strictly quicker."""
+def extended_chains(chains: DataFrame, links: DataFrame) -> DataFrame:
+    """Try every link after the chains that were ``improved`` last; keep what is strictly cheaper.
+
+    All chains that are tried have equally many legs, more than any that is known. Plain minima
+    thus suffice, and unlike the minimum of a struct they need no sorting.
+    """
+    longer = (
+        chains.where("improved")
+        .join(links, F.expr("target = origin"))
+        .selectExpr("source", "destination", "cost + length", "legs + 1", "origin", "true")
+    )
+    known = chains.selectExpr("source", "target", "cost", "legs", "previous", "false AS is_new")
     tried = (
-        chains.withColumn("via", F.expr("explode(IF(improved, array(NULL, target), array(NULL)))"))
-        .join(legs, F.expr("via = pulocationid"), "left")
-        .where("dolocationid IS DISTINCT FROM source")
-        .groupBy("source", F.expr("coalesce(dolocationid, target) AS target"))
+        known.union(longer)
+        .groupBy("source", "target")
         .agg(
-            F.expr("min(IF(via IS NULL, seconds, NULL)) AS old_seconds"),
-            F.expr("min(IF(via IS NULL, legs, NULL)) AS old_legs"),
-            F.expr("min(seconds + leg_seconds) AS new_seconds"),
-            F.expr("max(legs) + 1 AS new_legs"),
+            F.expr("min(cost) AS cost"),
+            F.expr("min(cost) IS DISTINCT FROM min(IF(is_new, NULL, cost)) AS improved"),
+            F.expr("min(legs) AS old_legs"),
+            F.expr("max(legs) AS new_legs"),
+            F.expr("min(IF(is_new, NULL, previous)) AS old_previous"),
+            # The hash parts equally cheap chains, whatever the order in which they arrive.
+            F.expr("min_by(previous, cost + hash(previous) / pow(2, 33)) AS new_previous"),
         )
-        .withColumn("seconds", F.least("old_seconds", "new_seconds"))
-        .withColumn("improved", F.expr("seconds IS DISTINCT FROM old_seconds"))
-    )
-    return tried.selectExpr(
-        "source", "target", "seconds", "IF(improved, new_legs, old_legs) AS legs", "improved"
     )
+    chosen = (f"IF(improved, new_{name}, old_{name}) AS {name}" for name in ("legs", "previous"))
+    return tried.selectExpr("source", "target", "cost", *chosen, "improved")
 
 
-def quickest_chains(legs: DataFrame) -> DataFrame:
-    """For every connected pair of locations, the least total time and the fewest legs that take it.
+def cheapest_chains(links: DataFrame, sources: DataFrame, folder: str | None = None) -> DataFrame:
+    """From each ``source`` to each other ``target`` in reach, the least ``cost`` of a chain.
 
-    Chains grow one leg at a time, from all starting points at once, until none gets quicker. They
-    stay partitioned by starting point, so growing them needs no shuffle while the legs are few
-    enough to broadcast.
+    ``links`` is a stored table of ``origin``, ``destination`` and a whole ``length``. Of the
+    cheapest chains one with fewest ``legs`` is taken; ``previous`` is its stop before the target.
+    Chains grow a link at a time, from all sources at once, until none gets cheaper.
     """
-    legs = precomputed(legs, "legs")
-    tasks = legs.sparkSession.sparkContext.defaultParallelism
-    sources = legs.selectExpr("pulocationid AS source").repartition(tasks, "source")
-    chains = sources.groupBy("source").agg(F.expr("true AS improved"))
-    chains = chains.selectExpr("*", "source AS target", "0L AS seconds", "0 AS legs")
+    links, stored = broadcast_if_small(links), IteratedTable("chains", folder)
+    tasks = links.sparkSession.sparkContext.defaultParallelism
+    chains = sources.selectExpr(
+        "source", "source AS target", "0L AS cost", "0 AS legs", "source previous", "true improved"
+    )
     while True:
-        for _ in range(LEGS_PER_CHECK):
-            chains = _extended(chains, legs)
-        chains, seen = materialize_observing(chains, "chains", F.expr("any(improved) AS growing"))
+        # The stored table is small beside what the join makes of it, so it is spread out first.
+        chains = extended_chains(chains.repartition(tasks, "source"), links)
+        chains, seen = stored.store_observing(chains, F.expr("any(improved) AS growing"))
         if not seen["growing"]:
-            return chains.where("source <> target").selectExpr(
-                "source AS from_locationid",
-                "target AS to_locationid",
-                "seconds AS travel_seconds",
-                "legs",
-            )
-        chains = chains.repartition(tasks, "source")
+            return chains.where("source <> target").drop("improved")
+
+
+def quickest_chains(legs: DataFrame) -> DataFrame:
+    """For each connected pair of locations, the least time and the fewest legs that take it."""
+    links = legs.select(*ROUTE, "leg_seconds").toDF("origin", "destination", "length")
+    links = materialize(links, "legs")
+    return cheapest_chains(links, links.selectExpr("origin AS source").distinct()).selectExpr(
+        "source AS from_locationid", "target AS to_locationid", "cost AS travel_seconds", "legs"
+    )
 
 
 def travel_time_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
