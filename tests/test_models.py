@@ -8,14 +8,26 @@ from statistics import mean, median
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, frame, rows_of, sql, trip, write_folder
 from tripmart.models.anomalies import score_trips, trip_anomaly_scores
 from tripmart.models.destinations import destination_model
-from tripmart.models.forecast import zone_demand_forecast
-from tripmart.models.quotes import cash_payment_model, fare_estimate_model, trip_duration_model
+from tripmart.models.forecast import (
+    HISTORY_DAYS,
+    forecast_next_week,
+    hourly_pickups,
+    zone_demand_forecast,
+)
+from tripmart.models.quotes import (
+    cash_payment_model,
+    fare_estimate_model,
+    quote_fares,
+    trip_duration_model,
+)
 from tripmart.models.rhythms import zone_profile_clusters
 from tripmart.schemas import CORE, DROPOFF, PICKUP
+from tripmart.sources.tables import read_trips
 
 LEARNING = f"{PICKUP} >= '2025-01-01' AND {PICKUP} < '2025-03-01'"
 MARCH = f"{PICKUP} >= '2025-03-01' AND {PICKUP} < '2025-04-01'"
@@ -97,6 +109,18 @@ def test_predictions_ignore_how_the_ride_turned_out(spark, small_dir, tmp_path,
     assert one[-1] == other[-1]
 
 
+def test_a_million_rides_outweigh_a_thousand(spark):
+    # The model can't bend to the third distance, so its fare pulls the others by its weight alone.
+    rides = frame(spark, [trip()]).selectExpr("*", "explode(sequence(0, 1001000)) AS id")
+    past = rides.withColumns(
+        {
+            "trip_distance": F.expr("IF(id < 1000, 4, pow(2, array(0, 1, 3, 4)[int(id % 4)]))"),
+            "fare_amount": F.expr("IF(id < 1000, 100D, 10D)"),
+        }
+    )
+    assert quote_fares(past, frame(spark, [trip()])).first()[-1] == pytest.approx(10, rel=0.02)
+
+
 @pytest.mark.parametrize("past", [[], [trip()], [trip()] * 30])
 @pytest.mark.parametrize("model", [*AMOUNT_MODELS, cash_payment_model])
 def test_predictions_need_no_variety_to_learn_from(spark, tmp_path, model, past):
@@ -131,13 +155,13 @@ def test_suggestions_beat_the_citys_favourites(spark, sample_dir):
     assert sum(row in suggested for row in trial) >= 1.2 * plain_hits
 
 
-def hourly_pickups(data_dir):
+def counted_pickups(data_dir):
     columns = f"pulocationid, date_trunc('hour', {PICKUP})"
     return Counter(select(data_dir, columns, f"pulocationid IS NOT NULL AND {PICKUP} IS NOT NULL"))
 
 
 def test_forecast_covers_every_hour_of_every_known_location(spark, data_dir):
-    counts, start = hourly_pickups(data_dir), at("2025-03-01")
+    counts, start = counted_pickups(data_dir), at("2025-03-01")
     known = {location for location, hour in counts if at("2024-12-01") <= hour < start}
     grid = [(location, start + timedelta(hours=n)) for location in known for n in range(168)]
     rows = rows_of(zone_demand_forecast(spark, data_dir))
@@ -146,7 +170,7 @@ def test_forecast_covers_every_hour_of_every_known_location(spark, data_dir):
 
 
 def test_forecast_beats_repeating_last_week(spark, lifelike_dir):
-    counts = hourly_pickups(lifelike_dir)
+    counts = counted_pickups(lifelike_dir)
     locations, hours, actual, forecast = zip(*rows_of(zone_demand_forecast(spark, lifelike_dir)))
     repeated = [counts[where, hour - timedelta(days=7)] for where, hour in zip(locations, hours)]
     error, plain_error = (np.sum(np.subtract(actual, guess) ** 2) for guess in (forecast, repeated))
@@ -154,6 +178,22 @@ def test_forecast_beats_repeating_last_week(spark, lifelike_dir):
     assert sum(forecast) == pytest.approx(sum(actual), rel=0.3)
 
 
+def test_the_history_keeps_every_trip_of_a_crowded_hour(spark, small_dir):
+    crowd = frame(spark, [trip(seconds=300 + n) for n in range(500)])
+    trips = read_trips(spark, small_dir, HISTORY_DAYS).dropna(subset="pulocationid").union(crowd)
+    counts = hourly_pickups(trips, HISTORY_DAYS).selectExpr("sum(trip_count)", "max(trip_count)")
+    total, busiest = counts.first()
+    assert total == trips.count() and busiest >= 500
+
+
+def test_a_crowd_that_comes_every_week_is_forecast(spark, small_dir):
+    mondays = [at("2024-12-02 08:00:00") + timedelta(weeks=n) for n in range(13)]
+    crowd = frame(spark, [trip(start, pu=9001) for start in mondays] * 500)
+    forecast = forecast_next_week(read_trips(spark, small_dir).union(crowd), HISTORY_DAYS)
+    (busiest,) = rows_of(forecast.orderBy(F.desc("forecast_trips")).limit(1))
+    assert busiest == (9001, at("2025-03-03 08:00:00"), 0, pytest.approx(500, rel=0.1))
+
+
 def test_forecast_depends_on_the_history_alone(spark, small_dir, tmp_path):
     history = sql(small_dir, f"SELECT * FROM trips WHERE {PICKUP} < '2025-03-01'").to_pylist()
     blind = zone_demand_forecast(spark, write_folder(tmp_path, trips=history))
@@ -205,19 +245,34 @@ def test_planted_faults_get_the_highest_scores_and_the_right_reason(spark):
         return trip(vendorid=number, **amounts | others)
 
     ordinary = [ride(0, 2 + n % 4 / 20, 10 + n % 3 / 2, seconds=560 + 2 * n) for n in range(60)]
+    ordinary += [ride(0, 20.0, 50.0, pu=76, do=77, seconds=730 + n) for n in range(30)]
     planted = {
         "distance": ride(1, miles=90.0),
         "duration": ride(2, seconds=40_000),
         "fare": ride(3, fare=400.0),
         "total": ride(4, total_amount=60.0),
         "clock": ride(5, pickup="2061-02-03 08:00:00", source_file="raw/2025-02.csv"),
-        "speed": ride(6, miles=900.0, do=77),
+        "speed": ride(6, 20.0, 50.0, pu=76, do=77, seconds=710),
     }
     scored = score_trips(frame(spark, [*ordinary, *planted.values()]))
     flagged = scored.where("anomaly_score > 4").select("vendorid", "main_reason")
     assert_same_rows(flagged, [(row["vendorid"], reason) for reason, row in planted.items()])
 
 
+def test_an_absurd_trip_on_an_unseen_route_ranks_in_the_top_hundredth(spark, sample_dir):
+    amounts = {"trip_distance": 150.0, "fare_amount": 9000.0, "total_amount": 9002.0}
+    absurd = trip(pu=9001, do=9002, seconds=4 * 3600, **amounts)
+    scored = score_trips(read_trips(spark, sample_dir).union(frame(spark, [absurd])))
+    ranked = rows_of(scored.orderBy(F.desc("anomaly_score")).select("pulocationid"))
+    assert ranked.index((9001,)) < 0.01 * len(ranked)
+
+
+def test_rare_routes_and_hours_raise_the_score(spark):
+    trips = [*[trip()] * 998, trip(do=3, vendorid=2), trip("2025-02-03 03:00:00", vendorid=3)]
+    scored = score_trips(frame(spark, trips)).select("vendorid", F.round("rarity_deviation", 1))
+    assert dict(rows_of(scored)) == {1: 0.0, 2: 3.0, 3: 3.0}
+
+
 def test_every_trip_gets_a_score(spark, data_dir):
     scored = trip_anomaly_scores(spark, data_dir).toArrow()
     assert_same_rows(scored.select(CORE), select(data_dir, ", ".join(CORE), "true"))

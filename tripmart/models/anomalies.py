@@ -3,8 +3,9 @@
 A trip's distance is compared with that of its route, its duration with that of similar distances
 at that time of day, and its fare with that of similar distances under that year's tariff. Each
 comparison is a deviation from the peers' median in units of their spread, both of which outliers
-can't move. Impossible speeds, totals that don't add up and clocks far from the file's month need no
-peers, and count alongside.
+can't move. The fewer peers a trip has, the more those of a wider circle count, up to the whole
+city. The rarity of its route and hour, impossible speeds, totals that don't add up and clocks far
+from the file's month count alongside.
 """
 
 from fractions import Fraction
@@ -14,20 +15,23 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.calendar import (
     date_of,
+    day_type_hour,
     duration_seconds,
     in_own_file,
     in_rush_hour,
     months_late,
 )
-from tripmart.operators.joins import precomputed
+from tripmart.operators.joins import broadcast_if_small, precomputed
 from tripmart.operators.quantiles import MEDIAN, exact_quantiles
 from tripmart.periods import HOUR_SECONDS
+from tripmart.runtime.scratch import materialize, materialize_observing
 from tripmart.schemas import CORE, PICKUP, ROUTE
 from tripmart.sources.tables import read_trips
 
 # Values are compared on a logarithmic scale with steps of 2%; distances are similar within 10%.
 VALUE_STEP, DISTANCE_STEP = 0.02, 0.1
-MIN_PEERS = 10
+# The norm of the next wider circle counts as much as this many peers.
+PRIOR_PEERS = 3
 MIN_SPREAD_STEPS = 5
 # The interquartile range of a normal distribution, in standard deviations.
 NORMAL_IQR = 1.349
@@ -37,43 +41,79 @@ TOP_MPH = 100
 # A total may be off by this share, and a row be this many months late, for a deviation of 1.
 TOTAL_TOLERANCE, USUAL_DELAY_MONTHS = 0.05, 2
 
+_CIRCLES = ("city", "wider", "peers")
 
-def _measures() -> dict[str, tuple[Column, list[Column]]]:
-    """Per compared measure, its value and what makes other trips its peers."""
+
+def _measures() -> dict[str, tuple[Column, list[Column], list[Column]]]:
+    """Per measure, its value, the traits of its wider circle, and its peers' further ones."""
     distance = F.col("trip_distance")
-    similar_distance = F.floor(F.log(distance) / DISTANCE_STEP)
+    rough_miles = F.floor(F.log(distance))
+    similar_miles = F.floor(F.log(distance) / DISTANCE_STEP)
     tariff = [F.year(date_of(PICKUP)), F.col("rate_code")]
     return {
-        "distance": (distance, [F.col(end) for end in ROUTE]),
-        "duration": (duration_seconds(), [similar_distance, in_rush_hour(PICKUP)]),
+        "distance": (distance, [F.col("pulocationid")], [F.col("dolocationid")]),
+        "duration": (duration_seconds(), [rough_miles], [similar_miles, in_rush_hour(PICKUP)]),
         # A refund is judged like the charge that it negates.
-        "fare": (F.abs("fare_amount"), [similar_distance, *tariff]),
+        "fare": (F.abs("fare_amount"), [rough_miles], [similar_miles, *tariff]),
     }
 
 
-def _with_steps_and_peers(trips: DataFrame) -> DataFrame:
-    columns = {}
-    for name, (value, traits) in _measures().items():
+def _occasions() -> dict[str, list[Column]]:
+    """The traits whose combinations may be rare: the route, and the hour at the pickup location."""
+    return {
+        "route": [F.col(end) for end in ROUTE],
+        "local_hour": [F.col("pulocationid"), day_type_hour(PICKUP)],
+    }
+
+
+def _group(name: str, traits: list[Column]) -> Column:
+    return F.xxhash64(F.lit(name), *traits, *map(F.isnull, traits))
+
+
+def _with_steps_and_circles(trips: DataFrame) -> DataFrame:
+    columns = {name: _group(name, traits) for name, traits in _occasions().items()}
+    for name, (value, wider, closer) in _measures().items():
         columns[f"{name}_value"] = value
         columns[f"{name}_step"] = F.floor(F.log(value) / VALUE_STEP)
-        columns[f"{name}_peers"] = F.xxhash64(F.lit(name), *traits, *map(F.isnull, traits))
+        for circle, traits in zip(_CIRCLES, ([], wider, wider + closer), strict=True):
+            columns[f"{name}_{circle}"] = _group(name, traits)
     return trips.withColumns(columns)
 
 
 def _norms(measured: DataFrame, names: list[str]) -> DataFrame:
-    """The ``median`` and ``spread`` of every group of ``peers`` large enough to judge by."""
-    pairs = ", ".join(f"{name}_peers, {name}_step" for name in names)
-    steps = measured.selectExpr(f"stack({len(names)}, {pairs}) AS (peers, step)").dropna()
-    quartiles = {"low": Fraction(1, 4), "median": MEDIAN, "high": Fraction(3, 4)}
-    return (
-        exact_quantiles(steps, ["peers"], "step", quartiles)
-        .where(F.col("row_count") >= MIN_PEERS)
-        .selectExpr(
-            "peers",
-            "median",
-            f"greatest((high - low) / {NORMAL_IQR}D, {MIN_SPREAD_STEPS}) AS spread",
-        )
+    """The ``median`` and ``spread`` of every group of ``peers``, drawn towards its wider circles.
+
+    A trip is no peer of itself, so one that is alone in a circle is judged by the wider ones only.
+    """
+    fields = (*_CIRCLES, "step")
+    stacked = ", ".join(f"{name}_{field}" for name in names for field in fields)
+    steps = measured.selectExpr(f"stack({len(names)}, {stacked})").toDF(*fields).dropna()
+    counts = materialize(steps.groupBy(*fields).count(), "steps")
+    in_circles = counts.withColumn("circle", F.explode(F.array(*_CIRCLES)))
+    quartiles = {"low": Fraction(1, 4), "middle": MEDIAN, "high": Fraction(3, 4)}
+    own = exact_quantiles(in_circles, ["circle"], "step", quartiles, copies="count").selectExpr(
+        "circle",
+        "middle",
+        f"greatest((high - low) / {NORMAL_IQR}D, {MIN_SPREAD_STEPS}) AS width",
+        f"(row_count - 1) / (row_count - 1 + {PRIOR_PEERS}) AS trust",
     )
+    own = materialize(own, "circles")
+    norms = counts.selectExpr(*_CIRCLES, "double(NULL) median", "double(NULL) spread").distinct()
+    for circle in _CIRCLES:
+        norms = norms.join(own.withColumnRenamed("circle", circle), circle).selectExpr(
+            *_CIRCLES,
+            "coalesce(median + trust * (middle - median), middle) AS median",
+            "coalesce(spread + trust * (width - spread), width) AS spread",
+        )
+    return norms.select("peers", "median", "spread")
+
+
+def _rarities(measured: DataFrame, name: str) -> DataFrame:
+    """By how many powers of ten each value of an occasion is rarer than that of a typical trip."""
+    typical = F.expr("sum(count * log10(count)) / sum(count) AS typical")
+    counts, seen = materialize_observing(measured.groupBy(name).count(), "occasions", typical)
+    rarity = F.greatest(F.lit(seen["typical"]) - F.log10("count"), F.lit(0.0))
+    return broadcast_if_small(counts.select(name, F.round(rarity, 6).alias(f"{name}_rarity")))
 
 
 def _speed_deviation() -> Column:
@@ -93,13 +133,13 @@ def _clock_deviation() -> Column:
 
 
 def score_trips(trips: DataFrame) -> DataFrame:
-    """Every trip with six deviations, their length as ``anomaly_score``, and the largest's name.
+    """Every trip with seven deviations, their length as ``anomaly_score``, and the largest's name.
 
-    Ordinary trips score below about 4. What can't be judged, for lack of values or peers, is 0.
+    Ordinary trips score below about 4. What can't be judged for lack of values is 0.
     """
     names = list(_measures())
-    scored = _with_steps_and_peers(trips)
-    norms = precomputed(_norms(scored, names), "norms")
+    scored = measured = _with_steps_and_circles(trips)
+    norms = precomputed(_norms(measured, names), "norms")
     deviations = {}
     for name in names:
         norm = norms.toDF(*[f"{name}_{column}" for column in norms.columns])
@@ -107,6 +147,9 @@ def score_trips(trips: DataFrame) -> DataFrame:
         deviations[name] = F.expr(
             f"IF({name}_value <= 0, {IMPOSSIBLE}, abs({name}_step - {name}_median) / {name}_spread)"
         )
+    for name in _occasions():
+        scored = scored.join(_rarities(measured, name), name, "left")
+    deviations["rarity"] = F.hypot(*(f"{name}_rarity" for name in _occasions()))
     deviations.update(speed=_speed_deviation(), total=_total_deviation(), clock=_clock_deviation())
     columns = {f"{name}_deviation": F.zeroifnull(value) for name, value in deviations.items()}
     reasons = " ".join(f"WHEN {name}_deviation THEN '{name}'" for name in deviations)

@@ -1,6 +1,5 @@
 """Next week's hourly pickups for every location."""
 
-from collections import Counter
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -10,6 +9,7 @@ from tripmart.functions.calendar import (
     date_of,
     day_type_hour,
     from_wall_seconds,
+    hour_of,
     slot_start,
     wall_seconds,
     week_hour,
@@ -17,84 +17,116 @@ from tripmart.functions.calendar import (
 )
 from tripmart.operators.tally import tally
 from tripmart.periods import HOUR_SECONDS, TRIAL_MONTH, DateRange
+from tripmart.runtime.scratch import materialize
 from tripmart.schemas import PICKUP
 from tripmart.sources.tables import read_trips
 
 HISTORY_DAYS = TRIAL_MONTH.shifted(-3).through(TRIAL_MONTH.shifted(-1))
 # A location's own rhythm counts as much as the city's once it should have had this many trips.
 PRIOR_TRIPS = 5
-# A location's hour is a one-off above this many times the whole city's usual, plus the margin.
-SPIKE_FACTOR, SPIKE_MARGIN = 3, 10
 
 
-def _week_hour_counts(trips: DataFrame, history: DateRange, week: DateRange) -> DataFrame:
-    """Per location and hour of the week, its ``past`` pickups and the ``actual`` ones in ``week``.
+def hourly_pickups(trips: DataFrame, days: DateRange) -> DataFrame:
+    """The ``trip_count`` of every location and ``hour_start`` in ``days`` that has any."""
+    pickups = trips.where(within(PICKUP, days)).dropna(subset="pulocationid")
+    pickups = pickups.withColumn("start", slot_start(wall_seconds(PICKUP), HOUR_SECONDS))
+    hourly = tally(pickups, ["pulocationid", "start"], "trip_count")
+    return hourly.withColumn("hour_start", from_wall_seconds("start")).drop("start")
+
 
-    A one-off, such as a heap of repeated rows, says little about next week and counts as one trip.
+def _usual_city_trips(past: DataFrame) -> DataFrame:
+    """The whole city's ``usual`` pickups by ``week_hour``, from the days that have any.
+
+    The median of a weekday's totals is spread over its hours like the medians of those hours, so
+    no single week can move it far. Mean daily shares decide where hourly medians are all zero.
     """
-    pickups = trips.where(within(PICKUP, DateRange(history.first, week.last)))
-    pickups = pickups.withColumn("start", slot_start(wall_seconds(PICKUP), HOUR_SECONDS))
-    hourly = tally(pickups.dropna(subset="pulocationid"), ["pulocationid", "start"], "trip_count")
-    earlier = F.expr(f"IF(start < {history.end_second}, trip_count, 0)")
-    counts = (
-        hourly.withColumn("hour_start", from_wall_seconds("start"))
+    by_hour = F.map_from_entries(F.collect_list(F.struct("hour", "trips")))
+    hours = (
+        past.groupBy(date_of("hour_start").alias("day"), hour_of("hour_start").alias("hour"))
+        .agg(F.sum("trip_count").alias("trips"))
+        .groupBy("day")
+        .agg(by_hour.alias("by_hour"), F.sum("trips").alias("day_trips"))
+        .selectExpr("*", "explode(sequence(0, 23)) AS hour")
+        .withColumn("trips", F.expr("zeroifnull(by_hour[hour])"))
+        .groupBy(F.weekday("day").alias("weekday"), "hour")
+        .agg(
+            F.expr("median(day_trips) AS usual_day"),
+            F.expr("median(trips) + avg(trips / day_trips) AS weight"),
+        )
+    )
+    return hours.selectExpr(
+        "weekday * 24 + hour AS week_hour",
+        "usual_day * weight / sum(weight) OVER (PARTITION BY weekday) AS usual",
+    )
+
+
+def _week_hour_counts(hourly: DataFrame, history: DateRange) -> DataFrame:
+    """Per location and hour of the week, its past ``shares`` of the city, and ``actual`` trips."""
+    earlier = within("hour_start", history)
+    share = F.col("trip_count") / F.sum("trip_count").over(Window.partitionBy("hour_start"))
+    return (
+        hourly.withColumn("share", share)
         .groupBy("pulocationid", week_hour("hour_start").alias("week_hour"))
         .agg(
-            F.sum(earlier).alias("past"),
-            F.max(earlier).alias("peak"),
-            F.sum(F.col("trip_count") - earlier).alias("actual"),
+            F.sum(F.when(earlier, F.col("share"))).alias("shares"),
+            F.sum(F.when(~earlier, F.col("trip_count"))).alias("actual"),
         )
     )
-    past, peak, city = F.col("past"), F.col("peak"), Window.partitionBy("week_hour")
-    usual = (F.sum(past).over(city) - F.max(peak).over(city)) / (len(history.dates) / 7)
-    one_off = F.when(peak > SPIKE_FACTOR * usual + SPIKE_MARGIN, peak - 1).otherwise(0)
-    return counts.withColumn("past", past - one_off)
 
 
 def _hourly_grid(trips: DataFrame, history: DateRange, week: DateRange) -> DataFrame:
-    """Every hour of ``week`` for every known location, with its ``past`` and ``actual`` pickups."""
-    counts = _week_hour_counts(trips, history, week)
+    """Every hour of ``week`` for every known location, with its ``past`` and ``actual`` pickups.
+
+    Past pickups are the location's shares of that hour in all weeks, at the city's ``usual`` level.
+    Every week thus has the same say, however busy it was.
+    """
+    hourly = materialize(hourly_pickups(trips, DateRange(history.first, week.last)), "hourly")
     hours = F.expr(f"sequence({week.start_second}L, {week.end_second - 1}L, {HOUR_SECONDS}L)")
     return (
-        counts.groupBy("pulocationid")
+        _week_hour_counts(hourly, history)
+        .groupBy("pulocationid")
         .agg(
-            F.expr("map_from_entries(collect_list((week_hour, (past, actual)))) AS by_hour"),
-            F.expr("sum(past) AS location_trips"),
+            F.expr("map_from_entries(collect_list((week_hour, (shares, actual)))) AS by_hour"),
+            F.expr("count(shares) > 0 AS known"),
         )
-        .where("location_trips > 0")
+        .where("known")
         .withColumn("start", F.explode(hours))
         .withColumn("hour_start", from_wall_seconds("start"))
-        .withColumn("counts", F.col("by_hour")[week_hour("hour_start")])
-        .select("pulocationid", "location_trips", "hour_start", "counts.*")
-        .fillna(0, ["past", "actual"])
+        .withColumn("week_hour", week_hour("hour_start"))
+        .join(_usual_city_trips(hourly.where(within("hour_start", history))), "week_hour", "left")
+        .selectExpr(
+            "pulocationid",
+            "hour_start",
+            "zeroifnull(usual) AS usual",
+            "zeroifnull(usual * by_hour[week_hour].shares) AS past",
+            "zeroifnull(by_hour[week_hour].actual) AS actual",
+        )
     )
 
 
 def forecast_next_week(trips: DataFrame, history: DateRange) -> DataFrame:
     """``forecast_trips`` for the 168 hours after ``history``, beside the ``actual_trips`` if known.
 
-    The forecast is the city's mean for that hour of the week, times the location's share of all
-    trips, times how much busier than that the location tends to be at that hour and type of day.
-    The last factor stays near 1 for locations with too few trips to tell.
+    The forecast is the city's usual level for that hour of the week, times the location's share of
+    all trips, times how much busier than that the location tends to be at that hour and type of
+    day. The last factor stays near 1 for locations with too few trips to tell.
     """
     week = DateRange(history.end, history.end + timedelta(days=6))
-    weekdays = Counter(day.weekday() for day in history.dates)
-    times_seen = F.lit([weekdays[day] for day in range(7)])[F.weekday(date_of("hour_start"))]
     like_hours = Window.partitionBy("pulocationid", day_type_hour("hour_start"))
     city = Window.partitionBy("hour_start")
 
     share = F.col("location_trips") / F.sum("location_trips").over(city)
     expected = share * F.sum("like_hour_trips").over(city)
     own_rhythm = (F.col("like_hour_trips") + PRIOR_TRIPS) / (expected + PRIOR_TRIPS)
-    city_mean = F.zeroifnull(F.try_divide(F.sum("past").over(city), times_seen))
     return (
         _hourly_grid(trips, history, week)
+        .withColumn("location_trips", F.sum("past").over(Window.partitionBy("pulocationid")))
         .withColumn("like_hour_trips", F.sum("past").over(like_hours))
         .select(
             "pulocationid",
             "hour_start",
             F.col("actual").alias("actual_trips"),
-            (city_mean * share * own_rhythm).alias("forecast_trips"),
+            (F.col("usual") * share * own_rhythm).alias("forecast_trips"),
         )
     )
 

@@ -1,8 +1,8 @@
 """Linear models that learn from a single pass over any number of trips.
 
 Trips are first condensed into cells, one per combination of categories and coarsely rounded
-numbers. MLlib then fits the cells' means, weighted by their sizes, so its iterations don't grow
-with the data. The fitted model is applied as a plain column expression.
+numbers. MLlib then fits the cells' means, each weighted by its number of different rides, so its
+iterations don't grow with the data. The fitted model is applied as a plain column expression.
 """
 
 from collections.abc import Mapping
@@ -19,8 +19,6 @@ from tripmart.runtime.scratch import materialize_observing
 
 TEXT_CODES = 256
 CELLS_PER_UNIT = 10
-# A cell's weight approaches this many rows as it grows, so a heap of copies can't bend the fit.
-FULL_CELL_WEIGHT = 200
 # The inverse variance of the prior on the coefficients; its pull fades as the data grows.
 AMOUNT_PRIOR, CHANCE_PRIOR = 0.02, 5.0
 COEFFICIENT_TOLERANCE = 1e-3
@@ -81,7 +79,8 @@ class _Cells:
 def _condense(features: Features, past: DataFrame, label: Column) -> _Cells:
     rounded = [F.floor(F.col(name) * CELLS_PER_UNIT) for name in features.numbers]
     means = [F.avg(name).alias(name) for name in (*features.numbers, "label")]
-    weight = F.count("*") / (1 + F.count("*") / FULL_CELL_WEIGHT)
+    # A record that is delivered again is no new evidence. A sketch spares shuffling the trips.
+    weight = F.approx_count_distinct(F.xxhash64(*past.columns)).cast("double")
     rows, seen = materialize_observing(
         features.add_to(past.withColumn("label", label))
         .groupBy(*features.categories, *rounded)

@@ -15,18 +15,21 @@ def exact_quantiles(
     value: str,
     quantiles: Mapping[str, Fraction],
     sums: Mapping[str, Column] | None = None,
+    copies: str | None = None,
 ) -> DataFrame:
     """Per group, its ``row_count``, the named ``quantiles`` of ``value`` and any further ``sums``.
 
     The quantile q of n rows is the value at position q * n, rounded up, in ascending order;
-    nothing is interpolated. ``value`` must not be null.
+    nothing is interpolated. ``value`` must not be null. If the rows are counted already, ``copies``
+    names the column that says for how many each stands.
 
     Rows are counted per value before anything is sorted. A group is thus as large as its number
     of different seconds or cents, however many trips it has.
     """
     sums = sums or {}
+    count = F.sum(copies) if copies else F.count("*")
     histogram = rows.groupBy(*keys, value).agg(
-        F.count("*").alias("rows"), *[F.sum(column).alias(name) for name, column in sums.items()]
+        count.alias("rows"), *[F.sum(column).alias(name) for name, column in sums.items()]
     )
     ascending = Window.partitionBy(*keys).orderBy(value)
     so_far = ascending.rowsBetween(Window.unboundedPreceding, Window.currentRow)
