@@ -8,13 +8,28 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.example import FEBRUARY_LINE, HEADER, JANUARY_LINES
-from tests.support import assert_same_rows, at, frame, rows_of, setting, write_lines
+from tests.support import (
+    assert_same_rows,
+    at,
+    frame,
+    plan_of,
+    rows_of,
+    setting,
+    write_folder,
+    write_lines,
+)
 from tripmart.functions.csv_text import split_fields, typed_value
 from tripmart.schemas import BIGINT, DOUBLE, INT, STRING, TIME, TRIP_LINES, schema
 from tripmart.sources.csv_files import find_files, open_files
-from tripmart.sources.line_archive import archived_key, restore_trip_files
+from tripmart.sources.line_archive import (
+    archived_files,
+    archived_key,
+    restore_trip_files,
+    restored_trip_files,
+)
 from tripmart.sources.trip_csv import parse_records, read_trip_csv
 from tripmart.sources.zone_csv import read_zone_csv
+from tripmart.streaming.raw_files import stream_raw_ingest
 
 TEXTS = schema(text=STRING)
 SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
@@ -104,6 +119,28 @@ def test_each_file_of_a_folder_is_read_by_its_own_header(spark, tmp_path):
     )
 
 
+def test_objects_and_folders_of_parts_with_any_name_are_read_in_one_scan(spark, tmp_path):
+    names = ["a b+c%20.csv", "in parts.csv/part 1", "plain.csv"]
+    for number, name in enumerate(names):
+        write_lines(tmp_path / "raw" / name, "vendorid", str(number))
+    trips = read_trip_csv(spark, f"{tmp_path}/raw")
+    expected = [(f"raw/{name.split('/')[0]}", number) for number, name in enumerate(names)]
+    assert_same_rows(trips.select("source_file", "vendorid"), expected)
+    assert plan_of(trips).count("FileScan") == 1
+
+
+def test_audit_and_ingests_agree_on_lines_with_bare_carriage_returns(spark, tmp_path):
+    texts = ["note,tpep_pickup_datetime", '"a\rb",2025-02-03 08:00:00', "c,2025-02-03 08:00:00\r"]
+    lines = [(number, "raw/2025-02.csv", text) for number, text in enumerate(texts)]
+    folder = write_folder(tmp_path, trip_csv_lines=lines)
+    archived = archived_files(frame(spark, lines, TRIP_LINES))
+    with restored_trip_files(spark, folder) as root:
+        for files in (archived, open_files(spark, f"{root}/raw")):
+            records = parse_records(files).select("line_text", "status")
+            assert_same_rows(records, list(zip(texts[1:], ["accepted", "malformed"])))
+    assert [row.trip_count for row in stream_raw_ingest(spark, folder).collect()] == [1]
+
+
 def test_a_pattern_selects_files_as_long_as_their_keys_differ(spark, tmp_path):
     for name in ("a/raw/2019-01.csv", "a/raw/2020-01.csv", "b/raw/2020-01.csv"):
         write_lines(tmp_path / name, HEADER)

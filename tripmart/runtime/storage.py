@@ -92,3 +92,17 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode("utf-8")
     finally:
         stream.close()
+
+
+def lines_of(spark: SparkSession, path: str) -> Iterator[str]:
+    """A file's lines up to each line feed, fetched one by one; a compressed file is unpacked."""
+    files, location = locate(spark, path)
+    hadoop = spark._jvm.org.apache.hadoop
+    codec = hadoop.io.compress.CompressionCodecFactory(files.getConf()).getCodec(location)
+    stream = codec.createInputStream(files.open(location)) if codec else files.open(location)
+    reader, line = hadoop.util.LineReader(stream, b"\n"), hadoop.io.Text()
+    try:
+        while reader.readLine(line):
+            yield line.toString()
+    finally:
+        reader.close()

@@ -7,7 +7,7 @@ cached, and both change with the same job commit.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.functions.calendar import date_of, file_month
@@ -62,11 +62,10 @@ class RecordStore:
         of_file = records.where(F.col("source_file") == month.file_key)
         rows = under_month(_sorted_out(of_file, [ACCEPTED]), month)
         folders = [self.trips.folder(month), self.quarantine.folder(month)]
-        write_partitions(rows, self.path, _PARTITIONS, emptying=folders)
-        accepted = self.trips.read([month]).select(F.lit(ACCEPTED))
-        statuses = self.quarantine.read([month]).select("reason").union(accepted)
-        counts = statuses.groupBy("reason").count().collect()
-        return dict.fromkeys(RECORD_STATUSES, 0) | dict(counts)
+        status, counts = F.coalesce("reason", F.lit(ACCEPTED)), Observation()
+        counted = rows.observe(counts, *[F.count_if(status == s).alias(s) for s in RECORD_STATUSES])
+        write_partitions(counted, self.path, _PARTITIONS, emptying=folders)
+        return counts.get
 
     def append_batch(self, records: DataFrame, batch_id: int, keep: Sequence[str]) -> None:
         """Add a stream's batch, with the statuses in ``keep`` as trips. A repeat replaces it."""

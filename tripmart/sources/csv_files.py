@@ -4,20 +4,23 @@ A "file" may be one object, or a folder of parts whose names give their order. I
 first line that isn't blank, and may recur further down, for instance at the top of every part.
 """
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
+from contextlib import closing
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.functions.csv_text import is_blank
 from tripmart.runtime import storage
 from tripmart.runtime.literals import literal_rows
 from tripmart.runtime.session import concurrently
 from tripmart.schemas import STRING, schema
 
 LINES = schema(source_file=STRING, line_text=STRING)
+# By default Spark would also end a line at a bare carriage return, such as one in a quoted note.
+LINE_END = "\n"
+
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 @dataclass(frozen=True)
@@ -55,11 +58,13 @@ def parts_of(spark: SparkSession, path: str) -> list[str]:
 
 
 def read_header(spark: SparkSession, path: str) -> str | None:
-    """A file's first line that isn't blank. Reading stops there."""
+    """A file's first line that isn't blank. Reading stops there, and takes no Spark job."""
     for part in parts_of(spark, path):
-        first = spark.read.text(part).where(~is_blank("value")).first()
-        if first:
-            return first.value
+        with closing(storage.lines_of(spark, part)) as lines:
+            for number, line in enumerate(lines):
+                text = line.removeprefix("" if number else _BYTE_ORDER_MARK).removesuffix("\r")
+                if text.strip(" "):
+                    return text
     return None
 
 
@@ -68,12 +73,27 @@ def read_headers(spark: SparkSession, paths: Mapping[str, str]) -> dict[str, str
     return {key: header for key, header in zip(paths, headers, strict=True) if header is not None}
 
 
+def line_text() -> Column:
+    """A line as read with ``LINE_END``, without the carriage return of a Windows line end."""
+    return F.expr(r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text")
+
+
+def _key_of_line(keys: Collection[str]) -> Column:
+    """The key that the path of a scanned line ends in, or else the path of its folder."""
+    if len(keys) == 1:
+        return F.lit(*keys)
+    ending = F.substring_index("_metadata.file_path", "/", -3)
+    unescaped = F.url_decode(F.replace(ending, F.lit("+"), F.lit("%2B")))
+    ending = F.when(ending.contains("%"), unescaped).otherwise(ending)
+    of_object = F.substring_index(ending, "/", -2)
+    return F.when(of_object.isin(*keys), of_object).otherwise(F.substring_index(ending, "/", 2))
+
+
 def open_files(spark: SparkSession, path: str) -> CsvFiles:
-    """The CSV file or files at ``path``. Large files are split between tasks as usual."""
+    """The CSV file or files at ``path``, as one scan. Large files are split between tasks."""
     paths = find_files(spark, path)
-    scans = [
-        spark.read.text(file).select(F.lit(key), "value").toDF(*LINES.names)
-        for key, file in paths.items()
-    ]
-    lines = reduce(DataFrame.union, scans) if scans else literal_rows(spark, [], LINES)
+    if not paths:
+        return CsvFiles(literal_rows(spark, [], LINES), {})
+    scan = spark.read.text(list(paths.values()), lineSep=LINE_END)
+    lines = scan.select(_key_of_line(paths).alias("source_file"), line_text())
     return CsvFiles(lines, read_headers(spark, paths))

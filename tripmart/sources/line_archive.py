@@ -21,6 +21,8 @@ from tripmart.sources.tables import read_trip_lines, read_zone_lines
 ZONE_FILE_KEY = "zones.csv"
 
 _OTHER_FILES = "raw/other-"
+# Readers take one carriage return for part of the line end, so a line's own is followed by another.
+_AS_WRITTEN = r"IF(endswith(line_text, '\r'), line_text || '\r', line_text) AS line_text"
 
 
 def _first_lines(lines: DataFrame) -> list[Row]:
@@ -57,7 +59,7 @@ def restore_trip_files(lines: DataFrame, root: str) -> None:
     body = lines.where(~F.col("line_id").isin([header.line_id for header in headers]))
     parts = f"{root}/_parts"
     # The prefix keeps Spark from taking an empty key for a missing one.
-    keyed = body.selectExpr("'key-' || source_file AS file", "line_text")
+    keyed = body.selectExpr("'key-' || source_file AS file", _AS_WRITTEN)
     keyed.write.partitionBy("file").text(parts)
     storage.make_folder(spark, f"{root}/raw")
     for folder in storage.list_names(spark, parts):
@@ -65,7 +67,7 @@ def restore_trip_files(lines: DataFrame, root: str) -> None:
         storage.move(spark, f"{parts}/{folder}", _restored_path(root, key))
     for header in headers:
         first_part = f"{_restored_path(root, header.source_file)}/head.txt"
-        storage.write_text(spark, first_part, f"{header.line_text}\n")
+        storage.write_text(spark, first_part, f"{header.line_text}\r\n")
 
 
 def _restored_path(root: str, key: str) -> str:
@@ -82,7 +84,7 @@ def archived_key(restored_key: str) -> Column:
 
 def restore_zone_file(lines: DataFrame, path: str) -> None:
     """Restore the archived zone file with its lines in order, since later records win."""
-    lines.orderBy("line_id").select("line_text").write.text(path)
+    lines.orderBy("line_id").selectExpr(_AS_WRITTEN).write.text(path)
 
 
 @contextmanager

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tripmart.functions.csv_text import field_text, is_blank, split_fields, typed_value
 from tripmart.operators.enrich import ZONE_TEXTS
 from tripmart.schemas import ZONES
+from tripmart.sources.csv_files import LINE_END, line_text
 
 # The texts by which the zone file says that a value isn't known.
 PLACEHOLDERS = ("NA", "N/A")
@@ -44,5 +45,5 @@ def read_zone_csv(spark: SparkSession, path: str, null_texts: Sequence[str] = ()
     position = F.struct(
         "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()
     )
-    lines = spark.read.text(path).select(position, "value").toDF("line_id", "line_text")
+    lines = spark.read.text(path, lineSep=LINE_END).select(position.alias("line_id"), line_text())
     return parse_zone_lines(lines, null_texts)

@@ -10,7 +10,14 @@ from tripmart.runtime import storage
 from tripmart.runtime.scratch import scratch_path
 from tripmart.schemas import MONTH
 from tripmart.sinks.record_store import RecordStore
-from tripmart.sources.csv_files import LINES, CsvFiles, find_files, parts_of, read_headers
+from tripmart.sources.csv_files import (
+    LINE_END,
+    CsvFiles,
+    find_files,
+    line_text,
+    parts_of,
+    read_headers,
+)
 from tripmart.sources.line_archive import archived_key, restored_trip_files
 from tripmart.sources.trip_csv import ACCEPTED, OTHER_MONTH, parse_records
 from tripmart.streaming.job import StreamJob, arriving_files
@@ -22,8 +29,8 @@ def arriving_lines(spark: SparkSession, raw_root: str, files_per_batch: int | No
     reader = arriving_files(spark, files_per_batch).option("recursiveFileLookup", True)
     below_raw = F.substring_index("_metadata.file_path", "/raw/", -1)
     name = F.url_decode(F.replace(F.substring_index(below_raw, "/", 1), F.lit("+"), F.lit("%2B")))
-    key = F.concat(F.lit("raw/"), name)
-    return reader.text(f"{raw_root}/raw").select(key, "value").toDF(*LINES.names)
+    key = F.concat(F.lit("raw/"), name).alias("source_file")
+    return reader.text(f"{raw_root}/raw", lineSep=LINE_END).select(key, line_text())
 
 
 def raw_ingest_job(
