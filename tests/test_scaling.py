@@ -5,6 +5,7 @@ import re
 import pytest
 
 from tests.support import assert_same_rows, plan_of, setting, sql
+from tripmart.network.shortest_paths import extended_chains
 from tripmart.operators.joins import BROADCAST_LIMIT_SETTING
 from tripmart.queries import ready_made_queries
 from tripmart.runtime import scratch, storage
@@ -51,6 +52,7 @@ def test_enriching_trips_shuffles_nothing(spark, small_dir):
         "quality/trip_validation",
         "streaming/stream_daily_report",
         "streaming/stream_trip_dedup",
+        "streaming/stream_refund_pairs",
         "network/travel_time_matrix",
     ],
 )
@@ -64,6 +66,16 @@ def test_results_are_the_same_when_nothing_is_small_enough_to_broadcast(spark, a
         assert_same_rows(result, sql(awkward_dir, statement(name)))
 
 
+def test_only_improved_chains_enter_the_join_and_none_by_a_null_key(spark, tmp_path):
+    columns = ["id source", "id target", "0L cost", "0 legs", "id previous", "id = 1 improved"]
+    chains = scratch.materialize(spark.range(9).selectExpr(*columns), "chains", str(tmp_path))
+    links = spark.range(9).selectExpr("id AS origin", "id + 1 AS destination", "1L AS length")
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        plan = plan_of(extended_chains(chains, links), "formatted")
+    assert re.findall(r"Join type: (\w+)", plan) == ["Inner"]
+    assert "EqualTo(improved,true), IsNotNull(target)" in plan
+
+
 @pytest.mark.parametrize("name", ["lookup_publish", "report_dashboard"])
 def test_a_cluster_without_a_database_keeps_the_lookup_in_its_own_catalog(
     spark, awkward_dir, monkeypatch, name

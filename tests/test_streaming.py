@@ -9,8 +9,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_same_rows, sql
-from tripmart.schemas import PICKUP
+from tests.support import arrow_table, assert_same_rows, sql, trip
+from tripmart.schemas import PICKUP, TRIPS
 from tripmart.sources.tables import read_zones
 from tripmart.statements import statement
 from tripmart.streaming.demand import busy_spells_job, demand_windows_job
@@ -69,6 +69,36 @@ def test_shuffled_arrivals_and_a_repeated_batch_change_nothing(spark, awkward_di
     assert_same_rows(job().read(), sql(awkward_dir, statement(f"streaming/{name}")))
 
 
+@pytest.mark.parametrize("build, stored", [(dedup_job, 3), (refund_pairs_job, 2)])
+def test_a_batch_of_one_day_reads_no_other_day(spark, tmp_path, build, stored):
+    def deliver(name, *trips):
+        pq.write_table(arrow_table(trips, TRIPS), tmp_path / f"inbox/{name}.parquet")
+        job = build(arriving_trips(spark, f"{tmp_path}/inbox"), f"{tmp_path}/job")
+        job.catch_up()
+        return job
+
+    (tmp_path / "inbox").mkdir()
+    deliver("first", trip("2025-02-03 23:59:59"), trip("2025-02-04 00:00:00"))
+    (other_day,) = tmp_path.glob("job/*/day=2025-02-04/*/*.parquet")
+    content = other_day.read_bytes()
+    # Corrupted on purpose: a batch that opened this file would fail.
+    other_day.write_bytes(bytes(len(content)))
+    late = [trip("2025-02-03 23:59:59", total_amount=amount) for amount in (12.0, -12.0)]
+    job = deliver("second", *late)
+    other_day.write_bytes(content)
+    assert job.read().count() == stored
+
+
+def test_a_job_has_the_state_partitions_that_it_asks_for(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    pq.write_table(arrow_table([trip()], TRIPS), tmp_path / "inbox/only.parquet")
+    settings = spark.conf.getAll
+    job = route_totals_job(arriving_trips(spark, f"{tmp_path}/inbox"), f"{tmp_path}/job", 11)
+    job.catch_up()
+    assert len(list(tmp_path.glob("job/checkpoint/state/0/[0-9]*"))) == 11
+    assert spark.conf.getAll == settings
+
+
 def test_a_repeated_batch_of_raw_files_is_stored_once(spark, example, tmp_path):
     job = raw_ingest_job(spark, str(example), f"{tmp_path}/job", files_per_batch=1)
     crash_after_writing(job)
@@ -86,6 +116,7 @@ def test_a_replay_takes_three_batches_and_resumes_once(
         pq.write_table(piece, tmp_path / f"trips.parquet/{number}.parquet")
 
     def counting_job(trips, path):
+        assert trips.columns == [PICKUP]
         starts.append(len(batches))
         files = trips.select("_metadata.file_path")
         return StreamJob(path, files, lambda rows, _: batches.append(rows.collect()), list)

@@ -4,9 +4,10 @@ import re
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
+from uuid import uuid4
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -29,6 +30,19 @@ def runs_in_one_process(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
+def with_setting(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """``rows`` in a session of their own that differs in one setting. Theirs isn't changed."""
+    spark, view = rows.sparkSession, f"handed_over_{uuid4().hex}"
+    session = spark.newSession()
+    for name, setting in (spark.conf.getAll | {key: value}).items() - session.conf.getAll.items():
+        session.conf.set(name, setting)
+    rows.createGlobalTempView(view)
+    try:
+        return session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

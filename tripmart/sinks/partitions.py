@@ -6,14 +6,26 @@ partitions is ever touched, whatever else its folder holds.
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tripmart.runtime import storage
 from tripmart.runtime.literals import literal_rows
 
 
+def read_if_present(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The columns ``schema`` of a Parquet table, which is empty until it is first written."""
+    if not storage.exists(spark, path):
+        return literal_rows(spark, [], schema)
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
+
+
 def write_partitions(
-    rows: DataFrame, path: str, columns: Sequence[str], emptying: Collection[str] = ()
+    rows: DataFrame,
+    path: str,
+    columns: Sequence[str],
+    emptying: Collection[str] = (),
+    max_file_rows: int | None = None,
 ) -> None:
     """Replace the partitions that receive rows; the ``emptying`` folders that get none are emptied.
 
@@ -23,6 +35,8 @@ def write_partitions(
     old_files = {folder: storage.any_path_in(spark, folder) for folder in emptying}
     # In capitals, since Spark would otherwise capitalise the mode by the rules of the JVM's locale.
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "DYNAMIC")
+    if max_file_rows:
+        writer = writer.option("maxRecordsPerFile", max_file_rows)
     writer.partitionBy(*columns).parquet(path)
     for folder, old_file in old_files.items():
         if old_file and storage.exists(spark, old_file):

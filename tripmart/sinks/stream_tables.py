@@ -3,22 +3,29 @@
 from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tripmart.operators.enrich import with_calendar
-from tripmart.periods import Month
+from tripmart.functions.calendar import date_of
 from tripmart.runtime import storage
 from tripmart.runtime.literals import literal_rows
-from tripmart.schemas import INT, MONTH, MONTH_FIELDS, schema
-from tripmart.sinks.month_tables import MonthTable
-from tripmart.sinks.partitions import write_partitions
+from tripmart.schemas import INT, PICKUP, STRING, schema
+from tripmart.sinks.partitions import read_if_present, write_partitions
+
+
+def _pickup_day() -> Column:
+    return date_of(PICKUP).cast("string").alias("day")
+
+
+def pickup_days(rows: DataFrame) -> list[str]:
+    """The days on which rows were picked up, as yyyy-MM-dd; the calendar bounds their number."""
+    return sorted(day for (day,) in rows.select(_pickup_day()).distinct().collect())
 
 
 @dataclass(frozen=True)
 class AppendTable:
-    """Rows with a pickup time, partitioned by its year and month and by the ``batch`` they came in.
+    """Rows with a pickup time, partitioned by its ``day`` and by the ``batch`` they came in.
 
     A repeated batch replaces its own partitions.
     """
@@ -28,16 +35,24 @@ class AppendTable:
     schema: StructType
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        dated = with_calendar(rows.select(*self.schema.names), *MONTH)
-        numbered = dated.withColumn("batch", F.lit(batch_id))
-        write_partitions(numbered, self.path, [*MONTH, "batch"])
+        placed = rows.select(*self.schema.names, _pickup_day(), F.lit(batch_id).alias("batch"))
+        write_partitions(placed.hint("rebalance", "day"), self.path, ["day", "batch"])
 
     def read(self) -> DataFrame:
-        return self.read_with_batch().select(*self.schema.names)
+        started = storage.exists(self.spark, self.path)
+        return self._read([self.path] if started else []).drop("batch")
+
+    def read_days(self, days: Collection[str]) -> DataFrame:
+        """The rows of some days with their ``batch``. No other day's files are even listed."""
+        names = {f"day={day}" for day in days} & set(storage.list_names(self.spark, self.path))
+        return self._read([f"{self.path}/{name}" for name in sorted(names)])
 
-    def read_with_batch(self, months: Collection[Month] | None = None) -> DataFrame:
-        partitioned = schema(self.schema, MONTH_FIELDS, batch=INT)
-        return MonthTable(self.spark, self.path, partitioned).read(months).drop(*MONTH)
+    def _read(self, folders: list[str]) -> DataFrame:
+        numbered = schema(self.schema, batch=INT)
+        if not folders:
+            return literal_rows(self.spark, [], numbered)
+        reader = self.spark.read.schema(schema(numbered, day=STRING)).option("basePath", self.path)
+        return reader.parquet(*folders).select(*numbered.names)
 
 
 @dataclass(frozen=True)
@@ -54,7 +69,4 @@ class SnapshotTable:
         write_partitions(edition, self.path, ["edition"])
 
     def read(self) -> DataFrame:
-        folder = f"{self.path}/edition=current"
-        if not storage.exists(self.spark, folder):
-            return literal_rows(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(folder)
+        return read_if_present(self.spark, f"{self.path}/edition=current", self.schema)

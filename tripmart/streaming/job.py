@@ -6,9 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from tripmart.runtime.session import with_setting
 from tripmart.schemas import PICKUP, TRIPS
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _POLL_SECONDS = 0.05
 
 
@@ -36,6 +36,9 @@ class StreamJob:
     The job's checkpoint and tables belong together, so all of them live under one ``path``. After
     a stop, Spark may repeat the last batch under the same id; ``write_batch`` gives the same result
     however often it is called.
+
+    ``state_partitions`` defaults to the session's number of shuffle partitions. The checkpoint
+    keeps the number of the first start for good.
     """
 
     path: str
@@ -43,25 +46,19 @@ class StreamJob:
     write_batch: Callable[[DataFrame, int], None]
     read: Callable[[], DataFrame]
     output_mode: str = "append"
+    state_partitions: int | None = None
 
     def _start(self, **trigger: str | bool) -> StreamingQuery:
-        spark = self.rows.sparkSession
-        writer = (
-            self.rows.writeStream.outputMode(self.output_mode)
+        rows = self.rows
+        if self.state_partitions:
+            rows = with_setting(rows, "spark.sql.shuffle.partitions", str(self.state_partitions))
+        return (
+            rows.writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.path}/checkpoint")
             .foreachBatch(self.write_batch)
             .trigger(**trigger)
+            .start()
         )
-        if self.output_mode == "append":
-            return writer.start()
-        # Every state partition commits files in every batch, and running totals are small: more
-        # partitions than cores would only add to that. The stream copies the setting as it starts.
-        usual = spark.conf.get(_SHUFFLE_PARTITIONS)
-        spark.conf.set(_SHUFFLE_PARTITIONS, min(int(usual), spark.sparkContext.defaultParallelism))
-        try:
-            return writer.start()
-        finally:
-            spark.conf.set(_SHUFFLE_PARTITIONS, usual)
 
     def start(self, every: str) -> StreamingQuery:
         """Start or resume the job, looking for new files at an interval such as ``5 minutes``."""

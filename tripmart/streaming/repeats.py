@@ -1,6 +1,6 @@
 """Recognising copies and refunds of rides, however long after the ride they arrive.
 
-Both share their ride's pickup time, so only the stored months that a batch touches are searched.
+Both share their ride's pickup time, so only the stored days that a batch touches are searched.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,35 +8,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripmart.operators.copies import expand_copies
-from tripmart.operators.enrich import with_calendar
-from tripmart.operators.joins import narrowed_to, precomputed
-from tripmart.operators.tally import tally
-from tripmart.runtime.scratch import scratch_folder
-from tripmart.schemas import CORE, CORE_FIELDS, DOUBLE, MONTH, RIDE, STRING, schema
-from tripmart.sinks.month_tables import months_of, rows_per_month
-from tripmart.sinks.stream_tables import AppendTable
+from tripmart.runtime.scratch import materialize, scratch_folder
+from tripmart.schemas import BIGINT, CORE, CORE_FIELDS, DOUBLE, RIDE, STRING, schema
+from tripmart.sinks.stream_tables import AppendTable, pickup_days
 from tripmart.streaming.job import StreamJob
 from tripmart.streaming.replay import replay_trips
 
 _RIDE_FIELDS = StructType([CORE_FIELDS[name] for name in RIDE])
 PAYMENTS = schema(_RIDE_FIELDS, total_amount=DOUBLE, source_file=STRING)
 REFUND_PAIRS = schema(_RIDE_FIELDS, amount=DOUBLE, charge_file=STRING, refund_file=STRING)
-# A month that has at most this share of a batch's rows is taken to have only late rows in it.
-LATE_SHARE = 0.1
-
-
-def _possible_originals(table: AppendTable, records: DataFrame) -> DataFrame:
-    """The stored records of which the arriving ``records`` could be copies, with their ``batch``.
-
-    A few late rows cost a scan of the months they belong to, but no shuffle of them.
-    """
-    dated = with_calendar(records, *MONTH)
-    counts = rows_per_month(dated)
-    late = {month for month, count in counts.items() if count <= LATE_SHARE * sum(counts.values())}
-    late_rows = dated.where(F.expr("year * 12 + month").isin([month.number for month in late]))
-    late_count = sum(counts[month] for month in late)
-    revisited = narrowed_to(table.read_with_batch(late), late_rows, CORE, late_count)
-    return table.read_with_batch(counts.keys() - late).union(revisited)
 
 
 def dedup_job(trips: DataFrame, path: str) -> StreamJob:
@@ -44,50 +24,43 @@ def dedup_job(trips: DataFrame, path: str) -> StreamJob:
     table = AppendTable(trips.sparkSession, f"{path}/records", CORE_FIELDS)
 
     def append_new(records: DataFrame, batch_id: int) -> None:
-        earlier = _possible_originals(table, records).where(F.col("batch") < batch_id)
-        sightings = earlier.unionByName(records.withColumn("batch", F.lit(batch_id)))
-        first_seen = sightings.groupBy(*CORE).agg(F.min("batch").alias("batch"))
-        table.append(first_seen.where(F.col("batch") == batch_id), batch_id)
+        earlier = table.read_days(pickup_days(records)).where(F.col("batch") < batch_id)
+        arrived = records.distinct()
+        same = [arrived[name].eqNullSafe(earlier[name]) for name in CORE]
+        table.append(arrived.join(earlier, same, "anti"), batch_id)
 
     return StreamJob(path, trips.select(*CORE), append_new, table.read)
 
 
-def _pairs_completed_by(payments: DataFrame, batch_id: int, folder: str) -> DataFrame:
-    """The pairs of a charge and its refund of which the later one came in this batch.
-
-    Equal refunds are counted before the join, so it gives about one row per charge even when a
-    ride comes many times over; only the counted result is multiplied out.
-    """
-    payments = payments.withColumn("amount", F.abs("total_amount"))
-    refunds = (
-        payments.where("total_amount < 0")
-        .groupBy(*RIDE, "amount", "source_file", "batch")
-        .agg(F.count("*").alias("copies"))
-        .withColumnsRenamed({"source_file": "refund_file", "batch": "refund_batch"})
+def _counted_pairs(charged: DataFrame, refunded: DataFrame) -> DataFrame:
+    """The charges of some counted payments beside the refunds of others, with their ``copies``."""
+    charges = charged.where("total_amount > 0").selectExpr(
+        *RIDE, "total_amount AS amount", "source_file AS charge_file", "copies AS charges"
     )
-    completed = (
-        payments.where("total_amount > 0")
-        .withColumnRenamed("source_file", "charge_file")
-        .join(precomputed(refunds, "refunds", folder), [*RIDE, "amount"])
-        .where(F.greatest("batch", "refund_batch") == batch_id)
+    refunds = refunded.where("total_amount < 0").selectExpr(
+        *RIDE, "-total_amount AS amount", "source_file AS refund_file", "copies AS refunds"
     )
-    return expand_copies(tally(completed, REFUND_PAIRS.names, "copies"))
+    paired = charges.join(refunds, [*RIDE, "amount"])
+    return paired.selectExpr(*REFUND_PAIRS.names, "charges * refunds AS copies")
 
 
 def refund_pairs_job(trips: DataFrame, path: str) -> StreamJob:
     """Append a row for a charge and its refund as soon as both have arrived.
 
-    Either may come first, so a table of payments remembers both kinds.
+    Either may come first, so a table of payments remembers both kinds. Equal payments are counted
+    before they are stored or joined; only the result is multiplied out.
     """
     spark = trips.sparkSession
-    payments = AppendTable(spark, f"{path}/payments", PAYMENTS)
+    payments = AppendTable(spark, f"{path}/payments", schema(PAYMENTS, copies=BIGINT))
     pairs = AppendTable(spark, f"{path}/refund_pairs", REFUND_PAIRS)
 
     def append_pairs(rows: DataFrame, batch_id: int) -> None:
-        payments.append(rows, batch_id)
-        known = payments.read_with_batch(months_of(with_calendar(rows, *MONTH)))
+        payments.append(rows.groupBy(*PAYMENTS.names).agg(F.count("*").alias("copies")), batch_id)
+        known = payments.read_days(pickup_days(rows))
+        new, earlier = known.where(f"batch = {batch_id}"), known.where(f"batch < {batch_id}")
+        completed = _counted_pairs(known, new).union(_counted_pairs(new, earlier))
         with scratch_folder(spark) as folder:
-            pairs.append(_pairs_completed_by(known, batch_id, folder), batch_id)
+            pairs.append(expand_copies(materialize(completed, "pairs", folder)), batch_id)
 
     paid = trips.dropna(subset=RIDE).where("total_amount <> 0")
     return StreamJob(path, paid.select(*PAYMENTS.names), append_pairs, pairs.read)

@@ -36,8 +36,8 @@ def _trip_files(
 ) -> Iterator[tuple[str, int]]:
     """A folder with a data folder's trips in enough files for several batches, and their number.
 
-    A large table has many files and is read where it is. Otherwise the pickup time and the
-    ``columns`` are copied into pieces.
+    A large table has many files and is read where it is. Otherwise its ``columns`` are copied
+    into pieces.
     """
     trips = read_trips(spark, data_dir)
     file_count = len(trips.inputFiles())
@@ -46,7 +46,7 @@ def _trip_files(
         return
     piece_rows = min(ceil(trips.count() / MIN_FILES), MAX_ROWS_PER_PIECE)
     with scratch_folder(spark) as folder:
-        needed = trips.select(*dict.fromkeys([PICKUP, *columns]))
+        needed = trips.select(*columns)
         needed.write.mode("append").option("maxRecordsPerFile", piece_rows).parquet(folder)
         pieces = storage.list_names(spark, folder)
         # In their stored order, the pieces of a batch share a few months instead of touching all.
@@ -60,7 +60,14 @@ def replay_trips(
     columns: Sequence[str],
     build_job: Callable[[DataFrame, str], StreamJob],
 ) -> DataFrame:
-    """The result of a job, built from a trip stream and a path, on a data folder's trips."""
-    path = scratch_path(spark, "stream")
+    """The result of a job, built from a trip stream and a path, on a data folder's trips.
+
+    The job gets the pickup time and the ``columns``, and no others, however the trips are stored.
+    """
+    path, columns = scratch_path(spark, "stream"), list(dict.fromkeys([PICKUP, *columns]))
     with _trip_files(spark, data_dir, columns) as (folder, file_count):
-        return replay(lambda size: build_job(arriving_trips(spark, folder, size), path), file_count)
+
+        def job_taking(files_per_batch: int) -> StreamJob:
+            return build_job(arriving_trips(spark, folder, files_per_batch).select(columns), path)
+
+        return replay(job_taking, file_count)

@@ -28,21 +28,28 @@ from tripmart.sources.tables import read_zones
 from tripmart.streaming.job import StreamJob
 from tripmart.streaming.replay import replay_trips
 
+# The city and the calendar bound these totals, and every partition commits files in every batch.
+STATE_PARTITIONS = 8
+
 DAILY_REPORT = schema(trip_date=DATE, do_borough=STRING, trip_count=BIGINT, total_revenue=DOUBLE)
 LEADERBOARD = schema(MONTH_FIELDS, zone_rank=INT, pickup_zone=STRING, trip_count=BIGINT)
 
 
-def route_totals_job(trips: DataFrame, path: str) -> StreamJob:
+def route_totals_job(
+    trips: DataFrame, path: str, state_partitions: int = STATE_PARTITIONS
+) -> StreamJob:
     """Upsert the route totals that a batch changes into a table partitioned by year and month."""
     table = MonthTable(trips.sparkSession, f"{path}/route_totals", ROUTE_TOTALS)
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
         merge_once(table, f"batch-{batch_id}", changed, replacing(ROUTE_MONTH))
 
-    return StreamJob(path, route_totals(trips), upsert, table.read, "update")
+    return StreamJob(path, route_totals(trips), upsert, table.read, "update", state_partitions)
 
 
-def daily_report_job(trips: DataFrame, path: str, zones: DataFrame) -> StreamJob:
+def daily_report_job(
+    trips: DataFrame, path: str, zones: DataFrame, state_partitions: int = STATE_PARTITIONS
+) -> StreamJob:
     """Keep a report of daily trips and revenue by destination borough current."""
     table = SnapshotTable(trips.sparkSession, f"{path}/daily_report", DAILY_REPORT)
     located = with_zone(trips, broadcast_if_small(zones), "do")
@@ -51,10 +58,12 @@ def daily_report_job(trips: DataFrame, path: str, zones: DataFrame) -> StreamJob
     def publish(days: DataFrame, _: int) -> None:
         table.replace(days.select("*", total_revenue()))
 
-    return StreamJob(path, totals, publish, table.read, "complete")
+    return StreamJob(path, totals, publish, table.read, "complete", state_partitions)
 
 
-def leaderboard_job(trips: DataFrame, path: str, zones: DataFrame) -> StreamJob:
+def leaderboard_job(
+    trips: DataFrame, path: str, zones: DataFrame, state_partitions: int = STATE_PARTITIONS
+) -> StreamJob:
     """Keep a leaderboard of each month's busiest pickup zones current.
 
     Every location is counted, so a zone that enters the list does so with all its trips.
@@ -68,7 +77,7 @@ def leaderboard_job(trips: DataFrame, path: str, zones: DataFrame) -> StreamJob:
         leaders = top_within(named, MONTH, order, TOP_ZONES, "zone_rank")
         table.replace(leaders.withColumnRenamed("pu_zone", "pickup_zone"))
 
-    return StreamJob(path, counts, publish, table.read, "complete")
+    return StreamJob(path, counts, publish, table.read, "complete", state_partitions)
 
 
 def stream_route_month(spark: SparkSession, data_dir: str) -> DataFrame:
