@@ -2,6 +2,7 @@
 
 from datetime import date
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
@@ -16,8 +17,10 @@ from tests.support import (
     trip,
     write_lines,
 )
+from tripmart.operators.enrich import with_calendar
 from tripmart.periods import Month
 from tripmart.plans import corrections, month_loads
+from tripmart.plans.report_job import month_filter, read_reports, write_reports
 from tripmart.runtime.scratch import unique_name
 from tripmart.schemas import (
     BIGINT,
@@ -140,6 +143,27 @@ def test_a_catalog_load_counts_what_it_leaves_out_and_is_read_by_partition(spark
     assert FEBRUARY.partition in file
 
 
+def test_reports_read_only_their_month_of_a_longer_table(spark, tmp_path):
+    trips = [trip("2025-01-10 08:00:00"), trip(), trip(), trip("2025-03-10 08:00:00")]
+    table = store_by_month(with_calendar(frame(spark, trips), *MONTH), f"{tmp_path}/trips")
+    name, lookup = unique_name("trips"), unique_name("lookup")
+    catalog.load_all_months(table, name)
+    frame(spark, [(1, "North", "Park", "Core")], ZONES).createTempView(lookup)
+    # Corrupted on purpose: a job that opened another month's file would fail.
+    for file in data_files(table.path).keys() - data_files(table.folder(FEBRUARY)).keys():
+        file.write_bytes(bytes(file.stat().st_size))
+    write_reports(spark, FEBRUARY, name, lookup, f"{tmp_path}/reports")
+    reports = rows_of(read_reports(spark, f"{tmp_path}/reports", FEBRUARY))
+    assert len(reports) == 5 and ("busiest_locations", "Park", 2.0) in reports
+    assert len(month_filter(spark, "unused", FEBRUARY, name).collect()) == 2
+
+
+def test_selecting_a_month_loads_no_other(spark, small_dir):
+    (file, *_) = month_filter(spark, small_dir, FEBRUARY).inputFiles()
+    table = Path(urlparse(file).path).parents[2]
+    assert {str(path.relative_to(table)) for path in table.glob("*/*")} == {FEBRUARY.partition}
+
+
 def test_a_backfill_stores_the_requested_months_once(spark, tmp_path):
     trips = frame(spark, [trip("2025-01-10 08:00:00"), trip(), trip(), trip(None)])
     run_dates = [date(2025, 2, 1), date(2025, 2, 28), date(2025, 4, 1)]

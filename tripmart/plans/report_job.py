@@ -8,8 +8,8 @@ from tripmart.operators.enrich import with_calendar
 from tripmart.operators.tally import tally
 from tripmart.periods import REPORT_MONTH, Month
 from tripmart.reports import monthly
-from tripmart.runtime.scratch import materialize, scratch_path
-from tripmart.runtime.session import concurrently, side_by_side
+from tripmart.runtime.scratch import materialize, scratch_folder, scratch_path
+from tripmart.runtime.session import side_by_side
 from tripmart.schemas import (
     BIGINT,
     CORE,
@@ -52,20 +52,27 @@ def write_reports(
     own, so every column of the month is read once.
     """
     trips = catalog.read_month(spark, trip_table, month)
-    hourly = tally(trips, ["trip_date", "hour"], "trip_count", "revenue_cents")
-    hourly = materialize(hourly, "hourly")
-    results = {
-        "total_trips_per_day": monthly.trips_per_day(hourly),
-        "busiest_locations": monthly.busiest_zones(trips, spark.table(lookup_table)),
-        "total_revenue_per_day": monthly.revenue_per_day(hourly),
-        "average_fare_by_payment": monthly.mean_fare_per_payment_type(trips),
-        "hourly_trip_distribution": monthly.trips_per_hour(hourly),
-    }
 
-    def write(name: str) -> None:
-        report_table(spark, report_root, name).replace(under_month(results[name], month), [month])
-
-    concurrently(spark, write, results)
+    def write(name: str, report: DataFrame) -> None:
+        report_table(spark, report_root, name).replace(under_month(report, month), [month])
+
+    def write_reports_over_time() -> None:
+        hourly = tally(trips, ["trip_date", "hour"], "trip_count", "revenue_cents")
+        with scratch_folder(spark) as folder:
+            hourly = materialize(hourly, "hourly", folder)
+            side_by_side(
+                spark,
+                lambda: write("total_trips_per_day", monthly.trips_per_day(hourly)),
+                lambda: write("total_revenue_per_day", monthly.revenue_per_day(hourly)),
+                lambda: write("hourly_trip_distribution", monthly.trips_per_hour(hourly)),
+            )
+
+    side_by_side(
+        spark,
+        write_reports_over_time,
+        lambda: write("busiest_locations", monthly.busiest_zones(trips, spark.table(lookup_table))),
+        lambda: write("average_fare_by_payment", monthly.mean_fare_per_payment_type(trips)),
+    )
 
 
 def read_reports(spark: SparkSession, report_root: str, month: Month) -> DataFrame:
@@ -102,7 +109,13 @@ def report_dashboard(spark: SparkSession, data_dir: str, month: Month = REPORT_M
     return read_reports(spark, report_root, month)
 
 
-def month_filter(spark: SparkSession, data_dir: str, month: Month = REPORT_MONTH) -> DataFrame:
-    """The trips behind a month's reports, selected from the catalog table by partition."""
-    trip_table = _scratch_trip_table(read_trips(spark, data_dir).select(*CORE))
+def month_filter(
+    spark: SparkSession, data_dir: str, month: Month = REPORT_MONTH, trip_table: str | None = None
+) -> DataFrame:
+    """The trips behind a month's reports, selected from a catalog table by partition.
+
+    Unless an existing ``trip_table`` is named, just that month is first loaded into a new one.
+    """
+    if trip_table is None:
+        trip_table = _scratch_trip_table(read_trips(spark, data_dir, month.days).select(*CORE))
     return catalog.read_month(spark, trip_table, month)
