@@ -3,6 +3,7 @@
 from bisect import bisect_left, bisect_right
 from math import sqrt
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import assert_same_rows, rows_of, sql
@@ -64,6 +65,14 @@ def test_the_seed_alone_decides_the_preview(spark, small_dir):
     assert sorted(first) != sorted(other)
 
 
+def test_the_sample_is_the_same_however_the_table_is_named_or_split(spark, small_dir, tmp_path):
+    trips = pq.read_table(f"{small_dir}/trips.parquet")
+    (tmp_path / "trips.parquet").mkdir()
+    for number, name in enumerate("cab"):
+        pq.write_table(trips[::-1][number::3], tmp_path / f"trips.parquet/{name}.parquet")
+    assert_same_rows(*(sampled_report_preview(spark, each) for each in (small_dir, str(tmp_path))))
+
+
 @pytest.mark.parametrize("query", [approx_fare_quantiles, approx_distinct_routes])
 def test_no_trips_give_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.amounts import from_hundredths
 from tripmart.functions.calendar import all_dates
+from tripmart.operators.copies import expand_copies
 from tripmart.operators.tally import tally
 from tripmart.periods import REPORT_MONTH, DateRange, Month
 from tripmart.runtime.scratch import scratch_path
@@ -14,13 +15,14 @@ ONE_IN = 10
 
 
 def repeatable_sample(rows: DataFrame, one_in: int = ONE_IN, seed: int = 0) -> DataFrame:
-    """Keep each row of a Parquet scan with chance 1 / ``one_in``, without a shuffle.
+    """Keep each row with chance 1 / ``one_in``, however the rows are stored or partitioned.
 
-    The draw is a hash of the row's place in its file. Unlike ``DataFrame.sample`` it is the same
-    on any cluster, and unlike a hash of values it draws the copies of a row one by one.
+    The draw is a hash of the row's values and of its number among its copies, so that copies are
+    drawn one by one.
     """
-    draw = F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index")
-    return rows.where(draw <= 2**64 // one_in - 2**63 - 1)
+    numbered = expand_copies(rows.groupBy(*rows.columns).agg(F.count("*").alias("copies")))
+    draw = F.xxhash64(F.lit(seed), "copy", *rows.columns, *map(F.isnull, rows.columns))
+    return numbered.where(draw <= 2**64 // one_in - 2**63 - 1).drop("copy")
 
 
 def store_sample(trips: DataFrame, path: str, one_in: int = ONE_IN, seed: int = 0) -> DataFrame:
