@@ -29,13 +29,9 @@ def distinct_records(trips: DataFrame) -> DataFrame:
     return records.join(files, "number").selectExpr(*CORE, "source_file AS first_file", "copies")
 
 
-def store_distinct_records(trips: DataFrame, path: str, regroup: bool = False) -> MonthTable:
-    """Write the distinct records, partitioned by the year and month of their pickup.
-
-    Every task writes a file for every month. For a history of many months, ``regroup`` gives
-    larger files at the price of a second shuffle.
-    """
-    return store_by_month(with_calendar(distinct_records(trips), *MONTH), path, regroup)
+def store_distinct_records(trips: DataFrame, path: str) -> MonthTable:
+    """Write the distinct records in few files, partitioned by their year and month of pickup."""
+    return store_by_month(with_calendar(distinct_records(trips), *MONTH), path)
 
 
 def match_refunds(trips: DataFrame) -> DataFrame:
