@@ -5,17 +5,19 @@ import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date, timedelta
 
 from pyspark.sql import SparkSession
 
 from tripmart.periods import DateRange, Month
-from tripmart.plans import corrections
+from tripmart.plans import compaction, corrections
 from tripmart.plans.ingest import ingest_raw_files
 from tripmart.plans.insight_job import write_insights
 from tripmart.plans.lookup_jobs import publish_zone_file
 from tripmart.plans.month_loads import BACKFILLED_TRIPS, backfill
 from tripmart.plans.monthly_run import run_month
+from tripmart.plans.release_gate import MIN_PERCENT, ReleaseGate, all_deliveries
 from tripmart.plans.report_job import write_reports
 from tripmart.plans.route_jobs import build_route_totals
 from tripmart.plans.steps import DEFAULT_RETRY, RetryPolicy
@@ -111,6 +113,24 @@ def _merge_files(args: Namespace) -> None:
     corrections.merge_files(MonthTable(spark, args.output, corrections.MERGED_TALLY), arrived)
 
 
+def _release(args: Namespace) -> None:
+    """Publish the deliveries that a gate hasn't seen yet, holding back those that are cut off."""
+    spark = build_session()
+    gate = ReleaseGate(spark, args.output, args.min_percent)
+    trips, resends = read_trips(spark, args.data_dir), read_resends(spark, args.data_dir)
+    gate.handle(all_deliveries(trips, resends))
+    for decision in gate.decisions().orderBy("source_file", "delivered_at").collect():
+        print(json.dumps(decision.asDict(), default=str))
+
+
+def _compact(args: Namespace) -> None:
+    """Rewrite the months of a trip table whose files are too many, too large or mixed in time."""
+    spark = build_session()
+    columns = spark.read.parquet(args.table, mergeSchema=True).schema
+    table = MonthTable(spark, args.table, columns)
+    print(json.dumps({"months_rewritten": compaction.compact(table, args.max_rows)}))
+
+
 def _follow(job: StreamJob, every: str | None) -> None:
     if every:
         job.start(every).awaitTermination()
@@ -126,9 +146,11 @@ def _stream(args: Namespace) -> None:
     trips = arriving_trips(spark, args.inbox, args.files_per_batch)
     if args.job in ZONE_STREAMS:
         zones = materialize(read_zone_csv(spark, args.zone_file), "zones")
-        _follow(ZONE_STREAMS[args.job](trips, args.output, zones), args.every)
+        job = ZONE_STREAMS[args.job](trips, args.output, zones)
     else:
-        _follow(TRIP_STREAMS[args.job](trips, args.output), args.every)
+        job = TRIP_STREAMS[args.job](trips, args.output)
+    partitions = args.state_partitions or job.state_partitions
+    _follow(replace(job, state_partitions=partitions), args.every)
 
 
 def _stream_ingest(args: Namespace) -> None:
@@ -190,9 +212,15 @@ def _parser() -> ArgumentParser:
     command("rerun-resent", _rerun_resent, "--data-dir", "--output")
     command("merge-files", _merge_files, "--data-dir", "--output")
 
+    release = command("release", _release, "--data-dir", "--output")
+    release.add_argument("--min-percent", type=float, default=MIN_PERCENT)
+    compact = command("compact", _compact, "--table")
+    compact.add_argument("--max-rows", type=int, default=compaction.MAX_FILE_ROWS)
+
     stream = command("stream", _stream, "--inbox", "--output")
     stream.add_argument("job", choices=[*TRIP_STREAMS, *ZONE_STREAMS])
     stream.add_argument("--zone-file")
+    stream.add_argument("--state-partitions", type=int, help="fixed for good by the first start")
     for streaming in (stream, command("stream-ingest", _stream_ingest, "--raw-root", "--output")):
         streaming.add_argument("--every", help='such as "5 minutes"; default: catch up and stop')
         streaming.add_argument("--files-per-batch", type=int, help="default: all that are waiting")
