@@ -45,6 +45,9 @@ LAYOUTS = {
         <div class="t">{ending}</div></div><div>{links}{note}</div>""",
     "sections": "<main>{title}<section>{opening}</section><section>{ending}</section></main>{note}",
     "table": "<table><tr><td>{links}<td>{title}{breaks}<td>{links}<tr><td>{note}</table>",
+    "comments inside": "<div>{links}</div><div>{title}{body}<div>{remarks}</div></div>",
+    "own header": """<div class="layout sidebar-left"><header>{links}</header><div class="post">
+        <header>{title}</header>{body}</div><aside>{note}</aside></div><footer>{note}</footer>""",
     "in a form": "<form><div>{links}</div><div>{title}{body}</div></form>",
     "unclosed": "<nav>{links}</nav></span></div><article>{title}{unclosed}</article><footer>{note}",
     "bare": "{links}{title}{body}{links}",

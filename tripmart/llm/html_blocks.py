@@ -40,9 +40,10 @@ _FURNITURE_WORDS = frozenset(
     replies reply respond share sharing side sidebar signup social sponsor sponsored subscribe
     toolbar topbar widget""".split()
 )
+_ARTICLE_WORDS = frozenset("article content entry main post story".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # A class such as "has-sidebar" or "tag-cookies" describes an element without naming it.
-_DESCRIPTIVE_NAME = re.compile(r"\S*\b(?:category|has|no|tag|with|without)[-_]\S*")
+_DESCRIPTIVE_NAME = re.compile(r"\b(?:category|has|no|tag|with|without)[-_]")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -54,6 +55,7 @@ class Element:
     names: str
     parent: "Element | None"
     furniture: bool
+    in_article: bool
     first: int
     end: int = 0
 
@@ -68,6 +70,11 @@ class Line:
     element: Element
 
 
+def _name_words(names: str) -> set[str]:
+    own = (name for name in names.split() if not _DESCRIPTIVE_NAME.search(name))
+    return {word.lower() for name in own for word in _NAME_WORD.findall(name)}
+
+
 def _is_hidden(attributes: dict[str, str]) -> bool:
     return (
         "hidden" in attributes
@@ -82,7 +89,7 @@ class LineCollector(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
-        self.elements = [Element("", "", None, False, 0)]
+        self.elements = [Element("", "", None, False, False, 0)]
         self._block = self.elements[0]
         self._open: list[tuple[str, bool]] = []
         self._open_counts: Counter[str] = Counter()
@@ -90,13 +97,14 @@ class LineCollector(HTMLParser):
         self._muted = self._tags = self._link_chars = 0
 
     def _is_furniture(self, tag: str, names: str, role: str) -> bool:
-        words = {word.lower() for word in _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", names))}
+        words = _name_words(names)
         if tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES or words & _FURNITURE_WORDS:
             return True
+        if tag != "header" and "header" not in words:
+            return False
         # An article's own header holds its title.
-        in_article = self._open_counts["article"] or self._open_counts["main"]
-        own_header = in_article or words & {"article", "entry", "post", "story"}
-        return (tag == "header" or "header" in words) and not own_header
+        named_article = (words | _name_words(self._block.names)) & _ARTICLE_WORDS
+        return not (named_article or self._open_counts["article"] or self._open_counts["main"])
 
     def _end_line(self) -> None:
         if self._pieces and not self._muted:
@@ -142,7 +150,8 @@ class LineCollector(HTMLParser):
         self._open_counts[tag] += 1
         self._muted += muting
         if is_block:
-            self._block = Element(tag, names, self._block, furniture, len(self.lines))
+            in_article = self._open_counts["article"] > 0
+            self._block = Element(tag, names, self._block, furniture, in_article, len(self.lines))
             self.elements.append(self._block)
 
     def handle_endtag(self, tag: str) -> None:

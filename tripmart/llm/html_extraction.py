@@ -6,9 +6,10 @@ extraction via tag ratios" (2010). Lines of the upper cluster locate the content
 then widened to whole elements, so that headings and short paragraphs stay with their article.
 """
 
-from collections import Counter
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
 from contextlib import suppress
+from itertools import filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,8 @@ LINK_SHARE = 0.7
 MARKED_WEIGHT = 8
 # An element like the article's own, beside it, continues the article if it has this share of text.
 SEQUEL_SHARE = 0.2
+# An unmarked comment has a byline of at most this length, and at most this many lines with it.
+BYLINE_CHARS, COMMENT_LINES = 50, 4
 
 _KERNEL = np.exp(-0.5 * (np.arange(-3, 4) / SMOOTHING) ** 2)
 _CONTAINERS = frozenset(["", "article", "body", "center", "div", "form", "main", "section", "td"])
@@ -55,25 +58,47 @@ def _around(element: Element | None) -> Iterator[Element]:
         element = element.parent
 
 
+def _comment_threads(page: LineCollector) -> list[Element]:
+    """Outside any article, two or more like elements side by side that each open with a byline."""
+    alike = defaultdict(list)
+    for element in page.elements:
+        if element.tag in ("div", "li") and not element.in_article:
+            alike[element.parent, element.tag, element.names].append(element)
+
+    def is_signed(element: Element) -> bool:
+        if not 2 <= element.end - element.first <= COMMENT_LINES:
+            return False
+        byline = page.lines[element.first]
+        return len(byline.text) <= BYLINE_CHARS and byline.element.tag not in ("h1", "h2", "h3")
+
+    threads = (each for each in alike.values() if len(each) > 1 and all(map(is_signed, each)))
+    return [comment for thread in threads for comment in thread]
+
+
 def _outside_furniture(page: LineCollector, prose: np.ndarray) -> np.ndarray:
-    """Which lines no marked furniture holds.
+    """Which lines are neither in marked furniture nor in reader comments.
 
-    A mark is ignored on an element with the title and nearly all prose, such as a form around the
-    whole page.
+    If that leaves no title or article, marks are ignored on the elements with a title and most of
+    the prose, such as a form around the whole page.
     """
-    prose_before = np.append(0, prose.cumsum())
-    titles_before = np.cumsum([0, *(line.element.tag == "h1" for line in page.lines)])
-    outside = np.ones(len(prose), bool)
-    for element in page.elements:
-        if element.furniture:
-            first, end = element.first, element.end
-            wraps_page = (
-                titles_before[end] > titles_before[first]
-                and titles_before[end] - titles_before[first] == titles_before[-1]
-                and prose_before[end] - prose_before[first] > 0.8 * prose_before[-1]
-            )
-            outside[first:end] &= wraps_page
-    return outside
+    is_title = np.array([line.element.tag == "h1" for line in page.lines])
+    in_article = np.array([line.element.in_article for line in page.lines])
+
+    def outside(elements: Iterable[Element]) -> np.ndarray:
+        free = np.ones(len(prose), bool)
+        for element in elements:
+            free[element.first : element.end] = False
+        return free
+
+    def wraps_page(element: Element) -> bool:
+        held = slice(element.first, element.end)
+        return is_title[held].any() and 2 * prose[held].sum() > prose.sum()
+
+    furniture = [each for each in page.elements if each.furniture] + _comment_threads(page)
+    usable = outside(furniture)
+    if (usable & (is_title | in_article)).any():
+        return usable
+    return outside(filterfalse(wraps_page, furniture))
 
 
 def _containers(page: LineCollector) -> dict[Element, Element]:
