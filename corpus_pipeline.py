@@ -6,6 +6,9 @@ columns are left behind. A null text counts as empty, ids may be null or recur,
 stays empty.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +19,7 @@ from tripmart.llm.quality_classifier import drop_low_quality, fit_quality_model,
 from tripmart.llm.sentence_pieces import encode_pieces, load_piece_model
 from tripmart.llm.tables import DOCUMENT_COLUMNS, read_table
 from tripmart.runtime.scratch import IteratedTable
+from tripmart.runtime.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,3 +66,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored.store(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data-dir", required=True)
+    parser.add_argument("--output", required=True, help="a folder that doesn't exist yet")
+    args = parser.parse_args(arguments)
+    run(build_session(), args.data_dir).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -212,7 +212,7 @@ def benchmark_matches(
             _seeded_passages(texts, seeds, filter_bits, folder)
             .join(worded, "item")
             # Spreads the alignments of an item that leaked everywhere.
-            .repartition("key", "item")
+            .repartition("key", "item", "offset")
             .withColumn("found", align_all.asNondeterministic()("words", "passage"))
             .where(earned >= F.least(needed, n_words))
             .groupBy("key", "item")

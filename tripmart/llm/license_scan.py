@@ -81,8 +81,8 @@ def scan_licenses(
     one of its texts. ``catalog`` has ``license_id``, ``terms`` and ``text``, and defaults to the
     ``known_licenses``; terms other than ``TERMS`` count as strictest. Only matches are shuffled.
 
-    A text without a match, also a null or empty one, gets no ids and null terms. Every row is judged
-    by its own text, whatever its id. Catalog rows without an id or without words are ignored.
+    A text without a match, also a null or empty one, gets no ids and null terms. Every row is
+    judged by its own text, whatever its id. Catalog rows without an id or words are ignored.
     """
     catalog = known_licenses(docs.sparkSession) if catalog is None else catalog
     digests = (
