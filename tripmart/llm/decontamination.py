@@ -5,7 +5,7 @@
    count, so an item that leaked a million times keeps its seeds.
 2. A bit filter of fixed size picks the corpus's runs that may be seeds, and those are joined to
    the seeds. Neither table is ever held in one place.
-3. Each hit marks a passage, which is aligned with the item word by word.
+3. A hit of three words, or two hits of two, mark a passage, which is aligned with the item.
 """
 
 from collections.abc import Iterator
@@ -63,22 +63,24 @@ def _item_runs(
 
 
 def _seeds(items: DataFrame, frequencies: Frequencies, folder: str) -> DataFrame:
-    """Every item's rare runs. The rarer half of its longest runs count as rare in any case."""
+    """Every item's rare runs, and whether they are of its ``longest`` width.
+
+    However common its words, an item keeps the rarer half of those, and a third of the others.
+    """
     runs = items.mapInArrow(partial(_item_runs, frequencies=frequencies), _RUNS)
     runs = materialize(runs, "item_runs", folder)
     holders = runs.groupBy("seed").agg(F.count_distinct("item").alias("holders"))
     item = Window.partitionBy("item")
     by_rarity = Window.partitionBy("item", "width").orderBy("log_chance")
-    rarer_half = (F.percent_rank().over(by_rarity) <= 0.5) & (
-        F.col("width") == F.max("width").over(item)
-    )
+    among_rarest = F.percent_rank().over(by_rarity) <= F.expr("IF(longest, 1 / 2, 1 / 3)")
     return (
         runs.join(holders, "seed")
         .withColumn("fewest_holders", F.min("holders").over(item))
         .where(F.col("holders") <= TEMPLATE_FACTOR * F.col("fewest_holders"))
-        .withColumn("rare", (F.exp("log_chance") <= RARE_CHANCE) | rarer_half)
+        .withColumn("longest", F.col("width") == F.max("width").over(item))
+        .withColumn("rare", (F.exp("log_chance") <= RARE_CHANCE) | among_rarest)
         .where("rare")
-        .select("seed", "item", "place", "n_words")
+        .select("seed", "item", "place", "n_words", "longest")
     )
 
 
@@ -121,7 +123,9 @@ def _marked_passages(hits: DataFrame) -> DataFrame:
         .agg(
             F.greatest(F.min(origin) - F.col("n_words"), F.lit(0)).alias("start"),
             (F.max(origin) + 2 * F.col("n_words")).alias("end"),
+            F.expr("any(longest) OR count(*) > 1 AS enough"),
         )
+        .where("enough")
         .groupBy("key")
         .agg(F.collect_list(F.struct("item", "start", "end")).alias("marks"))
     )
