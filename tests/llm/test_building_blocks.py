@@ -1,7 +1,6 @@
 """Slices, word hashes, corpus counts and connected groups, against doing the same by hand."""
 
 import random
-import re
 from collections import Counter
 
 import numpy as np

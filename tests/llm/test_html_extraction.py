@@ -26,7 +26,7 @@ PARTS = {
     "ending": "".join(f"<p>{block}</p>" for block in BLOCKS[3:]),
     "links": "<ul>" + "".join(f'<li><a href="/{n}">{prose(n, 3)}</a>' for n in range(9)) + "</ul>",
     "note": f"<p>{prose(4, 25)}</p>",
-    "remarks": "".join(f"<div><b>Reader {n}</b><p>{prose(n, 120)}</p></div>" for n in range(10, 16)),
+    "remarks": "".join(f"<div><b>Reader {n}</b><p>{prose(n, 120)}</p></div>" for n in range(5, 11)),
 }
 LAYOUTS = {
     "semantic": """<header><h1>Site</h1>{note}</header><nav>{links}</nav><main><article>

@@ -62,8 +62,15 @@ def test_no_two_licences_share_a_digest(spark):
 
 
 def test_odd_rows_and_an_odd_catalog_too_large_to_broadcast(spark):
-    catalog = [("A", "permissive", "Use it."), ("A", "permissive", "USE IT"), ("B", "copyleft", "Share")]
-    catalog += [("C", "house rules", "Ask us"), (None, "copyleft", "x"), ("D", None, None), ("E", "", "!")]
+    catalog = [
+        ("A", "permissive", "Use it."),
+        ("A", "permissive", "USE IT"),
+        ("B", "copyleft", "Share"),
+        ("C", "house rules", "Ask us"),
+        (None, "copyleft", "x"),
+        ("D", None, None),
+        ("E", "", "!"),
+    ]
     long = f"{prose(0)}\n" * 5_000 + "use it"
     rows = [(1, None), (2, ""), (2, "x"), (3, "Share\nUse it"), (3, "Share\nUse it"), (3, "?")]
     rows += [(None, long), (None, "Ask us\nShare")]
@@ -71,8 +78,8 @@ def test_odd_rows_and_an_odd_catalog_too_large_to_broadcast(spark):
     with setting(spark, BROADCAST_LIMIT_SETTING, -1):
         assert_same_rows(
             found_in(docs, table(spark, catalog, CATALOG)),
-            [(1, "", None), (2, "", None), (2, "", None), (3, "", None), *[(3, "A,B", "copyleft")] * 2]
-            + [(None, "A", "permissive"), (None, "B,C", "house rules")],
+            [(1, "", None), (2, "", None), (2, "", None), (3, "", None), (None, "A", "permissive")]
+            + [(3, "A,B", "copyleft"), (3, "A,B", "copyleft"), (None, "B,C", "house rules")],
         )
     assert_extras_kept(scan_licenses(docs, table(spark, [], CATALOG)))
 

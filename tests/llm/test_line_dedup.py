@@ -70,6 +70,7 @@ def test_bitmaps_of_any_length_come_back_unchanged():
 
 def test_ids_may_be_strings_and_bytes_may_be_invalid(spark):
     # The byte FF is put in on purpose; it is no UTF-8.
-    rows = table(spark, [("b", b"Broken \xff line"), ("a", b"broken \xff line")], "url STRING, b BINARY")
+    broken = [("b", b"Broken \xff line"), ("a", b"broken \xff line")]
+    rows = table(spark, broken, "url STRING, b BINARY")
     result = dedup_lines(rows.select("url", F.col("b").cast("string").alias("body")), "url", "body")
     assert_same_rows(result.select("url", "body"), [("a", "broken � line"), ("b", "")])

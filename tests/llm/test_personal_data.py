@@ -85,7 +85,8 @@ def test_patterns_equal_plain_regular_expressions_on_dense_fragments():
 
 
 def test_patterns_take_linear_time_on_endless_runs():
-    assert pattern_spans("7" * 300_000 + " @ " + "0" * 9_000 + ".1.2.3") == [("ip", 300_003, 309_009)]
+    text = "7" * 300_000 + " @ " + "0" * 9_000 + ".1.2.3"
+    assert pattern_spans(text) == [("ip", 300_003, 309_009)]
 
 
 def test_viterbi_and_expected_counts_equal_trying_every_path():
@@ -144,7 +145,7 @@ def test_a_tagger_without_usable_spans_finds_nothing(spark, rows):
     assert fit_tagger(table(spark, rows, EXAMPLES)).tag(["a b", ""]) == [[], []]
 
 
-def test_the_report_keeps_every_pattern_span_and_leaves_clean_documents(spark, sample_dir, examples):
+def test_the_report_keeps_pattern_spans_and_leaves_clean_documents(spark, sample_dir, examples):
     texts = dict(read_rows(sample_dir, "documents", "doc_id", "text"))
     rows = rows_of(personal_data_report(read_table(spark, sample_dir, "documents"), examples))
     assert len(rows) == len(texts)

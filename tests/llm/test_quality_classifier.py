@@ -41,7 +41,8 @@ def model(spark):
 def test_gradients_equal_finite_differences():
     rng = np.random.default_rng(0)
     weights = byte_cnn.Weights(*(layer.astype(float) for layer in byte_cnn.initial_weights(rng)))
-    chunks, labels = rng.integers(97, 101, (8, byte_cnn.CHUNK_BYTES), np.uint8), np.array([0, 1] * 2)
+    chunks = rng.integers(97, 101, (8, byte_cnn.CHUNK_BYTES), np.uint8)
+    labels = np.array([0, 1] * 2)
     _, gradients = byte_cnn.loss_and_gradients(weights, chunks, labels)
     for name, gradient in gradients._asdict().items():
         step = 1e-7 * rng.standard_normal(gradient.shape)
@@ -63,8 +64,9 @@ def test_chunks_overlap_and_cover_the_whole_text(length):
 def test_unseen_texts_are_told_apart_and_every_part_of_a_text_counts(model):
     _, texts, labels = zip(*labelled(1000, 1300))
     assert ((model.scores(strings(*texts)).to_numpy() >= 0.7) == labels).mean() >= 0.98
-    good_start, bad_start = prose(1) + junk(2) * 30, junk(2) + prose(1, 3000)
-    assert (model.scores(strings(good_start, bad_start)).to_numpy() >= 0.7).tolist() == [False, True]
+    mixed = strings(prose(1) + junk(2) * 30, junk(2) + prose(1, 3000))
+    good_start, bad_start = model.scores(mixed).to_pylist()
+    assert good_start < 0.7 <= bad_start
 
 
 def test_held_out_documents_are_predicted_well(spark, sample_dir):

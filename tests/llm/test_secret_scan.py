@@ -17,11 +17,8 @@ from tripmart.llm.spans import listed
 
 SCANNER = SecretScanner(DEFAULT_RULES)
 BASE_KINDS = [rule.kind for rule in BASE_RULES]
-BY_HAND = [
-    (r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
-    (r"AKIA[A-Z0-9]+", 0, 16),
-    (r"[0-9a-f]+", 0, 32),
-]
+ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+BY_HAND = [(ASSIGN, 2, 8), (r"AKIA[A-Z0-9]+", 0, 16), (r"[0-9a-f]+", 0, 32)]
 FRAGMENTS = [
     *("password", "Passwd", "SECRET", "token", "toKen", "api_key", "ApiKey", "AKIA", "AKIA12"),
     *("=", ":", " ", "  ", '"', "'", "\n", "é", "\U0001f511", "x", "ABCDEF", "0123456789abcdef"),
@@ -76,7 +73,7 @@ PATTERNS = st.recursive(
     lambda inner: st.one_of(
         st.builds("{}{}".format, inner, inner),
         st.builds("({}|{})".format, inner, inner),
-        st.builds("(?:{}){}".format, inner, st.sampled_from(["?", "*", "+", "{2}", "{2,}", "{0,2}"])),
+        st.builds("(?:{}){}".format, inner, st.sampled_from("? * + {2} {2,} {0,2}".split())),
     ),
     max_leaves=4,
 ).filter(lambda pattern: not re.fullmatch(pattern, ""))
@@ -99,7 +96,7 @@ def test_automata_are_minimal():
     assert len(end_automaton("aa*|a+|aaa").transitions) == 3
 
 
-@pytest.mark.parametrize("pattern", ["a*", "(a", "a)", "^a", r"a\b", "a+?", "(?=a)b", "é", "a{2}{3}"])
+@pytest.mark.parametrize("pattern", r"a* (a a) ^a a\b a+? (?=a)b é a{2}{3}".split())
 def test_unsupported_patterns_are_refused(pattern):
     with pytest.raises(ValueError):
         search_automaton([pattern])

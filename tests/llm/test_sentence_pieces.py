@@ -37,7 +37,8 @@ def reloaded(proto, folder):
 
 @given(st.sets(st.text("ab\0é", min_size=1, max_size=4)), st.text("ab\0é", max_size=12))
 def test_the_trie_finds_every_key_at_every_place(keys, text):
-    values, data = {key.encode(): number for number, key in enumerate(keys)}, text.encode() + b"\xff"
+    values = {key.encode(): number for number, key in enumerate(keys)}
+    data = text.encode() + b"\xff"
     found = build_trie(values).matches(np.frombuffer(data, np.uint8))
     assert {(length, *match) for length, *matches in found for match in zip(*matches)} == {
         (len(key), at, value)

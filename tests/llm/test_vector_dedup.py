@@ -61,7 +61,7 @@ def test_unusable_vectors_link_with_nothing_and_odd_rows_have_their_place(spark)
     rows += [(30, [1.0, 0.0], None), (31, [1.0, 0.0], None), (32, [1.0, 0.0], 2)]
     rows += [(33, [1.0, 0.0, 0.0], 1), (34, [-1.0, 0.0], 1), (35, [1.0] * 50_000, 1)]
     alone = [(vec_id, 0, vec_id, True) for vec_id, _, _ in rows]
-    rows += [(1, [1.0, 0.0], 1), (1, [1.0, 0.0], 1), (2, [1e300, 1e299], 1), (None, [1e-300, 0.0], 1)]
+    rows += [(1, [1.0, 0.0], 1)] * 2 + [(2, [1e300, 1e299], 1), (None, [1e-300, 0.0], 1)]
     found = dedup_vectors(with_clashing(table(spark, rows, EMBEDDINGS), "kept", "vector", "space"))
     assert_same_rows(
         found.select("vec_id", "n_links", "component_id", "kept"),

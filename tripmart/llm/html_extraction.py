@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.llm.batches import per_text
-from tripmart.llm.html_blocks import HEADINGS, Element, Line, LineCollector
+from tripmart.llm.html_blocks import HEADINGS, Element, LineCollector
 
 # The standard deviation of the smoothing, in lines.
 SMOOTHING = 1.0
