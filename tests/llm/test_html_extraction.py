@@ -68,7 +68,8 @@ def test_the_article_is_found_in_any_layout(layout):
         ("<p>un<b>break</b>able <a href=x>link</a><!-- no -->.</p>", "unbreakable link."),
         ("<p>One<br>two</p><p hidden>no</p><p style='display: none'>no</p>", "One\ntwo"),
         ("<p>Read <button>Share</button><span class=ad>Buy</span>on<svg><text>x</svg>", "Read on"),
-        ("Just text", "Just text"),
+        ("Just text, 1 < 2 &amp", "Just text, 1 < 2 &"),
+        pytest.param("<p>Cut off" + '<a href="' * 50_000, "Cut off", id="cut off"),
         ("<nav><a href=/>Home</a></nav><footer>Nothing else is here.</footer>", ""),
     ],
 )

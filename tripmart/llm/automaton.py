@@ -119,6 +119,7 @@ class Automaton(NamedTuple):
     byte_classes: bytes
     transitions: np.ndarray
     accepts: np.ndarray
+    is_dead: np.ndarray
 
     def accepted_after(self, data: bytes) -> np.ndarray:
         """The patterns accepted after each byte of ``data``.
@@ -147,16 +148,27 @@ class Automaton(NamedTuple):
                 trace[step, wrong] = rows
         return np.repeat(self.accepts, width)[trace].T.ravel()[: len(data)]
 
-    def accepted_at(self, data: bytes, places: range) -> Iterator[int]:
-        """The ``places`` after which a pattern is accepted, until no match is left to hope for."""
+    def accepted_from(self, data: bytes, start: int) -> Iterator[int]:
+        """The places at which a run forwards from ``start`` accepts."""
         state = 0
-        for place in places:
-            before, state = state, self.transitions.item(state, self.byte_classes[data[place]])
+        for place in range(start, len(data)):
+            state = self.transitions.item(state, self.byte_classes[data[place]])
             if self.accepts.item(state):
                 yield place
-            elif state == before and (self.transitions[state] == state).all():
+            elif self.is_dead.item(state):
                 return
 
+    def accepted_backwards(self, data: bytes, places: np.ndarray) -> np.ndarray:
+        """The sorted places at which any run backwards from one of ``places`` accepts."""
+        classes, values = (np.frombuffer(each, np.uint8) for each in (self.byte_classes, data))
+        states, accepted = np.zeros(len(places), np.intp), [places[:0]]
+        while len(places):
+            states = self.transitions[states, classes[values[places]]]
+            accepted.append(places[self.accepts[states] > 0])
+            going = ~self.is_dead[states] & (places > 0)
+            places, states = places[going] - 1, states[going]
+        return np.unique(np.concatenate(accepted))
+
 
 def _minimised(byte_classes: bytes, transitions: np.ndarray, accepts: np.ndarray) -> Automaton:
     """Merge the states that no continuation tells apart, by Moore's refinement."""
@@ -167,7 +179,9 @@ def _minimised(byte_classes: bytes, transitions: np.ndarray, accepts: np.ndarray
         groups = np.array([names.setdefault(row.tobytes(), len(names)) for row in signatures])
         if len(names) == count:
             _, examples = np.unique(groups, return_index=True)
-            return Automaton(byte_classes, groups[transitions[examples]], accepts[examples])
+            transitions, accepts = groups[transitions[examples]], accepts[examples]
+            is_dead = (transitions.T == np.arange(count)).all(axis=0) & (accepts == 0)
+            return Automaton(byte_classes, transitions, accepts, is_dead)
         count = len(names)
 
 

@@ -44,6 +44,7 @@ _ARTICLE_WORDS = frozenset("article content entry main post story".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # A class such as "has-sidebar" or "tag-cookies" describes an element without naming it.
 _DESCRIPTIVE_NAME = re.compile(r"\b(?:category|has|no|tag|with|without)[-_]")
+_MARKUP_START = re.compile(r"<[A-Za-z/!?]")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -168,6 +169,9 @@ class LineCollector(HTMLParser):
                 self._link_chars += len(data)
 
     def close(self) -> None:
+        # The parser would pass a tag that is cut off as text, and take quadratic time over many.
+        if _MARKUP_START.match(self.rawdata):
+            self.rawdata = ""
         super().close()
         while self._open:
             self._close_innermost()

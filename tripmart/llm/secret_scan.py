@@ -56,14 +56,12 @@ class SecretScanner:
         self._to_start = [start_automaton(rule.pattern) for rule in rules]
         self._to_end = [end_automaton(rule.pattern) for rule in rules]
 
-    def _matches(self, number: int, data: bytes, hits: list[int]) -> Iterator[tuple[int, int]]:
+    def _matches(self, number: int, data: bytes, hits: np.ndarray) -> Iterator[tuple[int, int]]:
         """A rule's leftmost, longest and non-overlapping matches, from where it was accepted."""
-        to_start, to_end = self._to_start[number], self._to_end[number]
-        starts = {start for hit in hits for start in to_start.accepted_at(data, range(hit, -1, -1))}
         free = 0
-        for start in sorted(starts):
+        for start in self._to_start[number].accepted_backwards(data, hits).tolist():
             if start >= free:
-                lasts = to_end.accepted_at(data, range(start, len(data)))
+                lasts = self._to_end[number].accepted_from(data, start)
                 earliest = next(lasts)
                 free = max(lasts, default=earliest) + 1
                 if free - earliest >= self.rules[number].min_tail:
@@ -78,9 +76,7 @@ class SecretScanner:
         found = sorted(
             (start, number, end)
             for number in range(len(self.rules))
-            for start, end in self._matches(
-                number, data, hits[accepted[hits] >> number & 1 == 1].tolist()
-            )
+            for start, end in self._matches(number, data, hits[accepted[hits] >> number & 1 == 1])
         )
         text_starts = offsets + np.arange(len(offsets))
         owners = np.searchsorted(text_starts, [start for start, _, _ in found], "right") - 1
