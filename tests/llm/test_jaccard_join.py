@@ -18,6 +18,7 @@ from tests.llm.support import (
     words,
 )
 from tests.support import assert_same_rows, setting
+from tripmart.llm.crowds import in_tiles
 from tripmart.llm.frequencies import Frequencies
 from tripmart.llm.groups import tile_pairs
 from tripmart.llm.jaccard_join import drop_near_duplicates, jaccard_join
@@ -39,7 +40,7 @@ def links_by_hand(sets, threshold):
 
 
 def varied_texts():
-    """A crowd of near copies, a drifting chain, short texts of few words, and shared passages."""
+    """A crowd of near copies, a drifting chain, short texts, shared passages and excerpts."""
     rng = random.Random(5)
 
     def edited(original, edits):
@@ -55,12 +56,15 @@ def varied_texts():
     found = chain + [edited(base, rng.randint(0, 4)) for _ in range(150)]
     found += [rng.choices(["a", "A", "b", "É", "é"], k=rng.randint(0, 8)) for _ in range(100)]
     found += [passage + words(rng, rng.randint(0, 25)) for _ in range(60)]
+    for whole in (words(rng, rng.randint(10, 80)) for _ in range(60)):
+        found += [whole, whole[: round(len(whole) * rng.choice([0.6, 0.62, 0.8, 0.85, 0.87]))]]
     rng.shuffle(found)
     return [None, *(rng.choice([" ", " ", "\t", "\r\n "]).join(each) for each in found)]
 
 
 @pytest.mark.parametrize(
-    "width, threshold, block_texts, broadcast_limit", [(4, "0.85", 16, -1), (2, "0.6", 512, 1 << 24)]
+    "width, threshold, block_texts, broadcast_limit",
+    [(4, "0.85", 16, -1), (2, "0.6", 512, 1 << 24)],
 )
 def test_links_and_groups_equal_those_of_all_pairs(
     spark, width, threshold, block_texts, broadcast_limit
@@ -81,14 +85,32 @@ def test_links_and_groups_equal_those_of_all_pairs(
     )
 
 
+def test_groups_stay_exact_when_connected_texts_are_not_compared_again(spark, monkeypatch):
+    texts, tile_rows = varied_texts(), []
+    texts += [f"{prose(9, 100)} {number}" for number in range(1000)]
+    sets = [shingles_by_hand(text, 5) for text in texts[:-999]]
+    expected = groups_by_hand(len(sets), links_by_hand(sets, Fraction(4, 5)))
+
+    def counted_tiles(*arguments):
+        tiles = in_tiles(*arguments)
+        tile_rows.append(tiles.count())
+        return tiles
+
+    monkeypatch.setattr("tripmart.llm.jaccard_join.in_tiles", counted_tiles)
+    kept = drop_near_duplicates(numbered(spark, texts), block_texts=25)
+    assert_same_rows(kept.select("doc_id"), list({row[2:] for row in expected}))
+    # Comparing all 40 blocks of near copies with each other would take 40,000 rows.
+    assert sum(tile_rows) < 8_000
+
+
 @given(
     st.lists(st.sets(st.integers(0, 24), min_size=1), min_size=2, max_size=8),
     st.fractions(Fraction(1, 10), 1, max_denominator=20),
     st.integers(0, 5),
 )
 def test_no_choice_of_prefixes_loses_a_pair(sets, threshold, seed):
-    counters = np.random.default_rng(seed).integers(0, 50, 256)
-    prefix_filter = PrefixFilter(1, threshold, Frequencies(counters), noise_ceiling=10.0 * seed)
+    counters = np.random.default_rng(seed).integers(1, 9, 256) ** seed
+    prefix_filter = PrefixFilter(1, threshold, Frequencies(counters))
     chosen = prefix_filter.sets_of(strings(*(" ".join(map(str, each)) for each in sets)))
     rows = np.arange(len(sets))
     found = prefix_filter.similar_pairs(chosen, rows, rows, tile_pairs(rows, rows))
@@ -102,8 +124,9 @@ def test_no_choice_of_prefixes_loses_a_pair(sets, threshold, seed):
 def test_a_prefix_grows_only_while_its_shingles_are_rare(rare, matches):
     text = strings(" ".join(map(str, range(1000))))
     frequencies = Frequencies(np.ones(1 << 22, np.int64))
-    frequencies.counters[distinct_shingles(text, 1)[0][rare:] & (1 << 22) - 1] = 10_000
-    (chosen,) = PrefixFilter(1, Fraction(4, 5), frequencies, 3.0).sets_of(text)
+    cells = distinct_shingles(text, 1)[0] % len(frequencies.counters)
+    frequencies.counters[cells] = np.where(np.arange(1000) < rare, 2, 1_000)
+    (chosen,) = PrefixFilter(1, Fraction(4, 5), frequencies).sets_of(text)
     assert (chosen.matches, len(chosen.prefix)) == (matches, 200 + matches)
 
 

@@ -23,6 +23,15 @@ class Frequencies(NamedTuple):
     def of(self, hashes: np.ndarray) -> np.ndarray:
         return self.counters[hashes & (len(self.counters) - 1)]
 
+    def rarest(self, share: float) -> tuple[int, int]:
+        """The count and hash up to which, in that order, lies about ``share`` of the total."""
+        counts, cells = np.unique(self.counters, return_counts=True)
+        occurrences = counts * cells.astype(np.float64)
+        wanted = share * occurrences.sum()
+        last = min(np.searchsorted(occurrences.cumsum(), wanted), len(counts) - 1)
+        of_last = (wanted - occurrences[:last].sum()) / max(occurrences[last], 1)
+        return int(counts[last]), min(int(of_last * 2**64), 2**64 - 1) - 2**63
+
     def noise_ceiling(self) -> float:
         """The count that a counter hardly exceeds unless a frequent hash is among its own."""
         low, middle = np.percentile(self.counters, [16, 50])

@@ -72,6 +72,7 @@ def connected_roots(edges: DataFrame, folder: str) -> DataFrame:
     In each round a node keeps its least root, hands its other roots over to that one, and skips
     ahead to its root's root. Chains halve every round, and the edges never become more.
     """
+    edges = edges.where("root < node").select("node", "root")
     stored_parents, stored_edges = IteratedTable("parents", folder), IteratedTable("edges", folder)
     while True:
         parents = stored_parents.store(edges.groupBy("node").agg(F.min("root").alias("parent")))
@@ -99,7 +100,7 @@ def linked_groups(
     ``members`` must follow from the key, and are kept.
     """
     found = materialize(tile_results, "links", folder)
-    roots = connected_roots(found.where("root < node").select("node", "root"), folder)
+    roots = connected_roots(found, folder)
     placed = (
         nodes.join(found.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")
         .join(roots, "node", "left")

@@ -2,17 +2,17 @@
 
 1. Shingles are counted over the whole corpus, which orders them from rare to common.
 2. Every distinct text gets a prefix of rare shingles, as long as its estimated cost advises.
-3. Texts whose prefixes meet others are dealt into blocks by their most shared prefix shingle. Near
-   copies thus sit together, and a crowd of them fills several blocks of bounded size.
-4. Two blocks form a tile if they share as many prefix shingles as some pair of their texts needs.
+3. Texts whose prefixes meet others gather in crowds, which are cut into blocks of bounded size.
+4. Blocks form a tile if their crowds share as many prefix shingles as some pair of texts needs.
 5. A tile counts shared prefix shingles per pair and verifies those with enough on their full sets.
 
 Only prefixes are indexed, and only texts in some tile are fetched again. A pair is judged in one
 tile only, and never becomes a row.
 """
 
+from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.llm.batches import list_array, offsets_of, per_text
+from tripmart.llm.crowds import in_blocks, in_crowds, in_tiles, partners, shared_entries
 from tripmart.llm.frequencies import DEFAULT_COUNTER_BITS, count_hashes
 from tripmart.llm.groups import (
     TILE_RESULT,
+    connected_roots,
     copy_nodes,
     linked_groups,
     tile_pairs,
@@ -38,16 +40,13 @@ from tripmart.llm.rows import (
     with_findings,
     without_keys,
 )
-from tripmart.operators.joins import narrowed_to
-from tripmart.runtime.scratch import materialize, materialize_observing, scratch_folder
+from tripmart.runtime.scratch import materialize, scratch_folder
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 BLOCK_TEXTS = 512
-# A longer text takes the room of several in a block.
-_SHINGLES_PER_PLACE = 512
 
-_PROFILE = "size BIGINT, matches INT, prefix ARRAY<BIGINT>"
+_PROFILE = "size BIGINT, matches INT, rarest INT, prefix ARRAY<BIGINT>"
 
 
 def _profile(prefix_filter: PrefixFilter, texts: pa.Array) -> pa.Array:
@@ -56,71 +55,65 @@ def _profile(prefix_filter: PrefixFilter, texts: pa.Array) -> pa.Array:
     fields = [
         pa.array([len(each.shingles) for each in sets], pa.int64()),
         pa.array([each.matches for each in sets], pa.int32()),
+        pa.array([each.rarest for each in sets], pa.int32()),
         list_array(np.concatenate(prefixes), offsets_of(list(map(len, prefixes)))),
     ]
-    return pa.StructArray.from_arrays(fields, ["size", "matches", "prefix"])
+    return pa.StructArray.from_arrays(fields, ["size", "matches", "rarest", "prefix"])
+
+
+@dataclass(frozen=True)
+class _Search:
+    """The search for links among stored nodes, which gives tile results."""
+
+    texts: DataFrame
+    prefix_filter: PrefixFilter
+    block_texts: int
+    folder: str
+
+    def links(self, nodes: DataFrame, count_links: bool) -> DataFrame:
+        entries, threshold = shared_entries(nodes, self.folder), self.prefix_filter.threshold
+        members = in_crowds(nodes, entries, threshold).withColumn("connected", F.lit(False))
+        placed, any_cut = in_blocks(members, self.block_texts, self.folder)
+        known = []
+        if any_cut and not count_links:
+            known = [self._links_of_adjacent_blocks(placed)]
+            regrouped = self._with_connected_crowds(placed.drop("pieces", "piece"), *known)
+            placed, _ = in_blocks(regrouped, self.block_texts, self.folder)
+        to_meet = partners(placed, entries, threshold, self.folder)
+        meetings = placed.join(to_meet, "crowd").where("NOT connected OR crowd != other")
+        return reduce(DataFrame.union, known, self._compared(meetings))
+
+    def _links_of_adjacent_blocks(self, placed: DataFrame) -> DataFrame:
+        """Comparing each block with itself and the next connects near copies in linear time."""
+        meetings = placed.where("pieces > 1").selectExpr(
+            "*", "crowd other", "greatest(piece - 1, 0) first", "least(piece + 1, pieces - 1) last"
+        )
+        return materialize(self._compared(meetings), "adjacent_links", self.folder)
+
+    def _with_connected_crowds(self, members: DataFrame, links: DataFrame) -> DataFrame:
+        """Each large group that ``links`` connect becomes a crowd that needn't meet itself."""
+        roots = connected_roots(links, self.folder)
+        large = roots.groupBy("root").count().where(F.col("count") >= self.block_texts)
+        return (
+            members.join(roots, "node", "left")
+            .withColumn("root", F.coalesce("root", "node"))
+            .join(materialize(large, "connected", self.folder), "root", "left")
+            .withColumn("connected", F.col("count").isNotNull())
+            .withColumn("crowd", F.expr("IF(connected, xxhash64(root), crowd)"))
+            .select(members.columns)
+        )
 
+    def _compared(self, meetings: DataFrame) -> DataFrame:
+        prefix_filter = self.prefix_filter
 
-def _shared_entries(nodes: DataFrame, folder: str) -> DataFrame:
-    """The index of prefixes, without the great majority of shingles that only one prefix holds."""
-    entries = nodes.select("node", F.explode("prefix").alias("shingle"))
-    shared = entries.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
-    shared = materialize(shared, "shared_shingles", folder).hint("shuffle_hash")
-    return materialize(entries.join(shared, "shingle"), "shared_entries", folder)
+        def compare(tile: pa.Table) -> pa.Table:
+            sets = prefix_filter.sets_of(tile["text"].combine_chunks())
+            left, right = tile_sides(tile)
+            pairs = prefix_filter.similar_pairs(sets, left, right, tile_pairs(left, right))
+            return tile_result(tile, *pairs)
 
-
-def _blocks(nodes: DataFrame, entries: DataFrame, block_texts: int, folder: str) -> DataFrame:
-    """The nodes that have index entries, each with a ``block``."""
-    anchors = entries.groupBy("node").agg(
-        F.max(F.struct("holders", "shingle"))["shingle"].alias("anchor")
-    )
-    anchored = nodes.drop("content", "prefix").join(anchors, "node")
-    anchored = materialize(anchored, "anchored", folder)
-    places = F.sum(F.ceil(F.col("size") / _SHINGLES_PER_PLACE))
-    crowds = anchored.groupBy("anchor").agg(F.ceil(places / block_texts).alias("blocks"))
-    crowds = materialize(crowds.where("blocks > 1"), "crowds", folder)
-    block = F.xxhash64("anchor", F.pmod(F.xxhash64("node"), F.coalesce("blocks", F.lit(1))))
-    return anchored.join(crowds, "anchor", "left").withColumn("block", block)
-
-
-def _tiles(blocks: DataFrame, entries: DataFrame, threshold: Fraction, folder: str) -> DataFrame:
-    """The pairs of blocks, ``low`` and ``high``, that may hold a pair of similar texts."""
-    index = (
-        entries.join(blocks, "node")
-        .groupBy("shingle", "block")
-        .agg(
-            F.min("size").alias("least"),
-            F.max("size").alias("most"),
-            F.min("matches").alias("matches"),
-        )
-    )
-    index = materialize(index, "block_index", folder)
-    part, whole = threshold.as_integer_ratio()
-    across = (
-        index.alias("a")
-        .join(index.alias("b"), "shingle")
-        .where("a.block < b.block")
-        .where(f"a.least * {part} <= b.most * {whole} AND b.least * {part} <= a.most * {whole}")
-        .groupBy(F.col("a.block").alias("low"), F.col("b.block").alias("high"))
-        .agg(F.expr("count(*) >= min(least(a.matches, b.matches))").alias("enough"))
-        .where("enough")
-    )
-    within = blocks.groupBy("block").count().where("count > 1")
-    return across.select("low", "high").union(within.select("block", "block"))
-
-
-def _tile_texts(texts: DataFrame, blocks: DataFrame, tiles: DataFrame, folder: str) -> DataFrame:
-    """Every node of every tile, with its text."""
-    sides = tiles.withColumn("block", F.explode(F.array_distinct(F.array("low", "high"))))
-    seats, seen = materialize_observing(
-        blocks.select("block", "node", "key", "copies").join(sides, "block"),
-        "seats",
-        F.count("*").alias("count"),
-        folder=folder,
-    )
-    fetched = narrowed_to(texts, seats, ["key"], seen["count"])
-    seated = fetched.join(seats.hint("shuffle_hash"), "key").drop("key")
-    return seated.dropDuplicates(["node", "low", "high"])
+        tiles = in_tiles(self.texts, meetings, self.folder).groupBy("low", "high")
+        return tiles.applyInArrow(compare, TILE_RESULT)
 
 
 def similar_groups(
@@ -129,6 +122,7 @@ def similar_groups(
     text_column: str = "text",
     shingle_words: int = SHINGLE_WORDS,
     threshold: float = THRESHOLD,
+    count_links: bool = True,
     block_texts: int = BLOCK_TEXTS,
     counter_bits: int = DEFAULT_COUNTER_BITS,
 ) -> DataFrame:
@@ -138,6 +132,9 @@ def similar_groups(
     least ``threshold``. Words stand between ASCII white space, A to Z count as lower case, and
     shingles are compared by 64-bit hashes. A text with fewer words has them as its one shingle.
 
+    Counting links takes every pair of near copies, in tiles spread over the cluster. Without
+    ``count_links`` there is no ``n_links``, and texts that are connected already aren't compared.
+
     ``block_texts`` bounds a task's memory. ``counter_bits`` sizes the table of frequencies; more
     counters find rarer prefixes in a large corpus. Neither changes the result.
     """
@@ -147,27 +144,17 @@ def similar_groups(
     frequencies = count_hashes(
         texts, lambda part: np.concatenate(distinct_shingles(part, shingle_words)), counter_bits
     )
-    ratio = Fraction(threshold).limit_denominator(1_000_000)
-    prefix_filter = PrefixFilter(shingle_words, ratio, frequencies, frequencies.noise_ceiling())
-
-    def compare(tile: pa.Table) -> pa.Table:
-        sets = prefix_filter.sets_of(tile["text"].combine_chunks())
-        left, right = tile_sides(tile)
-        pairs = prefix_filter.similar_pairs(sets, left, right, tile_pairs(left, right))
-        return tile_result(tile, *pairs)
-
+    ratio = Fraction(threshold).limit_denominator(10_000)
+    prefix_filter = PrefixFilter(shingle_words, ratio, frequencies)
     with scratch_folder(docs.sparkSession) as folder:
         profile = per_text(partial(_profile, prefix_filter), _PROFILE, "text")
         members = texts.select("key", digest("text").alias("content"), profile.alias("profile"))
         members = members.select("key", "content", "profile.*").where("size > 0")
         members = materialize(members, "profiles", folder)
         nodes = copy_nodes(members, folder)
-        entries = _shared_entries(nodes, folder)
-        blocks = _blocks(nodes, entries, block_texts, folder)
-        seated = _tile_texts(texts, blocks, _tiles(blocks, entries, ratio, folder), folder)
-        links = seated.groupBy("low", "high").applyInArrow(compare, TILE_RESULT)
+        links = _Search(texts, prefix_filter, block_texts, folder).links(nodes, count_links)
         found = linked_groups(members.select("key", "content", "size"), nodes, links, folder)
-        return materialize(found, "similar_groups")
+        return materialize(found if count_links else found.drop("n_links"), "similar_groups")
 
 
 def jaccard_join(
@@ -182,7 +169,7 @@ def jaccard_join(
     return with_findings(
         docs,
         row_key(id_column, text_column),
-        similar_groups(docs, id_column, text_column, **options),
+        similar_groups(docs, id_column, text_column, count_links=True, **options),
         lambda found: {
             "n_shingles": F.coalesce(found["size"], F.lit(0)),
             "n_links": F.coalesce(found["n_links"], F.lit(0)),
@@ -199,6 +186,6 @@ def drop_near_duplicates(
     Of repeated rows one stays. Rows without words are in no group, and all stay.
     """
     key = row_key(id_column, text_column)
-    found = similar_groups(docs, id_column, text_column, **options)
+    found = similar_groups(docs, id_column, text_column, count_links=False, **options)
     single = without_keys(docs, key, found.where("key != leader OR rows > 1"))
     return single.union(one_row_per_key(docs, key, found.where("key = leader AND rows > 1")))

@@ -6,7 +6,6 @@ longer prefix thus costs more lookups, but lets one demand more shared shingles
 set chooses its own ``k``, after Wang, Li and Feng, "Can we beat the prefix filtering?" (2012).
 """
 
-from dataclasses import dataclass
 from fractions import Fraction
 from typing import NamedTuple
 
@@ -21,16 +20,18 @@ MAX_MATCHES = 8
 # The cost model counts index entries. These figures steer effort only, never the result.
 _COST_OF_VERIFYING_A_SHINGLE = 0.1
 _OTHER_HOLDERS_OF_A_RARE_SHINGLE = 0.05
+_RAREST_PER_PREFIX = 1.1
 
 _COLUMNS_AT_ONCE = 4096
 
 
 class ShingleSet(NamedTuple):
-    """Distinct shingles, the rarest of them, and how many of those a similar set must share."""
+    """Distinct shingles, their prefix, its number of matches, and how many are of the rarest."""
 
     shingles: np.ndarray
     prefix: np.ndarray
     matches: int
+    rarest: int
 
 
 def distinct_shingles(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -58,14 +59,14 @@ def shared_counts(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -
     return counts
 
 
-@dataclass(frozen=True)
 class PrefixFilter:
     """Chooses prefixes and finds similar pairs, given the corpus's shingle frequencies."""
 
-    width: int
-    threshold: Fraction
-    frequencies: Frequencies
-    noise_ceiling: float
+    def __init__(self, width: int, threshold: Fraction, frequencies: Frequencies) -> None:
+        self.width, self.threshold, self.frequencies = width, threshold, frequencies
+        self.noise_ceiling = frequencies.noise_ceiling()
+        # Every prefix holds all of its text's shingles up to here, as most would in any case.
+        self.last_of_rarest = frequencies.rarest(_RAREST_PER_PREFIX * float(1 - threshold))
 
     def sets_of(self, texts: pa.Array) -> list[ShingleSet]:
         return [self._with_prefix(shingles) for shingles in distinct_shingles(texts, self.width)]
@@ -78,17 +79,19 @@ class PrefixFilter:
         """
         size = len(shingles)
         if not size:
-            return ShingleSet(shingles, shingles, 0)
+            return ShingleSet(shingles, shingles, 0, 0)
         least_overlap = -(-size * self.threshold.numerator // self.threshold.denominator)
         slack = size - least_overlap
         counts = self.frequencies.of(shingles)
-        rarest = np.argsort(counts, kind="stable")[: slack + MAX_MATCHES]
-        others = np.maximum(counts[rarest] - self.noise_ceiling, _OTHER_HOLDERS_OF_A_RARE_SHINGLE)
-        met = others.cumsum()[slack:]
+        order = np.argsort(counts, kind="stable")
+        others = counts[order[: slack + MAX_MATCHES]] - self.noise_ceiling
+        met = np.maximum(others, _OTHER_HOLDERS_OF_A_RARE_SHINGLE).cumsum()[slack:]
         choices = np.arange(1, len(met) + 1)
         costs = choices + met + met / choices * (size * _COST_OF_VERIFYING_A_SHINGLE)
-        matches = int(costs.argmin()) + 1
-        return ShingleSet(shingles, shingles[rarest[: slack + matches]], matches)
+        last_count, last_hash = self.last_of_rarest
+        rarest = np.count_nonzero(counts < last_count + (shingles <= last_hash))
+        length = max(slack + int(costs.argmin()) + 1, rarest)
+        return ShingleSet(shingles, shingles[order[:length]], length - slack, rarest)
 
     def similar_pairs(
         self, sets: list[ShingleSet], left: np.ndarray, right: np.ndarray, wanted: np.ndarray
