@@ -3,7 +3,6 @@
 import random
 from collections import Counter
 
-import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -74,7 +73,7 @@ def test_counters_add_up_all_partitions(spark):
 def test_long_shuffled_chains_and_stars_reach_their_least_node(spark, tmp_path):
     order = random.Random(1).sample(range(400), 400)
     links = [*zip(order[:249], order[1:250]), *((order[250], leaf) for leaf in order[251:390])]
-    edges = table(spark, np.sort(links).tolist(), "root BIGINT, node BIGINT")
+    edges = table(spark, links, "root BIGINT, key BIGINT")
     expected = {node: least for node, _, least in groups_by_hand(400, links) if least != node}
     assert dict(rows_of(connected_roots(edges, str(tmp_path)))) == expected
     assert len(list(tmp_path.iterdir())) == 2

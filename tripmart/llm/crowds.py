@@ -15,33 +15,32 @@ from tripmart.runtime.scratch import materialize, materialize_observing
 
 # A longer text takes the room of several in a block.
 _SHINGLES_PER_PLACE = 512
+_MEETING = ("key", "copies", "crowd", "piece", "other", "first", "last")
 
 
-def shared_entries(nodes: DataFrame, folder: str) -> DataFrame:
-    """The index of prefixes, without the great majority of shingles that only one prefix holds."""
-    entries = nodes.select("node", F.explode("prefix").alias("shingle"))
-    shared = entries.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
-    shared = materialize(shared, "shared_shingles", folder).hint("shuffle_hash")
-    return materialize(entries.join(shared, "shingle"), "shared_entries", folder)
-
-
-def in_crowds(nodes: DataFrame, entries: DataFrame, threshold: Fraction) -> DataFrame:
-    """The nodes that may have a partner, with their ``crowd`` and the ``largest_partner``'s size.
+def in_crowds(nodes: DataFrame, threshold: Fraction, folder: str) -> DataFrame:
+    """The nodes that may have a partner: ``shared`` shingles, ``crowd`` and ``largest_partner``.
 
     The ``rarest`` shingles are in the prefix of every text that has them. Those that aren't shared
     are thus lost to any overlap, which limits the size at which a partner reaches the threshold.
     """
+    entries = nodes.select("node", F.explode("prefix").alias("shingle"))
+    shared = entries.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
+    # Stored, which lets Spark split the join's partition of a shingle that is everywhere.
+    shared = materialize(shared, "shared_shingles", folder).hint("shuffle_hash")
     part, whole = threshold.as_integer_ratio()
-    indexed = entries.groupBy("node").agg(
-        F.max(F.struct("holders", "shingle"))["shingle"].alias("crowd"),
-        F.count("*").alias("shared"),
-    )
     return (
-        nodes.join(indexed, "node")
-        .withColumn("overlap", F.expr("size - greatest(rarest - shared, 0)"))
+        entries.join(shared, "shingle")
+        .groupBy("node")
+        .agg(
+            F.max(F.struct("holders", "shingle"))["shingle"].alias("crowd"),
+            F.collect_list("shingle").alias("shared"),
+        )
+        .join(nodes, "node")
+        .withColumn("overlap", F.expr("size - greatest(rarest - size(shared), 0)"))
         .where(f"overlap * {whole} >= size * {part}")
         .withColumn("largest_partner", F.expr(f"overlap * {part + whole} DIV {part} - size"))
-        .select("node", "key", "copies", "size", "matches", "largest_partner", "crowd")
+        .select("key", "copies", "size", "matches", "largest_partner", "crowd", "shared")
     )
 
 
@@ -54,10 +53,10 @@ def in_blocks(members: DataFrame, block_texts: int, folder: str) -> tuple[DataFr
         crowds.where("pieces > 1"), "large_crowds", F.count("*").alias("count"), folder=folder
     )
     counted = members.join(large, "crowd", "left").fillna(1, "pieces")
-    return counted.withColumn("piece", F.expr("pmod(xxhash64(node), pieces)")), seen["count"] > 0
+    return counted.withColumn("piece", F.expr("pmod(xxhash64(key), pieces)")), seen["count"] > 0
 
 
-def partners(placed: DataFrame, entries: DataFrame, threshold: Fraction, folder: str) -> DataFrame:
+def partners(placed: DataFrame, threshold: Fraction) -> DataFrame:
     """Each ``crowd`` with every ``other``, or itself, that may hold a text like one of its own.
 
     A pair needs the lesser of its two numbers of matches, and the more the closer its sizes are.
@@ -66,7 +65,7 @@ def partners(placed: DataFrame, entries: DataFrame, threshold: Fraction, folder:
     numbered ``first`` to ``last``.
     """
     index = (
-        entries.join(placed, "node")
+        placed.withColumn("shingle", F.explode("shared"))
         .groupBy("shingle", "crowd", "pieces")
         .agg(
             F.count("*").alias("texts"),
@@ -76,42 +75,44 @@ def partners(placed: DataFrame, entries: DataFrame, threshold: Fraction, folder:
             F.min("matches").alias("matches"),
         )
     )
-    index = materialize(index, "crowd_index", folder)
     part, whole = threshold.as_integer_ratio()
     closeness = f"greatest(a.least * {whole} - least(b.most, a.largest_partner) * {part}, 0)"
     needed = f"least(a.matches, b.matches) + {closeness} * {part} DIV {whole * (part + whole)}"
-    both_ways = (
-        f"struct({x}.crowd, {y}.crowd AS other, 0L AS first, {y}.pieces - 1 AS last)"
+    both_ways = ", ".join(
+        f"struct({x}.crowd, {y}.crowd other, {y}.pieces, {x == 'a'} smaller, {needed} needed)"
         for x, y in ("ab", "ba")
     )
+    enough = " OR ".join(
+        f"count_if({role}) >= min(needed) FILTER (WHERE {role})"
+        for role in ("smaller", "NOT smaller")
+    )
     return (
         index.where("largest_partner >= least")
         .alias("a")
         .join(index.alias("b"), "shingle")
         .where("a.crowd != b.crowd OR a.texts > 1")
         .where("b.least <= a.largest_partner AND a.least <= least(b.most, b.largest_partner)")
-        .groupBy("a.crowd", "a.pieces", "b.crowd", "b.pieces")
-        .agg(F.expr(f"count(*) >= min({needed})").alias("enough"))
+        .selectExpr(f"inline(array({both_ways}))")
+        .groupBy("crowd", "other", "pieces")
+        .agg(F.expr(enough).alias("enough"))
         .where("enough")
-        .selectExpr(f"inline(array({', '.join(both_ways)}))")
-        .distinct()
+        .selectExpr("crowd", "other", "0L AS first", "pieces - 1 AS last")
     )
 
 
 def in_tiles(texts: DataFrame, meetings: DataFrame, folder: str) -> DataFrame:
     """Each node with its text, once for every block ``first`` to ``last`` of a crowd it meets."""
     meetings, seen = materialize_observing(
-        meetings, "meetings", F.count("*").alias("count"), folder=folder
+        meetings.select(*_MEETING), "meetings", F.count("*").alias("count"), folder=folder
     )
     block, partner = F.xxhash64("crowd", "piece"), F.xxhash64("other", "other_piece")
     return (
         narrowed_to(texts, meetings, ["key"], seen["count"])
         .join(meetings.hint("shuffle_hash"), "key")
-        .drop("key")
-        .dropDuplicates(["node", "other"])
+        .dropDuplicates(["key", "other"])
         .withColumn("other_piece", F.explode(F.sequence("first", "last")))
         .select(
-            "node",
+            "key",
             "copies",
             "text",
             block.alias("block"),

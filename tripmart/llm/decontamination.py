@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tripmart.llm.alignment import MATCH, align
 from tripmart.llm.batches import enumerate_groups, list_array, offsets_of, per_text, sliced_batches
 from tripmart.llm.frequencies import Frequencies, count_hashes
-from tripmart.llm.rows import digest, keyed_texts, row_key, with_findings, without_keys
+from tripmart.llm.rows import digest, key_type, keyed_texts, row_key, with_findings, without_keys
 from tripmart.llm.words import ngrams, plain_words
 from tripmart.operators.joins import narrowed_to
 from tripmart.runtime.scratch import materialize, materialize_observing, scratch_folder
@@ -152,10 +152,10 @@ def _seeded_passages(
     texts: DataFrame, seeds: DataFrame, filter_bits: int, folder: str
 ) -> DataFrame:
     """The words of every ``passage`` that shares a seed with an ``item``, and their ``offset``."""
-    key_type = texts.schema["key"].dataType.simpleString()
+    key = f"key {key_type(texts)}"
     hits = texts.mapInArrow(
         partial(_possible_hits, seed_filter=_seed_filter(seeds, filter_bits)),
-        f"key {key_type}, seed BIGINT, position BIGINT",
+        f"{key}, seed BIGINT, position BIGINT",
     ).join(seeds, "seed")
     marked, seen = materialize_observing(
         _marked_passages(hits), "marked", F.count("*").alias("count"), folder=folder
@@ -163,9 +163,7 @@ def _seeded_passages(
     return (
         narrowed_to(texts, marked, ["key"], seen["count"])
         .join(marked.hint("shuffle_hash"), "key")
-        .mapInArrow(
-            _cut_passages, f"key {key_type}, item BINARY, offset BIGINT, passage ARRAY<BIGINT>"
-        )
+        .mapInArrow(_cut_passages, f"{key}, item BINARY, offset BIGINT, passage ARRAY<BIGINT>")
     )
 
 

@@ -5,29 +5,30 @@ one block with itself or with another. A tile reports a single row per linked no
 it links to there, and the least node that it reaches there. Those rows are merged into groups.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from tripmart.llm.rows import key_type
 from tripmart.runtime.scratch import IteratedTable, materialize
 
-TILE_RESULT = "node BIGINT, root BIGINT, n_links BIGINT"
-
 
-def copy_nodes(members: DataFrame, folder: str) -> DataFrame:
-    """One row per ``content``, numbered as ``node``, with its ``copies`` and its least ``key``.
+def copy_nodes(members: DataFrame) -> DataFrame:
+    """One row per ``content``, with its number of ``copies`` and its least ``key``.
 
     Further columns of ``members`` must follow from the content, and are kept.
     """
     others = [name for name in members.columns if name not in ("key", "content")]
-    nodes = members.groupBy("content").agg(
+    return members.groupBy("content").agg(
         F.min("key").alias("key"),
         F.count("*").alias("copies"),
         *(F.first(name).alias(name) for name in others),
     )
-    # The numbers are arbitrary, so they are stored before anything refers to them.
-    return materialize(nodes.withColumn("node", F.monotonically_increasing_id()), "nodes", folder)
 
 
 def tile_sides(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -54,41 +55,54 @@ def _least_reachable(size: int, one: np.ndarray, other: np.ndarray) -> np.ndarra
     return roots
 
 
-def tile_result(tile: pa.Table, one: np.ndarray, other: np.ndarray) -> pa.Table:
-    """Sum up the links between rows ``one[i]`` and ``other[i]`` of a tile as ``TILE_RESULT``."""
-    nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-    n_links = np.zeros(len(nodes), np.int64)
+def _summary(tile: pa.Table, one: np.ndarray, other: np.ndarray) -> pa.Table:
+    copies, n_links = tile["copies"].to_numpy(), np.zeros(len(tile), np.int64)
     np.add.at(n_links, one, copies[other])
     np.add.at(n_links, other, copies[one])
-    in_order, ranks = np.unique(nodes, return_inverse=True)
-    roots = in_order[_least_reachable(len(nodes), ranks[one], ranks[other])[ranks]]
-    linked = n_links > 0
-    return pa.table({"node": nodes[linked], "root": roots[linked], "n_links": n_links[linked]})
+    roots = tile["key"].take(_least_reachable(len(tile), one, other))
+    return pa.table({"key": tile["key"], "root": roots, "n_links": n_links}).filter(n_links > 0)
+
+
+def compare_tiles(
+    rows: DataFrame,
+    tile_columns: list[str],
+    links_in: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]],
+) -> DataFrame:
+    """``key``, ``root`` and ``n_links`` per tile and node; ``links_in`` gives pairs of rows."""
+    schema = StructType.fromDDL(f"key {key_type(rows)}, root {key_type(rows)}, n_links BIGINT")
+    arrow_schema = to_arrow_schema(schema)
+
+    def compare(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by("key")
+        return _summary(tile, *links_in(tile)).cast(arrow_schema)
+
+    return rows.groupBy(tile_columns).applyInArrow(compare, schema)
+
+
+def _forms_stars(edges: DataFrame) -> bool:
+    """Whether no key has two roots, or both has a root and is one."""
+    ends = edges.selectExpr("stack(2, key, true, root, false) AS (end, has_root)")
+    tangled = F.expr("any(has_root) AND count(*) > 1 AS tangled")
+    return ends.groupBy("end").agg(tangled).where("tangled").count() == 0
 
 
 def connected_roots(edges: DataFrame, folder: str) -> DataFrame:
-    """Turn edges from ``node`` to a lesser ``root`` into edges to the least node in reach.
+    """Turn stored edges from ``key`` to ``root`` into edges to the least other key in reach.
 
-    In each round a node keeps its least root, hands its other roots over to that one, and skips
+    In each round a key keeps its least root, hands its other roots over to that one, and skips
     ahead to its root's root. Chains halve every round, and the edges never become more.
     """
-    edges = edges.where("root < node").select("node", "root")
+    edges = edges.where("key != root")
+    edges = edges.selectExpr("greatest(key, root) AS key", "least(key, root) AS root")
     stored_parents, stored_edges = IteratedTable("parents", folder), IteratedTable("edges", folder)
-    while True:
-        parents = stored_parents.store(edges.groupBy("node").agg(F.min("root").alias("parent")))
-        handed_over = (
-            edges.join(parents, "node")
-            .where("root != parent")
-            .selectExpr("root AS node", "parent AS root", "true AS moved")
-        )
-        skipped_ahead = parents.join(parents.toDF("parent", "next"), "parent", "left").selectExpr(
-            "node", "coalesce(next, parent) AS root", "next IS NOT NULL AS moved"
-        )
-        edges, seen = stored_edges.store_observing(
-            skipped_ahead.union(handed_over.distinct()), F.count_if("moved").alias("moved")
-        )
-        if not seen["moved"]:
-            return edges.drop("moved")
+    while not _forms_stars(edges):
+        # Both sides of the joins are stored, which lets Spark split the partition of a huge group.
+        parents = stored_parents.store(edges.groupBy("key").agg(F.min("root").alias("parent")))
+        handed_over = edges.join(parents, "key").where("root != parent").select("root", "parent")
+        onward = parents.join(parents.toDF("parent", "next"), "parent", "left")
+        skipped_ahead = onward.selectExpr("key", "coalesce(next, parent) AS root")
+        edges = stored_edges.store(skipped_ahead.union(handed_over).distinct())
+    return edges
 
 
 def linked_groups(
@@ -100,20 +114,14 @@ def linked_groups(
     ``members`` must follow from the key, and are kept.
     """
     found = materialize(tile_results, "links", folder)
-    roots = connected_roots(found, folder)
-    placed = (
-        nodes.join(found.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")
-        .join(roots, "node", "left")
+    by_content = (
+        nodes.join(found.groupBy("key").agg(F.sum("n_links").alias("n_links")), "key", "left")
+        .join(connected_roots(found, folder), "key", "left")
         .selectExpr(
             "content",
-            "key",
-            "coalesce(root, node) AS root",
             "coalesce(n_links, 0) + copies - 1 AS n_links",
+            "coalesce(root, key) AS leader",
         )
     )
-    # Both sides of the next join are stored, which lets Spark split the partition of a huge group.
-    placed = materialize(placed, "placed", folder)
-    leaders = placed.groupBy("root").agg(F.min("key").alias("leader"))
-    by_content = placed.join(materialize(leaders, "leaders", folder), "root").drop("key", "root")
     counted = members.groupBy(*members.columns).agg(F.count("*").alias("rows"))
     return counted.join(by_content, "content").drop("content")

@@ -20,15 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.llm.batches import list_array, offsets_of, per_text
-from tripmart.llm.crowds import in_blocks, in_crowds, in_tiles, partners, shared_entries
+from tripmart.llm.crowds import in_blocks, in_crowds, in_tiles, partners
 from tripmart.llm.frequencies import DEFAULT_COUNTER_BITS, count_hashes
 from tripmart.llm.groups import (
-    TILE_RESULT,
+    compare_tiles,
     connected_roots,
     copy_nodes,
     linked_groups,
     tile_pairs,
-    tile_result,
     tile_sides,
 )
 from tripmart.llm.prefixes import PrefixFilter, distinct_shingles
@@ -61,6 +60,11 @@ def _profile(prefix_filter: PrefixFilter, texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays(fields, ["size", "matches", "rarest", "prefix"])
 
 
+def _links_in(prefix_filter: PrefixFilter, tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    sets, (left, right) = prefix_filter.sets_of(tile["text"].combine_chunks()), tile_sides(tile)
+    return prefix_filter.similar_pairs(sets, left, right, tile_pairs(left, right))
+
+
 @dataclass(frozen=True)
 class _Search:
     """The search for links among stored nodes, which gives tile results."""
@@ -71,15 +75,15 @@ class _Search:
     folder: str
 
     def links(self, nodes: DataFrame, count_links: bool) -> DataFrame:
-        entries, threshold = shared_entries(nodes, self.folder), self.prefix_filter.threshold
-        members = in_crowds(nodes, entries, threshold).withColumn("connected", F.lit(False))
+        threshold = self.prefix_filter.threshold
+        members = in_crowds(nodes, threshold, self.folder).withColumn("connected", F.lit(False))
         placed, any_cut = in_blocks(members, self.block_texts, self.folder)
         known = []
         if any_cut and not count_links:
             known = [self._links_of_adjacent_blocks(placed)]
             regrouped = self._with_connected_crowds(placed.drop("pieces", "piece"), *known)
             placed, _ = in_blocks(regrouped, self.block_texts, self.folder)
-        to_meet = partners(placed, entries, threshold, self.folder)
+        to_meet = partners(placed, threshold)
         meetings = placed.join(to_meet, "crowd").where("NOT connected OR crowd != other")
         return reduce(DataFrame.union, known, self._compared(meetings))
 
@@ -95,8 +99,8 @@ class _Search:
         roots = connected_roots(links, self.folder)
         large = roots.groupBy("root").count().where(F.col("count") >= self.block_texts)
         return (
-            members.join(roots, "node", "left")
-            .withColumn("root", F.coalesce("root", "node"))
+            members.join(roots, "key", "left")
+            .withColumn("root", F.coalesce("root", "key"))
             .join(materialize(large, "connected", self.folder), "root", "left")
             .withColumn("connected", F.col("count").isNotNull())
             .withColumn("crowd", F.expr("IF(connected, xxhash64(root), crowd)"))
@@ -104,16 +108,8 @@ class _Search:
         )
 
     def _compared(self, meetings: DataFrame) -> DataFrame:
-        prefix_filter = self.prefix_filter
-
-        def compare(tile: pa.Table) -> pa.Table:
-            sets = prefix_filter.sets_of(tile["text"].combine_chunks())
-            left, right = tile_sides(tile)
-            pairs = prefix_filter.similar_pairs(sets, left, right, tile_pairs(left, right))
-            return tile_result(tile, *pairs)
-
-        tiles = in_tiles(self.texts, meetings, self.folder).groupBy("low", "high")
-        return tiles.applyInArrow(compare, TILE_RESULT)
+        tiles = in_tiles(self.texts, meetings, self.folder)
+        return compare_tiles(tiles, ["low", "high"], partial(_links_in, self.prefix_filter))
 
 
 def similar_groups(
@@ -151,7 +147,9 @@ def similar_groups(
         members = texts.select("key", digest("text").alias("content"), profile.alias("profile"))
         members = members.select("key", "content", "profile.*").where("size > 0")
         members = materialize(members, "profiles", folder)
-        nodes = copy_nodes(members, folder)
+        # A number is smaller in the index than a key. It is arbitrary, so it is stored before use.
+        nodes = copy_nodes(members).withColumn("node", F.monotonically_increasing_id())
+        nodes = materialize(nodes, "nodes", folder)
         links = _Search(texts, prefix_filter, block_texts, folder).links(nodes, count_links)
         found = linked_groups(members.select("key", "content", "size"), nodes, links, folder)
         return materialize(found if count_links else found.drop("n_links"), "similar_groups")

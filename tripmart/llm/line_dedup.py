@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.llm.batches import enumerate_groups, sliced_batches, slices, whole_text
-from tripmart.llm.rows import keyed_texts, row_key, with_findings
+from tripmart.llm.rows import key_type, keyed_texts, row_key, with_findings
 from tripmart.runtime.scratch import materialize, scratch_folder
 
 MIN_CHARS = 10
@@ -109,7 +109,7 @@ def keep_bitmaps(
 ) -> DataFrame:
     """``key``, ``n_lines``, ``n_dropped`` and ``keep_bitmap`` for each distinct id and text."""
     texts = keyed_texts(docs, id_column, text_column)
-    schema = _LINES.format(texts.schema["key"].dataType.simpleString())
+    schema = _LINES.format(key_type(texts))
     with scratch_folder(docs.sparkSession) as folder:
         # Stored, because finding the ranges takes a pass of its own.
         hashed = texts.mapInArrow(partial(_hash_lines, min_chars=min_chars), schema)

@@ -21,6 +21,11 @@ def row_key(id_column: str, *content: Column | str) -> Column:
     )
 
 
+def key_type(rows: DataFrame) -> str:
+    """The type of the column ``key``, which depends on that of the id, for use in a schema."""
+    return rows.schema["key"].dataType.simpleString()
+
+
 def keyed_texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """Just the ``key`` and the ``text`` of every row."""
     return docs.select(

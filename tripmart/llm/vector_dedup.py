@@ -18,16 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.llm.batches import list_array
-from tripmart.llm.groups import (
-    TILE_RESULT,
-    copy_nodes,
-    linked_groups,
-    tile_pairs,
-    tile_result,
-    tile_sides,
-)
+from tripmart.llm.groups import compare_tiles, copy_nodes, linked_groups, tile_pairs, tile_sides
 from tripmart.llm.projections import CollisionCounter, cells_of, needed_collisions, needed_layouts
-from tripmart.llm.rows import digest, row_key, with_findings
+from tripmart.llm.rows import digest, key_type, row_key, with_findings
 from tripmart.operators.joins import precomputed
 from tripmart.runtime.scratch import materialize, scratch_folder
 
@@ -40,9 +33,7 @@ _MAX_CUTS = 30
 _HAS_DIRECTION = """
     forall(vector, x -> x IS NOT NULL AND abs(x) < double('inf')) AND exists(vector, x -> x != 0)
 """
-_LOCATED = (
-    "space BINARY, node BIGINT, copies BIGINT, vector ARRAY<DOUBLE>, cuts INT, cells ARRAY<BIGINT>"
-)
+_LOCATED = "space BINARY, key {}, copies BIGINT, vector ARRAY<DOUBLE>, cuts INT, cells ARRAY<LONG>"
 _CELL = ["space", "layout", "cell"]
 
 
@@ -74,9 +65,9 @@ def _in_cells(
     )
     spaces = nodes.groupBy("space").agg(F.expr(f"least({choices}).cuts").alias("cuts"))
     located = (
-        nodes.select("space", "node", "copies", "vector")
+        nodes.select("space", "key", "copies", "vector")
         .join(precomputed(spaces, "spaces", folder), "space")
-        .mapInArrow(partial(_locate, layouts=layouts, seed=seed), _LOCATED)
+        .mapInArrow(partial(_locate, layouts=layouts, seed=seed), _LOCATED.format(key_type(nodes)))
     )
     located = materialize(located, "located", folder)
     return located.select("*", F.posexplode("cells").alias("layout", "cell")).drop("cells")
@@ -88,14 +79,14 @@ def _in_tiles(in_cells: DataFrame, block_vectors: int, folder: str) -> DataFrame
     cells = cells.select(*_CELL, F.ceil(F.col("count") / block_vectors).alias("blocks"))
     return (
         in_cells.join(precomputed(cells, "cells", folder), _CELL)
-        .withColumn("block", F.expr("pmod(xxhash64(node), blocks)"))
+        .withColumn("block", F.expr("pmod(xxhash64(key), blocks)"))
         .withColumn("partner", F.expr("explode(sequence(0L, blocks - 1))"))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
         .drop("blocks", "partner")
     )
 
 
-def _links_in(tile: pa.Table, counter: CollisionCounter) -> pa.Table:
+def _links_in(counter: CollisionCounter, tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     vectors = _matrix(tile["vector"])
     norms = np.linalg.norm(vectors, axis=1)
     units = vectors / norms[:, None]
@@ -109,7 +100,7 @@ def _links_in(tile: pa.Table, counter: CollisionCounter) -> pa.Table:
     for earlier_cells in cells_of(vectors, cuts, layout, counter.seed).T:
         linked &= earlier_cells[left, None] != earlier_cells[right]
     one, other = np.nonzero(linked)
-    return tile_result(tile, left[one], right[other])
+    return left[one], right[other]
 
 
 def dedup_vectors(
@@ -157,13 +148,10 @@ def dedup_vectors(
         )
     )
     with scratch_folder(rows.sparkSession) as folder:
-        nodes = copy_nodes(members, folder)
+        nodes = materialize(copy_nodes(members), "nodes", folder)
         in_cells = _in_cells(nodes, layouts, block_vectors, seed, folder)
-        links = (
-            _in_tiles(in_cells, block_vectors, folder)
-            .groupBy(*_CELL, "low", "high")
-            .applyInArrow(lambda tile: _links_in(tile, counter), TILE_RESULT)
-        )
+        in_tiles = _in_tiles(in_cells, block_vectors, folder)
+        links = compare_tiles(in_tiles, [*_CELL, "low", "high"], partial(_links_in, counter))
         linked = linked_groups(members.select("key", "content"), nodes, links, folder)
         linked = materialize(linked, "vector_groups")
     grouped = with_findings(
