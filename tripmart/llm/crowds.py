@@ -48,7 +48,8 @@ def in_blocks(members: DataFrame, block_texts: int, folder: str) -> tuple[DataFr
     """Members with their crowd's ``pieces`` and their ``piece``, and whether any crowd is cut."""
     members = materialize(members, "crowds", folder)
     places = F.sum(F.ceil(F.col("size") / _SHINGLES_PER_PLACE))
-    crowds = members.groupBy("crowd").agg(F.ceil(places / block_texts).alias("pieces"))
+    pieces = F.least(F.ceil(places / block_texts), F.count("*"))
+    crowds = members.groupBy("crowd").agg(pieces.alias("pieces"))
     large, seen = materialize_observing(
         crowds.where("pieces > 1"), "large_crowds", F.count("*").alias("count"), folder=folder
     )

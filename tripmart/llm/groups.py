@@ -89,8 +89,8 @@ def _forms_stars(edges: DataFrame) -> bool:
 def connected_roots(edges: DataFrame, folder: str) -> DataFrame:
     """Turn stored edges from ``key`` to ``root`` into edges to the least other key in reach.
 
-    In each round a key keeps its least root, hands its other roots over to that one, and skips
-    ahead to its root's root. Chains halve every round, and the edges never become more.
+    In each pass a key keeps its least root, hands its other roots over to that one, and skips
+    ahead to its root's root. Chains halve every pass, and the edges never become more.
     """
     edges = edges.where("key != root")
     edges = edges.selectExpr("greatest(key, root) AS key", "least(key, root) AS root")
