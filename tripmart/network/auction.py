@@ -2,7 +2,7 @@
 
 The whole state is one table with a row per ``source`` and ``target``: their ``cost`` per car, the
 source's ``surplus``, the target's ``shortage`` and ``price``, and the ``cars`` placed so far. In a
-round, sources bid for the places that cost them least with the price included, and targets keep the
+turn, sources bid for the places that cost them least with the price included, and targets keep the
 highest bids. Each is one window, so a task never holds more than one location's row or column.
 After Bertsekas and Castañón, "The auction algorithm for the transportation problem" (1989).
 """
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tripmart.runtime.scratch import IteratedTable
 
-ROUNDS_PER_CHECK = 5
+TURNS_PER_CHECK = 5
 # A bid beats the price by a step: at first about this share of a car's mean cost, then ever less.
 # Steps are powers of two, so that sums of them are exact.
 FIRST_STEP_SHARE = 0.5
@@ -34,7 +34,7 @@ def _with_wanted(pairs: DataFrame, held: str) -> DataFrame:
     return pairs.selectExpr("*", "cost + price AS outlay").selectExpr("*", f"{wanted} AS wanted")
 
 
-def _round(pairs: DataFrame, step: float) -> DataFrame:
+def _turn(pairs: DataFrame, step: float) -> DataFrame:
     """A source bids up to what its best other target with room would cost it, plus the step."""
     best, second = (
         f"nth_value(IF(wanted < shortage, outlay, NULL), {rank}) IGNORE NULLS"
@@ -81,8 +81,8 @@ def place_cars(pairs: DataFrame, allowed_ratio: float, folder: str) -> DataFrame
     bound, mean_cost = unpriced.bound, unpriced.bound / max(unpriced.fleet, 1)
     step = 2.0 ** math.floor(math.log2(max(mean_cost * FIRST_STEP_SHARE, 1)))
     while True:
-        for _ in range(ROUNDS_PER_CHECK):
-            pairs = _round(pairs, step)
+        for _ in range(TURNS_PER_CHECK):
+            pairs = _turn(pairs, step)
         pairs, seen = stored.store_observing(pairs, F.expr("zeroifnull(sum(cars)) AS placed"))
         if seen["placed"] == unpriced.fleet:
             plan = _assess(pairs)

@@ -83,7 +83,7 @@ def materialize_observing(
 
 
 class IteratedTable:
-    """A table that an iteration stores anew in every round; each version frees the one before."""
+    """A table that an iteration stores anew in every pass; each version frees the one before."""
 
     def __init__(self, purpose: str, folder: str | None = None) -> None:
         self._purpose, self._folder = purpose, folder

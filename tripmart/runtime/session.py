@@ -31,16 +31,15 @@ def runs_in_one_process(spark: SparkSession) -> bool:
 
 
 def with_setting(rows: DataFrame, key: str, value: str) -> DataFrame:
-    """``rows`` in a session of their own that differs in one setting. Theirs isn't changed."""
+    """``rows`` in a copy of their session that differs in one setting; theirs isn't changed."""
     spark, view = rows.sparkSession, f"handed_over_{uuid4().hex}"
-    session = spark.newSession()
-    for name, setting in (spark.conf.getAll | {key: value}).items() - session.conf.getAll.items():
-        session.conf.set(name, setting)
-    rows.createGlobalTempView(view)
+    rows.createTempView(view)
     try:
-        return session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+        session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+        session.conf.set(key, value)
+        return session.table(view)
     finally:
-        spark.catalog.dropGlobalTempView(view)
+        spark.catalog.dropTempView(view)
 
 
 def concurrently(
