@@ -261,10 +261,10 @@ def test_planted_faults_get_the_highest_scores_and_the_right_reason(spark):
 
 def test_an_absurd_trip_on_an_unseen_route_ranks_in_the_top_hundredth(spark, sample_dir):
     amounts = {"trip_distance": 150.0, "fare_amount": 9000.0, "total_amount": 9002.0}
-    absurd = trip(pu=9001, do=9002, seconds=4 * 3600, **amounts)
-    scored = score_trips(read_trips(spark, sample_dir).union(frame(spark, [absurd])))
-    ranked = rows_of(scored.orderBy(F.desc("anomaly_score")).select("pulocationid"))
-    assert ranked.index((9001,)) < 0.01 * len(ranked)
+    absurd = [trip(pu=pu, do=9002, seconds=4 * 3600, **amounts) for pu in (1, 9001)]
+    scored = score_trips(read_trips(spark, sample_dir).union(frame(spark, absurd)))
+    ranked = rows_of(scored.orderBy(F.desc("anomaly_score")).select("dolocationid"))
+    assert ranked[: len(ranked) // 100].count((9002,)) == 2
 
 
 def test_rare_routes_and_hours_raise_the_score(spark):

@@ -36,7 +36,8 @@ MIN_SPREAD_STEPS = 5
 # The interquartile range of a normal distribution, in standard deviations.
 NORMAL_IQR = 1.349
 # The deviation given to a distance, duration or fare that isn't above 0, or to too high a speed.
-IMPOSSIBLE = 10.0
+# It is well beyond ordinary trips, but such faults are common, so absurd values can outrank it.
+IMPOSSIBLE = 6.0
 TOP_MPH = 100
 # A total may be off by this share, and a row be this many months late, for a deviation of 1.
 TOTAL_TOLERANCE, USUAL_DELAY_MONTHS = 0.05, 2
