@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmart.llm.batches import prefer_small_batches
 from tripmart.llm.decontamination import drop_contaminated
 from tripmart.llm.jaccard_join import drop_near_duplicates
 from tripmart.llm.line_dedup import dedup_lines
@@ -22,15 +23,20 @@ from tripmart.runtime.scratch import IteratedTable
 from tripmart.runtime.session import build_session
 
 
+def _stage_input(docs: DataFrame) -> DataFrame:
+    prefer_small_batches(docs.sparkSession)
+    return docs.select(*DOCUMENT_COLUMNS)
+
+
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier rejects, trained on the labels that aren't held out."""
     model = fit_quality_model(docs, read_table(spark, sf_dir, "labels").where(~held_out()))
-    return drop_low_quality(docs.select(*DOCUMENT_COLUMNS), model)
+    return drop_low_quality(_stage_input(docs), model)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep each repeated line in its first document. A document that this leaves blank goes."""
-    kept = dedup_lines(docs.select(*DOCUMENT_COLUMNS))
+    kept = dedup_lines(_stage_input(docs))
     not_emptied = (F.col("n_dropped") == 0) | F.col("text").rlike(r"\S")
     measured = kept.where(not_emptied).withColumn("n_chars", F.length("text").cast("long"))
     return measured.select(*DOCUMENT_COLUMNS)
@@ -38,17 +44,17 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group linked at a similarity of 0.8 on five-word shingles."""
-    return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS), shingle_words=5, threshold=0.8)
+    return drop_near_duplicates(_stage_input(docs), shingle_words=5, threshold=0.8)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark item, verbatim or edited."""
-    return drop_contaminated(docs.select(*DOCUMENT_COLUMNS), read_table(spark, sf_dir, "benchmark"))
+    return drop_contaminated(_stage_input(docs), read_table(spark, sf_dir, "benchmark"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its SentencePiece ids, checked by decoding them."""
-    return encode_pieces(docs.select(*DOCUMENT_COLUMNS), load_piece_model()).drop("text")
+    return encode_pieces(_stage_input(docs), load_piece_model()).drop("text")
 
 
 STAGES = [

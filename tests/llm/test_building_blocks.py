@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from tests.llm.support import groups_by_hand, numbered, prose, strings, table
 from tests.support import rows_of
-from tripmart.llm.batches import slices
+from tripmart.llm.batches import BATCH_BYTES_SETTING, prefer_small_batches, slices
 from tripmart.llm.frequencies import count_hashes
 from tripmart.llm.groups import connected_roots
 from tripmart.llm.words import ngrams, plain_words, spaced_words
@@ -49,6 +49,15 @@ def test_ngram_hashes_tell_runs_apart(texts, width, short_as_one):
     assert_hashes_stand_for(hashed, [runs(words_by_hand(text)) for text in texts])
 
 
+def test_batches_become_small_unless_their_size_was_chosen(spark):
+    untouched, chosen = spark.newSession(), spark.newSession()
+    chosen.conf.set(BATCH_BYTES_SETTING, "32m")
+    for session in (untouched, chosen):
+        prefer_small_batches(session)
+    assert untouched.conf.get(BATCH_BYTES_SETTING) == str(2 << 20)
+    assert chosen.conf.get(BATCH_BYTES_SETTING) == "32m"
+
+
 def test_long_words_differ_wherever_a_byte_does():
     texts = ["x" * at + "y" + "x" * (40 - at) for at in range(41)]
     assert len(set(spaced_words(strings(*texts)).hashes)) == len(texts)

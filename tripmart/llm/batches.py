@@ -5,13 +5,24 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 1 << 20
 # What a row weighs besides its text, so that slices of empty texts are bounded too.
 _ROW_BYTES = 64
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Let the session hand texts to Python a few slices at a time, unless its user chose a size.
+
+    Spark's default of 64 MB is held several times over for each task, all outside the JVM's heap.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, 2 * SLICE_BYTES)
+
 
 def whole_text(text: Column | str) -> Column:
     """A text as all operators see it: null is empty, and invalid UTF-8 becomes U+FFFD."""

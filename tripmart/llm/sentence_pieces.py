@@ -35,8 +35,8 @@ WHITESPACE_MARKER = "\N{LOWER ONE EIGHTH BLOCK}"
 _FALLBACK_PENALTY = 10
 _SPACE = ord(" ")
 _NOT_IN_UTF8 = 0xFF
-# Large slices pay: each distinct word of a slice is segmented once.
-_SLICE_BYTES = 2 << 20
+# Each distinct word of a slice is segmented once, but the lattice is far larger than its text.
+_SLICE_BYTES = 1 << 19
 _ROWS_DECODED_AT_ONCE = 256
 
 
