@@ -17,7 +17,7 @@ from tests.llm.support import (
     words,
 )
 from tests.support import assert_same_rows, rows_of, setting
-from tripmart.llm.alignment import GAP, MATCH, MISMATCH, align
+from tripmart.llm.alignment import GAP, MATCH, MISMATCH, align, align_reaching
 from tripmart.llm.decontamination import drop_contaminated, flag_contamination
 from tripmart.llm.queries import benchmark_contamination
 from tripmart.operators.joins import BROADCAST_LIMIT_SETTING
@@ -43,6 +43,31 @@ def test_alignment_equals_the_full_table(item, passage):
     assert points == best_score_by_hand(item, passage[start:end])
 
 
+@given(SEQUENCES, SEQUENCES)
+def test_bounds_never_reject_an_alignment_that_earns_enough(item, passage):
+    item, passage = np.array(item), np.array(passage)
+    best = align(item, passage)
+    assert align_reaching(item, passage, best.points) == best
+    assert align_reaching(item, passage, best.points + 1) == (0, 0, 0)
+
+
+def items_found(spark, items, quotes):
+    texts = [" ".join([prose(at), *quote, prose(1000 + at)]) for at, quote in enumerate(quotes)]
+    benchmark = table(spark, list(enumerate(map(" ".join, items))), ITEMS)
+    flagged = flag_contamination(numbered(spark, texts), benchmark)
+    return [row[1] for row in sorted(rows_of(flagged.select("doc_id", "matches.item_id")))]
+
+
+def test_a_passage_counts_for_all_the_items_that_share_it(spark):
+    rng = random.Random("shared")
+    passage, problem, template = words(rng, 200), words(rng, 30), words(rng, 7)
+    items = [[*passage, f"q{at}", *words(rng, 15)] for at in range(11)]
+    items += [[*problem[:15], str(at), *problem[15:]] for at in range(40)]
+    items += [template + words(rng, 25) for _ in range(40)]
+    quotes = [passage, [*problem[:15], "999", *problem[15:]], template]
+    assert items_found(spark, items, quotes) == [list(range(11)), list(range(11, 51)), []]
+
+
 @pytest.mark.parametrize("filter_bits, broadcast_limit", [(25, 1 << 24), (6, -1)])
 def test_edited_copies_are_caught_and_lookalikes_left_alone(spark, filter_bits, broadcast_limit):
     rng = random.Random("items")

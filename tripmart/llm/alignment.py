@@ -38,3 +38,23 @@ def align(item: np.ndarray, passage: np.ndarray) -> Alignment:
     points, item_end, end = _best_cell(item, passage)
     _, _, length = _best_cell(item[:item_end][::-1], passage[:end][::-1])
     return Alignment(points, end - length, end)
+
+
+def _most_points(words: list[int], others: list[int]) -> int:
+    """What the best stretch of ``words`` would earn if each one found in ``others`` matched."""
+    known, miss = set(others), max(MISMATCH, GAP)
+    sums = np.cumsum([0] + [MATCH if word in known else miss for word in words])
+    return int((sums - np.minimum.accumulate(sums)).max())
+
+
+def align_reaching(item: np.ndarray, passage: np.ndarray, points: float) -> Alignment:
+    """The best alignment if it earns ``points``, or else an empty one.
+
+    Upper bounds in linear time spare the table for pairs that share little, such as a stock phrase.
+    """
+    one, other = item.tolist(), passage.tolist()
+    if _most_points(one, other) >= points and _most_points(other, one) >= points:
+        found = align(item, passage)
+        if found.points >= points:
+            return found
+    return Alignment(0, 0, 0)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.llm.alignment import MATCH, align
+from tripmart.llm.alignment import MATCH, align_reaching
 from tripmart.llm.batches import enumerate_groups, list_array, offsets_of, per_text, sliced_batches
 from tripmart.llm.frequencies import Frequencies, count_hashes
 from tripmart.llm.rows import digest, key_type, keyed_texts, row_key, with_findings, without_keys
@@ -27,8 +27,6 @@ from tripmart.runtime.scratch import materialize, materialize_observing, scratch
 SEED_WIDTHS = (2, 3)
 # A run is rare if words drawn at random would form it at this share of all places at most.
 RARE_CHANCE = 1e-8
-# A run that this many times more items hold than the item's most telling one is a template's.
-TEMPLATE_FACTOR = 10
 FILTER_BITS = 25
 
 MIN_SCORE = 0.4
@@ -62,22 +60,18 @@ def _item_runs(
             )
 
 
-def _seeds(items: DataFrame, frequencies: Frequencies, folder: str) -> DataFrame:
+def _seeds(items: DataFrame, frequencies: Frequencies) -> DataFrame:
     """Every item's rare runs, and whether they are of its ``longest`` width.
 
     However common its words, an item keeps the rarer half of those, and a third of the others.
+    Its seeds don't depend on the other items, so a passage counts for all the items that share it.
     """
     runs = items.mapInArrow(partial(_item_runs, frequencies=frequencies), _RUNS)
-    runs = materialize(runs, "item_runs", folder)
-    holders = runs.groupBy("seed").agg(F.count_distinct("item").alias("holders"))
     item = Window.partitionBy("item")
     by_rarity = Window.partitionBy("item", "width").orderBy("log_chance")
     among_rarest = F.percent_rank().over(by_rarity) <= F.expr("IF(longest, 1 / 2, 1 / 3)")
     return (
-        runs.join(holders, "seed")
-        .withColumn("fewest_holders", F.min("holders").over(item))
-        .where(F.col("holders") <= TEMPLATE_FACTOR * F.col("fewest_holders"))
-        .withColumn("longest", F.col("width") == F.max("width").over(item))
+        runs.withColumn("longest", F.col("width") == F.max("width").over(item))
         .withColumn("rare", (F.exp("log_chance") <= RARE_CHANCE) | among_rarest)
         .where("rare")
         .select("seed", "item", "place", "n_words", "longest")
@@ -167,9 +161,9 @@ def _seeded_passages(
     )
 
 
-def _align_all(items: pa.Array, passages: pa.Array) -> pa.Array:
-    pairs = zip(items.to_numpy(False), passages.to_numpy(False))
-    return pa.array([tuple(align(item, passage)) for item, passage in pairs], _ALIGNMENT)
+def _align_all(items: pa.Array, passages: pa.Array, points: pa.Array) -> pa.Array:
+    cases = zip(items.to_numpy(False), passages.to_numpy(False), points.to_pylist())
+    return pa.array([tuple(align_reaching(*case)) for case in cases], _ALIGNMENT)
 
 
 def benchmark_matches(
@@ -202,21 +196,22 @@ def benchmark_matches(
     align_all = F.arrow_udf(_align_all, "points BIGINT, start BIGINT, end BIGINT")
     earned, n_words = F.col("found.points") / MATCH, F.size("words")
     needed = F.greatest(F.least(min_score * n_words, F.lit(sure_words)), F.lit(min_words))
+    needed = F.least(needed, n_words)
     place = F.struct(
         (F.col("offset") + F.col("found.start")).alias("start_word"),
         (F.col("offset") + F.col("found.end")).alias("end_word"),
     )
     frequencies = count_hashes(texts, lambda part: plain_words(part).hashes)
     with scratch_folder(docs.sparkSession) as folder:
-        seeds = materialize(_seeds(items, frequencies, folder), "seeds", folder)
+        seeds = materialize(_seeds(items, frequencies), "seeds", folder)
         worded = materialize(items.select("item", item_words.alias("words")), "items", folder)
         matches = (
             _seeded_passages(texts, seeds, filter_bits, folder)
             .join(worded, "item")
             # Spreads the alignments of an item that leaked everywhere.
             .repartition("key", "item", "offset")
-            .withColumn("found", align_all.asNondeterministic()("words", "passage"))
-            .where(earned >= F.least(needed, n_words))
+            .withColumn("found", align_all.asNondeterministic()("words", "passage", needed * MATCH))
+            .where(earned >= needed)
             .groupBy("key", "item")
             .agg(
                 F.max(earned / n_words).alias("score"),
