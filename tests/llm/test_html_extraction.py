@@ -77,6 +77,30 @@ def test_inline_markup_references_and_white_space(page, text):
     assert main_text(page) == text
 
 
+@pytest.mark.parametrize("later", ["", "<!-- x --><![endif]><script>//<![CDATA[ ]]></script>"])
+@pytest.mark.parametrize(
+    "mark",
+    ["<!-->", "<!--->", "<!-- x --!>", "<![endif]-->", "<![ endif]>", "<![foo]>"]
+    + ["<![>", "<![CDATA[ x >", "<img alt='x>"],
+)
+def test_malformed_markup_before_or_inside_an_article_costs_no_text(mark, later):
+    for layout in (
+        "<nav>{links}</nav>{mark}<article>{title}{body}</article>{later}",
+        "<nav>{links}</nav><article>{title}{opening}{mark}{ending}</article>{later}",
+    ):
+        assert main_text(layout.format(mark=mark, later=later, **PARTS)) == ARTICLE
+
+
+@pytest.mark.parametrize("mark", ["<!-- x ->", "<![CDATA[ x >", "<![if x>", '<img alt=">" '])
+def test_a_page_is_read_to_its_end_past_many_malformed_marks(mark):
+    assert main_text(f"<p>Read {mark * 50_000}on").replace('" ', "") == "Read on"
+
+
+@pytest.mark.parametrize("mark", ["<!-- <p>no</p> -->", "<![CDATA[ 2 > 1 ]]>", '<i title="2 > 1">'])
+def test_sound_markup_may_hold_a_bracket_also_after_malformed_markup(mark):
+    assert main_text(f"<p>Read {mark}<![foo]><img alt='x>{mark}on") == "Read on"
+
+
 def test_smoothing_carries_a_short_line_between_long_ones_into_the_upper_cluster():
     ratios = np.array([1, 0, 1, 1, 0, 0, 20, 1, 20, 20, 0, 0, 1, 1.0])
     assert np.flatnonzero(upper_cluster(smoothed(ratios))).tolist() == [5, 6, 7, 8, 9, 10]

@@ -45,6 +45,11 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # A class such as "has-sidebar" or "tag-cookies" describes an element without naming it.
 _DESCRIPTIVE_NAME = re.compile(r"\b(?:category|has|no|tag|with|without)[-_]")
 _MARKUP_START = re.compile(r"<[A-Za-z/!?]")
+_EMPTY_COMMENT = re.compile(r"<!---?>")
+_COMMENT_END = re.compile(r"--(?:!|\s*)>")
+_CDATA_SECTION = re.compile(r"<!\[CDATA\[(?:(?!<!\[CDATA\[).)*?\]\]>", re.DOTALL | re.IGNORECASE)
+_SOUND_TAG = re.compile(r"""<(?:[^<>=]|=\s*(?:"[^"]*"|'[^']*')|=(?!\s*["']))*>""")
+_TAG_NAME = re.compile(r"<([^\s/>]+)")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -85,7 +90,11 @@ def _is_hidden(attributes: dict[str, str]) -> bool:
 
 
 class LineCollector(HTMLParser):
-    """Gathers ``lines``, and the block ``elements`` in the order in which they open."""
+    """Gathers ``lines``, and the block ``elements`` in the order in which they open.
+
+    It is fed a whole page at once, so markup that finds no proper end is malformed. Such markup
+    ends at its next ``>``, and the page is read on from there.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
@@ -96,6 +105,32 @@ class LineCollector(HTMLParser):
         self._open_counts: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._muted = self._tags = self._link_chars = 0
+        # Searching the rest of the page in vain for each of many ends would take quadratic time.
+        self._met_endless_comment = self._met_endless_tag = False
+
+    def _after_next_bracket(self, start: int) -> int:
+        at = self.rawdata.find(">", start)
+        return at + 1 if at >= 0 else -1
+
+    def parse_comment(self, i: int, report: bool = True) -> int:
+        if not (self._met_endless_comment or _EMPTY_COMMENT.match(self.rawdata, i)):
+            if end := _COMMENT_END.search(self.rawdata, i + len("<!--")):
+                return end.end()
+            self._met_endless_comment = True
+        return self._after_next_bracket(i)
+
+    def parse_html_declaration(self, i: int) -> int:
+        section = _CDATA_SECTION.match(self.rawdata, i)
+        return section.end() if section else self._after_next_bracket(i)
+
+    def parse_starttag(self, i: int) -> int:
+        if not self._met_endless_tag or _SOUND_TAG.match(self.rawdata, i):
+            if (end := super().parse_starttag(i)) >= 0:
+                return end
+            self._met_endless_tag = True
+        if (end := self._after_next_bracket(i)) >= 0:
+            self.handle_starttag(_TAG_NAME.match(self.rawdata, i)[1].lower(), [])
+        return end
 
     def _is_furniture(self, tag: str, names: str, role: str) -> bool:
         words = _name_words(names)
@@ -170,7 +205,7 @@ class LineCollector(HTMLParser):
 
     def close(self) -> None:
         # The parser would pass a tag that is cut off as text, and take quadratic time over many.
-        if _MARKUP_START.match(self.rawdata):
+        if _MARKUP_START.match(self.rawdata) and ">" not in self.rawdata:
             self.rawdata = ""
         super().close()
         while self._open:

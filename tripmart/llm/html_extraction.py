@@ -8,7 +8,6 @@ then widened to whole elements, so that headings and short paragraphs stay with
 
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
-from contextlib import suppress
 from itertools import filterfalse
 
 import numpy as np
@@ -148,10 +147,8 @@ def _region(page: LineCollector, content: np.ndarray, usable: np.ndarray) -> tup
 def main_text(html: str) -> str:
     """The article of one page, a line per block."""
     page = LineCollector()
-    # Older parsers give up on a malformed "<![" section; what came before it still counts.
-    with suppress(AssertionError):
-        page.feed(html)
-        page.close()
+    page.feed(html)
+    page.close()
     if not page.lines:
         return ""
     chars, tags, link_chars = np.array(
