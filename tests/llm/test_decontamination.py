@@ -68,6 +68,14 @@ def test_a_passage_counts_for_all_the_items_that_share_it(spark):
     assert items_found(spark, items, quotes) == [list(range(11)), list(range(11, 51)), []]
 
 
+def test_a_copy_that_keeps_only_the_commonest_pairs_of_a_short_item_is_caught(spark):
+    item = "of the zebra and a yak to the okapi in a tapir is the lemur and to ibex of a".split()
+    changed = ["changed" if at % 3 == 2 else word for at, word in enumerate(item)]
+    shortened = [word for at, word in enumerate(item) if at % 3 != 2]
+    quotes = [["pad"] * shift + copy for copy in (changed, shortened) for shift in range(len(item))]
+    assert items_found(spark, [item], quotes) == [[0]] * len(quotes)
+
+
 @pytest.mark.parametrize("filter_bits, broadcast_limit", [(25, 1 << 24), (6, -1)])
 def test_edited_copies_are_caught_and_lookalikes_left_alone(spark, filter_bits, broadcast_limit):
     rng = random.Random("items")

@@ -2,10 +2,12 @@
 
 1. Words are counted over the whole corpus. An item's *seeds* are its runs of two or three words
    that would hardly stand together by chance. Rarity is judged by the words, not by the run's own
-   count, so an item that leaked a million times keeps its seeds.
+   count, so an item that leaked a million times keeps its seeds. Commoner runs of two words are
+   added until no copy that scores enough can lose them all by changing or leaving out words.
 2. A bit filter of fixed size picks the corpus's runs that may be seeds, and those are joined to
    the seeds. Neither table is ever held in one place.
-3. A hit of three words, or two hits of two, mark a passage, which is aligned with the item.
+3. A hit of a rare seed, or a quorum of commoner ones, marks a passage, which is aligned with the
+   item.
 """
 
 from collections.abc import Iterator
@@ -13,7 +15,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.llm.alignment import MATCH, align_reaching
@@ -60,21 +62,29 @@ def _item_runs(
             )
 
 
-def _seeds(items: DataFrame, frequencies: Frequencies) -> DataFrame:
-    """Every item's rare runs, and whether they are of its ``longest`` width.
+def _seeds(items: DataFrame, frequencies: Frequencies, needed: Column) -> DataFrame:
+    """Every item's ``rare`` runs, and so many of two words that a copy keeps a ``quorum`` of them.
 
-    However common its words, an item keeps the rarer half of those, and a third of the others.
+    However common its words, half of an item's longest runs count as rare, and a third of the rest.
     Its seeds don't depend on the other items, so a passage counts for all the items that share it.
     """
     runs = items.mapInArrow(partial(_item_runs, frequencies=frequencies), _RUNS)
     item = Window.partitionBy("item")
     by_rarity = Window.partitionBy("item", "width").orderBy("log_chance")
     among_rarest = F.percent_rank().over(by_rarity) <= F.expr("IF(longest, 1 / 2, 1 / 3)")
+    # Each unbroken stretch of a copy has one pair fewer than words, and between two stretches a
+    # word is lost and a half is paid. So earning what is needed leaves at least this many pairs.
+    intact = F.greatest(F.ceil((4 * needed - F.col("n_words") - 3) / 3), F.lit(1))
+    quorum = F.least(F.ceil(intact / 2), F.greatest(F.ceil(intact / 4), F.lit(2)))
+    # A copy's hits may fall into two neighbouring groups, of which one must reach the quorum.
+    spare = intact - (2 * quorum - 1)
+    for_quorum = (F.col("width") == 2) & (F.rank().over(by_rarity) < F.col("n_words") - spare)
     return (
         runs.withColumn("longest", F.col("width") == F.max("width").over(item))
         .withColumn("rare", (F.exp("log_chance") <= RARE_CHANCE) | among_rarest)
-        .where("rare")
-        .select("seed", "item", "place", "n_words", "longest")
+        .withColumn("for_quorum", for_quorum)
+        .where("rare OR for_quorum")
+        .select("seed", "item", "place", "n_words", "rare", quorum.alias("quorum"))
     )
 
 
@@ -117,7 +127,7 @@ def _marked_passages(hits: DataFrame) -> DataFrame:
         .agg(
             F.greatest(F.min(origin) - F.col("n_words"), F.lit(0)).alias("start"),
             (F.max(origin) + 2 * F.col("n_words")).alias("end"),
-            F.expr("any(longest) OR count(*) > 1 AS enough"),
+            F.expr("any(rare) OR count(*) >= min(quorum) AS enough"),
         )
         .where("enough")
         .groupBy("key")
@@ -183,6 +193,8 @@ def benchmark_matches(
     is that sum per word of the item, 1 for a verbatim copy. A match needs ``min_score``, but at
     least a sum of ``min_words``, so shorter items must be verbatim. A sum of ``sure_words`` always
     suffices, which catches excerpts of long items. Of equally good places the first is reported.
+    Only passages with seeds are aligned, so a copy that keeps next to no two words side by side,
+    as with a word added after each, can be missed.
 
     Items that are null or have fewer than two words match nothing. Repeated items count once.
     ``filter_bits`` sizes the filter and doesn't change the result; allow ten bits or more per seed.
@@ -194,7 +206,7 @@ def benchmark_matches(
     items = named.select("item", "text").distinct()
     item_words = per_text(lambda part: list_array(*plain_words(part)), "ARRAY<BIGINT>", "text")
     align_all = F.arrow_udf(_align_all, "points BIGINT, start BIGINT, end BIGINT")
-    earned, n_words = F.col("found.points") / MATCH, F.size("words")
+    earned, n_words = F.col("found.points") / MATCH, F.col("n_words")
     needed = F.greatest(F.least(min_score * n_words, F.lit(sure_words)), F.lit(min_words))
     needed = F.least(needed, n_words)
     place = F.struct(
@@ -203,13 +215,14 @@ def benchmark_matches(
     )
     frequencies = count_hashes(texts, lambda part: plain_words(part).hashes)
     with scratch_folder(docs.sparkSession) as folder:
-        seeds = materialize(_seeds(items, frequencies), "seeds", folder)
+        seeds = materialize(_seeds(items, frequencies, needed), "seeds", folder)
         worded = materialize(items.select("item", item_words.alias("words")), "items", folder)
         matches = (
             _seeded_passages(texts, seeds, filter_bits, folder)
             .join(worded, "item")
             # Spreads the alignments of an item that leaked everywhere.
             .repartition("key", "item", "offset")
+            .withColumn("n_words", F.size("words"))
             .withColumn("found", align_all.asNondeterministic()("words", "passage", needed * MATCH))
             .where(earned >= needed)
             .groupBy("key", "item")
