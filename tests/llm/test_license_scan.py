@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import assert_extras_kept, numbered, prose, read_rows, table, with_clashing
 from tests.support import assert_same_rows, plan_of, rows_of, setting
-from tripmart.llm.license_catalog import FULL_TEXTS, known_licenses
+from tripmart.llm.license_catalog import FULL_TEXTS, known_licenses, long_texts
 from tripmart.llm.license_scan import canonical_digest, canonical_lines, scan_licenses
 from tripmart.llm.queries import document_licenses
 from tripmart.operators.joins import BROADCAST_LIMIT_SETTING
@@ -55,6 +55,22 @@ def test_variants_of_a_text_match_and_changed_terms_do_not(spark):
     assert not re.search("Python|Pandas|Arrow", plan_of(found))
 
 
+def test_long_licences_are_known_by_their_entire_text(spark):
+    copyleft = ["GPL-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"]
+    expected = dict.fromkeys(copyleft, "copyleft")
+    expected |= {"Apache-2.0": "permissive", "CC0-1.0": "public_domain"}
+    published, cases = long_texts(), []
+    for license_id, terms in expected.items():
+        text = published[license_id]
+        for copy in (text, textwrap.indent(text, "# "), text.partition("END OF TERMS")[0]):
+            cases.append((copy, license_id, terms))
+    cases.append((published["GPL-3.0"].replace("You may convey", "You may not convey"), "", None))
+    assert_same_rows(
+        found_in(numbered(spark, [text for text, *_ in cases])),
+        [(at, *found) for at, (_, *found) in enumerate(cases)],
+    )
+
+
 def test_no_two_licences_share_a_digest(spark):
     digest = canonical_digest(canonical_lines(F.col("text")))
     owners = known_licenses(spark).groupBy(digest).agg(F.count_distinct("license_id").alias("n"))

@@ -1,5 +1,6 @@
 """The licence texts and notices that are known without further setup, by SPDX identifier."""
 
+from importlib.resources import files
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,8 +23,10 @@ _LICENSES = {
     "MIT": ("permissive", []),
     "Zlib": ("permissive", []),
     "MPL-2.0": ("copyleft", ["Mozilla Public License 2.0"]),
+    "GPL-1.0": ("copyleft", ["GNU GPL 1", "GNU General Public License 1"]),
     "GPL-2.0": ("copyleft", ["GNU GPL 2", "GNU General Public License 2"]),
     "GPL-3.0": ("copyleft", ["GNU GPL 3", "GNU General Public License 3"]),
+    "LGPL-2.0": ("copyleft", ["GNU LGPL 2", "GNU Library General Public License 2"]),
     "LGPL-2.1": ("copyleft", ["GNU LGPL 2.1", "GNU Lesser General Public License 2.1"]),
     "LGPL-3.0": ("copyleft", ["GNU LGPL 3", "GNU Lesser General Public License 3"]),
     "AGPL-3.0": ("copyleft", ["GNU AGPL 3", "GNU Affero General Public License 3"]),
@@ -123,6 +126,17 @@ FULL_TEXTS = {
     https://mozilla.org/MPL/2.0/.
     """,
 }
+# What follows this line only tells how to apply a licence, and copies often leave it out.
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
+
+def long_texts() -> dict[str, str]:
+    """The published texts of the long licences, each from the file named after its identifier."""
+    return {
+        path.name.removesuffix(".txt"): path.read_text("utf-8")
+        for path in (files(__package__) / "license_texts").iterdir()
+        if path.name.endswith(".txt")
+    }
 
 
 def _named_licenses() -> dict[str, tuple[str, list[str]]]:
@@ -138,6 +152,7 @@ def _named_licenses() -> dict[str, tuple[str, list[str]]]:
 def known_licenses(spark: SparkSession) -> DataFrame:
     """``license_id``, ``terms`` and ``text``: full texts, also under a title, and notices."""
     rows = [("LicenseRef-All-Rights-Reserved", "proprietary", "All rights reserved.")]
+    published = long_texts()
     for license_id, (terms, names) in _named_licenses().items():
         texts = [f"SPDX-License-Identifier: {license_id}"]
         for name in (license_id, *names):
@@ -146,5 +161,8 @@ def known_licenses(spark: SparkSession) -> DataFrame:
         if license_id in FULL_TEXTS:
             titles = ("", "{0} License", "The {0} License", "The {0} License ({0})")
             texts += [title.format(license_id) + FULL_TEXTS[license_id] for title in titles]
+        if license_id in published:
+            body, end, appendix = published[license_id].partition(_END_OF_TERMS)
+            texts += sorted({body, body + end, body + end + appendix})
         rows += [(license_id, terms, text) for text in texts]
     return literal_rows(spark, rows, CATALOG)
