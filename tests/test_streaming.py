@@ -9,14 +9,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import arrow_table, assert_same_rows, sql, trip
-from tripmart.schemas import PICKUP, TRIPS
+from tests.support import arrow_table, assert_same_rows, frame, sql, trip
+from tripmart.schemas import BIGINT, PICKUP, TRIPS, schema
+from tripmart.sinks.stream_tables import AppendTable
 from tripmart.sources.tables import read_zones
 from tripmart.statements import statement
 from tripmart.streaming.demand import busy_spells_job, demand_windows_job
 from tripmart.streaming.job import StreamJob, arriving_trips
 from tripmart.streaming.raw_files import raw_ingest_job
-from tripmart.streaming.repeats import dedup_job, refund_pairs_job
+from tripmart.streaming.repeats import PAYMENTS, dedup_job, refund_pairs_job
 from tripmart.streaming.replay import replay_trips
 from tripmart.streaming.totals import daily_report_job, leaderboard_job, route_totals_job
 
@@ -89,6 +90,53 @@ def test_a_batch_of_one_day_reads_no_other_day(spark, tmp_path, build, stored):
     assert job.read().count() == stored
 
 
+def payments(spark, file, *amounts, **others):
+    rows = [trip(source_file=file, total_amount=amount, **others) for amount in amounts]
+    return frame(spark, rows)
+
+
+def pair_batch(rows, path, batch_id):
+    job = refund_pairs_job(rows, str(path))
+    job.write_batch(job.rows, batch_id)
+    return job.read().select("amount", "charge_file", "refund_file")
+
+
+def test_a_batch_of_payments_is_read_once(spark, tmp_path):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    rows = payments(spark, "a", 12.0, -12.0, 7.0).coalesce(1).mapInArrow(counting, TRIPS)
+    assert_same_rows(pair_batch(rows, tmp_path, 0), [(12.0, "a", "a")])
+    assert rows_read.value == 3
+
+
+def test_a_late_charge_finds_its_refund_without_reading_earlier_charges(spark, tmp_path):
+    pair_batch(payments(spark, "a", 7.0), tmp_path, 0)
+    (earlier_charges,) = tmp_path.glob("*/day=*/*/*.parquet")
+    pair_batch(payments(spark, "b", -12.0), tmp_path, 1)
+    # Made up for the test: a batch that opened this corrupted file would fail.
+    earlier_charges.write_bytes(bytes(earlier_charges.stat().st_size))
+    assert_same_rows(pair_batch(payments(spark, "c", 12.0), tmp_path, 2), [(12.0, "c", "b")])
+
+
+def test_copies_pair_once_each_and_null_keys_and_odd_amounts_never(spark, tmp_path):
+    assert_same_rows(pair_batch(payments(spark, "a", 5.0, -5.0, vendorid=None), tmp_path, 0), [])
+    pair_batch(payments(spark, None, 5.0, 5.0, -5.0, 0.0, -0.0, None, float("nan")), tmp_path, 1)
+    expected = [*[(5.0, None, None), (5.0, None, "b")] * 2, (5.0, "b", None), (5.0, "b", "b")]
+    assert_same_rows(pair_batch(payments(spark, "b", 5.0, -5.0), tmp_path, 2), expected)
+
+
+def test_a_job_that_stored_charges_and_refunds_together_goes_on(spark, tmp_path):
+    mixed = AppendTable(spark, f"{tmp_path}/payments", schema(PAYMENTS, copies=BIGINT))
+    mixed.append(payments(spark, "a", 7.0, -12.0).selectExpr("*", "1L AS copies"), 0)
+    pairs = pair_batch(payments(spark, "b", -7.0, 12.0), tmp_path, 1)
+    assert_same_rows(pairs, [(7.0, "a", "b"), (12.0, "b", "a")])
+
+
 def test_a_job_has_the_state_partitions_that_it_asks_for(spark, tmp_path):
     (tmp_path / "inbox").mkdir()
     pq.write_table(arrow_table([trip()], TRIPS), tmp_path / "inbox/only.parquet")

stream_refund_pairs: read each batch and its charges once

Symptom: Every batch was scanned twice, and the stored payments of its days up to four times, for two joins.
Evidence: On 2.88 million trips the job read 18,540,389 rows in 24 scans and 43 stages, shuffled 395 MB and took 771 CPU seconds a GB; its largest task held 59 MB.
Fix: One write stores charges and refunds apart and notes the batch's days, one join pairs them, and earlier charges are read only for days with a new refund. Payments that a running job has already stored together are still found.
Effect: at 1 GB of input CPU 870 -> 597 s, shuffle 4.17 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 3.58 -> 1.55 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 303 -> 134 MB; at 6 GB of input CPU 2944 -> 2102 s, shuffle 24.82 -> 18.27 GB, spill 0.00 -> 0.00 GB, read 20.28 -> 8.74 GB, longest task 21 -> 16 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 713 -> 660 s, shuffle 4.15 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 3.57 -> 1.54 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 303 -> 134 MB.

@@ -3,7 +3,7 @@
 from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -35,23 +35,37 @@ class AppendTable:
     schema: StructType
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        placed = rows.select(*self.schema.names, _pickup_day(), F.lit(batch_id).alias("batch"))
-        write_partitions(placed.hint("rebalance", "day"), self.path, ["day", "batch"])
+        write_partitions(self._placed(rows, batch_id), self.path, ["day", "batch"])
+
+    def append_by_kind(self, rows: DataFrame, kind: Column, batch_id: int) -> list[str]:
+        """Append to all tables ``of_kind`` in one write; returns the days seen on the way."""
+        # The write sorts its rows. As a date, the day is narrower by what the kind adds to them.
+        placed = self._placed(rows, batch_id).withColumns({"kind": kind, "day": date_of(PICKUP)})
+        seen, days = Observation(), F.collect_set("day").cast("array<string>").alias("days")
+        write_partitions(placed.observe(seen, days), self.path, ["kind", "day", "batch"])
+        return sorted(seen.get["days"])
+
+    def of_kind(self, kind: str) -> "AppendTable":
+        return AppendTable(self.spark, f"{self.path}/kind={kind}", self.schema)
 
     def read(self) -> DataFrame:
         started = storage.exists(self.spark, self.path)
-        return self._read([self.path] if started else []).drop("batch")
+        return self._read([self.path] if started else []).drop("day", "batch")
 
     def read_days(self, days: Collection[str]) -> DataFrame:
-        """The rows of some days with their ``batch``. No other day's files are even listed."""
+        """Some days' rows with their ``day`` and ``batch``. No other day's files are listed."""
         names = {f"day={day}" for day in days} & set(storage.list_names(self.spark, self.path))
         return self._read([f"{self.path}/{name}" for name in sorted(names)])
 
+    def _placed(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        placed = rows.select(*self.schema.names, _pickup_day(), F.lit(batch_id).alias("batch"))
+        return placed.hint("rebalance", "day")
+
     def _read(self, folders: list[str]) -> DataFrame:
-        numbered = schema(self.schema, batch=INT)
+        numbered = schema(self.schema, batch=INT, day=STRING)
         if not folders:
             return literal_rows(self.spark, [], numbered)
-        reader = self.spark.read.schema(schema(numbered, day=STRING)).option("basePath", self.path)
+        reader = self.spark.read.schema(numbered).option("basePath", self.path)
         return reader.parquet(*folders).select(*numbered.names)
 
 

@@ -32,33 +32,44 @@ def dedup_job(trips: DataFrame, path: str) -> StreamJob:
     return StreamJob(path, trips.select(*CORE), append_new, table.read)
 
 
-def _counted_pairs(charged: DataFrame, refunded: DataFrame) -> DataFrame:
-    """The charges of some counted payments beside the refunds of others, with their ``copies``."""
+def _counted_pairs(charged: DataFrame, refunded: DataFrame, batch_id: int) -> DataFrame:
+    """The pairs of counted charges and refunds that a batch completes, with their ``copies``."""
     charges = charged.where("total_amount > 0").selectExpr(
-        *RIDE, "total_amount AS amount", "source_file AS charge_file", "copies AS charges"
+        *RIDE, "total_amount AS amount", "source_file AS charge_file", "copies AS charges", "batch"
     )
     refunds = refunded.where("total_amount < 0").selectExpr(
-        *RIDE, "-total_amount AS amount", "source_file AS refund_file", "copies AS refunds"
+        *RIDE, "-total_amount AS amount", "source_file AS refund_file", "copies AS refunds", "batch"
     )
-    paired = charges.join(refunds, [*RIDE, "amount"])
-    return paired.selectExpr(*REFUND_PAIRS.names, "charges * refunds AS copies")
+    paired = charges.alias("charge").join(refunds.alias("refund"), [*RIDE, "amount"])
+    completed = paired.where(F.greatest("charge.batch", "refund.batch") == batch_id)
+    return completed.selectExpr(*REFUND_PAIRS.names, "charges * refunds AS copies")
 
 
 def refund_pairs_job(trips: DataFrame, path: str) -> StreamJob:
     """Append a row for a charge and its refund as soon as both have arrived.
 
-    Either may come first, so a table of payments remembers both kinds. Equal payments are counted
-    before they are stored or joined; only the result is multiplied out.
+    Either may come first, so both kinds are remembered, each in a table that is read without the
+    other. Equal payments are counted before they are stored or joined; only the result is
+    multiplied out.
     """
     spark = trips.sparkSession
-    payments = AppendTable(spark, f"{path}/payments", schema(PAYMENTS, copies=BIGINT))
+    payments = AppendTable(spark, path, schema(PAYMENTS, copies=BIGINT))
+    # Where a job that was started by an earlier version has stored both kinds together.
+    mixed = AppendTable(spark, f"{path}/payments", payments.schema)
     pairs = AppendTable(spark, f"{path}/refund_pairs", REFUND_PAIRS)
 
+    def known(kind: str, days: list[str]) -> DataFrame:
+        return payments.of_kind(kind).read_days(days).union(mixed.read_days(days))
+
     def append_pairs(rows: DataFrame, batch_id: int) -> None:
-        payments.append(rows.groupBy(*PAYMENTS.names).agg(F.count("*").alias("copies")), batch_id)
-        known = payments.read_days(pickup_days(rows))
-        new, earlier = known.where(f"batch = {batch_id}"), known.where(f"batch < {batch_id}")
-        completed = _counted_pairs(known, new).union(_counted_pairs(new, earlier))
+        counted = rows.groupBy(*PAYMENTS.names).agg(F.count("*").alias("copies"))
+        kind = F.when(F.col("total_amount") > 0, "charge").otherwise("refund")
+        days = payments.append_by_kind(counted, kind, batch_id)
+        refunds, is_new = known("refund", days), F.col("batch") == batch_id
+        # Earlier charges have already met all refunds but the new ones.
+        refund_days = pickup_days(refunds.where(is_new))
+        charges = known("charge", days).where(is_new | F.col("day").isin(refund_days))
+        completed = _counted_pairs(charges, refunds, batch_id)
         with scratch_folder(spark) as folder:
             pairs.append(expand_copies(materialize(completed, "pairs", folder)), batch_id)
 
