@@ -8,10 +8,11 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_same_rows, at, data_files, frame, rows_of, sql, trip
+from tests.support import assert_same_rows, at, data_files, frame, rows_of, sql, trip, write_folder
 from tripmart.plans import compaction
 from tripmart.plans.release_gate import ReleaseGate
 from tripmart.schemas import PICKUP, TRIP_RESENDS, TRIPS
+from tripmart.sinks.month_tables import MonthTable
 
 FILE = "raw/2025-02.csv"
 STRAY = trip("2025-01-31 23:59:59", source_file=FILE)
@@ -127,3 +128,36 @@ def test_the_compacted_table_has_every_trip_in_one_file_per_month(spark, request
                           1, count(*)
                    FROM trips GROUP BY ALL"""
     assert_same_rows(compaction.trip_table_compaction(spark, data_dir), sql(data_dir, expected))
+
+
+def test_three_passes_over_the_table_account_for_repeats_and_missing_values(
+    spark, tmp_path, monkeypatch
+):
+    unpaid = trip("2025-01-10 08:00:00", total_amount=None)
+    refund = trip(total_amount=-0.1, source_file="raw/2025-03.csv")
+    data_dir = write_folder(tmp_path, trips=[trip(), trip(), refund, unpaid, trip(None)])
+    read, reads = MonthTable.read, []
+
+    def counting(table):
+        reads.append(table.path)
+        return read(table)
+
+    monkeypatch.setattr(MonthTable, "read", counting)
+    assert_same_rows(
+        compaction.trip_table_compaction(spark, data_dir),
+        [(2025, 1, 1, None, 1, 1, 1), (2025, 2, 3, 23.9, 2, 1, 3), (None, None, 1, 12.0, 1, 1, 1)],
+    )
+    assert len(reads) == 3
+
+
+def test_an_unbroken_compaction_does_not_count_its_copy(table, monkeypatch):
+    frame_type, collected_files = type(table.read()), []
+    collect = frame_type.collect
+
+    def noting(rows):
+        collected_files.extend(rows.inputFiles())
+        return collect(rows)
+
+    monkeypatch.setattr(frame_type, "collect", noting)
+    assert compaction.compact(table) == 2
+    assert collected_files and not any("/_compaction/" in file for file in collected_files)

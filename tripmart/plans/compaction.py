@@ -6,16 +6,17 @@ next compaction or load starts by finishing the work. One writer per table is as
 
 from math import ceil
 
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tripmart.functions.amounts import hundredths
 from tripmart.operators.enrich import with_calendar
 from tripmart.operators.tally import tally, total_revenue
 from tripmart.runtime import storage
 from tripmart.runtime.literals import literal_rows
 from tripmart.runtime.scratch import materialize, scratch_path
 from tripmart.runtime.session import concurrently
-from tripmart.schemas import INT, MONTH, MONTH_FIELDS, PICKUP, STRING, TIME, TRIPS, schema
+from tripmart.schemas import BIGINT, INT, MONTH, MONTH_FIELDS, PICKUP, STRING, TIME, TRIPS, schema
 from tripmart.sinks.month_tables import MonthTable
 from tripmart.sinks.partitions import write_partitions
 from tripmart.sources.tables import read_trips
@@ -38,30 +39,36 @@ def append_trips(table: MonthTable, trips: DataFrame) -> None:
     with_calendar(trips, *MONTH).write.mode("append").partitionBy(*MONTH).parquet(table.path)
 
 
-def _file_contents(table: MonthTable) -> DataFrame:
-    """Each row's month, ``file`` and pickup time; and each file once more, with 0 ``rows``."""
+def _file_contents(table: MonthTable, amounts: dict[str, Column]) -> DataFrame:
+    """Each row's month, ``file``, pickup and ``amounts``; each file once more, with 0 ``rows``."""
+    contents = schema(_CONTENTS, **dict.fromkeys(amounts, BIGINT))
     if not storage.list_names(table.spark, table.path):
-        return literal_rows(table.spark, [], _CONTENTS)
-    rows = table.read().select(*MONTH, "_metadata.file_name", PICKUP, F.lit(1))
+        return literal_rows(table.spark, [], contents)
+    rows = table.read().select(*MONTH, "_metadata.file_name", PICKUP, F.lit(1), *amounts.values())
     listing = table.spark.read.format("binaryFile").load(table.path)
     if set(listing.columns) - set(_LISTED) != set(MONTH):
         raise ValueError(f"{table.path} isn't partitioned by just year and month")
     names = listing.select(*MONTH, "_metadata.file_name", F.lit(None), F.lit(0))
-    return rows.union(names).toDF(*_CONTENTS.names)
+    rows, names = rows.toDF(*contents.names), names.toDF(*_CONTENTS.names)
+    return rows.unionByName(names, allowMissingColumns=True)
 
 
-def month_layouts(table: MonthTable) -> DataFrame:
-    """Per month: ``rows``, ``files``, the ``fewest`` and ``most`` rows in one, and ``overlap``."""
-    contents = _file_contents(table)
+def month_layouts(table: MonthTable, **amounts: Column) -> DataFrame:
+    """Per month: ``rows``, ``files``, the ``fewest`` and ``most`` rows in one, and ``overlap``.
+
+    Any ``amounts``, whole numbers computed from the table's columns, are summed in the same pass.
+    """
+    contents = _file_contents(table, amounts)
+    sums = [F.sum(name).alias(name) for name in ("rows", *amounts)]
     files = contents.groupBy(*MONTH, "file").agg(
-        F.sum("rows").alias("rows"), F.min("pickup").alias("first"), F.max("pickup").alias("last")
+        *sums, F.min("pickup").alias("first"), F.max("pickup").alias("last")
     )
     in_order = Window.partitionBy(*MONTH).orderBy("first", "last")
     return (
         files.withColumn("overlap", F.col("first") < F.lag("last").over(in_order))
         .groupBy(*MONTH)
         .agg(
-            F.sum("rows").alias("rows"),
+            *sums,
             F.count("*").alias("files"),
             F.min("rows").alias("fewest"),
             F.max("rows").alias("most"),
@@ -85,7 +92,8 @@ def _note_path(table: MonthTable) -> str:
     return f"{table.path}/_compaction/pending"
 
 
-def _finish_pending(table: MonthTable) -> None:
+def _finish_pending(table: MonthTable, months: list[Row] | None = None) -> None:
+    """Rewrite the copied ``months``. Unless they are given with their ``rows``, count the copy."""
     spark = table.spark
     note = storage.exists(spark, _note_path(table)) and storage.read_text(spark, _note_path(table))
     if not note:
@@ -98,34 +106,43 @@ def _finish_pending(table: MonthTable) -> None:
         ranges = (
             _of_months(copy, [month])
             .withColumn("place", place)
-            .repartitionByRange(ceil(month["count"] / max_rows), PICKUP, "place")
+            .repartitionByRange(ceil(month.rows / max_rows), PICKUP, "place")
             .drop("place")
             .sortWithinPartitions(*MONTH, PICKUP)
         )
         write_partitions(ranges, table.path, MONTH, max_file_rows=max_rows)
 
-    concurrently(spark, rewrite, copy.groupBy(*MONTH).count().collect())
+    if months is None:
+        months = copy.groupBy(*MONTH).agg(F.count("*").alias("rows")).collect()
+    concurrently(spark, rewrite, months)
     storage.write_text(spark, _note_path(table), "")
     literal_rows(spark, [], table.schema).write.mode("overwrite").parquet(_copy_path(table))
 
 
-def compact(table: MonthTable, max_rows: int = MAX_FILE_ROWS) -> int:
+def compact(
+    table: MonthTable, max_rows: int = MAX_FILE_ROWS, layouts: DataFrame | None = None
+) -> int:
     """Rewrite the months whose files are untidy, and no others; returns how many there were.
 
     A tidy month has no empty file and none over ``max_rows``. It has one file if that suffices, and
     otherwise at most twice the fewest possible, whose pickup times overlap only at their ends.
+
+    A caller that has stored the ``month_layouts`` since the last load spares a pass over the table
+    by handing them over as ``layouts``.
     """
     if max_rows < 1:
         raise ValueError("a file must hold a row")
     _finish_pending(table)
+    if layouts is None:
+        layouts = month_layouts(table)
     allowed_files = f"IF(rows <= {max_rows}, 1, 2 * ceil(rows / {max_rows}))"
     untidy = f"fewest = 0 OR most > {max_rows} OR files > {allowed_files} OR overlap"
-    months = month_layouts(table).where(f"rows > 0 AND ({untidy})").select(*MONTH).collect()
+    months = layouts.where(f"rows > 0 AND ({untidy})").select(*MONTH, "rows").collect()
     if months:
         writer = _of_months(table.read(), months).write.option("partitionOverwriteMode", "STATIC")
         writer.mode("overwrite").partitionBy(*MONTH).parquet(_copy_path(table))
         storage.write_text(table.spark, _note_path(table), str(max_rows))
-        _finish_pending(table)
+        _finish_pending(table, months)
     return len(months)
 
 
@@ -136,12 +153,13 @@ def trip_table_compaction(
     trips, table = read_trips(spark, data_dir), trip_table(spark, scratch_path(spark, "trips"))
     for (file,) in sorted(trips.select("source_file").distinct().collect()):
         append_trips(table, trips.where(F.col("source_file") == file))
-    before = materialize(month_layouts(table).selectExpr(*MONTH, "files AS files_before"), "files")
-    compact(table, max_rows)
-    after = month_layouts(table).selectExpr(*MONTH, "files files_after", "most largest_file_rows")
-    facts = tally(table.read(), MONTH, "trip_count", "revenue_cents")
-    for layout in (before, after):
-        facts = facts.unionByName(layout, allowMissingColumns=True)
+    layouts = materialize(month_layouts(table), "files")
+    compact(table, max_rows, layouts)
+    before = layouts.selectExpr(*MONTH, "files files_before")
+    after = month_layouts(table, revenue_cents=hundredths("total_amount")).selectExpr(
+        *MONTH, "rows trip_count", "revenue_cents", "files files_after", "most largest_file_rows"
+    )
+    facts = after.unionByName(before, allowMissingColumns=True)
     files = ("files_before", "files_after", "largest_file_rows")
     months = tally(facts, MONTH, "trip_count", "revenue_cents", *files)
     return months.select(*MONTH, "trip_count", total_revenue(), *files)
