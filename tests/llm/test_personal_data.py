@@ -12,7 +12,7 @@ from tests.llm.support import assert_extras_kept, prose, read_rows, table, with_
 from tests.support import assert_same_rows, plan_of, rows_of
 from tripmart.llm import crf
 from tripmart.llm.batches import offsets_of
-from tripmart.llm.personal_data import find_personal_data, fit_tagger
+from tripmart.llm.personal_data import Tagger, find_personal_data, fit_tagger
 from tripmart.llm.personal_patterns import pattern_spans
 from tripmart.llm.queries import personal_data_report
 from tripmart.llm.spans import SPANS, listed
@@ -133,6 +133,40 @@ def test_the_tagger_adds_spans_beside_those_of_the_patterns(spark, tagger):
     assert "Exchange" not in plan_of(found)
 
 
+def test_scattered_long_lines_share_their_decoding_steps(spark, tagger):
+    steps = spark.sparkContext.accumulator(0)
+
+    class Counting(Tagger):
+        def tag(self, texts):
+            steps.add(max(len(line.split()) for text in texts for line in text.split("\n")))
+            return super().tag(texts)
+
+    long_line, short_lines = "word " * 3_000, "only a few words\n" * 600
+    rows = [(n, short_lines if n % 50 else long_line) for n in range(300)]
+    find_personal_data(table(spark, rows).coalesce(1), Counting(**vars(tagger))).collect()
+    assert 3_000 <= steps.value < 3 * 3_000
+
+
+def test_texts_keep_their_own_spans_however_they_are_grouped(spark, tagger):
+    texts = [f"{prose(n, 1 + n * 37 % 900)}\n{example(n)[0]}" for n in range(400)]
+    texts += [None, "", "\n\n", texts[0], "Mrs. Ola Berg\n" * 5_000]
+    docs = table(spark, [(n % 7 or None, text) for n, text in enumerate(texts)]).coalesce(1)
+    found = find_personal_data(docs, tagger).select("text", "personal_data").collect()
+    assert len(found) == len(texts) and any(spans for _, spans in found)
+    assert all(spans == tagger.tag([text or ""])[0] for text, spans in found)
+
+
+def test_wide_steps_are_decoded_in_parts_to_the_same_labels(monkeypatch):
+    rng = np.random.default_rng(0)
+    lengths, transitions = rng.integers(1, 9, 50), rng.standard_normal((4, 4))
+    packing = crf.pack(offsets_of(lengths)[:-1], lengths)
+    emissions = rng.standard_normal((lengths.sum(), 3))
+    whole = crf.viterbi(emissions, transitions, packing).tolist()
+    monkeypatch.setattr(crf, "_WIDEST_STEP", 7)
+    assert max(now.stop - now.start for _, now in packing.steps()) == 7
+    assert crf.viterbi(emissions, transitions, packing).tolist() == whole
+
+
 @pytest.mark.parametrize(
     "rows",
     [

@@ -16,6 +16,8 @@ _MIN_STEPS = 150
 _SEQUENCES_PER_STEP = 128
 _LEARNING_RATE = 0.3
 _PENALTY = 0.1
+# Decoding holds a score per pair of labels for each place of a step.
+_WIDEST_STEP = 1 << 12
 
 
 class Packing(NamedTuple):
@@ -29,9 +31,13 @@ class Packing(NamedTuple):
     is_last: np.ndarray
 
     def steps(self) -> list[tuple[slice, slice]]:
-        """For each step but the first, the places that it continues and its own."""
-        triples = zip(self.bounds, self.bounds[1:], self.bounds[2:])
-        return [(slice(past, past + end - now), slice(now, end)) for past, now, end in triples]
+        """For each step but the first, the places it continues and its own; wide ones in parts."""
+        parts = []
+        for past, now, end in zip(self.bounds, self.bounds[1:], self.bounds[2:]):
+            for start in range(now, end, _WIDEST_STEP):
+                stop, back = min(start + _WIDEST_STEP, end), now - past
+                parts.append((slice(start - back, stop - back), slice(start, stop)))
+        return parts
 
 
 def pack(starts: np.ndarray, lengths: np.ndarray) -> Packing:
@@ -46,15 +52,16 @@ def pack(starts: np.ndarray, lengths: np.ndarray) -> Packing:
 
 def viterbi(emissions: np.ndarray, transitions: np.ndarray, packing: Packing) -> np.ndarray:
     """The labels of each sequence's best path, for packed ``emissions`` with a column per label."""
-    inner = transitions[:-1, :-1]
+    inner, steps = transitions[:-1, :-1], packing.steps()
+    moves, moves_into = inner[:, :, None].copy(), inner.T.copy()
     scores = np.array(emissions.T, order="C")
     scores[:, : packing.bounds[1]] += transitions[-1, :-1, None]
-    for before, now in packing.steps():
-        scores[:, now] += (scores[:, None, before] + inner[:, :, None]).max(axis=0)
+    for before, now in steps:
+        scores[:, now] += (scores[:, None, before] + moves).max(axis=0)
     labels = np.zeros(len(emissions), np.intp)
     labels[packing.is_last] = (scores[:, packing.is_last] + transitions[:-1, -1:]).argmax(axis=0)
-    for before, now in reversed(packing.steps()):
-        labels[before] = (scores[:, before] + inner[:, labels[now]]).argmax(axis=0)
+    for before, now in reversed(steps):
+        labels[before] = (scores.T[before] + moves_into.take(labels[now], axis=0)).argmax(axis=1)
     return labels
 
 

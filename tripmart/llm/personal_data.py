@@ -6,7 +6,9 @@ first of a span of some kind, or as a further one.
 """
 
 from bisect import bisect_left
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from itertools import accumulate
 
 import numpy as np
@@ -16,11 +18,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.llm import crf
-from tripmart.llm.batches import per_text, whole_text
+from tripmart.llm.batches import offsets_of, per_text, run_starts, whole_text
 from tripmart.llm.personal_patterns import PATTERNS, TRIGGERS, pattern_spans
 from tripmart.llm.rows import with_derived
 from tripmart.llm.spans import SPANS, Span, spans_array
-from tripmart.llm.word_shapes import SHAPES, Tokens, character_classes, tokenize
+from tripmart.llm.word_shapes import MARGIN, SHAPES, Tokens, character_classes, tokenize
 
 MAX_TRAINING_ROWS = 5_000
 MAX_TRAINING_CHARS = 1_000
@@ -29,14 +31,16 @@ MIN_WORD_COUNT = 12
 
 _SHAPE_OFFSETS = (-2, -1, 0, 1, 2)
 _WORD_OFFSETS = (-3, -2, -1, 0, 1, 2)
-_SLICE_BYTES = 1 << 19
+# Texts are sorted within a slice, tagged a group at a time, and scored in blocks of tokens.
+_SLICE_BYTES = 1 << 24
+_GROUP_BYTES = 1 << 19
+_BLOCK_TOKENS = 1 << 12
 
 
 def _features(tokens: Tokens, vocabulary: np.ndarray) -> list[np.ndarray]:
     """For each shape and word around a token, the number of that feature for every token."""
-    places = np.searchsorted(vocabulary, tokens.spellings)
-    known = np.append(vocabulary, 0)[places] == tokens.spellings
-    words = np.where(known, places, len(vocabulary))
+    places = pc.index_in(tokens.spellings, pa.array(vocabulary))
+    words = places.fill_null(len(vocabulary)).to_numpy()
     columns, first = [], 0
     for values, count, offsets in (
         (tokens.shapes, SHAPES, _SHAPE_OFFSETS),
@@ -62,6 +66,10 @@ def _labelled_runs(labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return firsts, breaks[np.searchsorted(breaks, firsts, "right")] - firsts
 
 
+def _blocks(count: int) -> list[slice]:
+    return [slice(start, start + _BLOCK_TOKENS) for start in range(0, count, _BLOCK_TOKENS)]
+
+
 @dataclass(frozen=True)
 class Tagger:
     """A trained field. Kind ``k`` opens with label ``2k + 1`` and goes on with ``2k + 2``.
@@ -85,12 +93,9 @@ class Tagger:
         if not len(starts):
             return spans
         packing = crf.pack(starts, lengths)
-        emissions = np.zeros((len(tokens.starts), self.weights.shape[1]), self.weights.dtype)
-        for column in _features(tokens, self.vocabulary):
-            emissions += self.weights.take(column, axis=0)
-        labels = np.zeros(len(emissions), np.intp)
-        packed = emissions.take(packing.rows, axis=0)
-        labels[packing.rows] = crf.viterbi(packed, self.transitions, packing)
+        emissions = self._emissions(tokens, packing.rows)
+        labels = np.zeros(len(tokens.starts), np.intp)
+        labels[packing.rows] = crf.viterbi(emissions, self.transitions, packing)
 
         firsts, counts = _labelled_runs(labels)
         believed = counts <= self.max_tokens[labels[firsts] // 2]
@@ -102,6 +107,21 @@ class Tagger:
             spans[owner].append(Span(self.kinds[kind], start, end))
         return spans
 
+    def _emissions(self, tokens: Tokens, rows: np.ndarray) -> np.ndarray:
+        """Each label's score for the tokens ``rows``, summed in blocks that stay in the cache."""
+        width, kind = self.weights.shape[1], self.weights.dtype
+        columns = _features(tokens, self.vocabulary)
+        scores = np.zeros((len(tokens.starts), width), kind)
+        for block in _blocks(len(scores)):
+            for column in columns:
+                scores[block] += self.weights.take(column[block], axis=0)
+        del columns
+        # Label by label, as the decoder reads them.
+        emissions = np.empty((len(rows), width), kind, order="F")
+        for block in _blocks(len(rows)):
+            emissions[block] = scores.take(rows[block], axis=0)
+        return emissions
+
 
 def _token_labels(tokens: Tokens, examples: list[list[dict]], kinds: list[str]) -> np.ndarray:
     labels = np.zeros(len(tokens.starts), np.intp)
@@ -206,6 +226,18 @@ def _merged(certain: list[Span], tagged: list[Span], kinds: list[str]) -> list[S
     return sorted(certain + added, key=lambda span: (kinds.index(span.kind), span.start))
 
 
+def _in_like_groups(compute: Callable[[pa.Array], pa.Array], texts: pa.Array) -> pa.Array:
+    """What ``compute`` makes of each text, given them in groups whose longest lines are alike.
+
+    Lines are decoded side by side, so a group takes as many steps as its longest line has tokens.
+    """
+    order = np.argsort([max(map(len, text.as_py().split("\n"))) for text in texts])
+    sizes = pc.binary_length(texts).to_numpy()[order] + MARGIN
+    firsts = np.flatnonzero(run_starts(offsets_of(sizes)[:-1] // _GROUP_BYTES))
+    found = pa.concat_arrays([compute(texts.take(group)) for group in np.split(order, firsts[1:])])
+    return found.take(np.argsort(order))
+
+
 def find_personal_data(docs: DataFrame, tagger: Tagger, text_column: str = "text") -> DataFrame:
     """``docs`` with ``pattern_spans``, and ``personal_data``: those and what the tagger adds.
 
@@ -221,8 +253,9 @@ def find_personal_data(docs: DataFrame, tagger: Tagger, text_column: str = "text
         lists = [spans_array(certain), spans_array(merged)]
         return pa.StructArray.from_arrays(lists, ["certain", "merged"])
 
+    find_in_groups = partial(_in_like_groups, find)
     return with_derived(
         docs,
-        per_text(find, f"certain {SPANS}, merged {SPANS}", text_column, _SLICE_BYTES),
+        per_text(find_in_groups, f"certain {SPANS}, merged {SPANS}", text_column, _SLICE_BYTES),
         lambda found: {"pattern_spans": found["certain"], "personal_data": found["merged"]},
     )
